@@ -1,0 +1,124 @@
+"""Joins that hold up when one key has a large share of the rows.
+
+None of them forces a broadcast. Spark broadcasts a side whose size is within the session's
+``spark.sql.autoBroadcastJoinThreshold``; beyond that size the joins are salted.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from laketrail.functions.times import epoch_micros
+from laketrail.sources.scratch import materialize
+
+# Adaptive execution cuts an oversized partition into as many tasks as it needs, but only if both
+# sides come straight from a shuffle of their own. Any salt ensures that, so few copies will do.
+# Stateful streams run without adaptive execution, and the salt alone has to spread the key.
+SALTS_WITH_ADAPTIVE_SPLITS = 4
+SALTS_ALONE = 64
+
+# Up to this many fragments are tested as one filter expression.
+MAX_INLINE_FRAGMENTS = 64
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the planner's statistics put the frame within the session's broadcast limit."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` with each key's facts spread over several copies of its lookup rows.
+
+    The salt is the number of the fact's partition, so even identical rows are spread. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    conf = facts.sparkSession.conf
+    switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    adaptive = not facts.isStreaming and all(conf.get(key).lower() == "true" for key in switches)
+    salts = SALTS_WITH_ADAPTIVE_SPLITS if adaptive else SALTS_ALONE
+    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts, in which a key may be hot, to a table that has few rows for each key."""
+    if is_small(lookup):
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def flag_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a never-null column that says whether the lookup has the row's keys."""
+    found = lookup.select(*keys).distinct().withColumn(name, F.lit(True))
+    return join_lookup(facts, found, keys, "left").withColumn(name, F.col(name).isNotNull())
+
+
+def join_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+) -> DataFrame:
+    """Join rows of equal ``keys`` where ``start <= at <= end``, without comparing all of them.
+
+    Each span is filed in a time grid whose cells are one to four times its own length, where it
+    touches at most two cells. A point looks into one cell of every grid that its key uses. It
+    thus meets only spans that lie within a few of their own lengths of it, whether they last a
+    second or a year, and a key with many rows is spread over many cells.
+    """
+
+    def cell(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("_grid"))
+
+    first, last = epoch_micros(F.col(start)), epoch_micros(F.col(end))
+    gridded = spans.where(F.col(start) <= F.col(end)).withColumn(
+        "_grid", (F.ceil(F.log2(last - first + 1) / 2) * 2).cast("int")
+    )
+    filed = gridded.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+    probes = join_lookup(points, gridded.select(*keys, "_grid").distinct(), keys).withColumn(
+        "_cell", cell(epoch_micros(F.col(at)))
+    )
+    return (
+        join_lookup(probes, filed, [*keys, "_grid", "_cell"])
+        .where(F.col(at).between(F.col(start), F.col(end)))
+        .drop("_grid", "_cell")
+    )
+
+
+def containing_any(frame: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
+    """The rows whose ``column`` contains at least one text of the one-column ``fragments``.
+
+    A short list becomes a filter, which Catalyst pushes down to the scan. A list of any greater
+    length is matched by an equi-join on substrings.
+    """
+    wanted = fragments.toDF("_fragment").dropna().distinct()
+    few = wanted.take(MAX_INLINE_FRAGMENTS + 1)
+    if len(few) <= MAX_INLINE_FRAGMENTS:
+        tests = [F.col(column).contains(fragment) for (fragment,) in few]
+        return frame.where(reduce(or_, tests, F.lit(False)))
+    rows = materialize(frame)
+    texts = _texts_with_fragment(rows.select(column).distinct(), column, materialize(wanted))
+    return join_lookup(rows, texts, [column], "left_semi").select(*frame.columns)
+
+
+def _texts_with_fragment(texts: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
+    """Index fragments by a head of 1, 2, 4, ... characters and probe with such substrings."""
+    text, fragment, width = F.col(column), F.col("_fragment"), F.col("_width")
+    power_of_two = F.pow(2, F.length(F.bin(F.length(fragment))) - 1).cast("int")
+    heads = fragments.withColumn("_head", F.left(fragment, power_of_two))
+    widths = sorted(size for (size,) in heads.select(F.length("_head")).distinct().collect())
+    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
+    substrings = F.array_distinct(F.transform(starts, lambda start: text.substr(start, width)))
+    probes = (
+        texts.withColumn("_width", F.explode(F.lit(widths)))
+        .where(width <= F.length(text))
+        .select(column, F.explode(substrings).alias("_head"))
+    )
+    matches = join_lookup(probes, heads, ["_head"]).where(text.contains(fragment))
+    return matches.select(column).distinct()

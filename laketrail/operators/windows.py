@@ -1,0 +1,70 @@
+"""Window computations that never put a whole group into one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from laketrail.operators.joins import join_lookup
+from laketrail.sources.scratch import materialize
+
+
+def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. The keys must not be null.
+
+    The frame is read twice, so pass a materialized one if it is costly to compute.
+    """
+    per_group = frame.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return join_lookup(frame, per_group, keys)
+
+
+def with_last_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of the group: an as-of lookup.
+
+    ``value`` must sort like ``order``, for instance by being a struct that begins with it.
+    """
+    return _with_running(frame, keys, order, value, name, F.max, F.coalesce)
+
+
+def with_sum_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row."""
+
+    def add(in_block: Column, carried: Column) -> Column:
+        return F.coalesce(in_block, F.lit(0)) + F.coalesce(carried, F.lit(0))
+
+    return _with_running(frame, keys, order, value, name, F.sum, add)
+
+
+def _with_running(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Run the aggregate inside blocks of the sort order, and carry one row per block across them.
+
+    The blocks are range partitions, which Spark sizes from a sample, so a hot group spans many.
+    They are written down because another sample, after a failure, would cut them differently.
+    """
+    ranged = frame.repartitionByRange(*keys, *order)
+    rows = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    earlier = (Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
+    across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    carried = (
+        rows.groupBy(*keys, "_block")
+        .agg(aggregate(value).alias("_total"))
+        .select(*keys, "_block", aggregate(F.col("_total")).over(across_blocks).alias("_carried"))
+    )
+    return (
+        rows.join(carried, [*keys, "_block"])
+        .withColumn(name, combine(aggregate(value).over(in_block), F.col("_carried")))
+        .drop("_block", "_carried")
+    )
