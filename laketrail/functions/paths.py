@@ -9,9 +9,23 @@ def without_trailing_slashes(path: Column) -> Column:
     return F.rtrim(path, F.lit("/"))
 
 
+def byte_range(text: Column, start: Column, end: Column) -> Column:
+    """The bytes of a text from offset ``start`` up to offset ``end``; ``''`` if there are none.
+
+    Offsets are ``octet_length`` values of leading parts, so no character is cut in two. This runs
+    for every logged request, and is several times faster than a pattern or a cut by characters.
+    """
+    return F.substr(text.cast("binary"), start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+
+
+def parent_length(path: Column) -> Column:
+    """The number of bytes before the last slash; -1 without one."""
+    return F.octet_length(path) - F.octet_length(last_segment(path)) - 1
+
+
 def parent(path: Column) -> Column:
     """Everything before the last slash; ``''`` without one."""
-    return F.regexp_extract(path, r"(?s)^(.*)/", 1)
+    return byte_range(path, F.lit(0), parent_length(path))
 
 
 def last_segment(path: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_TEXT = r"^ *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
+_USUAL_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d+Z\z"
+_ANY_TIME = r"^ *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
 _OFFSET = r":[\d.]+([+-][\d:]+)"
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -19,12 +20,10 @@ def event_time(text: Column) -> Column:
     The pattern comes first because a cast also accepts a bare year or a bare time of day. The
     cast ignores a zone offset, so that is applied separately to the few values that have one.
     """
-    wall_clock = F.btrim(text, F.lit(" Z")).try_cast("timestamp_ntz")
+    wall_clock = text.try_cast("timestamp_ntz")
     zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _OFFSET, 1))
-    in_utc = F.when(text.endswith("Z"), wall_clock).otherwise(
-        F.convert_timezone(zone, F.lit("UTC"), wall_clock)
-    )
-    return F.when(text.rlike(_TIME_TEXT), in_utc)
+    in_utc = F.convert_timezone(zone, F.lit("UTC"), wall_clock)
+    return F.when(text.rlike(_USUAL_TIME), wall_clock).when(text.rlike(_ANY_TIME), in_utc)
 
 
 def hour_start(time: Column) -> Column:

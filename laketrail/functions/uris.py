@@ -1,12 +1,14 @@
 """Take a logged URI apart: ``https://<account>.dfs.<zone>/<container>/<table path>/<file>``.
 
 Logged URIs hold raw spaces and stray percent signs, on which ``parse_url`` fails, so the parts
-are cut out with patterns. Nothing is decoded.
+are cut out of the text. Nothing is decoded.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laketrail.functions import paths
+
 # Texts that show a path segment to lie inside a table's folder, strongest first: the signs of a
 # partition folder, then the names of log folders and data files.
 TABLE_MARKERS = (
@@ -28,17 +30,24 @@ FILE_KEY_PATTERN = r"https?://[^/]+/[^/]+/([^/?&]+(?:/[^/?&]+)*)"
 TABLE_PATH_PATTERN = r"(.*?)(?=/[^/]*(?:_delta_log|\.[^.]+$))"
 TABLE_URL_PATTERN = r"^(.*?)/(?:_delta|part-)"
 
-_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*://"
+SCHEME_PATTERN = r"[A-Za-z][A-Za-z0-9+.-]*://"
 
 
 def storage_account(uri: Column) -> Column:
     """The host before its first dot; ``''`` for a URI without ``scheme://``."""
-    return F.regexp_extract(uri, rf"^{_SCHEME}([^./?#]*)", 1)
+    return F.regexp_extract(uri, rf"^{SCHEME_PATTERN}([^./?#]*)", 1)
 
 
 def file_path(uri: Column) -> Column:
     """What follows the host, without query, fragment and the last segment's ``;parameters``."""
-    return F.regexp_extract(uri, rf"^(?:{_SCHEME}[^/?#]*)?((?:[^?#]*/)?[^?#;]*)", 1)
+    # The patterns are only tried on the few URIs that the cheap tests before them let through.
+    address = F.when(
+        uri.contains("#") | uri.contains(";"),
+        F.regexp_extract(uri, rf"^(?:{SCHEME_PATTERN}[^/?#]*)?(?:[^?#]*/)?[^?#;]*", 0),
+    ).otherwise(F.substring_index(uri, "?", 1))
+    has_host = uri.startswith("https://") | uri.rlike(f"^{SCHEME_PATTERN}")
+    origin = F.call_function("substring_index", address, F.lit("/"), 3 * has_host.cast("int"))
+    return paths.byte_range(address, F.octet_length(origin), F.octet_length(uri))
 
 
 def storage_container(path: Column) -> Column:
@@ -48,7 +57,7 @@ def storage_container(path: Column) -> Column:
 
 def file_key(path: Column) -> Column:
     """The file path below its container."""
-    return F.regexp_extract(path, r"(?s)^[^/]*/[^/]*/(.*)", 1)
+    return paths.byte_range(path, _key_offset(path), F.octet_length(path))
 
 
 def table_path(path: Column) -> Column:
@@ -60,7 +69,11 @@ def table_path(path: Column) -> Column:
     before_marker = F.coalesce(
         *[F.when(path.contains(mark), F.substring_index(path, mark, 1)) for mark in TABLE_MARKERS]
     )
-    return F.regexp_extract(before_marker, r"(?s)^[^/]*/[^/]*/(.*)/", 1)
+    return paths.byte_range(before_marker, _key_offset(path), paths.parent_length(before_marker))
+
+
+def _key_offset(path: Column) -> Column:
+    return F.octet_length(F.substring_index(path, "/", 2)) + 1
 
 
 def table_url_prefix(uri: Column) -> Column:

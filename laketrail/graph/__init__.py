@@ -1,6 +1,6 @@
 """Graph algorithms as loops of joins and aggregations.
 
-A graph is a DataFrame of distinct edges with bigint columns ``src`` and ``dst``. It is read
-several times, so pass a materialized one. Loops run until nothing changes, to any depth; only
-counts leave the executors, and every pass is written to the shared scratch folder.
+A graph is a DataFrame of distinct edges with columns ``src`` and ``dst``. It is read several
+times, so pass a materialized one. Loops run until nothing changes, to any depth; only counts
+leave the executors, and every pass is written to the shared scratch folder.
 """

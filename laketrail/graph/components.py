@@ -7,7 +7,7 @@ are as unique as ids, but their order no longer follows the shape of the graph.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import endpoints, relax, settle, with_ends
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         marked = nodes.withColumn("mark", F.xxhash64("node"))
         merged = materialize(relax(marked, links, {"mark": F.min("mark")}))
         members = join_lookup(members, merged.toDF("component", "mark"), ["component"], "left")
-        members = members.select("node", F.coalesce("mark", F.xxhash64("component")).alias("component"))
+        component = F.coalesce("mark", F.xxhash64("component"))
+        members = members.select("node", component.alias("component"))
         edges = with_ends(links.where(F.col("src") < F.col("dst")), merged, "mark")
         edges = edges.select("src_mark", "dst_mark").toDF("src", "dst")
 
@@ -45,7 +46,10 @@ def _both_ways_and_own(edges: DataFrame) -> DataFrame:
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
-    """The strongly connected components of several nodes: ``node``, least member ``unit``, ``size``.
+    """Each ``node`` of a ``relay_graph`` that lies on a cycle, with its ``unit`` and ``size``.
+
+    These are the least id and the number of members, relays aside, of its strongly connected
+    component. The size is 1 for a member that only reaches itself through a relay.
 
     A sweep gives each node the least mark among its ancestors and among its descendants, for
     several independent markings. If the two are equal, the node and the mark's owner reach each
@@ -63,33 +67,39 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         )
         if n_edges == 0:
             break
-    members = reduce(DataFrame.unionByName, settled)
-    groups = with_group_totals(members, ["pivot"], unit=F.min("node"), size=F.count("*"))
-    return groups.where(F.col("size") > 1).select("node", "unit", "size")
+    member_id = F.when(~F.col("node.relay"), F.col("node.id"))
+    groups = with_group_totals(
+        reduce(DataFrame.unionByName, settled),
+        ["pivot"],
+        unit=F.min(member_id),
+        size=F.count(member_id),
+        is_cycle=F.count("*") > 1,
+    )
+    return groups.where("is_cycle").select("node", "unit", "size")
 
 
 def _sweep(edges: DataFrame, seeds: range) -> DataFrame:
     """Each ``node``, a digest of its ``marks``, and the ``pivot`` that settles it, if any does."""
 
-    def lane(forward: bool, start: str, end: str):
-        direction = F.lit(forward).alias("forward")
+    def lane(forward: bool, start: str, end: str) -> Column:
         return F.struct(
-            F.struct(direction, F.col(start).alias("id")).alias("src"),
-            F.struct(direction, F.col(end).alias("id")).alias("dst"),
+            F.col(start).withField("forward", F.lit(forward)).alias("src"),
+            F.col(end).withField("forward", F.lit(forward)).alias("dst"),
         )
 
+    def pivot(seed: int, mark: str) -> Column:
+        owner = F.struct(F.lit(seed).alias("seed"), F.min(mark).alias("mark"))
+        return F.when((F.count(mark) == 2) & (F.min(mark) == F.max(mark)), owner)
+
     # The graph and its reverse lie side by side, so that one loop serves both directions.
     lanes = edges.select(F.inline(F.array(lane(True, "src", "dst"), lane(False, "dst", "src"))))
-    names = {seed: f"mark_{index}" for index, seed in enumerate(seeds)}
+    marks = {seed: f"mark_{index}" for index, seed in enumerate(seeds)}
+    is_member = ~F.col("node.relay")
     marked = endpoints(lanes).withColumns(
-        {name: F.xxhash64(F.lit(seed), "node.id") for seed, name in names.items()}
+        {mark: F.when(is_member, F.xxhash64(F.lit(seed), "node.id")) for seed, mark in marks.items()}
     )
-    least = settle(marked, lanes, {name: F.min(name) for name in names.values()})
-    pivots = [
-        F.when(F.min(name) == F.max(name), F.struct(F.lit(seed).alias("seed"), F.min(name).alias("mark")))
-        for seed, name in names.items()
-    ]
-    return least.groupBy(F.col("node.id").alias("node")).agg(
-        F.bit_xor(F.xxhash64("node.forward", *names.values())).alias("marks"),
-        F.coalesce(*pivots).alias("pivot"),
+    least = settle(marked, lanes, {mark: F.min(mark) for mark in marks.values()})
+    return least.groupBy(F.col("node").dropFields("forward").alias("node")).agg(
+        F.bit_xor(F.xxhash64("node.forward", *marks.values())).alias("marks"),
+        F.coalesce(*[pivot(seed, mark) for seed, mark in marks.items()]).alias("pivot"),
     )

@@ -1,39 +1,55 @@
 """Order a graph, cycles included, so that everything comes after what it depends on."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.components import cycle_groups
-from laketrail.graph.propagation import endpoints, settle, with_ends
+from laketrail.graph.propagation import endpoints, settle
+from laketrail.graph.relays import member
 from laketrail.operators.joins import join_lookup
 from laketrail.sources.scratch import materialize
 
 
-def unit_edges(edges: DataFrame, units: DataFrame) -> DataFrame:
-    """The distinct edges between different units, given the ``unit`` of each ``node``."""
-    return (
-        with_ends(edges, units, "unit")
-        .where(F.col("src_unit") != F.col("dst_unit"))
-        .select(F.col("src_unit").alias("src"), F.col("dst_unit").alias("dst"))
-        .distinct()
-    )
+class Layers(NamedTuple):
+    """Each ``id`` with its ``unit``, the unit's ``size`` and ``wave``; and the graph of the units."""
 
+    members: DataFrame
+    unit_graph: DataFrame
 
-def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``unit``, the unit's ``size`` and its ``wave``.
+
+def layers(ids: DataFrame, edges: DataFrame) -> Layers:
+    """Sort the one-column ``ids`` into waves along a ``relay_graph``.
 
     Nodes that reach each other form one unit, named after the least of them. The units form no
     cycle, and a unit's wave is the length of the longest path that leads to it.
     """
-    units = materialize(
-        nodes.join(cycle_groups(edges), "node", "left").select(
-            "node",
-            F.coalesce("unit", "node").alias("unit"),
-            F.coalesce("size", F.lit(1)).alias("size"),
-        )
+    cycles = materialize(cycle_groups(edges))
+    unit_graph = materialize(_contract(edges, cycles))
+    # Depth is counted in half steps, since the way through a relay is one step in two edges.
+    half_steps = F.when(F.col("src.relay") | F.col("dst.relay"), 1).otherwise(2)
+    depths = settle(
+        endpoints(unit_graph).withColumn("depth", F.lit(0)),
+        unit_graph.withColumn("weight", half_steps),
+        {"depth": F.max(F.col("depth") + F.col("weight"))},
+    )
+    waves = depths.where(~F.col("node.relay")).select(
+        F.col("node.id").alias("unit"), (F.col("depth") / 2).cast("int").alias("wave")
     )
-    between = materialize(unit_edges(edges, units))
-    start = endpoints(between).withColumn("wave", F.lit(0))
-    depths = settle(start, between, {"wave": F.max(F.col("wave") + F.col("weight"))})
-    placed = join_lookup(units, depths.withColumnRenamed("node", "unit"), ["unit"], "left")
-    return placed.fillna({"wave": 0}).select("node", "unit", "size", "wave")
+    units = (
+        ids.toDF("id")
+        .join(cycles, member("id") == F.col("node"), "left")
+        .select("id", F.coalesce("unit", "id").alias("unit"), "size")
+    )
+    members = join_lookup(units, waves, ["unit"], "left").fillna({"size": 1, "wave": 0})
+    return Layers(members.select("id", "unit", "size", "wave"), unit_graph)
+
+
+def _contract(edges: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The graph with each cycle drawn together into its least member."""
+    for end in ("src", "dst"):
+        units = cycles.select(F.col("node").alias(end), member("unit").alias("unit"))
+        edges = join_lookup(edges, units, [end], "left")
+        edges = edges.withColumn(end, F.coalesce("unit", end)).drop("unit")
+    return edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from itertools import count
-from operator import ne, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def settle(
     values: DataFrame,
     edges: DataFrame,
     update: Mapping[str, Column],
-    moved: Callable[[Column, Column], Column] = ne,
+    moved: Callable[[Column, Column], Column] = lambda new, old: ~new.eqNullSafe(old),
     shortcuts: bool = True,
 ) -> DataFrame:
     """Repeat ``relax`` until ``moved(new, old)`` holds for no value in a step.
@@ -93,7 +93,8 @@ def _paths_of_doubling_length(edges: DataFrame) -> Iterator[DataFrame]:
     budget = SHORTCUT_ROWS_PER_EDGE * edges.count()
     paths = edges.select("src", "dst", "weight")
     while 0 < _two_step_paths(paths) <= budget:
-        halves = join_lookup(paths.toDF("src", "via", "first"), paths.toDF("via", "dst", "second"), ["via"])
+        first, second = paths.toDF("src", "via", "first"), paths.toDF("via", "dst", "second")
+        halves = join_lookup(first, second, ["via"])
         weight = F.max(F.col("first") + F.col("second")).alias("weight")
         paths = materialize(halves.groupBy("src", "dst").agg(weight))
         yield paths

@@ -5,14 +5,14 @@ starts. A job's profile is the sum over its known clusters, with rare traits wei
 the guess is the job whose profile has the greatest cosine with the cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.joins import join_lookup
 from laketrail.operators.mapping import location_usage
 from laketrail.operators.runs import cluster_ties, listed_clusters
-from laketrail.operators.windows import with_group_totals
+from laketrail.operators.windows import with_group_totals, with_tail_sums
 from laketrail.sources.scratch import materialize
 
 # A job needs this many clusters before one of them is held out.
@@ -79,58 +79,62 @@ def _nearest_jobs(questions: DataFrame, examples: DataFrame) -> DataFrame:
     its rarer traits can score no more than the length of the rest of its vector, so a further
     table's jobs are looked at only while that length reaches the first score.
     """
-    profiles = materialize(_profiles(examples))
-    rarities = profiles.select(*_TRAIT, "rarity").distinct()
-    is_table, square = F.col("kind") != _HOUR, F.pow("rarity", 2)
-    # A signature has at most two rows per table.
-    signature = Window.partitionBy("signature")
-    rarest_first = signature.orderBy(is_table.desc(), F.desc("rarity"), *_TRAIT)
-    # Traits that no job has shown match nothing, and count like the others towards the length.
-    length = F.sqrt(F.avg(square).over(signature) * F.count("*").over(signature))
-    before = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.sum(square).over(signature) - F.coalesce(F.sum(square).over(before), F.lit(0))
-    vectors = materialize(
-        join_lookup(questions, rarities, _TRAIT, "left")
-        .select(
-            "signature",
-            *_TRAIT,
-            (F.col("rarity") / length).alias("asked"),
-            (F.sqrt(rest) / length).alias("best_possible"),
-            F.row_number().over(rarest_first).alias("rank"),
-        )
-        .dropna()
-    )
-    tables = vectors.where(is_table)
-    first = _best_among(tables.where(F.col("rank") == 1), vectors, profiles)
-    promising = join_lookup(tables, materialize(first), ["signature"]).where(
-        F.col("best_possible") >= F.col("confidence") - 1e-6
+    counts = materialize(examples.groupBy("job_id", *_TRAIT).count())
+    users = counts.groupBy(*_TRAIT).agg(F.count("*").alias("n_users"))
+    n_jobs = counts.select("job_id").distinct().count()
+    is_table = F.col("kind") != _HOUR
+    # A trait that no job has shown matches nothing, and weighs like the rarest.
+    rarity = F.log1p(n_jobs / F.coalesce("n_users", F.lit(1)))
+    weight = F.when(is_table, rarity).otherwise(HOUR_WEIGHT * rarity)
+    profiles = materialize(_job_vectors(join_lookup(counts, users, _TRAIT), weight))
+    vectors = materialize(_cluster_vectors(join_lookup(questions, users, _TRAIT, "left"), weight))
+
+    rank = F.when(is_table, F.struct("n_users", *_TRAIT))
+    ranked = with_group_totals(vectors, ["signature"], rarest=F.min(rank))
+    first = materialize(_best_jobs(ranked, is_table & (rank == F.col("rarest")), profiles))
+    promising = is_table & (F.col("best_possible") >= F.col("confidence") - 1e-6)
+    return _best_jobs(join_lookup(vectors, first, ["signature"]), promising, profiles)
+
+
+def _job_vectors(counts: DataFrame, weight: Column) -> DataFrame:
+    """Each job's traits, with their ``known`` part in its unit vector."""
+    value = F.col("count") * weight
+    return with_group_totals(counts, ["job_id"], length=F.sqrt(F.sum(value * value))).select(
+        "job_id", *_TRAIT, (value / F.col("length")).alias("known")
     )
-    return _best_among(promising, vectors, profiles)
 
 
-def _profiles(examples: DataFrame) -> DataFrame:
-    """Each job's traits, with their ``rarity`` among jobs and their part in its unit vector."""
-    counts = materialize(examples.groupBy("job_id", *_TRAIT).count())
-    n_jobs = counts.agg(F.count_distinct("job_id")).scalar()
-    importance = F.when(F.col("kind") == _HOUR, HOUR_WEIGHT).otherwise(1)
-    weighted = with_group_totals(counts, _TRAIT, n_users=F.count("*")).withColumn(
-        "rarity", importance * F.log1p(n_jobs / F.col("n_users"))
-    )
-    weight = F.col("count") * F.col("rarity")
-    return with_group_totals(weighted, ["job_id"], length=F.sqrt(F.sum(weight * weight))).select(
-        "job_id", *_TRAIT, "rarity", (weight / F.col("length")).alias("known")
+def _cluster_vectors(traits: DataFrame, weight: Column) -> DataFrame:
+    """Each signature's traits that some job shares, with their ``asked`` part in its unit vector.
+
+    ``best_possible`` is the length of that vector without the tables that are rarer.
+    """
+    commonness = F.when(F.col("kind") == _HOUR, 0).otherwise(-weight)
+    levelled = traits.withColumns({"weight": weight, "commonness": commonness})
+    summed = with_tail_sums(levelled, ["signature"], "commonness", F.pow("weight", 2))
+    return summed.where(F.col("n_users").isNotNull()).select(
+        "signature",
+        *_TRAIT,
+        "n_users",
+        (F.col("weight") / F.sqrt("total")).alias("asked"),
+        F.sqrt(F.col("tail") / F.col("total")).alias("best_possible"),
     )
 
 
-def _best_among(probes: DataFrame, vectors: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score in full the jobs that have a probed trait. Of equally good ones the least id wins."""
-    candidates = join_lookup(probes, profiles, _TRAIT).select("signature", "job_id").distinct()
-    cosine = F.round(F.sum(F.col("asked") * F.col("known")), 9)
+def _best_jobs(vectors: DataFrame, probed: Column, profiles: DataFrame) -> DataFrame:
+    """Score in full the jobs that have a probed trait. Of equally good ones the least id wins.
+
+    Only the traits that weren't probed are looked up job by job. A cluster that reads every table
+    meets every job, but probes nearly all of its traits, so the work stays linear.
+    """
+    product = (F.col("asked") * F.col("known")).alias("product")
+    pair = ["signature", "job_id"]
+    hits = join_lookup(vectors.where(probed), profiles, _TRAIT).select(*pair, product)
+    others = join_lookup(hits.select(*pair).distinct(), vectors.where(~probed), ["signature"])
     return (
-        join_lookup(candidates, vectors, ["signature"])
-        .join(profiles, ["job_id", *_TRAIT])
-        .groupBy("signature", "job_id")
-        .agg(cosine.alias("cosine"))
+        hits.unionByName(others.join(profiles, ["job_id", *_TRAIT]).select(*pair, product))
+        .groupBy(*pair)
+        .agg(F.round(F.sum("product"), 9).alias("cosine"))
         .groupBy("signature")
         .agg(
             F.min_by("job_id", F.struct(-F.col("cosine"), "job_id")).alias("guessed_job_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from laketrail.functions import paths, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.joins import join_lookup
-from laketrail.operators.logs import field, with_location
+from laketrail.operators.logs import field, located_requests
 from laketrail.operators.mapping import deepest_tables
 from laketrail.sources.scratch import materialize, materialize_and_measure
 
@@ -63,7 +63,7 @@ def _file_folders(logs: DataFrame) -> DataFrame:
     """The decoded folders that directly hold logged files."""
     folder = paths.percent_decoded(paths.parent(uris.file_key(F.col("file_path"))))
     return (
-        with_location(logs.where(field("operation_name").isin(*FILE_OPERATIONS)), folder=folder)
+        located_requests(logs.where(field("operation_name").isin(*FILE_OPERATIONS)), folder=folder)
         .where(F.col("storage_container").isNotNull() & (F.col("folder") != ""))
         .groupBy(*[F.lower(name).alias(name) for name in _CONTAINER], "folder")
         .agg(

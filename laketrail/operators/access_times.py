@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions import requests, uris
+from laketrail.functions import requests, times, uris
 from laketrail.operators.joins import containing_any
 from laketrail.operators.logs import combine_feeds, field, platform_requests_since
 
 
-def file_access_times(read_logs: DataFrame, write_logs: DataFrame, since: str) -> DataFrame:
+def file_access_times(
+    read_logs: DataFrame, write_logs: DataFrame, since: str, by_hour: bool = False
+) -> DataFrame:
     """The distinct times, ascending, of each cluster's operations on each URI since a moment.
 
     Of the read feed only reads of a file's contents count; of the write feed every operation
-    does. Account and container come from the request's properties, not from its URI. A file that
-    all jobs read is no hot group here, because the cluster is part of the key.
+    does. Account and container come from the request's properties, not from its URI.
+
+    A file that all jobs read is no hot group, because the cluster is part of the key. But one
+    cluster that polls one file for months makes one very long list; ``by_hour`` cuts it up.
     """
     file_reads = read_logs.where(field("operation_name") == requests.READ_OPERATION)
     object_key = F.col("properties.objectKey")
     account = F.coalesce("properties.accountName", uris.object_key_account(object_key))
+    hour = [times.hour_start(F.col("event_time")).alias("hour_start")] if by_hour else []
     grouped = platform_requests_since(combine_feeds(file_reads, write_logs), since).groupBy(
         "feed",
         "category",
@@ -26,6 +31,7 @@ def file_access_times(read_logs: DataFrame, write_logs: DataFrame, since: str) -
         "uri",
         account.alias("storage_account_name"),
         uris.object_key_container(object_key).alias("container"),
+        *hour,
     )
     return grouped.agg(
         uris.table_url_prefix(F.col("uri")).alias("table_url_prefix"),

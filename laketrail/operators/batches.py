@@ -7,11 +7,10 @@ the same tables stand close together. Equal stretches of that line are the batch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.graph.layers import unit_edges, waves
-from laketrail.graph.propagation import relax, settle, with_own_links
-from laketrail.operators.dependencies import job_graph
+from laketrail.graph.propagation import endpoints, relax, settle, with_ends, with_own_links
+from laketrail.graph.relays import member
 from laketrail.operators.joins import join_lookup
-from laketrail.operators.upgrade import job_groups, mapped
+from laketrail.operators.upgrade import job_groups, job_layers
 from laketrail.operators.windows import with_group_totals, with_sum_before
 from laketrail.sources.scratch import materialize
 
@@ -26,22 +25,21 @@ def balanced_batches(mapping: DataFrame, batch_size: int) -> DataFrame:
     that overfills their batch. ``n_shared_tables`` counts the job's tables that another batch uses
     as well, and that must stay readable from both catalogs in between.
     """
-    edges = job_graph(mapping)
-    groups = job_groups(mapping).withColumnRenamed("job_id", "node")
-    jobs = materialize(waves(mapped(mapping, "job_id"), edges).join(groups, "node"))
-    uses = mapping.select(F.col("job_id").alias("node"), "table_id").distinct()
-    communities = _communities(join_lookup(uses, jobs, ["node"]).select("unit", "table_id"))
-    places = _places(communities, materialize(unit_edges(edges, jobs)))
-    batched = materialize(_cut(jobs, places, batch_size))
+    members, unit_graph = job_layers(mapping)
+    jobs = members.withColumnRenamed("id", "job_id")
+    jobs = materialize(jobs.join(job_groups(mapping), "job_id"))
+    uses = mapping.select("job_id", "table_id").distinct()
+    communities = _communities(join_lookup(uses, jobs, ["job_id"]).select("unit", "table_id"))
+    batched = materialize(_cut(jobs, _places(communities, unit_graph), batch_size))
 
     batch = F.col("batch")
     tables = with_group_totals(
-        join_lookup(uses, batched, ["node"]), ["table_id"], shared=F.min(batch) < F.max(batch)
+        join_lookup(uses, batched, ["job_id"]), ["table_id"], shared=F.min(batch) < F.max(batch)
     )
-    shared = tables.groupBy("node").agg(F.count_if("shared").alias("n_shared_tables"))
+    shared = tables.groupBy("job_id").agg(F.count_if("shared").alias("n_shared_tables"))
     sized = with_group_totals(batched, ["group_id", "batch"], n_batch_jobs=F.count("*"))
-    return sized.join(shared, "node").select(
-        F.col("node").alias("job_id"),
+    return sized.join(shared, "job_id").select(
+        "job_id",
         "group_id",
         batch,
         F.col("unit").alias("unit_id"),
@@ -71,25 +69,29 @@ def _communities(uses: DataFrame) -> DataFrame:
     return labels
 
 
-def _places(communities: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each unit's ``place`` in line: its community's, or a later one if a unit feeding it is there.
+def _places(communities: DataFrame, unit_graph: DataFrame) -> DataFrame:
+    """Each unit's ``place`` in line: its community's, or that of a later unit that feeds it.
 
     Communities are ranked by how deep they lie, which spares most units that move.
     """
-    members = communities.toDF("node", "unit")
-    start = members.select(F.col("unit").alias("node")).distinct().withColumn("depth", F.lit(0))
-    links = with_own_links(unit_edges(edges, members), start)
-    depths = relax(start, links, {"depth": F.max(F.col("depth") + F.col("weight"))})
-    place = F.shiftleft(F.col("depth").cast("long"), 56) + F.shiftrightunsigned("unit", 8)
-    wanted = join_lookup(members, depths.toDF("unit", "depth"), ["unit"])
-    wanted = materialize(wanted.select("node", place.alias("place")))
-    return settle(wanted, edges, {"place": F.max("place")}).toDF("unit", "place")
+    units = communities.select(member("unit").alias("node"), "community")
+    between = with_ends(unit_graph, units, "community").select("src_community", "dst_community")
+    between = between.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    start = units.select(F.col("community").alias("node"), F.lit(0).alias("depth")).distinct()
+    deeper = {"depth": F.max(F.col("depth") + F.col("weight"))}
+    depths = relax(start, with_own_links(between, start), deeper).toDF("community", "depth")
+    # One number that sorts by depth first and by community second.
+    place = F.shiftleft(F.col("depth").cast("long"), 56) + F.shiftrightunsigned("community", 8)
+    wanted = join_lookup(units, depths, ["community"]).select("node", place.alias("place"))
+    relays = endpoints(unit_graph).where("node.relay").withColumn("place", F.lit(0))
+    places = settle(materialize(wanted.unionByName(relays)), unit_graph, {"place": F.max("place")})
+    return places.where(~F.col("node.relay")).select(F.col("node.id").alias("unit"), "place")
 
 
 def _cut(jobs: DataFrame, places: DataFrame, batch_size: int) -> DataFrame:
     """Give each unit the batch in which its middle falls."""
     units = with_group_totals(
-        jobs.where(F.col("node") == F.col("unit")),
+        jobs.where(F.col("job_id") == F.col("unit")),
         ["component"],
         group_id=F.min("unit"),
         n_jobs=F.sum("size"),
@@ -98,4 +100,4 @@ def _cut(jobs: DataFrame, places: DataFrame, batch_size: int) -> DataFrame:
     n_batches = F.ceil(F.col("n_jobs") / batch_size)
     batch = F.floor((F.col("before") + F.col("size") / 2) * n_batches / F.col("n_jobs"))
     cut = line.select("unit", "group_id", batch.cast("int").alias("batch"))
-    return join_lookup(jobs, cut, ["unit"]).select("node", "unit", "wave", "group_id", "batch")
+    return join_lookup(jobs, cut, ["unit"]).select("job_id", "unit", "wave", "group_id", "batch")

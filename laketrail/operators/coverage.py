@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests
+from laketrail.functions.aggregates import sum_if
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.functions.requests import is_read, is_write
 from laketrail.operators import runs as listing
@@ -16,7 +17,7 @@ from laketrail.operators.inventory import (
     with_tables,
 )
 from laketrail.operators.joins import flag_matches, join_lookup
-from laketrail.operators.logs import field, parsed_access, with_location
+from laketrail.operators.logs import located_requests, parsed_access
 from laketrail.operators.mapping import location_usage, with_jobs
 from laketrail.sources.scratch import materialize
 
@@ -24,9 +25,9 @@ from laketrail.sources.scratch import materialize
 def attribution_funnel(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> DataFrame:
     """Count each feed's rows by the first test of the mapping that they fail, or as ``mapped``."""
     lost_at = (
-        F.when(~field("is_platform"), "other_client")
+        F.when(~F.col("is_platform"), "other_client")
         .when(F.col("cluster_id").isNull(), "no_cluster_id")
-        .when(requests.access_mode(field("operation_name")).isNull(), "other_operation")
+        .when(requests.access_mode(F.col("operation_name")).isNull(), "other_operation")
         .when(F.col("table_path").isNull(), "no_table_path")
     )
     # Rows that are lost before the joins need no keys, and so collapse into a few groups.
@@ -35,7 +36,7 @@ def attribution_funnel(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -
         for name in ("cluster_id", *LOCATION_KEY)
     ]
     groups = (
-        with_location(logs, cluster_id=field("cluster_id"))
+        located_requests(logs, "feed", "is_platform", "cluster_id", "operation_name")
         .withColumn("lost_at", lost_at)
         .groupBy("feed", "lost_at", *keys)
         .count()
@@ -89,13 +90,15 @@ def unregistered_paths(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -
     folders = location_usage(logs).where(
         (F.col("table_path") != "") & F.col("storage_container").isNotNull()
     )
-    usage = materialize(join_lookup(folders, matchable_tables(inventory), LOCATION_KEY, "left_anti"))
+    tables = matchable_tables(inventory)
+    usage = materialize(join_lookup(folders, tables, LOCATION_KEY, "left_anti"))
     traffic = usage.groupBy(*LOCATION_KEY).agg(
-        F.sum(F.when(is_read(), F.col("n_events")).otherwise(0)).alias("n_reads"),
-        F.sum(F.when(is_write(), F.col("n_events")).otherwise(0)).alias("n_writes"),
+        sum_if(is_read(), "n_events").alias("n_reads"),
+        sum_if(is_write(), "n_events").alias("n_writes"),
         F.max("last_access").alias("last_access"),
     )
-    jobs = with_jobs(usage, runs).groupBy(*LOCATION_KEY).agg(F.count_distinct("job_id").alias("n_jobs"))
+    n_jobs = F.count_distinct("job_id").alias("n_jobs")
+    jobs = with_jobs(usage, runs).groupBy(*LOCATION_KEY).agg(n_jobs)
     return (
         traffic.join(jobs, LOCATION_KEY, "left")
         .fillna({"n_jobs": 0})
@@ -147,24 +150,23 @@ def shared_clusters(logs: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .where(F.size("job_ids") > 1)
     )
-    events = parsed_access(logs, "cluster_id").groupBy("cluster_id").agg(F.count("*").alias("n_events"))
+    n_events = F.count("*").alias("n_events")
+    events = parsed_access(logs, "cluster_id").groupBy("cluster_id").agg(n_events)
     return shared.join(events, "cluster_id", "left").fillna({"n_events": 0})
 
 
 def non_job_table_clients(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each table's outside tools, by product name, and its clusters that no run accounts for."""
     platform = F.col("is_platform")
-    product = F.substring_index(F.coalesce(field("user_agent"), F.lit("")), "/", 1)
+    product = F.substring_index(F.coalesce("user_agent", F.lit("")), "/", 1)
+    client = F.when(platform, F.col("cluster_id")).otherwise(product)
+    kind = F.when(platform, "unlisted_cluster").otherwise("external")
+    fields = ["feed", "is_platform", "cluster_id", "user_agent", "event_time"]
     clients = (
-        with_location(logs, cluster_id=field("cluster_id"), is_platform=field("is_platform"))
-        .where((F.col("table_path") != "") & (~platform | F.col("cluster_id").isNotNull()))
-        .groupBy(
-            *LOCATION_KEY,
-            "feed",
-            F.when(platform, "unlisted_cluster").otherwise("external").alias("client_kind"),
-            F.when(platform, F.col("cluster_id")).otherwise(product).alias("client"),
-        )
-        .agg(F.count("*").alias("n_requests"), F.max(field("event_time")).alias("last_access"))
+        located_requests(logs, *fields, client=client)
+        .where((F.col("table_path") != "") & F.col("client").isNotNull())
+        .groupBy(*LOCATION_KEY, "feed", kind.alias("client_kind"), "client")
+        .agg(F.count("*").alias("n_requests"), F.max("event_time").alias("last_access"))
     )
     listed = listing.listed_clusters(runs).select(
         F.lit("unlisted_cluster").alias("client_kind"), F.col("cluster_id").alias("client")

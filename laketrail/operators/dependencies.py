@@ -38,16 +38,6 @@ def job_edges(mapping: DataFrame) -> DataFrame:
     )
 
 
-def table_graph(mapping: DataFrame) -> DataFrame:
-    """``table_edges``, materialized as the ``src`` and ``dst`` that graph algorithms take."""
-    return materialize(table_edges(mapping).drop("n_jobs").toDF("src", "dst"))
-
-
-def job_graph(mapping: DataFrame) -> DataFrame:
-    """``job_edges``, materialized as the ``src`` and ``dst`` that graph algorithms take."""
-    return materialize(job_edges(mapping).drop("n_tables").toDF("src", "dst"))
-
-
 def job_io_summary(mapping: DataFrame, runs: DataFrame) -> DataFrame:
     """Each mapped job's name, owner and workspace, and the names of its inputs and outputs."""
     table = F.struct("table_id", F.concat_ws(".", "database_name", "table_name").alias("name"))
@@ -77,21 +67,20 @@ def cross_workspace_dependencies(mapping: DataFrame, runs: DataFrame) -> DataFra
         rows = counts.where(wanted).select("table_id", "workspace", "count")
         return rows.toDF("table_id", f"{role}_workspace", f"n_{role}_jobs")
 
-    return (
-        join_lookup(side(is_read(), "reader"), side(is_write(), "writer"), ["table_id"])
-        .where(F.col("writer_workspace") != F.col("reader_workspace"))
-        .select("table_id", "writer_workspace", "reader_workspace", "n_writer_jobs", "n_reader_jobs")
+    pairs = join_lookup(side(is_read(), "reader"), side(is_write(), "writer"), ["table_id"])
+    return pairs.where(F.col("writer_workspace") != F.col("reader_workspace")).select(
+        "table_id", "writer_workspace", "reader_workspace", "n_writer_jobs", "n_reader_jobs"
     )
 
 
 def downstream_impact(mapping: DataFrame) -> DataFrame:
     """Every table that lies downstream of each table, and the least number of steps to it."""
-    return hop_counts(table_graph(mapping)).toDF("table_id", "downstream_table_id", "hops")
+    return hop_counts(_table_graph(mapping)).toDF("table_id", "downstream_table_id", "hops")
 
 
 def downstream_reach(mapping: DataFrame) -> DataFrame:
     """How many tables each table feeds directly, and about how many lie downstream in all."""
-    edges = table_graph(mapping)
+    edges = _table_graph(mapping)
     estimates = reach_estimates(edges).toDF("table_id", "reach")
     return (
         _with_out_degree(mapping.select("table_id").distinct(), edges, "n_direct")
@@ -102,12 +91,16 @@ def downstream_reach(mapping: DataFrame) -> DataFrame:
 
 def table_criticality_rank(mapping: DataFrame) -> DataFrame:
     """PageRank against the flow of data: a table matters if tables that matter are fed by it."""
-    edges = table_graph(mapping)
+    edges = _table_graph(mapping)
     tables = mapping.select(F.col("table_id").alias("node")).distinct()
     scores = page_rank(tables, edges.toDF("dst", "src")).toDF("table_id", "score")
     return _with_out_degree(scores, edges, "n_dependents")
 
 
+def _table_graph(mapping: DataFrame) -> DataFrame:
+    return materialize(table_edges(mapping).drop("n_jobs").toDF("src", "dst"))
+
+
 def _with_out_degree(tables: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     degrees = edges.groupBy("src").count().toDF("table_id", name)
     return tables.join(degrees, "table_id", "left").fillna({name: 0})

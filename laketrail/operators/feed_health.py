@@ -1,19 +1,19 @@
 """Whether the loaded logs are complete, timely and usable."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions import log_files, paths, times, uris
+from laketrail.functions.aggregates import sum_if
 from laketrail.functions.json_text import is_json_object
-from laketrail.operators.logs import NUMBER_FIELDS, field, select_typed
+from laketrail.operators.logs import field, select_typed
 from laketrail.operators.projection import compute_once
+from laketrail.sources.feeds import feed_addresses
 
 
 def feed_coverage(logs: DataFrame, accounts: DataFrame, zone: str) -> DataFrame:
     """Each monitored account's two feed addresses, with the files and rows loaded from them."""
-    feeds = accounts.withColumn("feed", F.explode(F.lit(list(log_files.FEEDS)))).select(
-        "account_name", "feed", log_files.feed_url(zone).alias("feed_url")
-    )
+    feeds = feed_addresses(accounts, zone)
     files = logs.groupBy("feed", "source_file").agg(
         F.count("*").alias("n_rows"), F.max("processing_time").alias("last_loaded")
     )
@@ -38,15 +38,19 @@ def feed_coverage(logs: DataFrame, accounts: DataFrame, zone: str) -> DataFrame:
 
 def log_file_lateness(logs: DataFrame) -> DataFrame:
     """For each log file, how many of its rows happened before its hour, and by how much."""
-    hour, time = log_files.folder_hour(F.col("source_file")), F.col("event_time")
-    rows = select_typed(logs, "feed", "source_file", "event_time", folder_hour=hour)
-    late = time < F.col("folder_hour")
-    lateness = times.seconds_between(F.min(F.when(late, time)), F.col("folder_hour"))
-    return rows.groupBy("feed", "source_file", "folder_hour").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(time.isNull()).alias("n_no_time"),
-        F.count_if(late).alias("n_late"),
-        lateness.alias("max_late_seconds"),
+    time, hour = F.col("event_time"), F.col("folder_hour")
+    # The rows of one hour are all late or none is, so an address is parsed per hour, not per row.
+    event_hours = (
+        select_typed(logs, "feed", "source_file", "event_time")
+        .groupBy("feed", "source_file", times.hour_start(time).alias("event_hour"))
+        .agg(F.count("*").alias("n_rows"), F.min(time).alias("event_time"))
+        .withColumn("folder_hour", log_files.folder_hour(F.col("source_file")))
+    )
+    return event_hours.groupBy("feed", "source_file", hour).agg(
+        F.sum("n_rows").alias("n_rows"),
+        sum_if(time.isNull(), "n_rows").alias("n_no_time"),
+        sum_if(time < hour, "n_rows").alias("n_late"),
+        times.seconds_between(F.min(F.when(time < hour, time)), hour).alias("max_late_seconds"),
     )
 
 
@@ -80,25 +84,31 @@ def feed_hour_gaps(logs: DataFrame) -> DataFrame:
 
 def log_field_quality(logs: DataFrame) -> DataFrame:
     """For the fields that lineage depends on, how many values are null and how many unusable."""
-    identity = F.col("identity")
     readings = {
         "time": field("event_time"),
-        **{
-            NUMBER_FIELDS[name]: field(name)
-            for name in ("status_code", "duration_ms", "response_body_size")
-        },
+        "statusCode": field("status_code"),
+        "durationMs": field("duration_ms"),
+        "properties.responseBodySize": field("response_body_size"),
         "properties.clientRequestId": field("cluster_id"),
-        "identity": F.when(is_json_object(identity), True),
         "uri": uris.storage_container(field("file_path")),
     }
-    counts = [
-        F.struct(
+
+    def tally(source: str, n_filled: Column, n_usable: Column) -> Column:
+        return F.struct(
             F.lit(source.removeprefix("properties.")).alias("field_name"),
             F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(source)).alias("n_null"),
-            (F.count(source) - F.count(reading)).alias("n_unusable"),
+            (F.count("*") - n_filled).alias("n_null"),
+            (n_filled - n_usable).alias("n_unusable"),
         )
-        for source, reading in readings.items()
-    ]
-    per_feed = logs.groupBy("feed").agg(F.array(*counts).alias("fields"))
-    return per_feed.select("feed", F.inline("fields"))
+
+    # Identities repeat for every request made with a token, so each is parsed once per group.
+    n_identities = F.count("identity")
+    n_objects = F.when(is_json_object(F.col("identity")), n_identities).otherwise(0)
+    tallies = [tally(name, F.count(name), F.count(reading)) for name, reading in readings.items()]
+    return (
+        logs.groupBy("feed", "identity")
+        .agg(F.array(*tallies, tally("identity", n_identities, n_objects)).alias("fields"))
+        .select("feed", F.inline("fields"))
+        .groupBy("feed", "field_name")
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_null", "n_unusable")])
+    )

@@ -12,6 +12,7 @@ from laketrail.functions.locations import (
     storage_url_parts,
 )
 from laketrail.operators.joins import join_lookup
+from laketrail.operators.projection import compute_once
 
 TABLE_NAMES = ["database_name", "table_name"]
 
@@ -20,13 +21,8 @@ _CONTAINER_KEY = ["storage_account", "storage_container"]
 
 def inventory_locations(inventory: DataFrame) -> DataFrame:
     """Every table with its location split as written, and whether logged paths can match it."""
-    location = F.col("Location")
-    split = inventory.select(
-        "table_id",
-        *TABLE_NAMES,
-        location.alias("location"),
-        *[part.alias(name) for name, part in location_parts(location).items()],
-    )
+    tables = inventory.select("table_id", *TABLE_NAMES, F.col("Location").alias("location"))
+    split = compute_once(tables, **location_parts(F.col("location")))
     complete = F.least(*[F.length(name) for name in LOCATION_KEY]) > 0
     return split.withColumn("matchable", F.coalesce(complete, F.lit(False)))
 

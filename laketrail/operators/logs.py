@@ -4,6 +4,7 @@ Everything here but the coverage count is map-only, so it works on streams as we
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ ACCESS_COLUMNS = [
 ]
 
 
+@cache
 def field(name: str) -> Column:
     """A typed field of a log row. Any other name stands for the column of that name."""
     source, convert = _FIELDS.get(name, (name, None))
@@ -87,27 +89,35 @@ def typed_logs(logs: DataFrame) -> DataFrame:
     return select_typed(logs, *identity, *derived, *NUMBER_FIELDS)
 
 
-def with_location(frame: DataFrame, **more: Column) -> DataFrame:
-    """Add ``file_path``, the location that ``uri`` points into, and any more join keys."""
-    path = F.col("file_path")
-    return compute_once(
-        frame.withColumn("file_path", field("file_path")),
-        storage_account=uris.storage_account(F.col("uri")),
-        storage_container=uris.storage_container(path),
-        table_path=uris.table_path(path),
-        **more,
-    )
+def located_requests(logs: DataFrame, *names: str, **keys: Column) -> DataFrame:
+    """The named fields of each request, its ``uri`` and ``file_path``, and their location.
+
+    ``keys`` are further columns to filter or join on, as expressions over those fields.
+    """
+    fields = [name for name in dict.fromkeys(["uri", "file_path", *names]) if name not in LOCATION_KEY]
+    return compute_once(select_typed(logs, *fields), **_location(), **keys)
+
 
+@cache
+def _location() -> dict[str, Column]:
+    return {
+        "storage_account": uris.storage_account(F.col("uri")),
+        "storage_container": uris.storage_container(F.col("file_path")),
+        "table_path": uris.table_path(F.col("file_path")),
+    }
 
-def cluster_transfers(logs: DataFrame, modes: Mapping[str, str] = requests.ACCESS_MODES) -> DataFrame:
-    """Log rows in which a known cluster moves a file's contents, with mode and location added."""
+
+def cluster_transfers(
+    logs: DataFrame, *names: str, modes: Mapping[str, str] = requests.ACCESS_MODES
+) -> DataFrame:
+    """The ``located_requests`` in which a known cluster moves a file's contents, and their mode."""
     operation = field("operation_name")
-    transfers = logs.where(operation.isin(*modes) & field("is_platform"))
-    return (
-        with_location(transfers, cluster_id=field("cluster_id"))
-        .where(F.col("cluster_id").isNotNull())
-        .withColumn("access_mode", requests.access_mode(operation, modes))
+    transfers = logs.where(operation.isin(*modes) & field("is_platform")).withColumn(
+        "access_mode", requests.access_mode(operation, modes)
     )
+    cluster = F.col("cluster_id")
+    located = located_requests(transfers, "access_mode", "cluster_id", *names, cluster_id=cluster)
+    return located.where(cluster.isNotNull())
 
 
 def parsed_access(
@@ -118,15 +128,16 @@ def parsed_access(
     ``columns`` picks log columns or typed fields; the default is ``ACCESS_COLUMNS``. Failed and
     repeated requests count, and so do those without a readable time.
     """
-    in_tables = cluster_transfers(logs, modes).where(F.col("table_path").isNotNull())
-    return select_typed(in_tables, *(columns or ACCESS_COLUMNS))
+    shown = columns or ACCESS_COLUMNS
+    transfers = cluster_transfers(logs, *shown, modes=modes)
+    return transfers.where(F.col("table_path").isNotNull()).select(*shown)
 
 
 def read_preview(read_logs: DataFrame, n_rows: int) -> DataFrame:
     """Any ``n_rows`` file reads by clusters, parsed, including those that got no table path."""
-    reads = cluster_transfers(read_logs, {requests.READ_OPERATION: requests.READ})
     shown = [name for name in ACCESS_COLUMNS if name not in ("access_mode", "cluster_id")]
-    return select_typed(reads, *shown).limit(n_rows)
+    reads = cluster_transfers(read_logs, *shown, modes={requests.READ_OPERATION: requests.READ})
+    return reads.select(*shown).limit(n_rows)
 
 
 def platform_requests_since(logs: DataFrame, since: str) -> DataFrame:

@@ -5,7 +5,7 @@ large share of them. So they are first reduced, map-side, to one row per cluster
 access mode, and only that summary is shuffled and joined.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import paths, times, uris
@@ -14,6 +14,7 @@ from laketrail.operators import runs as listing
 from laketrail.operators.inventory import TABLE_NAMES, resolved_locations, with_tables
 from laketrail.operators.joins import flag_matches, join_lookup, join_spans
 from laketrail.operators.logs import cluster_transfers, parsed_access
+from laketrail.operators.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 DEPENDENCY_KEY = ["job_id", "table_id", "access_mode"]
@@ -113,15 +114,15 @@ def lineage_drift(logs: DataFrame, runs: DataFrame, inventory: DataFrame, at: st
     is_before = F.col("event_time") < times.moment(at)
     usage = location_usage(logs, n_before=F.count_if(is_before), n_after=F.count_if(~is_before))
     before, after = F.col("n_before"), F.col("n_after")
-    # A job has at most two rows per table by now, however many requests it made.
-    job = Window.partitionBy("job_id")
-    change = F.when(before == 0, "added").when(after == 0, "dropped").otherwise("kept")
-    return (
+    sides = materialize(
         with_jobs(with_tables(usage, inventory), runs)
         .groupBy(*DEPENDENCY_KEY)
         .agg(F.sum(before).alias("n_before"), F.sum(after).alias("n_after"))
         .where(before + after > 0)
-        .withColumn("comparable", F.least(F.max(before).over(job), F.max(after).over(job)) > 0)
+    )
+    change = F.when(before == 0, "added").when(after == 0, "dropped").otherwise("kept")
+    return (
+        with_group_totals(sides, ["job_id"], comparable=F.least(F.max(before), F.max(after)) > 0)
         .where("comparable")
         .select(*DEPENDENCY_KEY, before, after, change.alias("change"))
     )

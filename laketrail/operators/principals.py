@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests
+from laketrail.functions.aggregates import sum_if
 from laketrail.functions.json_text import any_object
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.logs import field, parsed_access
+from laketrail.operators.mapping import with_jobs
 from laketrail.operators.projection import compute_once
 from laketrail.sources.schemas import IDENTITY
 
@@ -56,9 +58,8 @@ def principal_table_grants(logs: DataFrame, inventory: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_access"),
         )
     )
-    principals = compute_once(tokens, principal_id=typed_identity()["requester"]["objectId"])
     return (
-        with_tables(principals.where(F.col("principal_id") != ""), inventory)
+        with_tables(_with_principal(tokens), inventory)
         .groupBy("principal_id", "table_id")
         .agg(
             (F.sum("n_read") > 0).alias("needs_read"),
@@ -67,3 +68,27 @@ def principal_table_grants(logs: DataFrame, inventory: DataFrame) -> DataFrame:
             F.max("last_access").alias("last_access"),
         )
     )
+
+
+def job_principals(logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The principals in whose name each job's clusters read and wrote tables' files."""
+    tokens = (
+        parsed_access(logs, "identity", "cluster_id", "access_mode", "event_time")
+        .groupBy("identity", "cluster_id", "access_mode")
+        .agg(F.count("*").alias("n_events"), F.max("event_time").alias("last_access"))
+    )
+    return (
+        with_jobs(_with_principal(tokens), runs)
+        .groupBy("job_id", "principal_id")
+        .agg(
+            sum_if(requests.is_read(), "n_events").alias("n_reads"),
+            sum_if(requests.is_write(), "n_events").alias("n_writes"),
+            F.max("last_access").alias("last_access"),
+        )
+    )
+
+
+def _with_principal(tokens: DataFrame) -> DataFrame:
+    """Replace ``identity`` by its requester's ``principal_id``; drop the rows that have none."""
+    principals = compute_once(tokens, principal_id=typed_identity()["requester"]["objectId"])
+    return principals.where(F.col("principal_id") != "").drop("identity")

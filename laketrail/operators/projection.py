@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters and joins will use, without having them computed again.
+    """Add or replace columns that filters and joins will use, and have them computed only once.
 
     Catalyst pushes a filter below a projection by pasting the column's whole expression into it,
     and every join adds such a null filter. Filters don't pass below a generator, so the columns
     are emitted by one that yields exactly one row. It stays within whole-stage code generation.
     """
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return frame.select("*", F.inline(F.array(row)))
+    kept = [name for name in frame.columns if name not in columns]
+    return frame.select(*kept, F.inline(F.array(row)))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import uris
+from laketrail.functions.aggregates import sum_if
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.inventory import matchable_tables
 from laketrail.operators.joins import flag_matches
-from laketrail.operators.logs import field, select_typed, with_location
+from laketrail.operators.logs import field, located_requests, select_typed
 from laketrail.operators.runs import run_cluster
 
 
@@ -17,7 +18,7 @@ def _distinct_uris(logs: DataFrame) -> DataFrame:
 
 def uri_parts(logs: DataFrame) -> DataFrame:
     """Account, container and table path of every distinct URI, by the marker rule."""
-    return with_location(_distinct_uris(logs)).select("uri", *LOCATION_KEY)
+    return located_requests(_distinct_uris(logs)).select("uri", *LOCATION_KEY)
 
 
 def uri_parts_by_pattern(logs: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def path_rule_disagreements(logs: DataFrame, inventory: DataFrame) -> DataFrame:
     pattern_path = uris.parts_by_pattern(F.col("uri"))["table_path"]
     container = ["storage_account", "storage_container"]
     report = (
-        with_location(_distinct_uris(logs), pattern_path=pattern_path)
+        located_requests(_distinct_uris(logs), pattern_path=pattern_path)
         .withColumn("marker_path", F.coalesce("table_path", F.lit("")))
         .where(F.col("marker_path") != F.col("pattern_path"))
         .groupBy(*container, "marker_path", "pattern_path")
@@ -39,8 +40,8 @@ def path_rule_disagreements(logs: DataFrame, inventory: DataFrame) -> DataFrame:
     columns = [*report.columns, "marker_registered", "pattern_registered"]
     tables = matchable_tables(inventory)
     for rule in ("marker", "pattern"):
-        registered = tables.withColumnRenamed("table_path", f"{rule}_path")
-        report = flag_matches(report, registered, [*container, f"{rule}_path"], f"{rule}_registered")
+        known = tables.withColumnRenamed("table_path", f"{rule}_path")
+        report = flag_matches(report, known, [*container, f"{rule}_path"], f"{rule}_registered")
     return report.select(*columns)
 
 
@@ -55,8 +56,7 @@ def cluster_rule_agreement(logs: DataFrame, runs: DataFrame) -> DataFrame:
     listed_counts = []
     for rule in ("pattern", "prefix"):
         ids = flag_matches(ids, runs.select(run_cluster().alias(rule)), [rule], f"{rule}_listed")
-        listed_rows = F.when(F.col(f"{rule}_listed"), F.col("count")).otherwise(0)
-        listed_counts.append(F.sum(listed_rows).alias(f"n_{rule}_listed"))
+        listed_counts.append(sum_if(F.col(f"{rule}_listed"), "count").alias(f"n_{rule}_listed"))
     verdict = (
         F.when(F.col("prefix").isNull(), "no_request_id")
         .when(F.col("pattern").isNull(), "no_pattern")

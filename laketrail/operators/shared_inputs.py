@@ -6,12 +6,12 @@ the rare ones, so that a lookup table that nearly every job reads never pairs up
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.requests import is_read
 from laketrail.operators.joins import join_lookup
-from laketrail.operators.windows import with_group_totals
+from laketrail.operators.windows import with_group_totals, with_tail_sums
 from laketrail.sources.scratch import materialize
 
 
@@ -25,22 +25,16 @@ def similar_jobs(mapping: DataFrame, min_similarity: float = 0.5, min_shared: in
     """All pairs of jobs whose inputs have ``min_shared`` tables in common and that Jaccard index.
 
     Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008): if two sets
-    must share k tables, the rarest shared one is followed by at least k - 1 more in each.
+    must share k tables, each has k that are read at least as widely as the rarest shared one.
     """
 
     def needed(size: Column, other_size: Column) -> Column:
         by_similarity = (size + other_size) * min_similarity / (1 + min_similarity)
         return F.greatest(F.ceil(by_similarity - 1e-9), F.lit(min_shared))
 
-    # A job has one row per table here, however many requests it made.
-    job = Window.partitionBy("job_id")
-    inputs = materialize(
-        _inputs(mapping).select(
-            "job_id",
-            "table_id",
-            F.count("*").over(job).alias("size"),
-            F.row_number().over(job.orderBy(F.desc("n_readers"), "table_id")).alias("remaining"),
-        )
+    ranked = with_tail_sums(_inputs(mapping), ["job_id"], "n_readers", F.lit(1))
+    inputs = materialize(ranked.select("job_id", "table_id", "total", "tail")).toDF(
+        "job_id", "table_id", "size", "remaining"
     )
     size, remaining = F.col("size"), F.col("remaining")
     as_smaller = inputs.where(remaining >= needed(size, size))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests, times, uris
+from laketrail.functions.aggregates import sum_if
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.functions.requests import is_read, is_write
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.joins import join_spans
-from laketrail.operators.logs import field, parsed_access, with_location
+from laketrail.operators.logs import field, located_requests, parsed_access
 from laketrail.operators.mapping import location_usage, with_jobs
 from laketrail.operators.projection import compute_once
 from laketrail.operators.windows import with_last_before
@@ -21,8 +22,8 @@ def table_usage_profile(logs: DataFrame, runs: DataFrame, inventory: DataFrame)
     """Every table's traffic, its numbers of reading and writing jobs, and its role."""
     usage = materialize(with_tables(location_usage(logs), inventory).drop("first_access"))
     traffic = usage.groupBy("table_id").agg(
-        F.sum(F.when(is_read(), F.col("n_events"))).alias("n_reads"),
-        F.sum(F.when(is_write(), F.col("n_events"))).alias("n_writes"),
+        sum_if(is_read(), "n_events").alias("n_reads"),
+        sum_if(is_write(), "n_events").alias("n_writes"),
         F.max(F.when(is_read(), F.col("last_access"))).alias("last_read"),
         F.max(F.when(is_write(), F.col("last_access"))).alias("last_write"),
     )
@@ -74,12 +75,8 @@ def table_commit_history(write_logs: DataFrame, inventory: DataFrame) -> DataFra
     log_writes = write_logs.where(
         F.col("uri").contains("/_delta_log/") & requests.succeeded(field("status_code"))
     )
-    entries = with_location(
-        log_writes,
-        version=F.regexp_extract("file_path", COMMIT_FILE_PATTERN, 1).try_cast("long"),
-        event_time=field("event_time"),
-        cluster_id=field("cluster_id"),
-    )
+    number = F.regexp_extract("file_path", COMMIT_FILE_PATTERN, 1).try_cast("long")
+    entries = located_requests(log_writes, "event_time", "cluster_id", version=number)
     first = F.min(F.struct("event_time", cluster.isNull(), cluster))
     commits = (
         entries.dropna(subset=["version", "event_time"])

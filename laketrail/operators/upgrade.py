@@ -6,11 +6,10 @@ These functions read the mapping more than once, so pass a stored or materialize
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions.requests import is_write
+from laketrail.functions.requests import is_read, is_write
 from laketrail.graph.components import connected_components, cycle_groups
-from laketrail.graph.layers import waves
-from laketrail.graph.propagation import with_ends
-from laketrail.operators.dependencies import job_graph, table_graph
+from laketrail.graph.layers import Layers, layers
+from laketrail.graph.relays import relay_graph
 from laketrail.operators.inventory import overlapped_tables
 from laketrail.operators.joins import flag_matches, join_lookup
 from laketrail.operators.runs import job_details
@@ -18,20 +17,27 @@ from laketrail.operators.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 
-def mapped(mapping: DataFrame, id_column: str) -> DataFrame:
-    """The mapping's distinct jobs or tables, as graph nodes."""
-    return mapping.select(F.col(id_column).alias("node")).distinct()
+def job_graph(mapping: DataFrame) -> DataFrame:
+    """The ``relay_graph`` that leads from each table's writers to its readers."""
+    return relay_graph(mapping, "job_id", via="table_id", sends=is_write())
+
+
+def job_layers(mapping: DataFrame) -> Layers:
+    """All mapped jobs in waves, producers first."""
+    return layers(mapping.select("job_id").distinct(), job_graph(mapping))
 
 
 def dependency_cycles(mapping: DataFrame) -> DataFrame:
     """The jobs that feed each other in a circle, each with its group's least job and size."""
-    return cycle_groups(job_graph(mapping)).toDF("job_id", "cycle_id", "cycle_size")
+    jobs = cycle_groups(job_graph(mapping)).where(~F.col("node.relay") & (F.col("size") > 1))
+    return jobs.select("node.id", "unit", "size").toDF("job_id", "cycle_id", "cycle_size")
 
 
 def table_upgrade_waves(mapping: DataFrame) -> DataFrame:
     """Each table's wave: after all tables that feed it, and together with those in its cycle."""
-    return waves(mapped(mapping, "table_id"), table_graph(mapping)).select(
-        F.col("node").alias("table_id"),
+    graph = relay_graph(mapping, "table_id", via="job_id", sends=is_read())
+    return layers(mapping.select("table_id").distinct(), graph).members.select(
+        F.col("id").alias("table_id"),
         F.col("unit").alias("unit_id"),
         (F.col("size") > 1).alias("in_cycle"),
         "wave",
@@ -40,42 +46,57 @@ def table_upgrade_waves(mapping: DataFrame) -> DataFrame:
 
 def job_upgrade_waves(mapping: DataFrame) -> DataFrame:
     """Each job's wave, producers first, and the number of jobs outside its cycle that feed it."""
-    edges = job_graph(mapping)
-    jobs = materialize(waves(mapped(mapping, "job_id"), edges))
-    waiting = _waits(edges, jobs).groupBy("dst").count().toDF("node", "n_waits_for")
-    return (
-        jobs.join(waiting, "node", "left")
-        .fillna({"n_waits_for": 0})
-        .select(F.col("node").alias("job_id"), F.col("unit").alias("unit_id"), "wave", "n_waits_for")
+    jobs = materialize(_job_waves(mapping))
+    uses = join_lookup(mapping, jobs, ["job_id"])
+    writes = uses.where(is_write()).select("table_id", "wave", F.col("job_id").alias("writer"))
+    waiting = (
+        _earlier_writes(uses.where(is_read()), writes)
+        .groupBy("job_id")
+        .agg(F.count_distinct("writer").alias("n_waits_for"))
     )
+    return jobs.join(waiting, "job_id", "left").fillna({"n_waits_for": 0})
 
 
 def owner_upgrade_worklist(mapping: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each owner and wave: the jobs, their number of tables, and the owners to wait for."""
-    edges = job_graph(mapping)
-    owners = job_details(runs).select(F.col("job_id").alias("node"), "owner")
-    jobs = materialize(waves(mapped(mapping, "job_id"), edges).join(owners, "node", "left"))
-    feeding_owners = join_lookup(
-        _waits(edges, jobs), jobs.select("node", "owner").toDF("src", "feeding_owner"), ["src"]
-    )
-    facts = mapping.select(F.col("job_id").alias("node"), "table_id").unionByName(
-        feeding_owners.select(F.col("dst").alias("node"), "feeding_owner"), allowMissingColumns=True
+    """For each owner and wave: the jobs, their number of tables, and the owners to wait for.
+
+    A table's readers and writers are reduced to their owners first, so jobs are never paired.
+    """
+    owners = job_details(runs).select("job_id", "owner")
+    jobs = _job_waves(mapping).join(owners, "job_id", "left")
+    uses = materialize(join_lookup(mapping, jobs, ["job_id"]))
+    reads = uses.where(is_read()).select("table_id", "wave", "owner").distinct()
+    writes = (
+        uses.where(is_write())
+        .groupBy("table_id", F.col("owner").alias("writer"))
+        .agg(F.min("wave").alias("wave"))
     )
-    other_owner = F.when(~F.col("feeding_owner").eqNullSafe(F.col("owner")), F.col("feeding_owner"))
+    waits = _earlier_writes(reads, writes).where(~F.col("writer").eqNullSafe(F.col("owner")))
     return (
-        join_lookup(facts, jobs, ["node"])
+        uses.unionByName(waits, allowMissingColumns=True)
         .groupBy("owner", "wave")
         .agg(
-            F.sort_array(F.collect_set("node")).alias("job_ids"),
+            F.sort_array(F.collect_set("job_id")).alias("job_ids"),
             F.count_distinct("table_id").alias("n_tables"),
-            F.sort_array(F.collect_set(other_owner)).alias("waits_for_owners"),
+            F.sort_array(F.collect_set("writer")).alias("waits_for_owners"),
         )
     )
 
 
-def _waits(edges: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The edges that impose an order, which those inside a cycle can't."""
-    return with_ends(edges, jobs, "unit").where(F.col("src_unit") != F.col("dst_unit"))
+def _job_waves(mapping: DataFrame) -> DataFrame:
+    return job_layers(mapping).members.drop("size").toDF("job_id", "unit_id", "wave")
+
+
+def _earlier_writes(reads: DataFrame, writes: DataFrame) -> DataFrame:
+    """Join each read of a table to the writes that it has to wait for.
+
+    A writer is either in the reader's cycle or in an earlier wave. Going by way of the waves keeps
+    the members of a large cycle from meeting each other.
+    """
+    keys = ["table_id", "written_in"]
+    writes = writes.withColumnRenamed("wave", "written_in")
+    with_waves = join_lookup(reads, writes.select(*keys).distinct(), ["table_id"])
+    return join_lookup(with_waves.where(F.col("written_in") < F.col("wave")), writes, keys)
 
 
 def job_groups(mapping: DataFrame) -> DataFrame:
@@ -96,11 +117,11 @@ def migration_groups(mapping: DataFrame) -> DataFrame:
     tables = join_lookup(table_jobs, jobs, ["job_id"])
 
     def nodes(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("node_type"), F.col(f"{kind}_id").alias("node_id"), "component")
+        return rows.select(F.lit(kind), f"{kind}_id", "component")
 
     is_job = F.col("node_type") == "job"
     return with_group_totals(
-        nodes(jobs, "job").unionByName(nodes(tables, "table")),
+        nodes(jobs, "job").union(nodes(tables, "table")).toDF("node_type", "node_id", "component"),
         ["component"],
         group_id=F.min(F.when(is_job, F.col("node_id"))),
         n_jobs=F.count_if(is_job),
@@ -108,7 +129,9 @@ def migration_groups(mapping: DataFrame) -> DataFrame:
     ).drop("component")
 
 
-def upgrade_readiness(mapping: DataFrame, resolved: DataFrame, other_clients: DataFrame) -> DataFrame:
+def upgrade_readiness(
+    mapping: DataFrame, resolved: DataFrame, other_clients: DataFrame
+) -> DataFrame:
     """Whether each table can be moved on its own and, if not, what is in the way.
 
     ``resolved`` is ``resolved_locations`` and ``other_clients`` is ``non_job_table_clients``.
@@ -126,7 +149,7 @@ def upgrade_readiness(mapping: DataFrame, resolved: DataFrame, other_clients: Da
         "several_writer_jobs": F.col("n_writers") > 1,
         "non_job_writer": F.col("has_other_writer"),
     }
-    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in obstacles.items()]))
+    found = F.array_compact(F.array(*[F.when(test, name) for name, test in obstacles.items()]))
     return tables.select(
         "table_id", "n_jobs", found.alias("obstacles"), (F.size(found) == 0).alias("ready")
     )

@@ -18,6 +18,20 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
     return join_lookup(frame, per_group, keys)
 
 
+def with_tail_sums(frame: DataFrame, keys: Sequence[str], level: str, value: Column) -> DataFrame:
+    """Add the group's ``total`` of ``value``, and its ``tail`` from the row's ``level`` upwards.
+
+    The window sees one row per distinct level, so use a level with few values, such as a count.
+    The frame is read twice.
+    """
+    group = Window.partitionBy(*keys)
+    sums = frame.groupBy(*keys, level).agg(
+        F.sum(F.sum(value)).over(group).alias("total"),
+        F.sum(F.sum(value)).over(group.orderBy(F.desc(level))).alias("tail"),
+    )
+    return join_lookup(frame, sums, [*keys, level])
+
+
 def with_last_before(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:

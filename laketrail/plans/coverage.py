@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laketrail.operators import coverage, mapping
+from laketrail.operators import coverage
 from laketrail.plans.tables import Source, Tables
 
 
@@ -45,4 +45,4 @@ def non_job_table_clients(spark: SparkSession, source: Source) -> DataFrame:
 
 def lineage_discovery_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The dependencies that each further day revealed, to judge whether enough logs are in."""
-    return coverage.lineage_discovery_curve(mapping.job_table_map(*Tables(spark, source).lineage))
+    return coverage.lineage_discovery_curve(Tables(spark, source).mapping())

@@ -5,12 +5,10 @@ in only what is new. Without one it starts afresh in the scratch folder.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.feed_lines import of_known_feeds
-from laketrail.operators.logs import loaded_between
 from laketrail.plans.tables import Source, Tables
 from laketrail.sources.scratch import new_folder
 from laketrail.streaming.access_store import AccessStore
@@ -27,19 +25,13 @@ def job_table_map_upsert(
     spark: SparkSession,
     source: Source,
     location: str | None = None,
-    load_starts: Sequence[str] = ("2023-06-14", "2023-06-18"),
+    load_ends: Sequence[str] = ("2023-06-14", "2023-06-18"),
 ) -> DataFrame:
-    """The mapping, merged load by load. ``load_starts`` cuts the logs by processing time.
-
-    The last load is offered a second time, as a scheduler does that can't tell whether its merge
-    got through; the store ignores it.
-    """
+    """The mapping, merged load by load: up to each processing time in ``load_ends``, then the rest."""
     tables = Tables(spark, source)
     store = MappingStore(spark, location or new_folder(spark))
-    loads = list(enumerate(pairwise([None, *load_starts, None]), start=1))
-    for load, (since, until) in [*loads, loads[-1]]:
-        logs = tables.logs.where(loaded_between(since, until))
-        store.merge(load, logs, tables.runs, tables.inventory)
+    for until in [*load_ends, None]:
+        store.catch_up(*tables.lineage, until)
     return store.read()
 
 

@@ -35,6 +35,15 @@ def file_access_times(
     return access_times.file_access_times(tables["read_logs"], tables["write_logs"], since)
 
 
+def hourly_file_access_times(
+    spark: SparkSession, source: Source, since: str = ACCESS_TIMES_SINCE
+) -> DataFrame:
+    """``file_access_times`` hour by hour, so that no row grows with the age of a cluster."""
+    tables = Tables(spark, source)
+    feeds = tables["read_logs"], tables["write_logs"]
+    return access_times.file_access_times(*feeds, since, by_hour=True)
+
+
 def filtered_access_times(
     spark: SparkSession, source: Source, since: str = ACCESS_TIMES_SINCE
 ) -> DataFrame:

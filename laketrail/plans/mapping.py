@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laketrail.operators import dependencies, mapping
+from laketrail.operators import dependencies, mapping, principals
 from laketrail.plans.tables import Source, Tables
 from laketrail.sources.warehouse import CatalogTable, Warehouse
 
@@ -54,7 +54,13 @@ def job_table_map_by_location(spark: SparkSession, source: Source) -> DataFrame:
 def job_io_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One record per mapped job: name, owner, workspace, input tables and output tables."""
     tables = Tables(spark, source)
-    return dependencies.job_io_summary(mapping.job_table_map(*tables.lineage), tables.runs)
+    return dependencies.job_io_summary(tables.mapping(), tables.runs)
+
+
+def job_principals(spark: SparkSession, source: Source) -> DataFrame:
+    """The principals that each job runs as, to whom its tables must be granted before it moves."""
+    tables = Tables(spark, source)
+    return principals.job_principals(tables.logs, tables.runs)
 
 
 def lineage_drift(spark: SparkSession, source: Source, at: str = "2023-06-14") -> DataFrame:

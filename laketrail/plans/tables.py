@@ -5,7 +5,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.logs import combine_feeds
-from laketrail.operators.mapping import dependencies
+from laketrail.operators.mapping import DEPENDENCY_KEY, dependencies, job_table_map
 from laketrail.sources.inputs import FolderInputs, Inputs
 from laketrail.sources.scratch import materialize
 
@@ -43,8 +43,16 @@ class Tables:
         """Logs, runs and inventory, in the order in which the mapping operators take them."""
         return self.logs, self.runs, self.inventory
 
+    def mapping(self) -> DataFrame:
+        """The job-to-table mapping: the published one if the source names it, else computed."""
+        if self._inputs.mapping_table:
+            return self._spark.table(self._inputs.mapping_table)
+        return job_table_map(*self.lineage)
+
     def dependencies(self) -> DataFrame:
-        """The keys of the job-to-table mapping, materialized so that the logs are scanned once."""
+        """The keys of the mapping, stored, so that they can be read many times over."""
+        if self._inputs.mapping_table:
+            return self.mapping().select(*DEPENDENCY_KEY)
         return materialize(dependencies(*self.lineage))
 
     def stream(self, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laketrail.operators import batches, coverage, dependencies, mapping, shared_inputs, upgrade
+from laketrail.operators import batches, coverage, dependencies, shared_inputs, upgrade
 from laketrail.plans import lookups
 from laketrail.plans.tables import Source, Tables
 from laketrail.sources.scratch import materialize
@@ -21,8 +21,7 @@ def job_edges(spark: SparkSession, source: Source) -> DataFrame:
 def cross_workspace_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """Tables written in one workspace and read in another, which tie their upgrades together."""
     tables = Tables(spark, source)
-    keys = mapping.dependencies(*tables.lineage)
-    return dependencies.cross_workspace_dependencies(keys, tables.runs)
+    return dependencies.cross_workspace_dependencies(tables.mapping(), tables.runs)
 
 
 def downstream_impact(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The passes of a loop then share their generated code, and it stays compiled between them.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +27,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def service_principal_settings(tenant_id: str, client_id: str, secret: str) -> dict[str, str]:
+    """Settings for ``build_session`` with which Hadoop's ``abfss`` connector signs in by OAuth."""
+    connector = {
+        "auth.type": "OAuth",
+        "oauth.provider.type": "org.apache.hadoop.fs.azurebfs.oauth2.ClientCredsTokenProvider",
+        "oauth2.client.id": client_id,
+        "oauth2.client.secret": secret,
+        "oauth2.client.endpoint": f"https://login.microsoftonline.com/{tenant_id}/oauth2/token",
+    }
+    return {f"spark.hadoop.fs.azure.account.{key}": value for key, value in connector.items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of the block."""

@@ -11,11 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.functions.log_files import FEEDS, PUBLIC_ZONE, feed_url
 from laketrail.functions.paths import percent_decoded
 from laketrail.sources import folders
 from laketrail.sources.inputs import FILES_PER_BATCH
 from laketrail.sources.warehouse import CatalogTable, Warehouse
 
+# A file stream ignores files that are this much older than its newest, by default a week. Files
+# that are restored or copied in keep their old dates, so the limit is set out of reach.
+_MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,7 +46,9 @@ class Feed:
 
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """``line_text``, ``source_file`` and ``processing_time`` of files as they appear."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE
+        )
         return _with_provenance(reader.text(self.folder, recursiveFileLookup=True))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
@@ -56,6 +63,18 @@ class Feed:
         return own.withColumns({"feed": F.lit(self.name), "file_path": below})
 
 
+def account_feeds(accounts: DataFrame, warehouse: Warehouse, zone: str = PUBLIC_ZONE) -> list[Feed]:
+    """The read and the write feed of each row of ``monitored_accounts``, a short list."""
+    addresses = feed_addresses(accounts, zone).orderBy("account_name", "feed").collect()
+    return [Feed.into(warehouse, address.feed, address.feed_url) for address in addresses]
+
+
+def feed_addresses(accounts: DataFrame, zone: str) -> DataFrame:
+    """``account_name``, ``feed`` and ``feed_url`` for both feeds of each monitored account."""
+    both = accounts.withColumn("feed", F.explode(F.lit(list(FEEDS))))
+    return both.select("account_name", "feed", feed_url(zone).alias("feed_url"))
+
+
 def _with_provenance(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("value").alias("line_text"),

@@ -13,7 +13,13 @@ FILES_PER_BATCH = 10_000
 
 
 class Inputs(Protocol):
-    """Gives the tables of ``schemas.INPUT_TABLES`` by name."""
+    """Gives the tables of ``schemas.INPUT_TABLES`` by name.
+
+    ``mapping_table`` may name a published ``job_table_map``. Reports that need no more than the
+    mapping then read that table and leave the logs alone.
+    """
+
+    mapping_table: str | None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The table as it is now."""
@@ -27,6 +33,7 @@ class FolderInputs:
     """Tables at ``<folder>/<name>.parquet``, each one file or a folder of files."""
 
     folder: str
+    mapping_table: str | None = None
     files_per_batch: int = FILES_PER_BATCH
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
@@ -48,6 +55,7 @@ class CatalogInputs:
 
     schema: str
     names: Mapping[str, str] = field(default_factory=dict)
+    mapping_table: str | None = None
     files_per_batch: int = FILES_PER_BATCH
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:

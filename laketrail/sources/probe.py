@@ -1,0 +1,30 @@
+"""Make a few real storage requests, to see that an account's logging works before relying on it."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from laketrail.sources import folders
+
+
+class Probe(NamedTuple):
+    """What the listing and the read of a probe found."""
+
+    n_entries: int
+    n_matching_rows: int
+
+
+def probe_storage(
+    spark: SparkSession, table: str, copy: str, where: str = "true", n_rows: int = 1
+) -> Probe:
+    """List the folder of a Parquet table, read it with a filter, and append rows to ``copy``.
+
+    The next hourly files of both feeds should then name this cluster. ``copy`` may not lie in the
+    table, so a probe never changes the data that it looks at.
+    """
+    if f"{folders.qualified(spark, copy)}/".startswith(f"{folders.qualified(spark, table)}/"):
+        raise ValueError(f"the copy {copy} would change the table {table}")
+    rows = spark.read.parquet(table)
+    found = Probe(len(folders.children(spark, table)), rows.where(where).count())
+    rows.limit(n_rows).write.parquet(copy, mode="append")
+    return found

@@ -63,7 +63,7 @@ class AppendedTable(_LoadFolders):
         self._write(label, rows)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days."""
+        """All rows, or those of some days. Later loads don't change the result."""
         return self._read(self._parts(days))
 
     def days(self, label: str) -> list[date]:
@@ -105,6 +105,15 @@ class RevisedTable(_LoadFolders):
         newest = {day: load for load, day in self._parts(days)}
         return self._read((load, day) for day, load in newest.items())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that ``read`` no longer uses, for a retention job to empty.
+
+        The folder of a load has to stay, even if empty, for its label to be recognised.
+        """
+        parts = self._parts(None)
+        newest = {day: load for load, day in parts}
+        return [f"{self.location}/{load}/{day}" for load, day in parts if newest[day] != load]
+
     def newest_folder(self) -> str:
         """The address of the last load."""
         return f"{self.location}/{folders.children(self.spark, self.location)[-1]}"

@@ -65,7 +65,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
-        return cls(f"laketrail_{uuid.uuid4().hex}", scratch.new_folder(spark))
+        schema, root = f"laketrail_{uuid.uuid4().hex}", scratch.new_folder(spark)
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {_literal(folders.qualified(spark, root))}")
+        return cls(schema, root)
 
     def table(self, name: str) -> CatalogTable:
         """The table of this name."""

@@ -1,6 +1,7 @@
 """Load the JSON log feeds into log tables, each file exactly once."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 from pyspark import StorageLevel
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators import feed_lines
 from laketrail.operators.logs import select_typed
+from laketrail.session import settings
 from laketrail.sources import schemas, scratch
 from laketrail.sources.feeds import Feed
 from laketrail.sources.stores import AppendedTable
@@ -45,12 +47,46 @@ def _store_lines(feed: Feed, label: str, lines: DataFrame) -> None:
 
 def ingest(spark: SparkSession, feeds: Sequence[Feed]) -> None:
     """Load all files that are new, the feeds side by side, and then register their tables."""
-    runner.finish(start_feed(spark, feed) for feed in feeds)
+    with _few_listing_tasks(spark):
+        runner.finish(start_feed(spark, feed) for feed in feeds)
     for feed in feeds:
         feed.table.register(spark, schemas.LOG_TABLE)
         feed.quarantine.register(spark, schemas.QUARANTINE_TABLE)
 
 
+def ingest_and_count(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
+    """``ingest``, and for ``read`` and ``write``: ``files_added``, ``rows_added``, ``rows_total``."""
+    tables = {(feed.name, feed.table.location) for feed in feeds}
+
+    def stored_rows(is_after: bool) -> list[DataFrame]:
+        return [
+            AppendedTable(spark, location, schemas.LOG_TABLE)
+            .read()
+            .select(F.lit(name).alias("feed"), "source_file", F.lit(is_after).alias("is_after"))
+            for name, location in tables
+        ]
+
+    before = stored_rows(is_after=False)
+    ingest(spark, feeds)
+    n_before, n_after = F.col("n_before"), F.col("n_after")
+    counts = (
+        reduce(DataFrame.unionByName, before + stored_rows(is_after=True))
+        .groupBy("feed", "source_file")
+        .agg(
+            F.count_if(~F.col("is_after")).alias("n_before"),
+            F.count_if("is_after").alias("n_after"),
+        )
+        .groupBy("feed")
+        .agg(
+            F.count_if(n_before == 0).alias("files_added"),
+            F.sum(n_after - n_before).alias("rows_added"),
+            F.sum(n_after).alias("rows_total"),
+        )
+    )
+    names = spark.tvf.explode(F.lit(sorted({name for name, _ in tables}))).toDF("feed")
+    return names.join(counts, "feed", "left").fillna(0)
+
+
 def log_table(spark: SparkSession, feeds: Sequence[Feed], name: str) -> DataFrame:
     """All rows of the registered tables that the ``read`` or the ``write`` feeds fill."""
     names = sorted({feed.table.full_name for feed in feeds if feed.name == name})
@@ -59,19 +95,6 @@ def log_table(spark: SparkSession, feeds: Sequence[Feed], name: str) -> DataFram
     return reduce(DataFrame.unionByName, map(spark.table, names))
 
 
-def table_sizes(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    """The numbers of rows and of distinct source files in the read and in the write table."""
-    sizes = [
-        log_table(spark, feeds, name).agg(
-            F.lit(name).alias("feed"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.count("*").alias("n_rows"),
-        )
-        for name in sorted({feed.name for feed in feeds})
-    ]
-    return reduce(DataFrame.unionByName, sizes)
-
-
 def loaded_rows(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """The main fields of the rows that the feeds have loaded, with the file that held each."""
     return _per_feed(feeds, lambda feed: spark.table(feed.table.full_name)).select(
@@ -118,5 +141,12 @@ def dry_run(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     lines = _per_feed(feeds, lambda feed: feed.stream_lines(spark))
     records = feed_lines.good_records(lines, feed_lines.ACCESS_RECORD)
     typed = select_typed(records, "feed", "file_path", "cluster_id", "event_time")
-    runner.finish([runner.start(typed, f"{folder}/checkpoint", summarize)])
+    with _few_listing_tasks(spark):
+        runner.finish([runner.start(typed, f"{folder}/checkpoint", summarize)])
     return summaries.read()
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a batch's files looked up by one task per core, instead of by one task per file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -1,10 +1,13 @@
 """A stored job-to-table mapping into which new log rows are merged load by load."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators.inventory import TABLE_NAMES
 from laketrail.operators.joins import flag_matches
+from laketrail.operators.logs import loaded_between
 from laketrail.operators.mapping import DEPENDENCY_KEY, job_cluster_usage
 from laketrail.sources.stores import AppendedTable, RevisedTable
 
@@ -13,6 +16,9 @@ _TIMES = "first_access timestamp_ntz, last_access timestamp_ntz"
 _USAGE = f"{_KEY}, cluster_id string, n_events bigint, {_TIMES}"
 _MAPPING = f"{_KEY}, n_events bigint, n_clusters bigint, {_TIMES}, first_load int, last_load int"
 
+# A load is labelled with the processing time at which it ends.
+_LABEL = "%Y%m%dT%H%M%S%f"
+
 
 class MappingStore:
     """The mapping, and beside it each load's usage by cluster. No log row is read twice.
@@ -28,15 +34,23 @@ class MappingStore:
         """The mapping of all merged loads, with the first and last load that fed each row."""
         return self._mapping.read()
 
-    def merge(self, load: int, logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> None:
-        """Insert and update dependencies from one load's log rows, unless it is merged already.
+    def catch_up(
+        self, logs: DataFrame, runs: DataFrame, inventory: DataFrame, until: str | None = None
+    ) -> None:
+        """Merge, as the next load, the rows loaded since the last one ended and before ``until``.
 
-        The mapping is written last and in one step, so an interrupted merge can be run again.
+        Without ``until`` the load takes all rows that are there, so no ingest may be running. A
+        load that is merged already is ignored. The mapping is written last and in one step, so an
+        interrupted merge can be run again.
         """
-        label, merged = str(load), self._mapping.labels()
-        if label in merged:
+        merged = self._mapping.labels()
+        start = datetime.strptime(merged[-1], _LABEL) if merged else None
+        end = datetime.fromisoformat(until) if until else _end_of(logs)
+        if end is None or (start and end <= start):
             return
-        self._usage.add(label, job_cluster_usage(logs, runs, inventory))
+        load, label = len(merged) + 1, end.strftime(_LABEL)
+        rows = logs.where(loaded_between(start and str(start), str(end)))
+        self._usage.add(label, job_cluster_usage(rows, runs, inventory))
         usage = flag_matches(
             self._usage.read_loads([label]),
             self._usage.read_loads(merged),
@@ -53,6 +67,11 @@ class MappingStore:
         self._mapping.merge(label, changes.drop("cluster_id", "seen_before"), _combine)
 
 
+def _end_of(logs: DataFrame) -> datetime | None:
+    (last,) = logs.agg(F.max("processing_time")).first()
+    return last and last + timedelta(microseconds=1)
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DEPENDENCY_KEY).agg(
         *[F.max_by(name, "last_load").alias(name) for name in TABLE_NAMES],

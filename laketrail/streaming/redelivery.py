@@ -1,10 +1,11 @@
 """Merge delivered log files into the log tables without adding any request a second time."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators import feed_lines
@@ -13,12 +14,11 @@ from laketrail.operators.logs import field
 from laketrail.sources import schemas, scratch
 from laketrail.sources.feeds import Feed
 from laketrail.sources.stores import AppendedTable
+from laketrail.sources.warehouse import CatalogTable
 
 # The fields whose exact texts identify a request. Null equals null.
 REQUEST_KEY = ["correlationId", "time", "operationName", "uri"]
 
-_COUNTS = ["rows_before", "rows_inserted", "lines_skipped", "rows_after"]
-
 
 def merge_deliveries(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """Insert one line for each request in the feeds' folders that their log tables lack.
@@ -26,8 +26,26 @@ def merge_deliveries(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     Returns, by feed and event date, the rows before, inserted and after, and the lines skipped.
     Merging the same files again inserts nothing, so no progress has to be kept.
     """
-    tallies = reduce(DataFrame.unionByName, [_merge_feed(spark, feed) for feed in feeds])
-    return tallies.groupBy("feed", "event_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    lines = defaultdict(list)
+    for feed in feeds:
+        lines[feed.name, feed.table].append(feed.read_lines(spark))
+    tallies = [
+        _merge(reduce(DataFrame.unionByName, parts), table).withColumn("feed", F.lit(name))
+        for (name, table), parts in lines.items()
+    ]
+    kept, inserted, offered = (
+        F.count_if(F.col("origin") == origin) for origin in ("kept", "inserted", "offered")
+    )
+    return (
+        reduce(DataFrame.unionByName, tallies)
+        .groupBy("feed", field("event_date").alias("event_date"))
+        .agg(
+            kept.alias("rows_before"),
+            inserted.alias("rows_inserted"),
+            (offered - inserted).alias("lines_skipped"),
+            (kept + inserted).alias("rows_after"),
+        )
+    )
 
 
 def unseen_requests(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,19 +65,12 @@ def unseen_requests(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _merge_feed(spark: SparkSession, feed: Feed) -> DataFrame:
-    table = AppendedTable(spark, feed.table.location, schemas.LOG_TABLE)
-    label = f"merge-{uuid.uuid4().hex}"
-    offered = scratch.materialize(feed_lines.log_rows(feed_lines.sort_lines(feed.read_lines(spark))))
-    table.add(label, unseen_requests(offered, feed.table.register(spark, schemas.LOG_TABLE)))
-    merged = feed.table.register(spark, schemas.LOG_TABLE)
-
-    def tally(rows: DataFrame, *counts: Column) -> DataFrame:
-        dated = rows.select(F.lit(feed.name), field("event_date"), *counts)
-        return dated.toDF("feed", "event_date", *_COUNTS)
-
-    zero, one = F.lit(0), F.lit(1)
-    inserted = F.col("_metadata.file_path").contains(label).cast("int")
-    return tally(merged, 1 - inserted, inserted, -inserted, one).unionByName(
-        tally(offered, zero, zero, one, zero)
-    )
+def _merge(lines: DataFrame, table: CatalogTable) -> DataFrame:
+    """Merge, and return the ``time`` and ``origin`` of every offered and every stored row."""
+    spark, label = lines.sparkSession, f"merge-{uuid.uuid4().hex}"
+    offered = scratch.materialize(feed_lines.log_rows(feed_lines.sort_lines(lines)))
+    unseen = unseen_requests(offered, table.register(spark, schemas.LOG_TABLE))
+    AppendedTable(spark, table.location, schemas.LOG_TABLE).add(label, unseen)
+    origin = F.when(F.col("_metadata.file_path").contains(label), "inserted").otherwise("kept")
+    stored = table.register(spark, schemas.LOG_TABLE).select("time", origin.alias("origin"))
+    return stored.unionByName(offered.select("time", F.lit("offered").alias("origin")))
