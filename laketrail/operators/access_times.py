@@ -20,8 +20,8 @@ def file_access_times(
     cluster that polls one file for months makes one very long list; ``by_hour`` cuts it up.
     """
     file_reads = read_logs.where(field("operation_name") == requests.READ_OPERATION)
-    object_key = F.col("properties.objectKey")
-    account = F.coalesce("properties.accountName", uris.object_key_account(object_key))
+    object_key = F.col("objectKey")
+    account = F.coalesce("accountName", uris.object_key_account(object_key))
     hour = [times.hour_start(F.col("event_time")).alias("hour_start")] if by_hour else []
     grouped = platform_requests_since(combine_feeds(file_reads, write_logs), since).groupBy(
         "feed",

@@ -88,14 +88,14 @@ def log_field_quality(logs: DataFrame) -> DataFrame:
         "time": field("event_time"),
         "statusCode": field("status_code"),
         "durationMs": field("duration_ms"),
-        "properties.responseBodySize": field("response_body_size"),
-        "properties.clientRequestId": field("cluster_id"),
+        "responseBodySize": field("response_body_size"),
+        "clientRequestId": field("cluster_id"),
         "uri": uris.storage_container(field("file_path")),
     }
 
     def tally(source: str, n_filled: Column, n_usable: Column) -> Column:
         return F.struct(
-            F.lit(source.removeprefix("properties.")).alias("field_name"),
+            F.lit(source).alias("field_name"),
             F.count("*").alias("n_rows"),
             (F.count("*") - n_filled).alias("n_null"),
             (n_filled - n_usable).alias("n_unusable"),

@@ -13,31 +13,28 @@ from laketrail.functions import requests, times, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.projection import compute_once
 
-_REQUEST_ID = "properties.clientRequestId"
-_USER_AGENT = "properties.userAgentHeader"
-
 NUMBER_FIELDS = {
     "status_code": "statusCode",
     "duration_ms": "durationMs",
-    "server_latency_ms": "properties.serverLatencyMs",
-    "content_length_header": "properties.contentLengthHeader",
-    "request_header_size": "properties.requestHeaderSize",
-    "request_body_size": "properties.requestBodySize",
-    "response_header_size": "properties.responseHeaderSize",
-    "response_body_size": "properties.responseBodySize",
+    "server_latency_ms": "serverLatencyMs",
+    "content_length_header": "contentLengthHeader",
+    "request_header_size": "requestHeaderSize",
+    "request_body_size": "requestBodySize",
+    "response_header_size": "responseHeaderSize",
+    "response_body_size": "responseBodySize",
 }
 
 # For each typed field, the log field that it comes from and the conversion, if any.
 _FIELDS: dict[str, tuple[str, Callable[[Column], Column] | None]] = {
     "correlation_id": ("correlationId", None),
     "operation_name": ("operationName", None),
-    "client_request_id": (_REQUEST_ID, None),
-    "user_agent": (_USER_AGENT, None),
+    "client_request_id": ("clientRequestId", None),
+    "user_agent": ("userAgentHeader", None),
     "event_time": ("time", times.event_time),
     "event_date": ("time", lambda text: times.event_time(text).cast("date")),
-    "cluster_id": (_REQUEST_ID, requests.cluster_id),
-    "cluster_id_prefix": (_REQUEST_ID, requests.cluster_id_prefix),
-    "is_platform": (_USER_AGENT, requests.is_platform),
+    "cluster_id": ("clientRequestId", requests.cluster_id),
+    "cluster_id_prefix": ("clientRequestId", requests.cluster_id_prefix),
+    "is_platform": ("userAgentHeader", requests.is_platform),
     "file_path": ("uri", uris.file_path),
     **{name: (source, requests.whole_number) for name, source in NUMBER_FIELDS.items()},
 }
@@ -56,23 +53,36 @@ ACCESS_COLUMNS = [
 
 @cache
 def field(name: str) -> Column:
-    """A typed field of a log row. Any other name stands for the column of that name."""
+    """A typed field of a flat log row. Any other name stands for the column of that name."""
     source, convert = _FIELDS.get(name, (name, None))
     return convert(F.col(source)) if convert else F.col(source)
 
 
+def flatten(logs: DataFrame) -> DataFrame:
+    """Log rows with the fields of ``properties`` as columns of their own.
+
+    Parquet scans skip a struct's unused fields only if it is taken apart right above the scan.
+    """
+    if "properties" not in logs.columns:
+        return logs
+    return logs.select("*", "properties.*").drop("properties")
+
+
 def select_typed(logs: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """Select columns by name, deriving the typed fields that the frame doesn't have yet."""
     present = set(logs.columns)
     fields = [name if name in present else field(name).alias(name) for name in names]
-    return logs.select(*fields, *[column.alias(name) for name, column in columns.items()])
+    return flatten(logs).select(*fields, *[column.alias(name) for name, column in columns.items()])
+
+
+def as_feed(logs: DataFrame, name: str) -> DataFrame:
+    """The rows of one log table, flat, with a ``feed`` column that says where they come from."""
+    return flatten(logs).withColumn("feed", F.lit(name))
 
 
 def combine_feeds(read_logs: DataFrame, write_logs: DataFrame) -> DataFrame:
-    """Both log tables as one, with a ``feed`` column that says where each row comes from."""
-    return read_logs.withColumn("feed", F.lit("read")).unionByName(
-        write_logs.withColumn("feed", F.lit("write"))
-    )
+    """Both log tables as one. This is what all operators take as their ``logs``."""
+    return as_feed(read_logs, "read").unionByName(as_feed(write_logs, "write"))
 
 
 def loaded_between(since: str | None, until: str | None) -> Column:
@@ -94,8 +104,10 @@ def located_requests(logs: DataFrame, *names: str, **keys: Column) -> DataFrame:
 
     ``keys`` are further columns to filter or join on, as expressions over those fields.
     """
-    fields = [name for name in dict.fromkeys(["uri", "file_path", *names]) if name not in LOCATION_KEY]
-    return compute_once(select_typed(logs, *fields), **_location(), **keys)
+    derived = {"file_path", *LOCATION_KEY}
+    fields = [name for name in dict.fromkeys(["uri", *names]) if name not in derived]
+    typed = select_typed(logs, *fields, file_path=field("file_path"))
+    return compute_once(typed, **_location(), **keys)
 
 
 @cache
@@ -112,8 +124,10 @@ def cluster_transfers(
 ) -> DataFrame:
     """The ``located_requests`` in which a known cluster moves a file's contents, and their mode."""
     operation = field("operation_name")
-    transfers = logs.where(operation.isin(*modes) & field("is_platform")).withColumn(
-        "access_mode", requests.access_mode(operation, modes)
+    transfers = (
+        flatten(logs)
+        .where(operation.isin(*modes) & field("is_platform"))
+        .withColumn("access_mode", requests.access_mode(operation, modes))
     )
     cluster = F.col("cluster_id")
     located = located_requests(transfers, "access_mode", "cluster_id", *names, cluster_id=cluster)
@@ -142,7 +156,7 @@ def read_preview(read_logs: DataFrame, n_rows: int) -> DataFrame:
 
 def platform_requests_since(logs: DataFrame, since: str) -> DataFrame:
     """Log rows of the compute platform from a UTC moment on, with ``event_time`` added."""
-    timed = compute_once(logs.where(field("is_platform")), event_time=field("event_time"))
+    timed = compute_once(flatten(logs).where(field("is_platform")), event_time=field("event_time"))
     return timed.where(F.col("event_time") >= times.moment(since))
 
 

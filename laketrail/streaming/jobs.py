@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from laketrail.operators.access_times import file_access_times
 from laketrail.operators.coverage import lookup_table_checks
-from laketrail.operators.logs import cluster_id_coverage, combine_feeds
+from laketrail.operators.logs import as_feed, cluster_id_coverage, combine_feeds
 from laketrail.operators.mapping import job_table_map
 from laketrail.sources.feeds import Feed
 from laketrail.sources.inputs import Inputs
@@ -30,9 +29,9 @@ def run_access_times_job(spark: SparkSession, feeds: Sequence[Feed], since: str)
     """Load new log files, check that reads carry cluster ids, and list each file's access times."""
     ingest(spark, feeds)
     read_logs, write_logs = log_table(spark, feeds, "read"), log_table(spark, feeds, "write")
-    checks = cluster_id_coverage(read_logs.withColumn("feed", F.lit("read"))).collect()
-    for check in checks:
-        logger.info("%d of %d platform reads carry a cluster id", check.n_with_cluster, check.n_requests)
+    checks = cluster_id_coverage(as_feed(read_logs, "read")).collect()
+    for _, n_requests, n_with_cluster in checks:
+        logger.info("%d of %d platform reads carry a cluster id", n_with_cluster, n_requests)
     return JobResult(file_access_times(read_logs, write_logs, since), checks)
 
 
