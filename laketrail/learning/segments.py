@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.operators.windows import with_group_totals
-from laketrail.sources.scratch import materialize_and_count
+from laketrail.sources.scratch import materialize, materialize_and_count
 
 COUNTS = ["n_reads", "n_writes", "n_reader_jobs", "n_writer_jobs"]
 POINTS_PER_TASK = 250_000
@@ -21,9 +21,9 @@ def segment_tables(profile: DataFrame, n_segments: int = 5) -> DataFrame:
     A table's point is the logarithm of its four counts. Segments are numbered by rising usage.
     """
     used = profile.where(F.col("n_reads") + F.col("n_writes") > 0).select("table_id", *COUNTS)
-    tables, n_tables = materialize_and_count(used)
+    tables = materialize(used)
     point = F.array(*[F.log1p(name) for name in COUNTS])
-    centres = _fit(tables, point, n_segments, n_tables) if n_tables else [[0.0] * len(COUNTS)]
+    centres = sorted(_centres(tables, point, n_segments), key=lambda centre: (sum(centre), centre))
     distances = F.array(*[_distance(point, F.lit(centre)) for centre in centres])
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     mean = F.array(*[F.avg(F.log1p(name)) for name in COUNTS])
@@ -33,17 +33,18 @@ def segment_tables(profile: DataFrame, n_segments: int = 5) -> DataFrame:
     )
 
 
-def _fit(tables: DataFrame, point: Column, n_segments: int, n_tables: int) -> list[list[float]]:
-    """The centres. Equal points are fitted as one, in an order that the input's can't change."""
-    points = (
-        tables.groupBy(*COUNTS)
-        .count()
-        .repartition(1 + math.ceil(n_tables / POINTS_PER_TASK), *COUNTS)
+def _centres(tables: DataFrame, point: Column, n_segments: int) -> list[list[float]]:
+    """Equal points are fitted as one, in an order that the input's can't change."""
+    points, n_points = materialize_and_count(tables.groupBy(*COUNTS).count())
+    if n_points <= n_segments:
+        return [centre for (centre,) in points.select(point).collect()] or [[0.0] * len(COUNTS)]
+    ordered = (
+        points.repartition(1 + math.ceil(n_points / POINTS_PER_TASK), *COUNTS)
         .sortWithinPartitions(*COUNTS)
         .select(array_to_vector(point).alias("features"), "count")
     )
-    model = KMeans(k=n_segments, seed=SEED, weightCol="count", maxIter=20, tol=0.01).fit(points)
-    return sorted((centre.round(9).tolist() for centre in model.clusterCenters()), key=sum)
+    model = KMeans(k=n_segments, seed=SEED, weightCol="count", maxIter=20, tol=0.01).fit(ordered)
+    return [centre.round(9).tolist() for centre in model.clusterCenters()]
 
 
 def _distance(point: Column, other: Column) -> Column:
