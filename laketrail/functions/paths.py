@@ -13,9 +13,10 @@ def byte_range(text: Column, start: Column, end: Column) -> Column:
     """The bytes of a text from offset ``start`` up to offset ``end``; ``''`` if there are none.
 
     Offsets are ``octet_length`` values of leading parts, so no character is cut in two. This runs
-    for every logged request, and is several times faster than a pattern or a cut by characters.
+    for every logged request, and is faster than a pattern or a cut by characters.
     """
-    return F.substr(text.cast("binary"), start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+    length = F.greatest(end - start, F.lit(0))
+    return F.substr(text.cast("binary"), start + 1, length).cast("string")
 
 
 def parent_length(path: Column) -> Column:

@@ -44,7 +44,7 @@ def file_path(uri: Column) -> Column:
     address = F.when(
         uri.contains("#") | uri.contains(";"),
         F.regexp_extract(uri, rf"^(?:{SCHEME_PATTERN}[^/?#]*)?(?:[^?#]*/)?[^?#;]*", 0),
-    ).otherwise(F.substring_index(uri, "?", 1))
+    ).otherwise(F.split(uri, r"\?", 2)[0])
     has_host = uri.startswith("https://") | uri.rlike(f"^{SCHEME_PATTERN}")
     origin = F.call_function("substring_index", address, F.lit("/"), 3 * has_host.cast("int"))
     return paths.byte_range(address, F.octet_length(origin), F.octet_length(uri))

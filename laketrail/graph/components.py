@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import endpoints, relax, settle, with_ends
-from laketrail.operators.joins import join_lookup
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize, materialize_and_count
 
 MARKS_PER_SWEEP = 8
@@ -96,7 +96,10 @@ def _sweep(edges: DataFrame, seeds: range) -> DataFrame:
     marks = {seed: f"mark_{index}" for index, seed in enumerate(seeds)}
     is_member = ~F.col("node.relay")
     marked = endpoints(lanes).withColumns(
-        {mark: F.when(is_member, F.xxhash64(F.lit(seed), "node.id")) for seed, mark in marks.items()}
+        {
+            mark: F.when(is_member, F.xxhash64(F.lit(seed), "node.id"))
+            for seed, mark in marks.items()
+        }
     )
     least = settle(marked, lanes, {mark: F.min(mark) for mark in marks.values()})
     return least.groupBy(F.col("node").dropFields("forward").alias("node")).agg(

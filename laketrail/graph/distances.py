@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import endpoints, settle
-from laketrail.operators.joins import join_lookup
+from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize_and_count
 
 # The search doubles its depth while its frontier has at most this many pairs per edge.
@@ -52,7 +52,8 @@ def reach_estimates(edges: DataFrame) -> DataFrame:
     def grew(new: Column, old: Column) -> Column:
         return F.hll_sketch_estimate(new) > F.hll_sketch_estimate(old)
 
-    own = endpoints(edges).groupBy("node").agg(F.hll_sketch_agg("node", REGISTER_BITS).alias("seen"))
+    itself = F.hll_sketch_agg("node", REGISTER_BITS).alias("seen")
+    own = endpoints(edges).groupBy("node").agg(itself)
     backwards = edges.select("dst", "src").toDF("src", "dst")
     sketches = settle(own, backwards, {"seen": F.hll_union_agg("seen")}, moved=grew)
     return sketches.select("node", (F.hll_sketch_estimate("seen") - 1).alias("reach"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from laketrail.graph.components import cycle_groups
 from laketrail.graph.propagation import endpoints, settle
 from laketrail.graph.relays import member
-from laketrail.operators.joins import join_lookup
+from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize
 
 
 class Layers(NamedTuple):
-    """Each ``id`` with its ``unit``, the unit's ``size`` and ``wave``; and the graph of the units."""
+    """Each ``id`` with its ``unit`` and that unit's ``size`` and ``wave``; the units' graph."""
 
     members: DataFrame
     unit_graph: DataFrame

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.operators.joins import is_small, join_lookup, salted_join
+from laketrail.relational.joins import is_small, join_lookup, salted_join
 from laketrail.sources.scratch import materialize, materialize_and_count
 
 # Steps that are planned as one query before the values are written and checked.

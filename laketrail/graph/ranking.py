@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import settle
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.windows import with_group_totals
 
 
 def page_rank(

@@ -8,8 +8,8 @@ from each writer and one to each reader. The same goes for a job that links very
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.operators.joins import join_lookup
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 # Relays lengthen paths, so they are only used where direct edges would exceed this many per row.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 # Turns the median absolute deviation of normal data into its standard deviation.
@@ -21,9 +21,10 @@ def run_volume_anomalies(run_map: DataFrame, min_runs: int = 5, limit: float = 3
         runs, ["job_id"], n_runs=F.count("*"), median_events=F.median("n_events")
     ).where(F.col("n_runs") >= min_runs)
     difference = F.col("n_events") - F.col("median_events")
+    spread = DEVIATION_SCALE * F.greatest("median_deviation", F.lit(1))
     return (
         with_group_totals(centred, ["job_id"], median_deviation=F.median(F.abs(difference)))
-        .withColumn("score", difference / (DEVIATION_SCALE * F.greatest("median_deviation", F.lit(1))))
+        .withColumn("score", difference / spread)
         .withColumn("is_anomaly", F.abs("score") > limit)
         .drop("n_runs")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests, times
-from laketrail.operators.joins import flag_matches
 from laketrail.operators.logs import field
-from laketrail.operators.projection import compute_once
 from laketrail.operators.runs import listed_clusters
+from laketrail.relational.joins import flag_matches
+from laketrail.relational.projection import compute_once
 from laketrail.sources.scratch import materialize_and_measure
 
 
@@ -31,7 +31,9 @@ def classify_clusters(logs: DataFrame, runs: DataFrame) -> DataFrame:
         probability = _fit(clusters.where(learning), behaviour.drop("cluster_id").columns)
     else:
         probability = F.lit((counts["listed"] + 1) / (counts["listed"] + counts["unlisted"] + 2))
-    return clusters.select("cluster_id", "is_listed", "held_out", probability.alias("job_probability"))
+    return clusters.select(
+        "cluster_id", "is_listed", "held_out", probability.alias("job_probability")
+    )
 
 
 def cluster_behaviour(logs: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def cluster_behaviour(logs: DataFrame) -> DataFrame:
         "weekdays": share(F.weekday(time.cast("date")) < 5),
     }
     typed = compute_once(
-        logs.where(field("is_platform")), cluster_id=field("cluster_id"), event_time=field("event_time")
+        logs.where(field("is_platform")),
+        cluster_id=field("cluster_id"),
+        event_time=field("event_time"),
     )
     return (
         typed.where(F.col("cluster_id").isNotNull())

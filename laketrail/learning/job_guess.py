@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.operators.inventory import with_tables
-from laketrail.operators.joins import join_lookup
 from laketrail.operators.mapping import location_usage
 from laketrail.operators.runs import cluster_ties, listed_clusters
-from laketrail.operators.windows import with_group_totals, with_tail_sums
-from laketrail.sources.scratch import materialize
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_group_totals
+from laketrail.sources.scratch import materialize, materialize_and_measure
 
 # A job needs this many clusters before one of them is held out.
 MIN_CLUSTERS_TO_HOLD_OUT = 3
@@ -21,6 +21,9 @@ MIN_CLUSTERS_TO_HOLD_OUT = 3
 # The starting hour only has to part jobs that use the same tables.
 HOUR_WEIGHT = 0.5
 
+# The tables of each tier are used by this many times more jobs than those of the tier below.
+TIER_RATIO = 32
+
 _HOUR = "HOUR"
 _TRAIT = ["kind", "item"]
 
@@ -32,29 +35,22 @@ def guess_jobs(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> DataFr
     """
     usage = with_tables(location_usage(logs), inventory)
     usage = materialize(usage.select("cluster_id", "access_mode", "table_id", "first_access"))
-    clusters = materialize(_with_roles(_clusters(usage), runs))
+    starts = usage.groupBy("cluster_id").agg(F.hour(F.min("first_access")).alias("hour"))
+    clusters = materialize(_with_roles(starts, runs))
     hours = clusters.where(F.col("hour").isNotNull()).select("cluster_id", F.lit(_HOUR), "hour")
     traits = usage.drop("first_access").union(hours).toDF("cluster_id", *_TRAIT)
     traits = join_lookup(traits, clusters, ["cluster_id"])
     learning = F.col("cluster_role") == "learning"
-    questions = traits.where(~learning).select("signature", *_TRAIT).distinct()
+    questions = traits.where(~learning).select("cluster_id", *_TRAIT)
     guesses = _nearest_jobs(questions, traits.where(learning))
-    return join_lookup(clusters.where(~learning), guesses, ["signature"], "left").select(
-        "cluster_id",
-        "cluster_role",
-        F.col("job_id").alias("actual_job_id"),
-        "guessed_job_id",
-        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
+    return (
+        clusters.where(~learning)
+        .select("cluster_id", "cluster_role", F.col("job_id").alias("actual_job_id"))
+        .join(guesses, "cluster_id", "left")
+        .fillna({"confidence": 0.0})
     )
 
 
-def _clusters(usage: DataFrame) -> DataFrame:
-    """Each cluster's starting hour, and a signature under which equal clusters are guessed once."""
-    hour = F.hour(F.min("first_access"))
-    signature = F.xxhash64(F.bit_xor(F.xxhash64("access_mode", "table_id")), hour)
-    return usage.groupBy("cluster_id").agg(hour.alias("hour"), signature.alias("signature"))
-
-
 def _with_roles(clusters: DataFrame, runs: DataFrame) -> DataFrame:
     """Keep the clusters of exactly one job, each job's last one held out, and the unlisted ones."""
     labels = (
@@ -73,11 +69,10 @@ def _with_roles(clusters: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _nearest_jobs(questions: DataFrame, examples: DataFrame) -> DataFrame:
-    """The exact best job for each signature, without scoring every reader of a popular table.
+    """The exact best job for each cluster, without pairing all users of a popular table.
 
-    The jobs that share a signature's rarest table set a first score. A job that shares none of
-    its rarer traits can score no more than the length of the rest of its vector, so a further
-    table's jobs are looked at only while that length reaches the first score.
+    Tables are taken in tier by tier, the most popular first. The best job for the tables so far
+    either shares a table of the newest tier, or it was the best before that tier came in.
     """
     counts = materialize(examples.groupBy("job_id", *_TRAIT).count())
     users = counts.groupBy(*_TRAIT).agg(F.count("*").alias("n_users"))
@@ -86,58 +81,54 @@ def _nearest_jobs(questions: DataFrame, examples: DataFrame) -> DataFrame:
     # A trait that no job has shown matches nothing, and weighs like the rarest.
     rarity = F.log1p(n_jobs / F.coalesce("n_users", F.lit(1)))
     weight = F.when(is_table, rarity).otherwise(HOUR_WEIGHT * rarity)
+    table_tier = F.when(is_table, F.floor(F.log(float(TIER_RATIO), "n_users")))
     profiles = materialize(_job_vectors(join_lookup(counts, users, _TRAIT), weight))
-    vectors = materialize(_cluster_vectors(join_lookup(questions, users, _TRAIT, "left"), weight))
-
-    rank = F.when(is_table, F.struct("n_users", *_TRAIT))
-    ranked = with_group_totals(vectors, ["signature"], rarest=F.min(rank))
-    first = materialize(_best_jobs(ranked, is_table & (rank == F.col("rarest")), profiles))
-    promising = is_table & (F.col("best_possible") >= F.col("confidence") - 1e-6)
-    return _best_jobs(join_lookup(vectors, first, ["signature"]), promising, profiles)
+    asked = join_lookup(questions, users, _TRAIT, "left")
+    asked, measures = materialize_and_measure(
+        asked.withColumns({"weight": weight, "tier": table_tier}), top_tier=F.max("tier")
+    )
+    best = examples.select("cluster_id", "job_id").limit(0)
+    for tier in range(measures["top_tier"] or 0, -1, -1):
+        so_far = asked.where(~is_table | (F.col("tier") >= tier))
+        best = materialize(_best_jobs(so_far, tier, best, profiles))
+    lengths = asked.groupBy("cluster_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    cosine = F.round(F.col("score") / F.col("length"), 8)
+    return best.join(lengths, "cluster_id").select(
+        "cluster_id", F.col("job_id").alias("guessed_job_id"), cosine.alias("confidence")
+    )
 
 
 def _job_vectors(counts: DataFrame, weight: Column) -> DataFrame:
-    """Each job's traits, with their ``known`` part in its unit vector."""
+    """Each job's traits, with their ``share`` in its unit vector."""
     value = F.col("count") * weight
     return with_group_totals(counts, ["job_id"], length=F.sqrt(F.sum(value * value))).select(
-        "job_id", *_TRAIT, (value / F.col("length")).alias("known")
+        "job_id", *_TRAIT, (value / F.col("length")).alias("share")
     )
 
 
-def _cluster_vectors(traits: DataFrame, weight: Column) -> DataFrame:
-    """Each signature's traits that some job shares, with their ``asked`` part in its unit vector.
+def _best_jobs(traits: DataFrame, tier: int, earlier: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each cluster's best among its ``earlier`` job and those that share a table of ``tier``.
 
-    ``best_possible`` is the length of that vector without the tables that are rarer.
+    Clusters with the same traits have the same signature and are scored once, which in the popular
+    tiers leaves only a few. Of equally good jobs the least id wins.
     """
-    commonness = F.when(F.col("kind") == _HOUR, 0).otherwise(-weight)
-    levelled = traits.withColumns({"weight": weight, "commonness": commonness})
-    summed = with_tail_sums(levelled, ["signature"], "commonness", F.pow("weight", 2))
-    return summed.where(F.col("n_users").isNotNull()).select(
-        "signature",
-        *_TRAIT,
-        "n_users",
-        (F.col("weight") / F.sqrt("total")).alias("asked"),
-        F.sqrt(F.col("tail") / F.col("total")).alias("best_possible"),
-    )
-
-
-def _best_jobs(vectors: DataFrame, probed: Column, profiles: DataFrame) -> DataFrame:
-    """Score in full the jobs that have a probed trait. Of equally good ones the least id wins.
-
-    Only the traits that weren't probed are looked up job by job. A cluster that reads every table
-    meets every job, but probes nearly all of its traits, so the work stays linear.
-    """
-    product = (F.col("asked") * F.col("known")).alias("product")
-    pair = ["signature", "job_id"]
-    hits = join_lookup(vectors.where(probed), profiles, _TRAIT).select(*pair, product)
-    others = join_lookup(hits.select(*pair).distinct(), vectors.where(~probed), ["signature"])
-    return (
+    signed = with_group_totals(traits, ["cluster_id"], signature=F.bit_xor(F.xxhash64(*_TRAIT)))
+    signed = materialize(signed)
+    clusters = signed.select("cluster_id", "signature").distinct()
+    vectors = signed.drop("cluster_id").distinct()
+    is_newest = F.col("tier").eqNullSafe(tier)
+    pair, product = ["signature", "job_id"], (F.col("weight") * F.col("share")).alias("product")
+    hits = join_lookup(vectors.where(is_newest), profiles, _TRAIT).select(*pair, product)
+    candidates = hits.select(*pair).union(earlier.join(clusters, "cluster_id").select(*pair))
+    others = join_lookup(candidates.distinct(), vectors.where(~is_newest), ["signature"])
+    winners = (
         hits.unionByName(others.join(profiles, ["job_id", *_TRAIT]).select(*pair, product))
         .groupBy(*pair)
-        .agg(F.round(F.sum("product"), 9).alias("cosine"))
+        .agg(F.round(F.sum("product"), 9).alias("score"))
         .groupBy("signature")
         .agg(
-            F.min_by("job_id", F.struct(-F.col("cosine"), "job_id")).alias("guessed_job_id"),
-            F.max("cosine").alias("confidence"),
+            F.min_by("job_id", F.struct(-F.col("score"), "job_id")).alias("job_id"),
+            F.max("score").alias("score"),
         )
     )
+    return join_lookup(clusters, winners, ["signature"]).drop("signature")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize, materialize_and_count
 
 COUNTS = ["n_reads", "n_writes", "n_reader_jobs", "n_writer_jobs"]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from laketrail.functions import paths, uris
 from laketrail.functions.locations import LOCATION_KEY
-from laketrail.operators.joins import join_lookup
 from laketrail.operators.logs import field, located_requests
 from laketrail.operators.mapping import deepest_tables
+from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize, materialize_and_measure
 
 # The storage operations whose URI always names a file and never a folder.
@@ -90,13 +90,14 @@ def _candidates(folders: DataFrame, roots: DataFrame) -> DataFrame:
         "depth": F.concat_ws("/", segments[0], "depth"),
         "siblings": F.coalesce("count", F.lit(0)) > own_table,
     }
+    named_clues = [F.concat_ws(":", F.lit(name), clue) for name, clue in clues.items()]
     return join_lookup(options, siblings, [*_CONTAINER, "parent"], "left").select(
         *_FOLDER,
         "n_requests",
         "marker_path",
         root,
         (root == known_root).alias("is_root"),
-        F.array(*[F.concat_ws(":", F.lit(name), clue) for name, clue in clues.items()]).alias("clues"),
+        F.array(*named_clues).alias("clues"),
     )
 
 

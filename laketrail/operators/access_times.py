@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests, times, uris
-from laketrail.operators.joins import containing_any
 from laketrail.operators.logs import combine_feeds, field, platform_requests_since
+from laketrail.relational.joins import containing_any
 
 
 def file_access_times(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import endpoints, relax, settle, with_ends, with_own_links
 from laketrail.graph.relays import member
-from laketrail.operators.joins import join_lookup
 from laketrail.operators.upgrade import job_groups, job_layers
-from laketrail.operators.windows import with_group_totals, with_sum_before
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_group_totals, with_sum_before
 from laketrail.sources.scratch import materialize
 
 # Communities hardly change after this many votes, and any communities give a valid plan.

@@ -16,9 +16,9 @@ from laketrail.operators.inventory import (
     matchable_tables,
     with_tables,
 )
-from laketrail.operators.joins import flag_matches, join_lookup
 from laketrail.operators.logs import located_requests, parsed_access
 from laketrail.operators.mapping import location_usage, with_jobs
+from laketrail.relational.joins import flag_matches, join_lookup
 from laketrail.sources.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from laketrail.functions.requests import is_read, is_write
 from laketrail.graph.distances import hop_counts, reach_estimates
 from laketrail.graph.ranking import page_rank
-from laketrail.operators.joins import join_lookup
 from laketrail.operators.runs import job_details
+from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize
 
 

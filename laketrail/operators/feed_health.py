@@ -7,7 +7,7 @@ from laketrail.functions import log_files, paths, times, uris
 from laketrail.functions.aggregates import sum_if
 from laketrail.functions.json_text import is_json_object
 from laketrail.operators.logs import field, select_typed
-from laketrail.operators.projection import compute_once
+from laketrail.relational.projection import compute_once
 from laketrail.sources.feeds import feed_addresses
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from laketrail.functions.json_text import fitting_object, is_json_object
 from laketrail.functions.log_files import FEEDS, folder_fields
-from laketrail.operators.projection import compute_once
+from laketrail.relational.projection import compute_once
 from laketrail.sources import schemas
 
 # The part of a record from which an access is parsed. Reading less of each line is faster.

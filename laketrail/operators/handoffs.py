@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import times
-from laketrail.operators.joins import join_lookup
-from laketrail.operators.windows import with_last_before
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_last_before
 from laketrail.sources.scratch import materialize_and_count
 
 _FILE_DAY = ["table_id", "file_path", "read_date"]
@@ -59,11 +59,10 @@ def _with_next_read(overlaps: DataFrame, reads: DataFrame) -> DataFrame:
     """For readers that were at the file before the write, look up their next read after it."""
     reader = [*_FILE_DAY, "reader_cluster_id"]
     time, asks = F.col("event_time"), F.col("writer_cluster_id").isNotNull()
-    dated = reads.withColumns({"read_date": _event_date(), "reader_cluster_id": F.col("cluster_id")})
+    dated = reads.withColumns({"read_date": _event_date(), "reader_cluster_id": reads.cluster_id})
+    questions = overlaps.select(*_HANDOFF, F.col("first_write").alias("event_time"))
     their_reads = join_lookup(dated, overlaps.select(*reader).distinct(), reader, "left_semi")
-    timeline = their_reads.select(*reader, time).unionByName(
-        overlaps.select(*_HANDOFF, F.col("first_write").alias("event_time")), allowMissingColumns=True
-    )
+    timeline = their_reads.select(*reader, time).unionByName(questions, allowMissingColumns=True)
     backwards = -times.epoch_micros(time)
     read = F.when(~asks, F.struct(backwards, time))
     answered = with_last_before(timeline, reader, [backwards, asks], read, "next_read")

@@ -11,8 +11,8 @@ from laketrail.functions.locations import (
     location_parts,
     storage_url_parts,
 )
-from laketrail.operators.joins import join_lookup
-from laketrail.operators.projection import compute_once
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.projection import compute_once
 
 TABLE_NAMES = ["database_name", "table_name"]
 

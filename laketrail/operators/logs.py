@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laketrail.functions import requests, times, uris
 from laketrail.functions.locations import LOCATION_KEY
-from laketrail.operators.projection import compute_once
+from laketrail.relational.projection import compute_once
 
 NUMBER_FIELDS = {
     "status_code": "statusCode",

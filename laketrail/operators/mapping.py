@@ -12,9 +12,9 @@ from laketrail.functions import paths, times, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators import runs as listing
 from laketrail.operators.inventory import TABLE_NAMES, resolved_locations, with_tables
-from laketrail.operators.joins import flag_matches, join_lookup, join_spans
 from laketrail.operators.logs import cluster_transfers, parsed_access
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.joins import flag_matches, join_lookup, join_spans
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 DEPENDENCY_KEY = ["job_id", "table_id", "access_mode"]

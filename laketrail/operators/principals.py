@@ -14,7 +14,7 @@ from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.logs import field, parsed_access
 from laketrail.operators.mapping import with_jobs
-from laketrail.operators.projection import compute_once
+from laketrail.relational.projection import compute_once
 from laketrail.sources.schemas import IDENTITY
 
 

@@ -7,9 +7,9 @@ from laketrail.functions import uris
 from laketrail.functions.aggregates import sum_if
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.inventory import matchable_tables
-from laketrail.operators.joins import flag_matches
 from laketrail.operators.logs import field, located_requests, select_typed
 from laketrail.operators.runs import run_cluster
+from laketrail.relational.joins import flag_matches
 
 
 def _distinct_uris(logs: DataFrame) -> DataFrame:

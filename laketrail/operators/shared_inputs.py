@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.requests import is_read
-from laketrail.operators.joins import join_lookup
-from laketrail.operators.windows import with_group_totals, with_tail_sums
+from laketrail.relational.joins import join_lookup
+from laketrail.relational.windows import with_group_totals, with_tail_sums
 from laketrail.sources.scratch import materialize
 
 

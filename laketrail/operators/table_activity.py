@@ -8,11 +8,11 @@ from laketrail.functions.aggregates import sum_if
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.functions.requests import is_read, is_write
 from laketrail.operators.inventory import with_tables
-from laketrail.operators.joins import join_spans
 from laketrail.operators.logs import field, located_requests, parsed_access
 from laketrail.operators.mapping import location_usage, with_jobs
-from laketrail.operators.projection import compute_once
-from laketrail.operators.windows import with_last_before
+from laketrail.relational.joins import join_spans
+from laketrail.relational.projection import compute_once
+from laketrail.relational.windows import with_last_before
 from laketrail.sources.scratch import materialize
 
 COMMIT_FILE_PATTERN = r"/_delta_log/([0-9]{20})\.json\z"
@@ -104,7 +104,9 @@ def concurrent_writers(logs: DataFrame, inventory: DataFrame) -> DataFrame:
         F.min("event_time").alias("start"), F.max("event_time").alias("end")
     )
     spans = materialize(with_tables(daily.where(F.col("start").isNotNull()), inventory))
-    later = spans.withColumnsRenamed({name: f"later_{name}" for name in ("cluster_id", "start", "end")})
+    later = spans.withColumnsRenamed(
+        {"cluster_id": "later_cluster_id", "start": "later_start", "end": "later_end"}
+    )
     keys = ["table_id", "event_date"]
     clusters = F.col("cluster_id"), F.col("later_cluster_id")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from laketrail.functions import requests, uris
 from laketrail.operators.logs import field, select_typed
-from laketrail.operators.projection import compute_once
+from laketrail.relational.projection import compute_once
 
 ROLLUP_LEVELS = ["total", "account", "container", "day"]
 

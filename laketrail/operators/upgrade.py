@@ -11,9 +11,9 @@ from laketrail.graph.components import connected_components, cycle_groups
 from laketrail.graph.layers import Layers, layers
 from laketrail.graph.relays import relay_graph
 from laketrail.operators.inventory import overlapped_tables
-from laketrail.operators.joins import flag_matches, join_lookup
 from laketrail.operators.runs import job_details
-from laketrail.operators.windows import with_group_totals
+from laketrail.relational.joins import flag_matches, join_lookup
+from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
 

@@ -27,7 +27,7 @@ def job_table_map_upsert(
     location: str | None = None,
     load_ends: Sequence[str] = ("2023-06-14", "2023-06-18"),
 ) -> DataFrame:
-    """The mapping, merged load by load: up to each processing time in ``load_ends``, then the rest."""
+    """The mapping, merged load by load: up to each time in ``load_ends``, then the rest."""
     tables = Tables(spark, source)
     store = MappingStore(spark, location or new_folder(spark))
     for until in [*load_ends, None]:

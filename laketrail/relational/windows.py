@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketrail.operators.joins import join_lookup
+from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize
 
 

@@ -66,7 +66,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    frame: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates of the rows that are taken while they are written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

@@ -47,7 +47,7 @@ class AccessStore:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite")
 
     def backfill_and_report(self, logs: DataFrame, since: str) -> DataFrame:
-        """``backfill``, and each date's rows before and after: ``new``, ``replaced``, ``untouched``."""
+        """``backfill``, and each date's rows before and after, with what happened to it."""
         before = scratch.materialize(self._count_rows("rows_before"))
         self.backfill(logs, since)
         both = before.unionByName(self._count_rows("rows_after"), allowMissingColumns=True)

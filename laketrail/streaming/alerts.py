@@ -9,13 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.feed_lines import ACCESS_RECORD, good_records
 from laketrail.operators.inventory import with_tables
-from laketrail.operators.joins import flag_matches
 from laketrail.operators.logs import parsed_access
 from laketrail.operators.mapping import DEPENDENCY_KEY, with_jobs
+from laketrail.relational.joins import flag_matches
 from laketrail.sources.stores import AppendedTable
 from laketrail.streaming import runner
 
-_ALERTS = "job_id bigint, table_id bigint, access_mode string, job_is_new boolean, evidence_uri string"
+_ALERTS = """
+    job_id bigint, table_id bigint, access_mode string, job_is_new boolean, evidence_uri string
+"""
 
 
 class DependencyAlerts:
@@ -49,7 +51,8 @@ class DependencyAlerts:
     def _store(
         self, known: DataFrame, runs: DataFrame, inventory: DataFrame, label: str, access: DataFrame
     ) -> None:
-        usage = access.groupBy("cluster_id", "access_mode", *LOCATION_KEY).agg(F.min("uri").alias("uri"))
+        any_uri = F.min("uri").alias("uri")
+        usage = access.groupBy("cluster_id", "access_mode", *LOCATION_KEY).agg(any_uri)
         unknown = (
             with_jobs(with_tables(usage, inventory), runs)
             .groupBy(*DEPENDENCY_KEY)

@@ -33,14 +33,18 @@ class WriteReadHandoffs:
 
     def __init__(self, spark: SparkSession, location: str):
         self._events = AppendedTable(spark, f"{location}/events", _EVENTS, day_column="event_time")
-        self._handoffs = RevisedTable(spark, f"{location}/handoffs", _HANDOFFS, day_column="read_date")
+        self._handoffs = RevisedTable(
+            spark, f"{location}/handoffs", _HANDOFFS, day_column="read_date"
+        )
         self._checkpoint = f"{location}/checkpoint"
 
     def read(self) -> DataFrame:
         """One row per table, writing cluster and reading cluster."""
         return table_handoffs(self._handoffs.read())
 
-    def start(self, logs: DataFrame, inventory: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, logs: DataFrame, inventory: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Go on from where the last run stopped. ``logs`` is a stream; see ``runner.start``."""
         columns = ["file_path", "access_mode", "cluster_id", "event_time"]
         events = table_access_events(logs, inventory, *columns)

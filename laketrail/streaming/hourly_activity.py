@@ -14,7 +14,9 @@ from laketrail.sources.stores import RevisedTable
 from laketrail.streaming import runner
 
 _COUNTS = ["n_reads", "n_writes", "n_denied"]
-_HOURS = "table_id bigint, hour_start timestamp_ntz, n_reads bigint, n_writes bigint, n_denied bigint"
+_HOURS = """
+    table_id bigint, hour_start timestamp_ntz, n_reads bigint, n_writes bigint, n_denied bigint
+"""
 
 
 class HourlyTableActivity:
@@ -28,7 +30,9 @@ class HourlyTableActivity:
         """One row per table and hour that had accesses."""
         return self._hours.read()
 
-    def start(self, logs: DataFrame, inventory: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, logs: DataFrame, inventory: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Go on from where the last run stopped. ``logs`` is a stream; see ``runner.start``."""
         access = parsed_access(logs, *LOCATION_KEY, "event_time", "access_mode", "status_code")
         return runner.start(access, self._checkpoint, partial(self._store, inventory), every)
@@ -47,4 +51,5 @@ class HourlyTableActivity:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("table_id", "hour_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    return rows.groupBy("table_id", "hour_start").agg(*totals)

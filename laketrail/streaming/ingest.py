@@ -55,7 +55,7 @@ def ingest(spark: SparkSession, feeds: Sequence[Feed]) -> None:
 
 
 def ingest_and_count(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    """``ingest``, and for ``read`` and ``write``: ``files_added``, ``rows_added``, ``rows_total``."""
+    """``ingest``, and by ``feed`` name the ``files_added``, ``rows_added`` and ``rows_total``."""
     tables = {(feed.name, feed.table.location) for feed in feeds}
 
     def stored_rows(is_after: bool) -> list[DataFrame]:

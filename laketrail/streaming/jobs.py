@@ -38,7 +38,7 @@ def run_access_times_job(spark: SparkSession, feeds: Sequence[Feed], since: str)
 def run_mapping_job(
     spark: SparkSession, feeds: Sequence[Feed], lookups: Inputs, output: CatalogTable
 ) -> JobResult:
-    """Load new log files, check the runs and the inventory, and publish the job-to-table mapping."""
+    """Load new log files, check the runs and the inventory, and publish the mapping."""
     ingest(spark, feeds)
     runs, inventory = lookups.table(spark, "job_runs"), lookups.table(spark, "metastore_inventory")
     checks = lookup_table_checks(runs, inventory).collect()

@@ -45,7 +45,9 @@ class LiveMapping:
         columns = ["access_mode", "cluster_id", "event_time", "correlation_id"]
         events = with_jobs(table_access_events(logs, inventory, *columns), runs)
         with settings(logs.sparkSession, _STATE_ON_DISK):
-            return runner.start(_new_requests(events), self._checkpoint, self._store, every, "update")
+            return runner.start(
+                _new_requests(events), self._checkpoint, self._store, every, output_mode="update"
+            )
 
     def _store(self, label: str, changes: DataFrame) -> None:
         if label in self._mapping.labels():

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators.inventory import TABLE_NAMES
-from laketrail.operators.joins import flag_matches
 from laketrail.operators.logs import loaded_between
 from laketrail.operators.mapping import DEPENDENCY_KEY, job_cluster_usage
+from laketrail.relational.joins import flag_matches
 from laketrail.sources.stores import AppendedTable, RevisedTable
 
 _KEY = "job_id bigint, table_id bigint, access_mode string, database_name string, table_name string"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators import feed_lines
-from laketrail.operators.joins import join_lookup
 from laketrail.operators.logs import field
+from laketrail.relational.joins import join_lookup
 from laketrail.sources import schemas, scratch
 from laketrail.sources.feeds import Feed
 from laketrail.sources.stores import AppendedTable

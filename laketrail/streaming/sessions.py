@@ -23,7 +23,9 @@ class ClusterSessions:
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30):
-        self._pieces = RevisedTable(spark, f"{location}/pieces", _PIECES, day_column="session_start")
+        self._pieces = RevisedTable(
+            spark, f"{location}/pieces", _PIECES, day_column="session_start"
+        )
         self._checkpoint = f"{location}/checkpoint"
         self._gap_minutes = gap_minutes
 
@@ -58,7 +60,8 @@ class ClusterSessions:
         """Unite a cluster's pieces that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy("cluster_id", *within).orderBy("session_start", "session_end")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("session_start") <= reached + F.make_dt_interval(mins=F.lit(self._gap_minutes))
+        gap = F.make_dt_interval(mins=F.lit(self._gap_minutes))
+        continues = F.col("session_start") <= reached + gap
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("session_start")))

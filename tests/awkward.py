@@ -22,33 +22,35 @@ _FILES = """
     _delta_log/99999999999999999999.json _delta_log/_last_checkpoint
 """.split()
 _URIS = [
-    *[None, "", "no scheme/raw/db/t1/part-0", HOST, f"{HOST}?a=/b/c/part-", f"{HOST}/a=b/x"],
-    *[f"{HOST}//raw/db/t1/part-0", f"{HOST}:443/raw/db/t1/part-0", f"{HOST}/RAW/db/t1/part-0"],
-    *["http://lake.blob.example.windows.net/raw/db/t2/f.json", f"{HOST}/raw/dt=1/x"],
+    None, "", "no scheme/raw/db/t1/part-0", HOST, f"{HOST}?a=/b/c/part-", f"{HOST}/a=b/x",
+    f"{HOST}//raw/db/t1/part-0", f"{HOST}:443/raw/db/t1/part-0", f"{HOST}/RAW/db/t1/part-0",
+    "http://lake.blob.example.windows.net/raw/db/t2/f.json", f"{HOST}/raw/dt=1/x",
 ]
 _TIMES = [
-    *[None, "", "unknown", "2023", "2023-06-31T08:00:00Z", "2022-12-31T23:59:59.999Z", "2023-06-07"],
-    *[" 2023-06-14 00:00:00 ", "2023-06-14T01:30:00+02:00", "2023-06-07T00:30:00.0000019Z"],
+    None, "", "unknown", "2023", "2023-06-31T08:00:00Z", "2022-12-31T23:59:59.999Z", "2023-06-07",
+    " 2023-06-14 00:00:00 ", "2023-06-14T01:30:00+02:00", "2023-06-07T00:30:00.0000019Z",
 ]
+_LOG_FILES = ["y=2023/m=06/d=31/h=00/f", "f"]
+_OPERATIONS = [None, "GetPathStatus", "FlushFile", "readfile", "ReadFile"]
 _NUMBERS = [None, "", "n/a", "-", "1.5", " 403 ", "+404", "-1", "503", "9" * 20]
 _AGENTS = [None, "", "copyferry/10.4", "größe", "DATABRICKS-RUNTIME/9.1"]
 _IDENTITIES = [
-    *[None, "", "anonymous", "[]", "null", '{"type":"OAuth"', '{"type":"SAS"} and more', "{}"],
+    None, "", "anonymous", "[]", "null", '{"type":"OAuth"', '{"type":"SAS"} and more', "{}",
     '{"requester":{"objectId":""},"authorization":[null,{"principals":[null,{}]}]}',
     '{"requester":{"objectId":"p0"},"authorization":"none"}',
     '{"requester":"p0","authorization":[{"action":"read","principals":[{"id":"p0"}]}]}',
 ]
 _LOCATIONS = [
-    *[None, "", "dbfs:/user/hive/t", "dbfs:/mnt/gone/t", "dbfs:/mnt/raw", "dbfs:/mnt/raw/db/t3"],
-    *["dbfs:/mnt/raw/deep/t4/", "dbfs:/mnt/rawer/t5", "dbfs:/mnt/s3/t"],
-    *["wasbs://raw@lake.blob.example.windows.net/db/t6", "abfss://raw@LAKE.dfs.a.windows.net/db/t7"],
-    *["abfss://raw@dark.dfs.a.windows.net/a/bc", "abfss://raw@dark.dfs.a.windows.net/a/bd"],
-    *["abfss://b@dark.dfs.a.windows.net/a/b", "abfss://b@dark.dfs.a.windows.net/a/b-c"],
-    *["abfss://b@dark.dfs.a.windows.net/a/b/c"],
+    None, "", "dbfs:/user/hive/t", "dbfs:/mnt/gone/t", "dbfs:/mnt/raw", "dbfs:/mnt/raw/db/t3",
+    "dbfs:/mnt/raw/deep/t4/", "dbfs:/mnt/rawer/t5", "dbfs:/mnt/s3/t",
+    "wasbs://raw@lake.blob.example.windows.net/db/t6", "abfss://raw@LAKE.dfs.a.windows.net/db/t7",
+    "abfss://raw@dark.dfs.a.windows.net/a/bc", "abfss://raw@dark.dfs.a.windows.net/a/bd",
+    "abfss://b@dark.dfs.a.windows.net/a/b", "abfss://b@dark.dfs.a.windows.net/a/b-c",
+    "abfss://b@dark.dfs.a.windows.net/a/b/c",
 ]
 _LINES = [
-    *["", " \t", "plain text", "[]", "12", "null", "{}", '{"uri":"a"}{"uri":"b"}', '{"uri":"cut'],
-    *['{"properties":"text"}', '{"properties":[]}', '{"properties":null,"URI":null}'],
+    "", " \t", "plain text", "[]", "12", "null", "{}", '{"uri":"a"}{"uri":"b"}', '{"uri":"cut',
+    '{"properties":"text"}', '{"properties":[]}', '{"properties":null,"URI":null}',
     '{"tier":1,"properties":{"Etag":"x","zone":{"deep":1}}}',
 ]
 
@@ -62,7 +64,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = _Dice(seed)
     logs = {feed: [_request(dice, feed) for _ in range(900)] for feed in ("read", "write")}
-    folders = [*_FOLDERS[1:2], "db/a+bé", "db/50%", "db/t1/inner", "db/t2//", "db/idle"]
+    folders = ["db/my t", "db/a+bé", "db/50%", "db/t1/inner", "db/t2//", "db/idle"]
     return {
         **{f"{feed}_logs": rows + dice.sample(rows, 60) for feed, rows in logs.items()},
         "feed_lines": [_feed_line(dice, line_id, logs) for line_id in range(400)],
@@ -84,7 +86,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                 "/mnt/s3": "s3a://bucket/",
             }.items()
         ],
-        "table_filters": [{"name_fragment": text} for text in ("t1", "t1", "t1/", "T2", "y%2", "d_")],
+        "table_filters": [{"name_fragment": text} for text in "t1 t1 t1/ T2 y%2 d_".split()],
     }
 
 
@@ -92,7 +94,8 @@ def _request(dice: _Dice, feed: str) -> dict:
     number = dice.randrange(N_CLUSTERS)
     job = number % N_JOBS
     if feed == "read":
-        operation, table_id = "ReadFile", dice.choice([0, job // 3, job // 3 + 1, job + 2 * (job % 4)])
+        inputs = [0, job // 3, job // 3 + 1, job + 2 * (job % 4)]
+        operation, table_id = "ReadFile", dice.choice(inputs)
     else:
         operation, table_id = "AppendFile", job + 4
     file = dice.choice(["part-0.parquet?timeout=90", f"_delta_log/{dice.randrange(9):020}.json"])
@@ -100,11 +103,13 @@ def _request(dice: _Dice, feed: str) -> dict:
     path += dice.mostly(file, _FILES, 0.3)
     moment = _moment(dice)
     hour = moment + timedelta(hours=dice.mostly(0, [1, 30]))
-    files = feed_path(feed, "logs", "s", "g", dice.mostly("lake", ["", "LAKE"]), "example.windows.net")
-    ids = [None, "", "f81d4fae", f"job-{cluster(number)}--1", f"{cluster(number)}:1", cluster(number)]
+    account = dice.mostly("lake", ["", "LAKE"])
+    files = feed_path(feed, "logs", "s", "g", account, "example.windows.net")
+    own_id = cluster(number)
+    ids = [None, "", "f81d4fae", f"job-{own_id}--1", f"{own_id}:1", own_id]
     properties = {
         "accountName": dice.mostly("lake", [None]),
-        "clientRequestId": dice.mostly(f"{cluster(number)}--{dice.randrange(9)}", ids),
+        "clientRequestId": dice.mostly(f"{own_id}--{dice.randrange(9)}", ids),
         "objectKey": dice.mostly(f"/lake/raw/{path}", [None, "", "/lake", "lake/raw"]),
         "requestBodySize": dice.mostly("10", _NUMBERS),
         "responseBodySize": dice.mostly("2000", _NUMBERS),
@@ -112,7 +117,7 @@ def _request(dice: _Dice, feed: str) -> dict:
     }
     return request(
         time=dice.mostly(f"{moment.isoformat()}.0000000Z", _TIMES),
-        operation=dice.mostly(operation, [None, "GetPathStatus", "FlushFile", "readfile", "ReadFile"]),
+        operation=dice.mostly(operation, _OPERATIONS),
         category=dice.mostly(f"Storage{feed.title()}", [None]),
         correlationId=dice.mostly(f"request-{dice.randrange(300)}", [None]),
         durationMs=dice.mostly(str(dice.randrange(500)), _NUMBERS),
@@ -121,7 +126,7 @@ def _request(dice: _Dice, feed: str) -> dict:
         statusCode=dice.mostly("200", _NUMBERS, 0.3),
         uri=dice.mostly(f"{HOST}/raw/{path}", _URIS, 0.1 if feed == "read" else 0.002),
         source_file=files
-        + dice.mostly(f"{hour:y=%Y/m=%m/d=%d/h=%H}/m=00/PT1H.json", ["y=2023/m=06/d=31/h=00/f", "f"]),
+        + dice.mostly(f"{hour:y=%Y/m=%m/d=%d/h=%H}/m=00/PT1H.json", _LOG_FILES),
         processing_time=dice.choice(_LOADS),
     )
 

@@ -24,7 +24,7 @@ def _texts(names: str) -> dict[str, pa.DataType]:
 
 
 def _log_schema() -> pa.Schema:
-    """The log table with ``etag`` stored as a number, which fails any scan that doesn't prune it."""
+    """The log table with ``etag`` stored as a number, so a scan fails unless it prunes that."""
     schema = to_arrow_schema(LOG_TABLE)
     leaves = {leaf.name: leaf.type for leaf in schema.field("properties").type} | {"etag": _ID}
     properties = pa.field("properties", pa.struct(leaves))

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            # The jobs are so short that the optimizing compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/St_Johns",

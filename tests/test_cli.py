@@ -32,16 +32,18 @@ def test_from_feeds_to_a_published_mapping_and_on_to_reports(spark, tmp_path, ca
         (tmp_path / name / "PT1H.json").write_text(line(row))
     lookups = tmp_path / "lookups"
     write_tables(lookups, job_runs=[run(10, on=1)], metastore_inventory=[table(1), table(2)])
-    feeds = f"--read-feed {tmp_path}/read --write-feed {tmp_path}/write --warehouse cli {tmp_path}/w"
+    feeds = f"--read-feed {tmp_path}/read --write-feed {tmp_path}/write"
+    feeds += f" --warehouse cli {tmp_path}/warehouse"
+    published = "--schema cli --mapping cli.job_table_map"
 
     main(f"ingest {feeds} --mode dry-run".split())
     assert "PT1H.json" in capsys.readouterr().out
     main(f"map {feeds} --folder {lookups}".split())
     main(f"access-times {feeds} --since 2023-06-01 --output {tmp_path}/times".split())
-    main(f"report table_edges --schema cli --mapping cli.job_table_map --output {tmp_path}/e".split())
+    main(f"report table_edges {published} --output {tmp_path}/edges".split())
     main(f"report stream_cluster_sessions --schema cli --output {tmp_path}/sessions".split())
 
     assert spark.read.parquet(f"{tmp_path}/times").count() == 2
-    assert tuples(spark.read.parquet(f"{tmp_path}/e")) == {(1, 2, 1): 1}
+    assert tuples(spark.read.parquet(f"{tmp_path}/edges")) == {(1, 2, 1): 1}
     sessions = spark.read.parquet(f"{tmp_path}/sessions")
     assert tuples(sessions.select("n_reads", "n_writes")) == {(1, 1): 1}

@@ -19,8 +19,8 @@ def busy(tmp_path_factory):
     names += [f"part-hot{n_reads}" for n_reads in (200, 260, 600, 20_000) for _ in range(n_reads)]
     dice.shuffle(names)
     reads = [
-        building.request(f"db/t1/{name}", dice.randrange(9000), durationMs=str(dice.getrandbits(20)))
-        for name in names
+        building.request(f"db/t1/{name}", dice.randrange(9000), durationMs=str(duration))
+        for name, duration in zip(names, dice.sample(range(10**6), len(names)))
     ]
     folder = tmp_path_factory.mktemp("busy")
     return write_tables(folder, read_logs=reads, metastore_inventory=[table(1)])
@@ -61,7 +61,8 @@ def test_latency_percentiles(spark, folder):
         n, *estimates = found[key]
         assert n == len(durations)
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            ranks = range(bisect_left(durations, estimate) + 1, bisect_right(durations, estimate) + 1)
+            below, up_to = bisect_left(durations, estimate), bisect_right(durations, estimate)
+            ranks = range(below + 1, up_to + 1)
             assert min(abs(rank - quantile * n) for rank in ranks) <= 0.005 * n + 1
 
 

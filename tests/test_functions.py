@@ -55,7 +55,8 @@ CASES = {
     "marker rule": (
         _parts,
         {HOST + path: ("lake", *parts) for path, parts in PATHS.items()}
-        | {None: (None, None, None), "a/b/c/d.csv": ("", "b", "c"), "s://part-1/c": ("part-1", "c", None)},
+        | {"a/b/c/d.csv": ("", "b", "c"), "s://part-1/c": ("part-1", "c", None)}
+        | {None: (None, None, None)},
     ),
     "pattern rule": (
         _values(uris.parts_by_pattern),
@@ -110,11 +111,13 @@ CASES = {
             "2023-06-07T23:00:00-02": datetime(2023, 6, 8, 1),
         }
         | dict.fromkeys(["2023", "2023-6-7", "08:06:57", "2023-02-29", "epoch", "now", "", None])
-        | dict.fromkeys(["2023-06-07T24:00:00.0Z", "2023-06-07T08:06", "2023-06-07T01:00:00+25:00"]),
+        | dict.fromkeys(["2023-06-07T24:00:00.0Z", "2023-06-07T08:06"])
+        | dict.fromkeys(["2023-06-07T01:00:00+25:00"]),
     ),
     "percent decoding": (
         paths.percent_decoded,
-        {"a%20b+c": "a b+c", "%c3%A9": "é", "%2520": "%20", "a%20%": "a%20%", "%+1": "%+1", None: None},
+        {"a%20b+c": "a b+c", "%c3%A9": "é", "%2520": "%20"}
+        | {unchanged: unchanged for unchanged in ("a%20%", "%+1", None)},
     ),
     "parent": (paths.parent, {"é/ü/c": "é/ü", "a/": "a", "/a": "", "a": "", "": "", None: None}),
     "prefixes": (paths.prefixes, {"a/b/c": ("a", "a/b", "a/b/c"), "a//": ("a", "a/", "a//")}),
@@ -126,12 +129,13 @@ CASES = {
     "json object": (
         json_text.is_json_object,
         dict.fromkeys(["{}", ' {"a": [1, {"b": null}]} '], True)
-        | dict.fromkeys(["{} x", "{}{}", "{},{}", "[{}]", '{"a":', "{'a':1}", "null", '""', "", None], False),
+        | dict.fromkeys(["{} x", "{}{}", "{},{}", "[{}]", '{"a":', "{'a':1}"], False)
+        | dict.fromkeys(["null", '""', "", None], False),
     ),
     "log record": (
         lambda text: json_text.fitting_object(text, LOG_RECORD).isNotNull(),
-        {f'{{"properties":{value}}}': True for value in ("null", "{}", '{"etag":{"a":1}}')}
-        | {f'{{"properties":{value}}}': False for value in ('""', '"a"', "1", "true", "[]", "[{}]")},
+        {f'{{"properties":{json}}}': True for json in ("null", "{}", '{"etag":{"a":1}}')}
+        | {f'{{"properties":{json}}}': False for json in ('""', '"a"', "1", "true", "[]", "[{}]")},
     ),
 }
 

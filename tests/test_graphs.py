@@ -108,13 +108,16 @@ def test_groups(case):
     nodes |= {("table", table, groups[job]) for job, table in uses}
     sizes = Counter((kind, group) for kind, _, group in nodes)
     assert tuples(upgrade.migration_groups(case.mapping)) == Counter(
-        (kind, node, group, sizes["job", group], sizes["table", group]) for kind, node, group in nodes
+        (kind, node, group, sizes["job", group], sizes["table", group])
+        for kind, node, group in nodes
     )
 
 
 def test_downstream_hops(case):
     assert tuples(dependencies.downstream_impact(case.mapping)) == Counter(
-        (table, other, hops) for table, found in case.tables.hops.items() for other, hops in found.items()
+        (table, other, hops)
+        for table, found in case.tables.hops.items()
+        for other, hops in found.items()
     )
 
 
@@ -165,7 +168,8 @@ def inputs():
     """The tables that each job reads: some popular, some rare, and one job that reads them all."""
     dice = Random(13)
     weights = [1 / rank for rank in range(1, 31)]
-    chosen = {job: set(dice.choices(range(30), weights, k=dice.randint(1, 8))) for job in range(120)}
+    sizes = [dice.randint(1, 8) for _ in range(120)]
+    chosen = {job: set(dice.choices(range(30), weights, k=size)) for job, size in enumerate(sizes)}
     return chosen | {999: set(range(30))}
 
 

@@ -61,7 +61,8 @@ def test_each_new_dependency_is_raised_once(spark, awkward, tmp_path):
     known_jobs = {job_id for job_id, _, _ in known}
     evidence = {(row["table_id"], row["uri"]) for row in stated("table_access_events", incoming)}
 
-    alerts = run_in_three_parts(spark, incremental.stream_new_dependencies, tmp_path, ["feed_lines"])
+    report = incremental.stream_new_dependencies
+    alerts = run_in_three_parts(spark, report, tmp_path, ["feed_lines"])
     expected = {(*key, key[0] not in known_jobs): 1 for key in shown - known}
     assert tuples(alerts.drop("evidence_uri")) == expected != {}
     assert set(tuples(alerts.select("table_id", "evidence_uri"))) <= evidence

@@ -46,7 +46,7 @@ def feeds(warehouse, tmp_path):
 
 
 def test_a_line_becomes_a_row_of_text_with_its_provenance(spark, feeds):
-    text = '{"statusCode":200,"identity":{"type":"OAuth"},"URI":"x","properties":{"etag":7,"new":1}}'
+    text = '{"statusCode":200,"identity":{"type":"OAuth"},"URI":"x","properties":{"etag":7,"x":1}}'
     file = deliver(feeds[0], 9, text)
     ingest.ingest(spark, feeds)
     (row,) = records(spark.table(feeds[0].table.full_name))
@@ -63,7 +63,7 @@ def test_a_line_becomes_a_row_of_text_with_its_provenance(spark, feeds):
 
 
 def test_bad_lines_are_quarantined_once_and_blank_ones_skipped(spark, feeds):
-    bad = {READ[:-5]: "not_json_object", READ * 2: "not_json_object", f"[{READ}]": "not_json_object"}
+    bad = dict.fromkeys([READ[:-5], READ * 2, f"[{READ}]"], "not_json_object")
     bad['{"properties":"none"}'] = "bad_properties"
     deliver(feeds[0], 9, READ, "", " \t", *bad, READ)
     for _ in range(2):
@@ -100,7 +100,8 @@ def test_a_crash_between_the_two_tables_of_a_batch_repeats_nothing(spark, feeds,
         ingest.ingest(spark, feeds)
     assert spark.streams.active == []
     ingest.ingest(spark, feeds)
-    assert ingest.loaded_rows(spark, feeds).count() == ingest.rejected_lines(spark, feeds).count() == 1
+    assert ingest.loaded_rows(spark, feeds).count() == 1
+    assert ingest.rejected_lines(spark, feeds).count() == 1
 
 
 def test_a_dry_run_leaves_no_tables_and_no_progress(spark, feeds, warehouse):

@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from laketrail.operators import joins, windows
-from laketrail.operators.projection import compute_once
+from laketrail.relational import joins, windows
+from laketrail.relational.projection import compute_once
 from laketrail.session import settings
 from tests.comparing import tuples
 
@@ -23,7 +23,8 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, facts, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key long, v string")
+    rows = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]
+    lookup = spark.createDataFrame(rows, "key long, value string")
     salted = joins.salted_join(facts, lookup, ["key"], how)
     assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
@@ -47,11 +48,19 @@ def test_span_join_finds_every_span_around_a_point(spark):
     spans = [(dice.randrange(2), moment(at), moment(at + dice.choice(lengths))) for at in starts]
     joined = joins.join_spans(
         spark.createDataFrame([*points, (0, None)], "key int, at timestamp_ntz"),
-        spark.createDataFrame([*spans, (0, None, None)], "key int, a timestamp_ntz, b timestamp_ntz"),
-        *(["key"], "at", "a", "b"),
+        spark.createDataFrame(
+            [*spans, (0, None, None)], "key int, a timestamp_ntz, b timestamp_ntz"
+        ),
+        keys=["key"],
+        at="at",
+        start="a",
+        end="b",
     )
     assert tuples(joined) == Counter(
-        (key, at, a, b) for key, at in points for other, a, b in spans if key == other and a <= at <= b
+        (key, at, start, end)
+        for key, at in points
+        for span_key, start, end in spans
+        if key == span_key and start <= at <= end
     )
 
 

@@ -37,7 +37,9 @@ def _cluster_traits(folder):
     return traits
 
 
-def test_each_guess_has_the_best_cosine_of_all_jobs(spark, sample):
+@pytest.mark.parametrize("tier_ratio", [2, job_guess.TIER_RATIO])
+def test_each_guess_has_the_best_cosine_of_all_jobs(spark, sample, monkeypatch, tier_ratio):
+    monkeypatch.setattr(job_guess, "TIER_RATIO", tier_ratio)
     guesses = records(models.orphan_cluster_job_guess(spark, sample))
     traits, jobs_of = _cluster_traits(sample), defaultdict(set)
     for row in stated("flat_runs", sample):
@@ -94,7 +96,8 @@ def test_clusters_get_a_probability_when_there_is_nothing_to_learn_from(spark, a
 def test_segments_are_compact_and_repeatable(spark, tables, sample, awkward):
     folder = {"sample": sample, "awkward": awkward}[tables]
     rows = records(models.table_usage_segments(spark, folder))
-    used = [row for row in stated("table_usage_profile", folder) if row["n_reads"] + row["n_writes"]]
+    profile = stated("table_usage_profile", folder)
+    used = [row for row in profile if row["n_reads"] + row["n_writes"]]
     assert sorted(row["table_id"] for row in rows) == sorted(row["table_id"] for row in used)
     points = np.log1p([[row[name] for name in segments.COUNTS] for row in rows])
     labels = np.array([row["segment"] for row in rows])
@@ -107,7 +110,9 @@ def test_segments_are_compact_and_repeatable(spark, tables, sample, awkward):
 
 
 def test_a_single_used_table_is_its_own_segment(spark, tmp_path):
-    write_tables(tmp_path, read_logs=[request()], job_runs=[run(1, 1)], metastore_inventory=[table(1)])
+    write_tables(
+        tmp_path, read_logs=[request()], job_runs=[run(1, on=1)], metastore_inventory=[table(1)]
+    )
     assert tuples(models.table_usage_segments(spark, tmp_path)) == {(1, 1, 0, 1, 0, 0, 0.0): 1}
 
 

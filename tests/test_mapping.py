@@ -22,7 +22,7 @@ TABLES = {
         request("db/t2/part-0.parquet", by=1, operation="GetPathStatus"),
         request("db/unknown/part-0.parquet", by=1),
     ],
-    "write_logs": [request("db/t2/_delta_log/0.json", by=1, time="unknown", operation="AppendFile")],
+    "write_logs": [request("db/t2/_delta_log/0.json", by=1, time="never", operation="AppendFile")],
     "job_runs": [run(10, on=1), run(10, on=2), run(11, on=3, result="FAILED"), run(None, on=3)],
     "metastore_inventory": [table(1), table(2, "db/t2/"), table(3, Location=None)],
 }
