@@ -43,7 +43,7 @@ def hop_counts(edges: DataFrame) -> DataFrame:
 
 
 def reach_estimates(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an edge with the estimated number of other nodes it can ``reach``.
+    """Each member ``id`` of a relay graph with the estimated number of others it can ``reach``.
 
     Every node holds a HyperLogLog sketch of itself and absorbs those of its successors, as in
     HyperANF (Boldi, Rosa and Vigna, 2011). The work grows with the edges, not with the pairs.
@@ -52,8 +52,10 @@ def reach_estimates(edges: DataFrame) -> DataFrame:
     def grew(new: Column, old: Column) -> Column:
         return F.hll_sketch_estimate(new) > F.hll_sketch_estimate(old)
 
-    itself = F.hll_sketch_agg("node", REGISTER_BITS).alias("seen")
+    is_member = ~F.col("node.relay")
+    itself = F.hll_sketch_agg(F.when(is_member, F.col("node.id")), REGISTER_BITS).alias("seen")
     own = endpoints(edges).groupBy("node").agg(itself)
     backwards = edges.select("dst", "src").toDF("src", "dst")
     sketches = settle(own, backwards, {"seen": F.hll_union_agg("seen")}, moved=grew)
-    return sketches.select("node", (F.hll_sketch_estimate("seen") - 1).alias("reach"))
+    reach = F.hll_sketch_estimate("seen") - 1
+    return sketches.where(is_member).select("node.id", reach.alias("reach"))

@@ -43,9 +43,14 @@ def with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(weighted.unionByName(own))
 
 
+def join_for(links: DataFrame) -> Callable[[DataFrame, DataFrame, list[str]], DataFrame]:
+    """How to join links to their senders' values. Few links can't be skewed enough to matter."""
+    return DataFrame.join if is_small(links) else salted_join
+
+
 def relax(values: DataFrame, links: DataFrame, update: Mapping[str, Column]) -> DataFrame:
     """One pass. In each step, a node's values become ``update`` over its incoming links."""
-    join = DataFrame.join if is_small(links) else salted_join
+    join = join_for(links)
     receiver = F.col("dst").alias("node")
     aggregates = [aggregate.alias(name) for name, aggregate in update.items()]
     for _ in range(STEPS_PER_PASS):
@@ -59,7 +64,6 @@ def settle(
     edges: DataFrame,
     update: Mapping[str, Column],
     moved: Callable[[Column, Column], Column] = lambda new, old: ~new.eqNullSafe(old),
-    shortcuts: bool = True,
 ) -> DataFrame:
     """Repeat ``relax`` until ``moved(new, old)`` holds for no value in a step.
 
@@ -67,9 +71,9 @@ def settle(
     senders, and may use the link's ``weight``: that of the edge, which must be positive and is 1
     if the edges have none, or 0 for the link by which every node hears its own value.
 
-    With ``shortcuts``, a deep graph is crossed in a logarithmic number of passes, over extra links
-    that each stand for a path and weigh its length. That is only right for updates such as a
-    minimum, a maximum or a union, which don't mind hearing a value twice.
+    A deep graph is crossed in a logarithmic number of passes, over extra links that each stand for
+    a path and weigh its length. Updates must therefore not mind hearing a value twice, as a
+    minimum, a maximum or a union doesn't.
     """
     direct = links = with_own_links(edges, values)
     is_own = F.col("weight") == 0
@@ -83,9 +87,8 @@ def settle(
         )
         if n_moving == 0:
             return values.drop("moving")
-        if shortcuts and passes >= PASSES_BEFORE_SHORTCUTS:
-            if (paths := next(longer_paths, None)) is not None:
-                links = direct.unionByName(paths)
+        if passes >= PASSES_BEFORE_SHORTCUTS and (paths := next(longer_paths, None)) is not None:
+            links = direct.unionByName(paths)
 
 
 def _paths_of_doubling_length(edges: DataFrame) -> Iterator[DataFrame]:

@@ -3,28 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.graph.propagation import settle
-from laketrail.relational.windows import with_group_totals
+from laketrail.graph.propagation import STEPS_PER_PASS, join_for
+from laketrail.graph.relays import member, successor_counts
+from laketrail.relational.joins import join_lookup
+from laketrail.sources.scratch import materialize_and_count
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009
+    ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009
 ) -> DataFrame:
-    """Each ``node`` with its ``score``. Nodes without outgoing edges share theirs among all.
+    """The ``score`` of each of the one-column ``ids`` on a ``single_route_graph``.
 
-    What such nodes hand out, and the random jumps, reach all nodes equally and so only scale the
-    result. It is therefore enough to solve ``score = 1 + damping * inflow`` and to normalise.
-    Starting from 1, the scores only rise, and once none rises by more than ``tolerance`` in a
-    step, each lacks less than that fraction of its limit. After normalising, the relative error
-    is below ``tolerance / (1 - tolerance)``.
+    Members without successors share their score among all. That, and the random jumps, reaches all
+    equally and so only scales the result. It is therefore enough to solve ``score = 1 + damping *
+    inflow`` and to normalise. Starting from 1, the scores only rise, and once none rises by more
+    than ``tolerance`` in a step, each lacks less than that fraction of its limit. After
+    normalising, the relative error is below ``tolerance / (1 - tolerance)``.
     """
-    shares = with_group_totals(edges, ["src"], weight=damping / F.count("*"))
-    scores = settle(
-        nodes.withColumn("score", F.lit(1.0)),
-        shares,
-        {"score": 1 + F.sum(F.col("weight") * F.col("score"))},
-        moved=lambda new, old: new - old > tolerance,
-        shortcuts=False,
-    )
+    scores = ids.toDF("id").select(member("id").alias("src"), F.lit(1.0).alias("score"))
+    links, n_relayed = materialize_and_count(_links(scores, edges), F.col("dst.relay"))
+    exits = edges.where("src.relay") if n_relayed else None
+    n_rising = 1
+    while n_rising > 0:
+        for _ in range(STEPS_PER_PASS):
+            inflow = _inflow(scores, links, exits)
+            scores = inflow.withColumn("score", 1 + damping * F.col("inflow"))
+        rising = F.col("score") - F.col("previous") > tolerance
+        scores, n_rising = materialize_and_count(scores, rising)
     total = scores.agg(F.sum("score")).scalar()
-    return scores.select("node", (F.col("score") / total).alias("score"))
+    return scores.select("src.id", (F.col("score") / total).alias("score"))
+
+
+def _links(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that a member sends along each edge, and to itself.
+
+    The link to itself keeps it in the result, and takes back what a relay would hand back to it.
+    """
+    degrees = successor_counts(edges).withColumn("share", F.try_divide(F.lit(1), "n_outside"))
+    own = members.join(degrees, "src", "left").select(
+        "src", "src", F.coalesce(-F.col("n_inside") * F.col("share"), F.lit(0.0))
+    )
+    return join_lookup(edges, degrees, ["src"]).select("src", "dst", "share").union(own)
+
+
+def _inflow(scores: DataFrame, links: DataFrame, exits: DataFrame | None) -> DataFrame:
+    """What reaches each member in one step, by way of the relays' ``exits`` if there are any."""
+    sent = join_for(links)(links, scores.select("src", "score"), ["src"])
+    own_score = F.when(F.col("src") == F.col("dst"), F.col("score"))
+    arrived = sent.groupBy("dst").agg(F.sum(F.col("share") * F.col("score")), F.max(own_score))
+    arrived = arrived.toDF("src", "inflow", "previous")
+    if exits is None:
+        return arrived
+    own = links.where(F.col("src") == F.col("dst")).drop("share")
+    passed_on = join_for(exits)(exits.union(own), arrived, ["src"])
+    return passed_on.groupBy("dst").agg(F.sum("inflow"), F.max("previous")).toDF(*arrived.columns)

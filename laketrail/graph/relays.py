@@ -1,8 +1,9 @@
 """Dependency graphs whose size stays proportional to the mapping that they come from.
 
-A table with a million writers and a million readers stands for 10**12 edges between jobs. For
-questions of order and reachability it can instead become a node of its own, a relay, with an edge
-from each writer and one to each reader. The same goes for a job that links very many tables.
+A table with a million writers and a million readers stands for 10**12 edges between jobs. It can
+instead become a node of its own, a relay, with an edge from each writer and one to each reader.
+The same goes for a job that links very many tables. Nodes are structs of ``relay`` and ``id``, and
+those that aren't relays are called members.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,34 +11,83 @@ from pyspark.sql import functions as F
 
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.windows import with_group_totals
-from laketrail.sources.scratch import materialize
+from laketrail.sources.scratch import materialize, materialize_and_count
 
 # Relays lengthen paths, so they are only used where direct edges would exceed this many per row.
 MAX_EDGES_PER_ROW = 4
 
+# Where routes are counted, every combination of relays costs edges too, so there must be fewer.
+MAX_COUNTED_EDGES_PER_ROW = 32
+
 
 def member(node_id: str) -> Column:
-    """The node that stands for an id in a ``relay_graph``."""
-    return _node(False, node_id)
+    """The node that stands for an id."""
+    return _node(False, F.col(node_id))
 
 
 def relay_graph(rows: DataFrame, node_id: str, via: str, sends: Column) -> DataFrame:
-    """A materialized graph in which, for each ``via``, its senders lead to its other nodes.
+    """A materialized graph in which, for each ``via``, its senders lead to its other members.
+
+    ``rows`` is read several times.
+    """
+    return materialize(_edges(rows, node_id, via, sends, MAX_EDGES_PER_ROW))
+
+
+def single_route_graph(rows: DataFrame, node_id: str, via: str, sends: Column) -> DataFrame:
+    """A ``relay_graph`` with one route from a member to each successor, so they can be counted.
+
+    Members that send to the same relays get one relay instead, which leads to all their receivers.
+    """
+    has_relay = F.col("src.relay") | F.col("dst.relay")
+    edges = _edges(rows, node_id, via, sends, MAX_COUNTED_EDGES_PER_ROW)
+    edges, n_relayed = materialize_and_count(edges, has_relay)
+    if n_relayed == 0:
+        return edges
+    combined = _node(True, F.bit_xor(F.xxhash64("dst.id")))
+    entries = with_group_totals(edges.where("dst.relay"), ["src"], combined=combined)
+    parts = entries.select(F.col("dst").alias("src"), "combined").distinct()
+    exits = join_lookup(edges.where("src.relay"), parts, ["src"]).select("combined", "dst")
+    entries, exits = entries.select("src", "combined").distinct(), materialize(exits.distinct())
+    direct = join_lookup(edges.where(~has_relay), entries, ["src"], "left")
+    only_direct = direct.join(exits, ["combined", "dst"], "left_anti")
+    return materialize(only_direct.select("src", "dst").union(entries).union(exits))
+
+
+def successor_counts(edges: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """For each member ``src`` of a ``single_route_graph``, the number of members it leads to.
 
-    Nodes are structs of ``relay`` and ``id``. ``rows`` is read several times.
+    ``n_inside`` of them are in its own group and ``n_outside`` aren't. ``groups`` gives the
+    ``group`` of each ``node``; without it, every member is a group of its own.
     """
+    for end in ("src", "dst"):
+        if groups is None:
+            edges = edges.withColumn(f"{end}_group", F.col(end))
+        else:
+            edges = join_lookup(edges, groups.toDF(end, f"{end}_group"), [end], "left")
+    exits = edges.where("src.relay").select("src", "dst_group").toDF("dst", "src_group")
+    steps = edges.where(~F.col("src.relay"))
+    for keys, name in ((["dst"], "n_all"), (["dst", "src_group"], "n_inside")):
+        steps = join_lookup(steps, exits.groupBy(*keys).agg(F.count("*").alias(name)), keys, "left")
+    stays_inside = F.col("src_group").eqNullSafe(F.col("dst_group")).cast("long")
+    n_inside = F.sum(F.coalesce("n_inside", stays_inside))
+    n_all = F.sum(F.coalesce("n_all", F.lit(1)))
+    return steps.groupBy("src").agg(
+        n_inside.alias("n_inside"), (n_all - n_inside).alias("n_outside")
+    )
+
+
+def _edges(rows: DataFrame, node_id: str, via: str, sends: Column, max_per_row: int) -> DataFrame:
     n_pairs = F.count_if(sends) * F.count_if(~sends)
-    sized = with_group_totals(rows, [via], relayed=n_pairs > MAX_EDGES_PER_ROW * F.count("*"))
-    node, relay = member(node_id), _node(True, via)
+    sized = with_group_totals(rows, [via], relayed=n_pairs > max_per_row * F.count("*"))
+    node, relay = member(node_id), _node(True, F.col(via))
     senders = sized.where(sends & ~F.col("relayed")).select(via, node.alias("src"))
     direct = join_lookup(rows.where(~sends).select(via, node.alias("dst")), senders, [via])
     relayed = sized.where("relayed").select(
         F.when(sends, node).otherwise(relay).alias("src"),
         F.when(sends, relay).otherwise(node).alias("dst"),
     )
-    edges = relayed.unionByName(direct.drop(via))
-    return materialize(edges.where(F.col("src") != F.col("dst")).distinct())
+    return relayed.unionByName(direct.drop(via)).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _node(relay: bool, node_id: str) -> Column:
-    return F.struct(F.lit(relay).alias("relay"), F.col(node_id).alias("id"))
+def _node(relay: bool, node_id: Column) -> Column:
+    return F.struct(F.lit(relay).alias("relay"), node_id.alias("id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.requests import is_read, is_write
 from laketrail.graph.distances import hop_counts, reach_estimates
 from laketrail.graph.ranking import page_rank
+from laketrail.graph.relays import single_route_graph, successor_counts
 from laketrail.operators.runs import job_details
 from laketrail.relational.joins import join_lookup
 from laketrail.sources.scratch import materialize
@@ -75,15 +76,16 @@ def cross_workspace_dependencies(mapping: DataFrame, runs: DataFrame) -> DataFra
 
 def downstream_impact(mapping: DataFrame) -> DataFrame:
     """Every table that lies downstream of each table, and the least number of steps to it."""
-    return hop_counts(_table_graph(mapping)).toDF("table_id", "downstream_table_id", "hops")
+    edges = materialize(table_edges(mapping).drop("n_jobs").toDF("src", "dst"))
+    return hop_counts(edges).toDF("table_id", "downstream_table_id", "hops")
 
 
 def downstream_reach(mapping: DataFrame) -> DataFrame:
     """How many tables each table feeds directly, and about how many lie downstream in all."""
-    edges = _table_graph(mapping)
+    edges = single_route_graph(mapping, "table_id", via="job_id", sends=is_read())
     estimates = reach_estimates(edges).toDF("table_id", "reach")
     return (
-        _with_out_degree(mapping.select("table_id").distinct(), edges, "n_direct")
+        _with_successor_count(mapping.select("table_id").distinct(), edges, "n_direct")
         .join(estimates, "table_id", "left")
         .select("table_id", "n_direct", F.greatest("reach", "n_direct").alias("approx_reach"))
     )
@@ -91,16 +93,12 @@ def downstream_reach(mapping: DataFrame) -> DataFrame:
 
 def table_criticality_rank(mapping: DataFrame) -> DataFrame:
     """PageRank against the flow of data: a table matters if tables that matter are fed by it."""
-    edges = _table_graph(mapping)
-    tables = mapping.select(F.col("table_id").alias("node")).distinct()
-    scores = page_rank(tables, edges.toDF("dst", "src")).toDF("table_id", "score")
-    return _with_out_degree(scores, edges, "n_dependents")
+    downstream = single_route_graph(mapping, "table_id", via="job_id", sends=is_read())
+    upstream = downstream.select("dst", "src").toDF("src", "dst")
+    scores = page_rank(mapping.select("table_id").distinct(), upstream).toDF("table_id", "score")
+    return _with_successor_count(scores, downstream, "n_dependents")
 
 
-def _table_graph(mapping: DataFrame) -> DataFrame:
-    return materialize(table_edges(mapping).drop("n_jobs").toDF("src", "dst"))
-
-
-def _with_out_degree(tables: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    degrees = edges.groupBy("src").count().toDF("table_id", name)
-    return tables.join(degrees, "table_id", "left").fillna({name: 0})
+def _with_successor_count(tables: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    counts = successor_counts(edges).select("src.id", "n_outside").toDF("table_id", name)
+    return tables.join(counts, "table_id", "left").fillna({name: 0})

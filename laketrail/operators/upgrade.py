@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.requests import is_read, is_write
 from laketrail.graph.components import connected_components, cycle_groups
 from laketrail.graph.layers import Layers, layers
-from laketrail.graph.relays import relay_graph
+from laketrail.graph.relays import member, relay_graph, single_route_graph, successor_counts
 from laketrail.operators.inventory import overlapped_tables
 from laketrail.operators.runs import job_details
 from laketrail.relational.joins import flag_matches, join_lookup
@@ -47,13 +47,9 @@ def table_upgrade_waves(mapping: DataFrame) -> DataFrame:
 def job_upgrade_waves(mapping: DataFrame) -> DataFrame:
     """Each job's wave, producers first, and the number of jobs outside its cycle that feed it."""
     jobs = materialize(_job_waves(mapping))
-    uses = join_lookup(mapping, jobs, ["job_id"])
-    writes = uses.where(is_write()).select("table_id", "wave", F.col("job_id").alias("writer"))
-    waiting = (
-        _earlier_writes(uses.where(is_read()), writes)
-        .groupBy("job_id")
-        .agg(F.count_distinct("writer").alias("n_waits_for"))
-    )
+    to_writers = single_route_graph(mapping, "job_id", via="table_id", sends=is_read())
+    counts = successor_counts(to_writers, groups=jobs.select(member("job_id"), "unit_id"))
+    waiting = counts.select("src.id", "n_outside").toDF("job_id", "n_waits_for")
     return jobs.join(waiting, "job_id", "left").fillna({"n_waits_for": 0})
 
 
@@ -69,9 +65,12 @@ def owner_upgrade_worklist(mapping: DataFrame, runs: DataFrame) -> DataFrame:
     writes = (
         uses.where(is_write())
         .groupBy("table_id", F.col("owner").alias("writer"))
-        .agg(F.min("wave").alias("wave"))
+        .agg(F.min("wave").alias("written_in"))
+    )
+    # A writer is either in the reader's cycle, and then in its wave, or in an earlier wave.
+    waits = join_lookup(reads, writes, ["table_id"]).where(
+        (F.col("written_in") < F.col("wave")) & ~F.col("writer").eqNullSafe(F.col("owner"))
     )
-    waits = _earlier_writes(reads, writes).where(~F.col("writer").eqNullSafe(F.col("owner")))
     return (
         uses.unionByName(waits, allowMissingColumns=True)
         .groupBy("owner", "wave")
@@ -87,18 +86,6 @@ def _job_waves(mapping: DataFrame) -> DataFrame:
     return job_layers(mapping).members.drop("size").toDF("job_id", "unit_id", "wave")
 
 
-def _earlier_writes(reads: DataFrame, writes: DataFrame) -> DataFrame:
-    """Join each read of a table to the writes that it has to wait for.
-
-    A writer is either in the reader's cycle or in an earlier wave. Going by way of the waves keeps
-    the members of a large cycle from meeting each other.
-    """
-    keys = ["table_id", "written_in"]
-    writes = writes.withColumnRenamed("wave", "written_in")
-    with_waves = join_lookup(reads, writes.select(*keys).distinct(), ["table_id"])
-    return join_lookup(with_waves.where(F.col("written_in") < F.col("wave")), writes, keys)
-
-
 def job_groups(mapping: DataFrame) -> DataFrame:
     """Each ``job_id`` with a ``component`` that it shares with the jobs that tables tie it to.
 

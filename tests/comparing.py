@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,12 @@ from laketrail.sources.schemas import INPUT_TABLES
 STATEMENTS = statements()
 
 
+def side_by_side(function: Callable, arguments: Iterable) -> dict[Any, Future]:
+    """The finished calls for all arguments. Small Spark jobs run alone leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {argument: pool.submit(function, argument) for argument in arguments}
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -40,16 +48,17 @@ def tuples(frame: DataFrame) -> Counter:
     return multiset(records(frame))
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
-    """The same columns, and the same rows equally often, in any order."""
+def assert_same_rows(frame: DataFrame, expected: pa.Table) -> int:
+    """The same columns, and the same rows equally often, in any order. Returns their number."""
     assert frame.columns == expected.column_names
     found, wanted = tuples(frame), multiset(expected.to_pylist())
     assert (found - wanted).most_common(3) == (wanted - found).most_common(3) == []
+    return expected.num_rows
 
 
-def assert_as_stated(frame: DataFrame, name: str, folder: Path) -> None:
-    """The frame holds the rows of a named statement."""
-    assert_same_rows(frame, run_sql(STATEMENTS[name], folder))
+def assert_as_stated(frame: DataFrame, name: str, folder: Path) -> int:
+    """The frame holds the rows of a named statement. Returns their number."""
+    return assert_same_rows(frame, run_sql(STATEMENTS[name], folder))
 
 
 def evaluate(

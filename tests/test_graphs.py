@@ -1,16 +1,30 @@
 """Dependency graphs of several shapes against brute force."""
 
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from laketrail.graph import relays
 from laketrail.operators import batches, dependencies, shared_inputs, upgrade
 from tests.building import mapping_frame
-from tests.comparing import records, tuples
+from tests.comparing import multiset, records, side_by_side, tuples
+
+batches_of_ten = partial(batches.balanced_batches, batch_size=10)
+
+OPERATORS = [
+    batches_of_ten,
+    upgrade.job_upgrade_waves,
+    upgrade.table_upgrade_waves,
+    upgrade.dependency_cycles,
+    upgrade.migration_groups,
+    dependencies.downstream_impact,
+    dependencies.downstream_reach,
+    dependencies.table_criticality_rank,
+]
 
 
 def tangle():
@@ -20,6 +34,12 @@ def tangle():
     return tuple([(dice.choice(ids), dice.choice(ids)) for _ in range(n)] for n in (100, 60))
 
 
+def tangle_of_relays():
+    """A denser tangle, for which relays are made so cheap that many overlap."""
+    dice = Random(12)
+    return tuple([(dice.randrange(25), dice.randrange(25)) for _ in range(n)] for n in (60, 30))
+
+
 def deep():
     """A ring of 40 jobs that feeds a chain of 110."""
     return [(n, n) for n in range(150)], [*((n, n + 1) for n in range(150)), (39, 0)]
@@ -64,31 +84,42 @@ class Graph:
 
 
 class Case:
-    """One mapping, with its graph of jobs and its graph of tables."""
+    """One mapping, with its graphs of jobs and of tables and what each operator makes of it."""
 
     def __init__(self, spark, folder, reads, writes):
         self.reads, self.writes = set(reads), set(writes)
-        self.mapping = mapping_frame(spark, folder, reads, writes)
         self.jobs = Graph(writes, reads)
         self.tables = Graph([pair[::-1] for pair in reads], [pair[::-1] for pair in writes])
+        mapping = mapping_frame(spark, folder, reads, writes)
+        self._results = side_by_side(lambda operator: records(operator(mapping)), OPERATORS)
+
+    def records(self, operator):
+        return self._results[operator].result()
+
+    def tuples(self, operator):
+        return multiset(self.records(operator))
 
 
-@pytest.fixture(scope="module", params=[tangle, deep, crowded])
+@pytest.fixture(scope="module", params=[tangle, deep, crowded, tangle_of_relays])
 def case(request, spark, tmp_path_factory):
-    return Case(spark, tmp_path_factory.mktemp("mapping"), *request.param())
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param is tangle_of_relays:
+            patch.setattr(relays, "MAX_EDGES_PER_ROW", 0.6)
+            patch.setattr(relays, "MAX_COUNTED_EDGES_PER_ROW", 0.6)
+        return Case(spark, tmp_path_factory.mktemp("mapping"), *request.param())
 
 
 def test_job_waves(case):
     jobs = case.jobs
     n_waits = Counter(b for _, b in jobs.waits)
-    assert tuples(upgrade.job_upgrade_waves(case.mapping)) == Counter(
+    assert case.tuples(upgrade.job_upgrade_waves) == Counter(
         (job, jobs.units[job], jobs.waves[job], n_waits[job]) for job in jobs.nodes
     )
 
 
 def test_table_waves(case):
     tables = case.tables
-    assert tuples(upgrade.table_upgrade_waves(case.mapping)) == Counter(
+    assert case.tuples(upgrade.table_upgrade_waves) == Counter(
         (table, unit, tables.sizes[unit] > 1, tables.waves[table])
         for table, unit in tables.units.items()
     )
@@ -96,7 +127,7 @@ def test_table_waves(case):
 
 def test_cycles(case):
     sizes = case.jobs.sizes
-    assert tuples(upgrade.dependency_cycles(case.mapping)) == Counter(
+    assert case.tuples(upgrade.dependency_cycles) == Counter(
         (job, unit, sizes[unit]) for job, unit in case.jobs.units.items() if sizes[unit] > 1
     )
 
@@ -107,14 +138,14 @@ def test_groups(case):
     nodes = {("job", job, groups[job]) for job, _ in uses}
     nodes |= {("table", table, groups[job]) for job, table in uses}
     sizes = Counter((kind, group) for kind, _, group in nodes)
-    assert tuples(upgrade.migration_groups(case.mapping)) == Counter(
+    assert case.tuples(upgrade.migration_groups) == Counter(
         (kind, node, group, sizes["job", group], sizes["table", group])
         for kind, node, group in nodes
     )
 
 
 def test_downstream_hops(case):
-    assert tuples(dependencies.downstream_impact(case.mapping)) == Counter(
+    assert case.tuples(dependencies.downstream_impact) == Counter(
         (table, other, hops)
         for table, found in case.tables.hops.items()
         for other, hops in found.items()
@@ -122,7 +153,7 @@ def test_downstream_hops(case):
 
 
 def test_estimated_reach(case):
-    rows = records(dependencies.downstream_reach(case.mapping))
+    rows = case.records(dependencies.downstream_reach)
     assert sorted(row["table_id"] for row in rows) == case.tables.nodes
     for row in rows:
         hops = list(case.tables.hops[row["table_id"]].values())
@@ -136,13 +167,13 @@ def test_criticality_is_within_one_percent_of_the_exact_page_rank(case):
     links[:, links.sum(axis=0) == 0] = 1
     flow = np.eye(len(nodes)) - 0.85 * links / links.sum(axis=0)
     exact = np.linalg.solve(flow, np.full(len(nodes), 0.15 / len(nodes)))
-    rows = records(dependencies.table_criticality_rank(case.mapping))
+    rows = case.records(dependencies.table_criticality_rank)
     scores = {row["table_id"]: row["score"] for row in rows}
     assert scores == pytest.approx(dict(zip(nodes, exact)), rel=0.01)
 
 
 def test_batches_keep_cycles_together_and_producers_first(case):
-    rows = records(batches.balanced_batches(case.mapping, batch_size=10))
+    rows = case.records(batches_of_ten)
     assert sorted(row["job_id"] for row in rows) == case.jobs.nodes
     place = {row["job_id"]: (row["group_id"], row["batch"]) for row in rows}
     assert all(place[writer] <= place[reader] for writer, reader in case.jobs.edges)
@@ -152,15 +183,17 @@ def test_batches_keep_cycles_together_and_producers_first(case):
 def test_batches_follow_the_teams_that_one_lookup_table_connects(spark, tmp_path):
     jobs = range(60)
     reads = [(job, table) for job in jobs for table in (0, 10 + job % 6, 20 + job % 6)]
-    rows = records(batches.balanced_batches(mapping_frame(spark, tmp_path, reads, []), 10))
+    rows = records(batches_of_ten(mapping_frame(spark, tmp_path, reads, [])))
     assert {(row["n_batch_jobs"], row["n_shared_tables"]) for row in rows} == {(10, 1)}
 
 
-def test_a_table_that_all_jobs_read_and_write_pairs_none_of_them(spark, tmp_path):
-    uses = [(job, 0) for job in range(30_000)]
-    mapping = mapping_frame(spark, tmp_path, uses, uses)
-    assert upgrade.job_graph(mapping).count() == 2 * len(uses)
-    assert tuples(upgrade.job_upgrade_waves(mapping).drop("job_id")) == {(0, 0, 0): len(uses)}
+def test_a_table_of_very_many_writers_and_readers_pairs_none_of_them(spark, tmp_path):
+    n = 20_000
+    writes, reads = [(job, 0) for job in range(2 * n)], [(job, 0) for job in range(n, 3 * n)]
+    mapping = mapping_frame(spark, tmp_path, reads, writes)
+    assert upgrade.job_graph(mapping).count() == 4 * n
+    waves = upgrade.job_upgrade_waves(mapping).select("wave", "n_waits_for")
+    assert tuples(waves) == {(0, 0): n, (1, n): n, (2, 2 * n): n}
 
 
 @pytest.fixture

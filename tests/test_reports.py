@@ -1,38 +1,62 @@
 """Every report with an exact result against its SQL statement."""
 
+from concurrent.futures import Future
+from functools import partial
+
 import pytest
 
 from laketrail.plans import reports
+from laketrail.session import settings
 from tests.building import write_tables
-from tests.comparing import STATEMENTS, assert_as_stated, records, stated
+from tests.comparing import STATEMENTS, assert_as_stated, records, side_by_side
 
 REPORTS = reports()
 EXACT = [name for name in REPORTS if name in STATEMENTS]
 SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample, name):
-    assert_as_stated(REPORTS[name](spark, sample), name, sample)
+def check_report(spark, folder, name) -> int:
+    """Check a report's plan and, if it is exact, its rows. Returns their number."""
+    report = REPORTS[name](spark, folder)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return assert_as_stated(report, name, folder) if name in EXACT else len(records(report))
+
+
+def check_selected(request, spark, folder) -> dict[str, Future]:
+    """``check_report`` for each test in this run that uses the requesting fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    return side_by_side(partial(check_report, spark, folder), names)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return check_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return check_selected(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    return check_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_without_broadcasts(spark, awkward, without_broadcasts, capsys, name):
-    report = REPORTS[name](spark, awkward)
-    assert_as_stated(report, name, awkward)
-    report.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+def test_sample_tables(on_sample, name):
+    assert on_sample[name].result() > 0
 
 
-def test_awkward_tables_give_every_report_rows(awkward):
-    assert [name for name in EXACT if not stated(name, awkward)] == []
+@pytest.mark.parametrize("name", EXACT)
+def test_awkward_tables_without_broadcasts(on_awkward, name):
+    assert on_awkward[name].result() > 0
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables(spark, tmp_path, name):
-    report = REPORTS[name](spark, write_tables(tmp_path))
-    if name in EXACT:
-        assert_as_stated(report, name, tmp_path)
-    else:
-        assert records(report) == []
+def test_empty_tables(on_empty, name):
+    rows_of_zeros = {"lookup_table_checks": 4, "storage_traffic_rollup": 1}
+    assert on_empty[name].result() == rows_of_zeros.get(name, 0)
