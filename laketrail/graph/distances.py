@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.graph.propagation import endpoints, settle
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_pairs
 from laketrail.sources.scratch import materialize_and_count
 
 # The search doubles its depth while its frontier has at most this many pairs per edge.
@@ -27,7 +27,7 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     depth = 1
     while width > 0:
         onward, stride = (known, depth) if width <= NARROW_FRONTIER * n_edges else (direct, 1)
-        extended = join_lookup(
+        extended = join_pairs(
             frontier.select(src, dst.alias("via")), onward.withColumnRenamed("src", "via"), ["via"]
         )
         found = (

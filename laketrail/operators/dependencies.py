@@ -11,7 +11,7 @@ from laketrail.graph.distances import hop_counts, reach_estimates
 from laketrail.graph.ranking import page_rank
 from laketrail.graph.relays import single_route_graph, successor_counts
 from laketrail.operators.runs import job_details
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_lookup, join_pairs
 from laketrail.sources.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def table_edges(mapping: DataFrame) -> DataFrame:
     inputs = mapping.where(is_read()).select("job_id", F.col("table_id").alias("source_table_id"))
     outputs = mapping.where(is_write()).select("job_id", F.col("table_id").alias("target_table_id"))
     return (
-        join_lookup(inputs, outputs, ["job_id"])
+        join_pairs(inputs, outputs, ["job_id"])
         .where(F.col("source_table_id") != F.col("target_table_id"))
         .groupBy("source_table_id", "target_table_id")
         .agg(F.count("*").alias("n_jobs"))
@@ -32,7 +32,7 @@ def job_edges(mapping: DataFrame) -> DataFrame:
     readers = mapping.where(is_read()).select("table_id", F.col("job_id").alias("reader_job_id"))
     writers = mapping.where(is_write()).select("table_id", F.col("job_id").alias("writer_job_id"))
     return (
-        join_lookup(readers, writers, ["table_id"])
+        join_pairs(readers, writers, ["table_id"])
         .where(F.col("writer_job_id") != F.col("reader_job_id"))
         .groupBy("writer_job_id", "reader_job_id")
         .agg(F.count("*").alias("n_tables"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import times
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_lookup, join_pairs
 from laketrail.relational.windows import with_last_before
 from laketrail.sources.scratch import materialize_and_count
 
@@ -23,7 +23,7 @@ def file_handoffs(writes: DataFrame, reads: DataFrame) -> DataFrame:
     windows = _daily_spans(writes, "writer", "write").withColumn("read_date", day_and_next)
     spans = _daily_spans(reads, "reader", "read").withColumnRenamed("event_date", "read_date")
     overlaps = (
-        join_lookup(spans, windows, _FILE_DAY)
+        join_pairs(spans, windows, _FILE_DAY)
         .where(F.col("writer_cluster_id") != F.col("reader_cluster_id"))
         .where(F.col("last_read") >= F.col("first_write"))
         .where(F.col("first_read") <= F.col("last_write") + F.expr("INTERVAL 24 HOURS"))

@@ -11,7 +11,7 @@ from laketrail.functions.locations import (
     location_parts,
     storage_url_parts,
 )
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_lookup, join_pairs
 from laketrail.relational.projection import compute_once
 
 TABLE_NAMES = ["database_name", "table_name"]
@@ -90,7 +90,7 @@ def overlapping_locations(resolved: DataFrame) -> DataFrame:
     inner = _with_enclosing_folders(tables.withColumnRenamed("table_id", "other_table_id"))
     same = F.col("table_path") == F.col("inner_path")
     return (
-        join_lookup(inner, tables, LOCATION_KEY)
+        join_pairs(inner, tables, LOCATION_KEY)
         .where(~same | (F.col("table_id") < F.col("other_table_id")))
         .select(
             "table_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.requests import is_read
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_lookup, join_pairs
 from laketrail.relational.windows import with_group_totals, with_tail_sums
 from laketrail.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def similar_jobs(mapping: DataFrame, min_similarity: float = 0.5, min_shared: in
     )
     pair = ["job_id", "other_job_id", "size", "other_size"]
     candidates = (
-        join_lookup(as_larger, as_smaller, ["table_id"])
+        join_pairs(as_larger, as_smaller, ["table_id"])
         .where("(size, job_id) < (other_size, other_job_id)")
         .where(F.least(remaining, "other_remaining") >= needed(size, F.col("other_size")))
         .select(*pair)
@@ -105,10 +105,8 @@ def _grow(occurrences: DataFrame, min_jobs: int) -> DataFrame:
     widths = occurrences.groupBy("job_id").count().orderBy(F.desc("count"), "job_id")
     is_wide = F.col("job_id").isin([job_id for job_id, _ in widths.take(min_jobs - 1)])
     second = occurrences.withColumnsRenamed({"table_id": "next_id", "n_readers": "next_readers"})
-    pairs = (
-        occurrences.where(~is_wide)
-        .join(second, ["job_id", "stem"])
-        .where("(n_readers, table_id) < (next_readers, next_id)")
+    pairs = join_pairs(occurrences.where(~is_wide), second, ["job_id", "stem"]).where(
+        "(n_readers, table_id) < (next_readers, next_id)"
     )
     proposed = pairs.select("stem", "table_id", "next_id").distinct()
     confirmed = join_lookup(proposed, occurrences.where(is_wide), ["stem", "table_id"]).join(

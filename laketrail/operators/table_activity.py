@@ -10,7 +10,7 @@ from laketrail.functions.requests import is_read, is_write
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.logs import field, located_requests, parsed_access
 from laketrail.operators.mapping import location_usage, with_jobs
-from laketrail.relational.joins import join_spans
+from laketrail.relational.joins import join_pairs, join_spans
 from laketrail.relational.projection import compute_once
 from laketrail.relational.windows import with_last_before
 from laketrail.sources.scratch import materialize
@@ -110,7 +110,7 @@ def concurrent_writers(logs: DataFrame, inventory: DataFrame) -> DataFrame:
     keys = ["table_id", "event_date"]
     clusters = F.col("cluster_id"), F.col("later_cluster_id")
     return (
-        join_spans(later, spans, keys, "later_start", "start", "end")
+        join_spans(later, spans, keys, "later_start", "start", "end", join=join_pairs)
         .where((F.col("start") < F.col("later_start")) | (clusters[0] < clusters[1]))
         .select(
             *keys,

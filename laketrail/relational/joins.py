@@ -4,7 +4,7 @@ None of them forces a broadcast. Spark broadcasts a side whose size is within th
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that size the joins are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.times import epoch_micros
-from laketrail.sources.scratch import materialize
+from laketrail.sources.scratch import materialize, materialize_and_measure
 
 # Adaptive execution cuts an oversized partition into as many tasks as it needs, but only if both
 # sides come straight from a shuffle of their own. Any salt ensures that, so few copies will do.
@@ -20,6 +20,10 @@ from laketrail.sources.scratch import materialize
 SALTS_WITH_ADAPTIVE_SPLITS = 4
 SALTS_ALONE = 64
 
+# The pairs of a hot key are made in square tiles of this many rows a side, this many to a task.
+TILE_ROWS = 256
+TILES_PER_TASK = 64
+
 # Up to this many fragments are tested as one filter expression.
 MAX_INLINE_FRAGMENTS = 64
 
@@ -56,6 +60,39 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how)
 
 
+def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for results that are pairs, where a key may have many rows on both sides.
+
+    Spark sizes tasks by their input, and would leave all pairs of such a key to one task. So its
+    left rows are dealt out to the rows of a grid and its right rows to the columns, and the tiles
+    are spread over as many tasks as they need. Both sides are read twice.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_left") / TILE_ROWS).alias("_row"),
+        F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_column"),
+    )
+    n_tiles = F.col("_row") * F.col("_column")
+    hot, measures = materialize_and_measure(grids.where(n_tiles > 1), n_tiles=F.sum(n_tiles))
+    if not measures["n_tiles"]:
+        return left.join(right, list(keys))
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual_tasks, measures["n_tiles"] // TILES_PER_TASK)
+    tile = [*keys, "_row", "_column"]
+
+    def deal(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        return (
+            join_lookup(side, hot, keys, "left")
+            .fillna({"_row": 1, "_column": 1})
+            .withColumn(one_of, F.pmod(F.xxhash64(*side.columns), one_of))
+            .withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+            .repartition(n_tasks, *tile)
+        )
+
+    pairs = deal(left, "_row", "_column").join(deal(right, "_column", "_row"), tile)
+    return pairs.drop("_row", "_column")
+
+
 def flag_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a never-null column that says whether the lookup has the row's keys."""
     found = lookup.select(*keys).distinct().withColumn(name, F.lit(True))
@@ -63,14 +100,21 @@ def flag_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], name:
 
 
 def join_spans(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = join_lookup,
 ) -> DataFrame:
     """Join rows of equal ``keys`` where ``start <= at <= end``, without comparing all of them.
 
     Each span is filed in a time grid whose cells are one to four times its own length, where it
     touches at most two cells. A point looks into one cell of every grid that its key uses. It
     thus meets only spans that lie within a few of their own lengths of it, whether they last a
-    second or a year, and a key with many rows is spread over many cells.
+    second or a year, and a key with many rows is spread over many cells. If many spans may hold the
+    same point, pass ``join_pairs`` as ``join``.
     """
 
     def cell(micros: Column) -> Column:
@@ -85,7 +129,7 @@ def join_spans(
         "_cell", cell(epoch_micros(F.col(at)))
     )
     return (
-        join_lookup(probes, filed, [*keys, "_grid", "_cell"])
+        join(probes, filed, [*keys, "_grid", "_cell"])
         .where(F.col(at).between(F.col(start), F.col(end)))
         .drop("_grid", "_cell")
     )

@@ -36,6 +36,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, facts, witho
     assert max(tasks.values()) < 1000 / 2
 
 
+def test_the_pairs_of_a_hot_key_are_made_once_and_by_many_tasks(facts, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    left = facts.where("id < 400")
+    right = facts.where("id < 300").withColumnRenamed("id", "other_id")
+    pairs = joins.join_pairs(left, right, ["key"])
+    assert tuples(pairs) == tuples(left.join(right, "key"))
+    assert max(tuples(pairs.select(F.spark_partition_id())).values()) < 200 * 150 / 3
+
+
 def test_span_join_finds_every_span_around_a_point(spark):
     dice = Random(5)
 
