@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("laketrail").setLevel(logging.INFO)
     spark = build_session()
-    with scratch.scope(spark):
+    with scratch.scope():
         arguments.run(spark, arguments)
 
 

@@ -26,6 +26,15 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(_USUAL_TIME), wall_clock).when(text.rlike(_ANY_TIME), in_utc)
 
 
+def may_be_since(text: Column, since: str) -> Column:
+    """A test of the text alone that every ``event_time`` from a UTC moment on passes.
+
+    Parquet can skip whole row groups by it. A zone offset moves a time by less than a day.
+    """
+    day_before = F.date_sub(moment(since).cast("date"), 1).cast("string")
+    return (text >= day_before) | text.startswith(" ")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the hour that holds ``time``."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

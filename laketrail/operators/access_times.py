@@ -23,11 +23,14 @@ def file_access_times(
     object_key = F.col("objectKey")
     account = F.coalesce("accountName", uris.object_key_account(object_key))
     hour = [times.hour_start(F.col("event_time")).alias("hour_start")] if by_hour else []
+    cluster = requests.cluster_id_text(field("client_request_id"))
     grouped = platform_requests_since(combine_feeds(file_reads, write_logs), since).groupBy(
+        # Spark sorts rows to collect their times. A leading hash spares it comparing long texts.
+        F.xxhash64(cluster, "uri").alias("digest"),
         "feed",
         "category",
         field("operation_name").alias("operation_name"),
-        requests.cluster_id_text(field("client_request_id")).alias("cluster_id"),
+        cluster.alias("cluster_id"),
         "uri",
         account.alias("storage_account_name"),
         uris.object_key_container(object_key).alias("container"),
@@ -36,7 +39,7 @@ def file_access_times(
     return grouped.agg(
         uris.table_url_prefix(F.col("uri")).alias("table_url_prefix"),
         F.sort_array(F.collect_set("event_time")).alias("access_times"),
-    )
+    ).drop("digest")
 
 
 def only_named_tables(access_times: DataFrame, table_filters: DataFrame) -> DataFrame:

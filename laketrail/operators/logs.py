@@ -156,7 +156,8 @@ def read_preview(read_logs: DataFrame, n_rows: int) -> DataFrame:
 
 def platform_requests_since(logs: DataFrame, since: str) -> DataFrame:
     """Log rows of the compute platform from a UTC moment on, with ``event_time`` added."""
-    timed = compute_once(flatten(logs).where(field("is_platform")), event_time=field("event_time"))
+    recent = flatten(logs).where(times.may_be_since(F.col("time"), since) & field("is_platform"))
+    timed = compute_once(recent, event_time=field("event_time"))
     return timed.where(F.col("event_time") >= times.moment(since))
 
 

@@ -40,11 +40,11 @@ def parsed_access_backfill(
 ) -> DataFrame:
     """What the rows loaded since a moment do to each date of a store of parsed accesses.
 
-    An empty store is first filled with the rows that were loaded before then.
+    A new store is first filled with the rows that were loaded before then.
     """
     logs = Tables(spark, source).logs
     store = AccessStore(spark, location or new_folder(spark))
-    if store.is_empty():
+    if store.is_new():
         store.backfill(logs, until=since)
     return store.backfill_and_report(logs, since)
 

@@ -6,8 +6,8 @@ cuts its lineage, survives the loss of any executor, and gives the planner its t
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -18,7 +18,7 @@ from laketrail.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,26 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """The address of a shared folder that nothing has used yet."""
     folder = f"{shared_folder(spark).rstrip('/')}/laketrail-{uuid.uuid4().hex}"
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    file_system, path = folders.hadoop_path(spark, folder)
+    on_leaving_scope(lambda: file_system.delete(path, True))
     return folder
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that were made inside it.
+def scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders and schemas that were made inside it.
 
     DataFrames built in the block may read those folders, so write them out before it ends.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            file_system, path = folders.hadoop_path(spark, folder)
-            file_system.delete(path, True)
+
+
+def on_leaving_scope(cleanup: Callable[[], object]) -> None:
+    """Have the innermost ``scope``, if there is one, call ``cleanup`` at its end."""
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(cleanup)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 from laketrail.sources import folders
 from laketrail.sources.scratch import materialize_and_measure
 
+# None stands for the rows without a date.
+Day = date | None
+
 _DAY_FOLDER = "day"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class _LoadFolders:
             by_day = rows.withColumn(_DAY_FOLDER, F.col(self.day_column).cast("date"))
             folders.write_once(by_day.hint("rebalance", _DAY_FOLDER), folder, [_DAY_FOLDER])
 
-    def _parts(self, days: Iterable[date] | None) -> list[tuple[str, str]]:
+    def _parts(self, days: Iterable[Day] | None) -> list[tuple[str, str]]:
         """(load, day folder) pairs in the order of the loads' names."""
         if self.day_column is None:
             return [(load, "") for load in folders.children(self.spark, self.location)]
@@ -44,7 +48,7 @@ class _LoadFolders:
         parts = [tuple(path.split("/")) for path in found]
         if days is None:
             return parts
-        wanted = {f"{_DAY_FOLDER}={day.isoformat()}" for day in days}
+        wanted = {f"{_DAY_FOLDER}={day or _NO_DAY}" for day in days}
         return [(load, day) for load, day in parts if day in wanted]
 
     def _read(self, parts: Iterable[tuple[str, str]]) -> DataFrame:
@@ -62,14 +66,14 @@ class AppendedTable(_LoadFolders):
         """Append the rows, unless a load with this label is there already."""
         self._write(label, rows)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days. Later loads don't change the result."""
         return self._read(self._parts(days))
 
-    def days(self, label: str) -> list[date]:
+    def days(self, label: str) -> list[Day]:
         """The days for which a load has rows."""
-        found = [day for load, day in self._parts(None) if load == label]
-        return [date.fromisoformat(day.partition("=")[2]) for day in found]
+        found = [day.partition("=")[2] for load, day in self._parts(None) if load == label]
+        return [None if day == _NO_DAY else date.fromisoformat(day) for day in found]
 
     def read_loads(self, labels: Iterable[str]) -> DataFrame:
         """The rows of some loads."""
@@ -91,16 +95,21 @@ class RevisedTable(_LoadFolders):
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Revise the table to ``combine`` of its own and the new rows, for their days only."""
-        if label in self.labels():
-            return
-        days = None
-        if self.day_column is not None:
-            dates = F.collect_set(F.col(self.day_column).cast("date"))
-            rows, measures = materialize_and_measure(rows, days=dates)
-            days = measures["days"]
-        self.revise(label, combine(self.read(days).unionByName(rows)))
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        if label not in self.labels():
+            new, stored = self.beside_stored(rows)
+            self.revise(label, combine(stored.unionByName(new)))
+
+    def beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows, computed only once, and the stored rows that they would supersede."""
+        if self.day_column is None or not self.labels():
+            return rows, self.read()
+        day = F.col(self.day_column).cast("date")
+        rows, measures = materialize_and_measure(
+            rows, dates=F.collect_set(day), n_undated=F.count_if(day.isNull())
+        )
+        return rows, self.read(measures["dates"] + ([None] if measures["n_undated"] else []))
+
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, or those of some days."""
         newest = {day: load for load, day in self._parts(days)}
         return self._read((load, day) for day, load in newest.items())

@@ -67,6 +67,7 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         schema, root = f"laketrail_{uuid.uuid4().hex}", scratch.new_folder(spark)
         spark.sql(f"CREATE SCHEMA {schema} LOCATION {_literal(folders.qualified(spark, root))}")
+        scratch.on_leaving_scope(lambda: spark.sql(f"DROP SCHEMA {schema} CASCADE"))
         return cls(schema, root)
 
     def table(self, name: str) -> CatalogTable:

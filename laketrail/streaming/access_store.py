@@ -1,10 +1,14 @@
-"""Parsed accesses in a plain Parquet table with one folder per event date."""
+"""Parsed accesses, stored with one folder per event date."""
+
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators.logs import ACCESS_COLUMNS, loaded_between, parsed_access
-from laketrail.sources import folders, scratch
+from laketrail.sources import scratch
+from laketrail.sources.stores import Day, RevisedTable
 
 _COLUMNS = [*ACCESS_COLUMNS, "processing_time", "event_date"]
 _TYPES = {"event_time": "timestamp_ntz", "processing_time": "timestamp_ntz", "event_date": "date"}
@@ -12,49 +16,42 @@ _SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS)
 
 
 class AccessStore:
-    """``<location>/event_date=<date>/``. Rows without a readable time have a folder of their own.
+    """Each date has one current folder, and so have the rows without a readable time.
 
-    Queries on a range of days read only those folders and parse nothing.
+    Queries on some days read only those folders and parse nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
-        folders.create(spark, location)
+        self._dates = RevisedTable(spark, location, _SCHEMA, day_column="event_date")
 
-    def read(self) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The columns of ``parsed_access``, with ``processing_time`` and ``event_date``."""
-        return self._spark.read.schema(_SCHEMA).parquet(self._location)
+        return self._dates.read(days)
 
-    def is_empty(self) -> bool:
-        """Whether the store has no date yet."""
-        return not folders.children(self._spark, self._location)
+    def is_new(self) -> bool:
+        """Whether nothing has been brought in yet."""
+        return not self._dates.labels()
 
     def backfill(self, logs: DataFrame, since: str | None = None, until: str | None = None) -> None:
         """Bring in the log rows that were loaded from ``since`` to before ``until``.
 
-        Only the dates on which they happened are rewritten. There they take the place of whatever
-        the store has from the same stretch of loads, so a repeated backfill changes no rows.
+        Only the dates on which they happened are replaced, all in one step. There they take the
+        place of whatever stems from the same loads, so a repeated backfill changes no rows.
         """
         in_stretch = loaded_between(since, until)
-        rows = parsed_access(logs.where(in_stretch), *_COLUMNS)
-        with scratch.scope(self._spark):
-            if not self.is_empty():
-                day = F.coalesce(F.col("event_date").cast("string"), F.lit("none"))
-                rows, measures = scratch.materialize_and_measure(rows, days=F.collect_set(day))
-                rows = rows.unionByName(self.read().where(day.isin(measures["days"]) & ~in_stretch))
-            writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite")
+        arriving = parsed_access(logs.where(in_stretch), *_COLUMNS)
+        with scratch.scope():
+            new, stored = self._dates.beside_stored(arriving)
+            self._dates.revise(uuid.uuid4().hex, new.unionByName(stored.where(~in_stretch)))
 
     def backfill_and_report(self, logs: DataFrame, since: str) -> DataFrame:
         """``backfill``, and each date's rows before and after, with what happened to it."""
-        before = scratch.materialize(self._count_rows("rows_before"))
+        before = self.read().withColumn("is_after", F.lit(False))
         self.backfill(logs, since)
-        both = before.unionByName(self._count_rows("rows_after"), allowMissingColumns=True)
-        n_before, n_after = F.sum("rows_before"), F.sum("rows_after")
+        n_before, n_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
         outcome = F.when(n_before == 0, "new").when(n_after > n_before, "replaced")
         return (
-            both.fillna(0)
+            before.unionByName(self.read().withColumn("is_after", F.lit(True)))
             .groupBy("event_date")
             .agg(
                 n_before.alias("rows_before"),
@@ -62,6 +59,3 @@ class AccessStore:
                 outcome.otherwise("untouched").alias("outcome"),
             )
         )
-
-    def _count_rows(self, name: str) -> DataFrame:
-        return self.read().groupBy("event_date").agg(F.count("*").alias(name))

@@ -25,7 +25,7 @@ def start(
     stream_id: Future[str] = Future()
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        with scratch.scope(rows.sparkSession):
+        with scratch.scope():
             store_batch(f"{stream_id.result()}-{number}", rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

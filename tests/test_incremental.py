@@ -115,7 +115,7 @@ def test_a_backfill_rewrites_only_the_dates_it_touches(spark, tmp_path):
     inputs = write_tables(tmp_path / "inputs", read_logs=early + late)
     store, logs = AccessStore(spark, f"{tmp_path}/store"), Tables(spark, inputs).logs
     store.backfill(logs, until="2023-06-14")
-    untouched = sorted(tmp_path.glob("store/event_date=2023-06-06/*"))
+    untouched = store.read([date(2023, 6, 6)]).inputFiles()
     assert set(tuples(store.backfill_and_report(logs, "2023-06-14"))) == {
         (date(2023, 6, 6), 1, 1, "untouched"),
         (date(2023, 6, 7), 1, 2, "replaced"),
@@ -123,5 +123,5 @@ def test_a_backfill_rewrites_only_the_dates_it_touches(spark, tmp_path):
         (None, 1, 2, "replaced"),
     }
     store.backfill(logs, since="2023-06-14")
-    assert sorted(tmp_path.glob("store/event_date=2023-06-06/*")) == untouched != []
+    assert store.read([date(2023, 6, 6)]).inputFiles() == untouched != []
     assert_as_stated(store.read().drop("processing_time", "event_date"), "parsed_access", inputs)

@@ -9,7 +9,7 @@ from laketrail.plans import logs, mapping, upgrade
 from laketrail.plans.tables import Tables
 from laketrail.sources.inputs import CatalogInputs, FolderInputs
 from laketrail.sources.warehouse import Warehouse
-from tests.building import request, run, table, write_tables
+from tests.building import cluster, request, run, table, write_tables
 from tests.comparing import multiset, stated, tuples
 
 EIGHT, NINE = datetime(2023, 6, 7, 8), datetime(2023, 6, 7, 9)
@@ -84,6 +84,15 @@ def test_the_scan_is_filtered_and_pruned_and_each_uri_is_parsed_once(spark, exam
     assert plan.count("://([^./?#]*)") == 1
 
 
+def test_a_start_date_reaches_the_scan_and_loses_no_time_with_an_offset(spark, tmp_path, capsys):
+    times = ["2023-06-06T07:00:00-17:00", " 2023-06-07", "2023-06-07T01:00:00+02:00"]
+    write_tables(tmp_path, read_logs=[request(by=n, time=time) for n, time in enumerate(times)])
+    recent = logs.cluster_id_check(spark, tmp_path, since="2023-06-07")
+    assert tuples(recent.select("cluster_id")) == {(cluster(0),): 1, (cluster(1),): 1}
+    recent.explain("formatted")
+    assert "GreaterThanOrEqual(time,2023-06-06)" in capsys.readouterr().out
+
+
 def test_the_preview_holds_a_hundred_real_reads(spark, awkward):
     preview = tuples(logs.parsed_read_preview(spark, awkward))
     assert preview.total() == 100

@@ -12,6 +12,7 @@ from laketrail.session import service_principal_settings, settings
 from laketrail.sources import scratch
 from laketrail.sources.probe import probe_storage
 from laketrail.sources.stores import AppendedTable, RevisedTable
+from laketrail.sources.warehouse import Warehouse
 from tests.comparing import tuples
 
 COLUMNS = "at date, n int"
@@ -22,10 +23,13 @@ def test_scratch_tables_lie_in_the_sessions_folder_and_a_scope_removes_only_its_
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = scratch.materialize(spark.range(3))
     before = set(shared.iterdir())
-    with scratch.scope(spark):
+    with scratch.scope():
         scratch.materialize(spark.range(4))
-        assert len(set(shared.iterdir()) - before) == 1
+        warehouse = Warehouse.temporary(spark)
+        warehouse.table("numbers").publish(spark.range(5))
+        assert len(set(shared.iterdir()) - before) == 2
     assert set(shared.iterdir()) == before
+    assert not spark.catalog.databaseExists(warehouse.schema)
     assert kept.count() == 3
 
 
