@@ -26,7 +26,7 @@ def layers(ids: DataFrame, edges: DataFrame) -> Layers:
     cycle, and a unit's wave is the length of the longest path that leads to it.
     """
     cycles = materialize(cycle_groups(edges))
-    unit_graph = materialize(_contract(edges, cycles))
+    unit_graph = materialize(_condense(edges, cycles))
     # Depth is counted in half steps, since the way through a relay is one step in two edges.
     half_steps = F.when(F.col("src.relay") | F.col("dst.relay"), 1).otherwise(2)
     depths = settle(
@@ -46,7 +46,7 @@ def layers(ids: DataFrame, edges: DataFrame) -> Layers:
     return Layers(members.select("id", "unit", "size", "wave"), unit_graph)
 
 
-def _contract(edges: DataFrame, cycles: DataFrame) -> DataFrame:
+def _condense(edges: DataFrame, cycles: DataFrame) -> DataFrame:
     """The graph with each cycle drawn together into its least member."""
     for end in ("src", "dst"):
         units = cycles.select(F.col("node").alias(end), member("unit").alias("unit"))

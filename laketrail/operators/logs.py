@@ -4,7 +4,6 @@ Everything here but the coverage count is map-only, so it works on streams as we
 """
 
 from collections.abc import Callable, Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from laketrail.functions import requests, times, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.relational.projection import compute_once
+from laketrail.session import built_once
 
 NUMBER_FIELDS = {
     "status_code": "statusCode",
@@ -51,7 +51,7 @@ ACCESS_COLUMNS = [
 ]
 
 
-@cache
+@built_once
 def field(name: str) -> Column:
     """A typed field of a flat log row. Any other name stands for the column of that name."""
     source, convert = _FIELDS.get(name, (name, None))
@@ -110,7 +110,7 @@ def located_requests(logs: DataFrame, *names: str, **keys: Column) -> DataFrame:
     return compute_once(typed, **_location(), **keys)
 
 
-@cache
+@built_once
 def _location() -> dict[str, Column]:
     return {
         "storage_account": uris.storage_account(F.col("uri")),

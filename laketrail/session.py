@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -53,3 +55,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def built_once(build: Callable) -> Callable:
+    """Keep the columns that a function builds, which takes many calls into the JVM.
+
+    They are kept for each Spark context, since they don't outlive the JVM that holds them.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

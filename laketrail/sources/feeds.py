@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.log_files import FEEDS, PUBLIC_ZONE, feed_url
 from laketrail.functions.paths import percent_decoded
 from laketrail.sources import folders
-from laketrail.sources.inputs import FILES_PER_BATCH
+from laketrail.sources.inputs import BYTES_PER_BATCH
 from laketrail.sources.warehouse import CatalogTable, Warehouse
 
 # A file stream ignores files that are this much older than its newest, by default a week. Files
@@ -34,7 +34,7 @@ class Feed:
     table: CatalogTable
     quarantine: CatalogTable
     checkpoint: str
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     @classmethod
     def into(cls, warehouse: Warehouse, name: str, folder: str) -> "Feed":
@@ -47,7 +47,7 @@ class Feed:
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """``line_text``, ``source_file`` and ``processing_time`` of files as they appear."""
         reader = spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE
+            maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_MAX_FILE_AGE
         )
         return _with_provenance(reader.text(self.folder, recursiveFileLookup=True))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.sources.schemas import INPUT_TABLES
 
-# A stream works a backlog off in batches of this many files and saves its progress after each.
-FILES_PER_BATCH = 10_000
+# A stream works a backlog off in batches of this size and saves its progress after each.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 class Inputs(Protocol):
@@ -34,7 +34,7 @@ class FolderInputs:
 
     folder: str
     mapping_table: str | None = None
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -43,7 +43,7 @@ class FolderInputs:
         # A file stream takes a folder or a pattern but no single file, hence the braces.
         return (
             spark.readStream.schema(INPUT_TABLES[name])
-            .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("maxBytesPerTrigger", self.bytes_per_batch)
             .option("recursiveFileLookup", True)
             .parquet(f"{self.folder}/{{{name}.parquet}}")
         )
@@ -56,13 +56,13 @@ class CatalogInputs:
     schema: str
     names: Mapping[str, str] = field(default_factory=dict)
     mapping_table: str | None = None
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._full_name(name))
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.table(self._full_name(name))
 
     def _full_name(self, name: str) -> str:

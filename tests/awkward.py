@@ -33,7 +33,7 @@ _TIMES = [
 _LOG_FILES = ["y=2023/m=06/d=31/h=00/f", "f"]
 _OPERATIONS = [None, "GetPathStatus", "FlushFile", "readfile", "ReadFile"]
 _NUMBERS = [None, "", "n/a", "-", "1.5", " 403 ", "+404", "-1", "503", "9" * 20]
-_AGENTS = [None, "", "copyferry/10.4", "größe", "DATABRICKS-RUNTIME/9.1"]
+_AGENTS = [None, "", "copyferry/10.4", "größe", AGENT.upper()]
 _IDENTITIES = [
     None, "", "anonymous", "[]", "null", '{"type":"OAuth"', '{"type":"SAS"} and more', "{}",
     '{"requester":{"objectId":""},"authorization":[null,{"principals":[null,{}]}]}',

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from laketrail.functions.requests import PLATFORM_AGENT
 from laketrail.sources.schemas import LOG_TABLE
 
 HOST = "https://lake.dfs.example.windows.net"
-AGENT = "LakeDriver/3.3 Databricks/12.2"
+AGENT = f"LakeClient/3.3 {PLATFORM_AGENT.title()}/12.2"
 
 _TEXT, _ID, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 

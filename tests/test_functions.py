@@ -10,7 +10,7 @@ from laketrail.functions import json_text, locations, log_files, paths, requests
 from laketrail.functions.sql import register_functions
 from laketrail.operators.logs import located_requests
 from laketrail.sources.schemas import LOG_RECORD
-from tests.building import HOST
+from tests.building import AGENT, HOST
 from tests.comparing import evaluate, tuples
 
 # What follows the host, and its container and table path.
@@ -92,7 +92,7 @@ CASES = {
     ),
     "platform": (
         requests.is_platform,
-        {"x DataBricks/1": True, "data bricks": False, "": False, None: False},
+        {AGENT: True, AGENT.upper(): True, "copyferry/10.4": False, "": False, None: False},
     ),
     "number": (
         requests.whole_number,

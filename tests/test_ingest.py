@@ -1,6 +1,7 @@
 """Loading feeds of JSON files. The lines, the broken ones too, are made up for the tests."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -86,6 +87,29 @@ def test_each_file_is_loaded_once_even_if_it_is_late_and_old(spark, feeds):
     assert set(tuples(third)) == {("read", 0, 0, 3), ("write", 0, 0, 1)}
 
 
+def test_a_backlog_is_loaded_in_batches_of_bounded_size(spark, feeds):
+    for hour in range(3):
+        deliver(feeds[0], hour, READ)
+    small_batches = replace(feeds[0], bytes_per_batch=len(READ))
+    assert tuples(ingest.ingest_and_count(spark, [small_batches])) == {("read", 3, 3, 3): 1}
+    assert len(folders.children(spark, small_batches.table.location)) == 3
+
+
+def test_a_feed_can_be_followed_without_stopping(spark, feeds):
+    query = ingest.start_feed(spark, feeds[0], every="100 milliseconds")
+    try:
+        for hour in (1, 2):
+            hidden = Path(feeds[0].folder, "_arriving")
+            hidden.write_text(READ)
+            hidden.rename(hidden.with_name(f"{hour}.json"))
+            # A listing that began before the file came may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert feeds[0].table.register(spark, LOG_TABLE).count() == hour
+    finally:
+        query.stop()
+
+
 def test_a_crash_between_the_two_tables_of_a_batch_repeats_nothing(spark, feeds, monkeypatch):
     deliver(feeds[0], 9, READ, "broken")
     write_once = folders.write_once
