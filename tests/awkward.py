@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from laketrail.functions.log_files import feed_path
-from tests.building import AGENT, HOST, cluster, line, request, run, table
+from tests.building import AGENT, HOST, cluster, line, log_row, run, table
 
 N_JOBS, N_CLUSTERS, N_TABLES = 14, 90, 20
 
@@ -115,7 +115,7 @@ def _request(dice: _Dice, feed: str) -> dict:
         "responseBodySize": dice.mostly("2000", _NUMBERS),
         "userAgentHeader": dice.mostly(AGENT, _AGENTS),
     }
-    return request(
+    return log_row(
         time=dice.mostly(f"{moment.isoformat()}.0000000Z", _TIMES),
         operation=dice.mostly(operation, _OPERATIONS),
         category=dice.mostly(f"Storage{feed.title()}", [None]),

@@ -61,19 +61,19 @@ SCHEMAS = {
 }
 
 
-def cluster(number: int) -> str:
+def cluster(name: int | str) -> str:
     """A well-formed cluster id."""
-    return f"0607-081500-c{number}"
+    return f"0607-081500-c{name}"
 
 
-def request(
+def log_row(
     path: str = "db/t1/part-0.parquet",
-    by: int = 1,
+    by: int | str = 1,
     time: str | None = "2023-06-07T08:00:00Z",
     operation: str | None = "ReadFile",
     **fields,
 ) -> dict:
-    """A log row in which cluster number ``by`` accesses a path of the container ``raw``."""
+    """A log row in which cluster ``by`` accesses a path of the container ``raw``."""
     return {
         "correlationId": f"{path}-{by}-{time}",
         "operationName": operation,
@@ -92,8 +92,8 @@ def line(row: dict) -> str:
     return json.dumps({name: row[name] for name in sorted(delivered)}, separators=(",", ":"))
 
 
-def run(job_id: int | None, on: int, result: str | None = "SUCCESS", **fields) -> dict:
-    """A listed run of a job on cluster number ``on``."""
+def run(job_id: int | None, on: int | str, result: str | None = "SUCCESS", **fields) -> dict:
+    """A listed run of a job on cluster ``on``."""
     return {
         "run_id": on,
         "job_id": job_id,

@@ -4,7 +4,7 @@ import pytest
 
 from laketrail.cli import main
 from laketrail.plans import reports
-from tests.building import line, request, run, table, write_tables
+from tests.building import line, log_row, run, table, write_tables
 from tests.comparing import tuples
 
 
@@ -26,7 +26,7 @@ def test_a_report_needs_its_inputs(spark):
 
 
 def test_from_feeds_to_a_published_mapping_and_on_to_reports(spark, tmp_path, capsys):
-    rows = {"read": request(), "write": request("db/t2/f.csv", operation="AppendFile")}
+    rows = {"read": log_row(), "write": log_row("db/t2/f.csv", operation="AppendFile")}
     for name, row in rows.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "PT1H.json").write_text(line(row))

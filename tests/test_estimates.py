@@ -6,8 +6,7 @@ from random import Random
 import pytest
 
 from laketrail.plans import logs, table_usage
-from tests import building
-from tests.building import table, write_tables
+from tests.building import log_row, table, write_tables
 from tests.comparing import STATEMENTS, records, run_sql
 
 
@@ -19,7 +18,7 @@ def busy(tmp_path_factory):
     names += [f"part-hot{n_reads}" for n_reads in (200, 260, 600, 20_000) for _ in range(n_reads)]
     dice.shuffle(names)
     reads = [
-        building.request(f"db/t1/{name}", dice.randrange(9000), durationMs=str(duration))
+        log_row(f"db/t1/{name}", dice.randrange(9000), durationMs=str(duration))
         for name, duration in zip(names, dice.sample(range(10**6), len(names)))
     ]
     folder = tmp_path_factory.mktemp("busy")

@@ -12,7 +12,7 @@ from laketrail.sources.stores import RevisedTable
 from laketrail.streaming.access_store import AccessStore
 from laketrail.streaming.mapping_store import MappingStore
 from tests.awkward import awkward_tables
-from tests.building import cluster, request, table, write_tables
+from tests.building import cluster, log_row, table, write_tables
 from tests.comparing import assert_as_stated, records, stated, tuples
 
 
@@ -70,7 +70,7 @@ def test_each_new_dependency_is_raised_once(spark, awkward, tmp_path):
 
 def test_a_late_access_unites_two_sessions_across_midnight(spark, tmp_path):
     def sessions_after(*times):
-        write_tables(tmp_path / "inputs", read_logs=[request(time=time) for time in times])
+        write_tables(tmp_path / "inputs", read_logs=[log_row(time=time) for time in times])
         found = incremental.stream_cluster_sessions(spark, tmp_path / "inputs", f"{tmp_path}/store")
         return sorted(row["n_reads"] for row in records(found))
 
@@ -80,10 +80,10 @@ def test_a_late_access_unites_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_late_write_finds_the_reads_of_the_next_24_hours(spark, tmp_path):
     times = {2: "2023-06-08 08:00:00", 3: "2023-06-08 08:00:00.000001", 4: "2023-06-07 07:59:59"}
-    reads = [request(by=number, time=time) for number, time in times.items()]
+    reads = [log_row(by=number, time=time) for number, time in times.items()]
     inputs = write_tables(tmp_path / "inputs", read_logs=reads, metastore_inventory=[table(1)])
     assert not records(incremental.stream_write_read_handoffs(spark, inputs, f"{tmp_path}/store"))
-    write_tables(inputs, write_logs=[request(time="2023-06-07 08:00:00", operation="AppendFile")])
+    write_tables(inputs, write_logs=[log_row(time="2023-06-07 08:00:00", operation="AppendFile")])
     assert tuples(incremental.stream_write_read_handoffs(spark, inputs, f"{tmp_path}/store")) == {
         (1, cluster(1), cluster(2), 1, datetime(2023, 6, 8, 8)): 1
     }
@@ -107,9 +107,9 @@ def test_the_stored_mapping_survives_interrupted_and_repeated_loads(
 
 
 def test_a_backfill_rewrites_only_the_dates_it_touches(spark, tmp_path):
-    early = [request(time=time) for time in ("2023-06-06", "2023-06-07", None)]
+    early = [log_row(time=time) for time in ("2023-06-06", "2023-06-07", None)]
     late = [
-        request(time=time, processing_time=datetime(2023, 6, 14))
+        log_row(time=time, processing_time=datetime(2023, 6, 14))
         for time in ("2023-06-07", "2023-06-08", None)
     ]
     inputs = write_tables(tmp_path / "inputs", read_logs=early + late)

@@ -15,11 +15,11 @@ from laketrail.sources.inputs import FolderInputs
 from laketrail.sources.schemas import LOG_TABLE
 from laketrail.sources.warehouse import Warehouse
 from laketrail.streaming import ingest, jobs, redelivery
-from tests.building import HOST, cluster, line, request, run, table, write_tables
+from tests.building import HOST, cluster, line, log_row, run, table, write_tables
 from tests.comparing import records, tuples
 
-READ = line(request())
-WRITE = line(request("db/t2/part-0.parquet", operation="AppendFile"))
+READ = line(log_row())
+WRITE = line(log_row("db/t2/part-0.parquet", operation="AppendFile"))
 EIGHT = datetime(2023, 6, 7, 8)
 
 
@@ -139,7 +139,7 @@ def test_merging_inserts_each_unseen_request_once(spark, feeds, warehouse, tmp_p
     deliver(feeds[0], 8, READ, READ, "{}")
     ingest.ingest(spark, feeds)
     feeds.append(Feed.into(warehouse, "read", str(tmp_path / "second account")))
-    unseen = line(request(by=2))
+    unseen = line(log_row(by=2))
     deliver(feeds[0], 9, unseen, unseen)
     deliver(feeds[2], 9, unseen, READ, "{}")
     day = date(2023, 6, 7)
@@ -150,7 +150,7 @@ def test_merging_inserts_each_unseen_request_once(spark, feeds, warehouse, tmp_p
 
 
 def test_the_access_times_job_can_be_run_again(spark, feeds):
-    deliver(feeds[0], 9, READ, READ, line(request(time="2023-06-06T23:59:59Z")))
+    deliver(feeds[0], 9, READ, READ, line(log_row(time="2023-06-06T23:59:59Z")))
     table_url = f"{HOST}/raw/db/t1"
     for _ in range(2):
         rows, checks = jobs.run_access_times_job(spark, feeds, since="2023-06-07")

@@ -36,6 +36,20 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, facts, witho
     assert max(tasks.values()) < 1000 / 2
 
 
+def test_adaptive_execution_can_split_a_salted_key_further(spark, without_broadcasts, capsys):
+    tiny_limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    facts = spark.range(20_000, numPartitions=16).withColumn("key", F.least("id", F.lit(20)))
+    with settings(spark, tiny_limits):
+        joined = joins.join_lookup(facts, facts.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 20_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_the_pairs_of_a_hot_key_are_made_once_and_by_many_tasks(facts, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 20)
     left = facts.where("id < 400")

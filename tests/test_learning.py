@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laketrail.learning import cluster_kinds, job_guess, segments, table_roots
 from laketrail.plans import lookups, models
 from laketrail.plans.tables import Tables
-from tests.building import request, run, table, write_tables
+from tests.building import cluster, log_row, run, table, write_tables
 from tests.comparing import multiset, records, stated, tuples
 
 
@@ -19,6 +19,11 @@ def large_sample(sample):
     return sample.with_name("sf0.1")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_held_out_clusters_are_traced_to_their_jobs(spark, large_sample):
     guesses = records(models.orphan_cluster_job_guess(spark, large_sample))
     held_out = [row for row in guesses if row["cluster_role"] == "held_out"]
@@ -38,11 +43,11 @@ def _cluster_traits(folder):
 
 
 @pytest.mark.parametrize("tier_ratio", [2, job_guess.TIER_RATIO])
-def test_each_guess_has_the_best_cosine_of_all_jobs(spark, sample, monkeypatch, tier_ratio):
+def test_each_guess_has_the_best_cosine_of_all_jobs(spark, folder, monkeypatch, tier_ratio):
     monkeypatch.setattr(job_guess, "TIER_RATIO", tier_ratio)
-    guesses = records(models.orphan_cluster_job_guess(spark, sample))
-    traits, jobs_of = _cluster_traits(sample), defaultdict(set)
-    for row in stated("flat_runs", sample):
+    guesses = records(models.orphan_cluster_job_guess(spark, folder))
+    traits, jobs_of = _cluster_traits(folder), defaultdict(set)
+    for row in stated("flat_runs", folder):
         jobs_of[row["cluster_id"]] |= {row["job_id"]} - {None}
     profiles = defaultdict(Counter)
     for cluster_id in traits.keys() - {row["cluster_id"] for row in guesses}:
@@ -87,14 +92,31 @@ def test_cluster_kinds_are_told_apart_without_the_held_out_labels(spark, large_s
     assert tuples(relabelled.drop("is_listed")) == tuples(result.drop("is_listed"))
 
 
+def test_an_unlisted_cluster_that_behaves_like_a_job_stands_out(spark, tmp_path):
+    def like_a_job(name):
+        operations = ("ReadFile", "AppendFile")
+        return [log_row(by=name, time="2023-06-07 02:00:00", operation=kind) for kind in operations]
+
+    def like_a_person(name):
+        return [log_row(by=name, time=time) for time in ("2023-06-07 10:00:00", "2023-06-09", None)]
+
+    jobs, people = [f"{n}job" for n in range(12)], [f"{n}person" for n in range(12)]
+    rows = [row for name in [*jobs, 1] for row in like_a_job(name)]
+    rows += [row for name in [*people, 2] for row in like_a_person(name)]
+    rows += [log_row(by=3, time="never", operation=None, statusCode="-"), log_row(properties=None)]
+    write_tables(tmp_path, read_logs=rows, job_runs=[run(7, on=name, run_id=0) for name in jobs])
+    held_out = models.cluster_kind_classifier(spark, tmp_path).where("held_out")
+    probabilities = {row["cluster_id"]: row["job_probability"] for row in records(held_out)}
+    assert probabilities[cluster(1)] > 0.9 > 0.1 > probabilities[cluster(2)]
+    assert 0 <= probabilities[cluster(3)] <= 1
+
+
 def test_clusters_get_a_probability_when_there_is_nothing_to_learn_from(spark, awkward):
     rows = records(models.cluster_kind_classifier(spark, awkward))
     assert {(row["held_out"], row["job_probability"]) for row in rows} == {(True, 0.5)}
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_segments_are_compact_and_repeatable(spark, tables, sample, awkward):
-    folder = {"sample": sample, "awkward": awkward}[tables]
+def test_segments_are_compact_and_repeatable(spark, folder):
     rows = records(models.table_usage_segments(spark, folder))
     profile = stated("table_usage_profile", folder)
     used = [row for row in profile if row["n_reads"] + row["n_writes"]]
@@ -111,7 +133,7 @@ def test_segments_are_compact_and_repeatable(spark, tables, sample, awkward):
 
 def test_a_single_used_table_is_its_own_segment(spark, tmp_path):
     write_tables(
-        tmp_path, read_logs=[request()], job_runs=[run(1, on=1)], metastore_inventory=[table(1)]
+        tmp_path, read_logs=[log_row()], job_runs=[run(1, on=1)], metastore_inventory=[table(1)]
     )
     assert tuples(models.table_usage_segments(spark, tmp_path)) == {(1, 1, 0, 1, 0, 0, 0.0): 1}
 
@@ -129,7 +151,7 @@ def test_roots_are_learned_for_layouts_without_any_marker(spark, tmp_path):
     paths = [f"db/t{n}/2023/{month:02}/data.avro" for n in range(6) for month in (5, 6)]
     write_tables(
         tmp_path,
-        read_logs=[*map(request, paths), request(uri=None), request("loose.avro")],
+        read_logs=[*map(log_row, paths), log_row(uri=None), log_row("loose.avro")],
         metastore_inventory=map(table, range(5)),
     )
     roots = models.table_root_discovery(spark, tmp_path).drop("confidence")

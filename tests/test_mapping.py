@@ -9,20 +9,20 @@ from laketrail.plans import logs, mapping, upgrade
 from laketrail.plans.tables import Tables
 from laketrail.sources.inputs import CatalogInputs, FolderInputs
 from laketrail.sources.warehouse import Warehouse
-from tests.building import cluster, request, run, table, write_tables
+from tests.building import cluster, log_row, run, table, write_tables
 from tests.comparing import multiset, stated, tuples
 
 EIGHT, NINE = datetime(2023, 6, 7, 8), datetime(2023, 6, 7, 9)
 
 TABLES = {
     "read_logs": [
-        request("db/t1/part-0.parquet", by=1),
-        request("db/t1/dt=1/part-1.parquet", by=2, time="2023-06-07T09:00:00Z"),
-        request("db/t1/part-0.parquet", by=3),
-        request("db/t2/part-0.parquet", by=1, operation="GetPathStatus"),
-        request("db/unknown/part-0.parquet", by=1),
+        log_row("db/t1/part-0.parquet", by=1),
+        log_row("db/t1/dt=1/part-1.parquet", by=2, time="2023-06-07T09:00:00Z"),
+        log_row("db/t1/part-0.parquet", by=3),
+        log_row("db/t2/part-0.parquet", by=1, operation="GetPathStatus"),
+        log_row("db/unknown/part-0.parquet", by=1),
     ],
-    "write_logs": [request("db/t2/_delta_log/0.json", by=1, time="never", operation="AppendFile")],
+    "write_logs": [log_row("db/t2/_delta_log/0.json", by=1, time="never", operation="AppendFile")],
     "job_runs": [run(10, on=1), run(10, on=2), run(11, on=3, result="FAILED"), run(None, on=3)],
     "metastore_inventory": [table(1), table(2, "db/t2/"), table(3, Location=None)],
 }
@@ -86,7 +86,7 @@ def test_the_scan_is_filtered_and_pruned_and_each_uri_is_parsed_once(spark, exam
 
 def test_a_start_date_reaches_the_scan_and_loses_no_time_with_an_offset(spark, tmp_path, capsys):
     times = ["2023-06-06T07:00:00-17:00", " 2023-06-07", "2023-06-07T01:00:00+02:00"]
-    write_tables(tmp_path, read_logs=[request(by=n, time=time) for n, time in enumerate(times)])
+    write_tables(tmp_path, read_logs=[log_row(by=n, time=time) for n, time in enumerate(times)])
     recent = logs.cluster_id_check(spark, tmp_path, since="2023-06-07")
     assert tuples(recent.select("cluster_id")) == {(cluster(0),): 1, (cluster(1),): 1}
     recent.explain("formatted")
