@@ -56,12 +56,16 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     other, which settles their whole component. Nodes of one component agree in all marks, so only
     edges between agreeing, unsettled nodes go on to the next sweep. Two sweeps usually suffice.
     """
-    settled = []
+    edges = _without_loose_ends(edges)
+    settled, is_open = [], F.col("pivot").isNull()
     for first_seed in count(0, MARKS_PER_SWEEP):
-        nodes = materialize(_sweep(edges, range(first_seed, first_seed + MARKS_PER_SWEEP)))
-        settled.append(nodes.where(F.col("pivot").isNotNull()))
+        seeds = range(first_seed, first_seed + MARKS_PER_SWEEP)
+        nodes, n_open = materialize_and_count(_sweep(edges, seeds), is_open)
+        settled.append(nodes.where(~is_open))
+        if n_open == 0:
+            break
         edges, n_edges = materialize_and_count(
-            with_ends(edges, nodes.where(F.col("pivot").isNull()), "marks")
+            with_ends(edges, nodes.where(is_open), "marks")
             .where(F.col("src_marks") == F.col("dst_marks"))
             .select("src", "dst")
         )
@@ -78,6 +82,14 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return groups.where("is_cycle").select("node", "unit", "size")
 
 
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges that nothing leads to or that lead nowhere. In lineage, many are such."""
+    entered = edges.select(F.col("dst").alias("src")).distinct()
+    left = edges.select(F.col("src").alias("dst")).distinct()
+    from_entered = join_lookup(edges, entered, ["src"], "left_semi")
+    return materialize(join_lookup(from_entered, left, ["dst"], "left_semi"))
+
+
 def _sweep(edges: DataFrame, seeds: range) -> DataFrame:
     """Each ``node``, a digest of its ``marks``, and the ``pivot`` that settles it, if any does."""
 

@@ -48,15 +48,20 @@ def join_for(links: DataFrame) -> Callable[[DataFrame, DataFrame, list[str]], Da
     return DataFrame.join if is_small(links) else salted_join
 
 
-def relax(values: DataFrame, links: DataFrame, update: Mapping[str, Column]) -> DataFrame:
-    """One pass. In each step, a node's values become ``update`` over its incoming links."""
+def relax(
+    values: DataFrame, links: DataFrame, update: Mapping[str, Column], **at_the_end: Column
+) -> DataFrame:
+    """One pass. In each step, a node's values become ``update`` over its incoming links.
+
+    The last step also takes the aggregates ``at_the_end``.
+    """
     join = join_for(links)
-    receiver = F.col("dst").alias("node")
-    aggregates = [aggregate.alias(name) for name, aggregate in update.items()]
-    for _ in range(STEPS_PER_PASS):
-        sent = join(links, values.withColumnRenamed("node", "src"), ["src"])
-        values = sent.groupBy(receiver).agg(*aggregates)
-    return values
+    next_sender = F.col("dst").alias("src")
+    values = values.withColumnRenamed("node", "src")
+    for aggregates in [*[update] * (STEPS_PER_PASS - 1), {**update, **at_the_end}]:
+        received = join(links, values, ["src"]).groupBy(next_sender)
+        values = received.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return values.withColumnRenamed("src", "node")
 
 
 def settle(
@@ -81,7 +86,7 @@ def settle(
     moving = reduce(or_, [moved(F.col(name), F.col(f"previous_{name}")) for name in update])
     longer_paths = _paths_of_doubling_length(direct.where(~is_own))
     for passes in count(1):
-        stepped = relax(values, links, {**update, **previous})
+        stepped = relax(values, links, update, **previous)
         values, n_moving = materialize_and_count(
             stepped.select("node", *update, moving.alias("moving")), F.col("moving")
         )

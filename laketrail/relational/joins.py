@@ -45,7 +45,8 @@ def salted_join(
     conf = facts.sparkSession.conf
     switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
     adaptive = not facts.isStreaming and all(conf.get(key).lower() == "true" for key in switches)
-    salts = SALTS_WITH_ADAPTIVE_SPLITS if adaptive else SALTS_ALONE
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_WITH_ADAPTIVE_SPLITS if adaptive else min(SALTS_ALONE, partitions)
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

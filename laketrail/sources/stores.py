@@ -72,8 +72,8 @@ class AppendedTable(_LoadFolders):
 
     def days(self, label: str) -> list[Day]:
         """The days for which a load has rows."""
-        found = [day.partition("=")[2] for load, day in self._parts(None) if load == label]
-        return [None if day == _NO_DAY else date.fromisoformat(day) for day in found]
+        found = [day for load, day in self._parts(None) if load == label]
+        return [_parse_day(day.partition("=")[2]) for day in found]
 
     def read_loads(self, labels: Iterable[str]) -> DataFrame:
         """The rows of some loads."""
@@ -103,11 +103,9 @@ class RevisedTable(_LoadFolders):
         """The rows, computed only once, and the stored rows that they would supersede."""
         if self.day_column is None or not self.labels():
             return rows, self.read()
-        day = F.col(self.day_column).cast("date")
-        rows, measures = materialize_and_measure(
-            rows, dates=F.collect_set(day), n_undated=F.count_if(day.isNull())
-        )
-        return rows, self.read(measures["dates"] + ([None] if measures["n_undated"] else []))
+        day = F.coalesce(F.col(self.day_column).cast("date").cast("string"), F.lit(_NO_DAY))
+        rows, measures = materialize_and_measure(rows, days=F.collect_set(day))
+        return rows, self.read(map(_parse_day, measures["days"]))
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows, or those of some days."""
@@ -130,3 +128,7 @@ class RevisedTable(_LoadFolders):
     def _last_number(self) -> int:
         names = folders.children(self.spark, self.location)
         return int(names[-1].partition("-")[0]) if names else 0
+
+
+def _parse_day(text: str) -> Day:
+    return None if text == _NO_DAY else date.fromisoformat(text)
