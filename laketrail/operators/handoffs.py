@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laketrail.functions import times
 from laketrail.relational.joins import join_lookup, join_pairs
 from laketrail.relational.windows import with_last_before
-from laketrail.sources.scratch import materialize_and_count
+from laketrail.sources.scratch import materialize, materialize_and_count
 
 _FILE_DAY = ["table_id", "file_path", "read_date"]
 _HANDOFF = [*_FILE_DAY, "writer_cluster_id", "reader_cluster_id"]
@@ -50,9 +50,10 @@ def _event_date() -> Column:
 
 def _daily_spans(events: DataFrame, role: str, action: str) -> DataFrame:
     cluster = F.col("cluster_id").alias(f"{role}_cluster_id")
-    return events.groupBy("table_id", "file_path", _event_date().alias("event_date"), cluster).agg(
+    spans = events.groupBy("table_id", "file_path", _event_date().alias("event_date"), cluster).agg(
         F.min("event_time").alias(f"first_{action}"), F.max("event_time").alias(f"last_{action}")
     )
+    return materialize(spans)
 
 
 def _with_next_read(overlaps: DataFrame, reads: DataFrame) -> DataFrame:
