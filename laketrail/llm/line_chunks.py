@@ -19,8 +19,6 @@ from laketrail.relational.joins import join_lookup
 from laketrail.relational.projection import compute_once
 from laketrail.sources.scratch import materialize
 
-_SPANS = "array<struct<first_line: int, n_lines: int>>"
-
 
 @dataclass(frozen=True)
 class Chunking:
@@ -113,17 +111,20 @@ def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
     # No filter or pruning reaches below this, so its two readers share one shuffle of the texts.
     marked = compute_once(joined, row=F.col("row"), suspects=_or_no_spans("suspects"))
     firsts = _first_occurrences(marked.where(F.size("suspects") > 0))
-    removed = F.sort_array(F.array_except("suspects", _or_no_spans("firsts")))
+    codes = F.sort_array(F.array_except("suspects", _or_no_spans("firsts")))
+    removed = F.transform(codes, _decoded)
     return marked.join(firsts, "doc", "left").select("row", removed.alias("removed"))
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each ``doc`` that has ``suspects``: spans whose digest occurs more than once."""
+    """Each ``doc`` that has ``suspects``: coded spans whose digest occurs more than once."""
     found = materialize(
         docs.select(document_key(docs).alias("doc"), F.inline(chunks(docs["text"], chunking)))
     )
     repeated = found.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    spans = F.collect_set(F.struct("first_line", "n_lines")).alias("suspects")
+    # A span is coded as one number, since Spark compares arrays of structs pair by pair.
+    code = F.shiftleft(F.col("first_line").cast("long"), 32) + F.col("n_lines")
+    spans = F.collect_set(code).alias("suspects")
     suspects = join_lookup(found, repeated, ["digest"], "left_semi")
     return materialize(suspects.groupBy("doc").agg(spans))
 
@@ -132,13 +133,11 @@ def _first_occurrences(marked: DataFrame) -> DataFrame:
     """Each ``doc`` with its ``firsts``: the suspects whose bytes stand nowhere earlier."""
 
     def with_bytes(lines: Column) -> Column:
-        return F.transform(
-            "suspects",
-            lambda span: F.struct(
-                span.alias("span"),
-                F.array_join(_lines_in(lines, span), "\n").cast("binary").alias("content"),
-            ),
-        )
+        def chunk(code: Column) -> Column:
+            content = F.array_join(_lines_in(lines, _decoded(code)), "\n").cast("binary")
+            return F.struct(code.alias("span"), content.alias("content"))
+
+        return F.transform("suspects", chunk)
 
     contents = marked.select("doc", F.inline(let(_lines(F.col("row.text")), with_bytes)))
     firsts = contents.groupBy("content").agg(F.min(F.struct("doc", "span")).alias("first"))
@@ -193,5 +192,9 @@ def _span(first_line: Column, n_lines: Column) -> Column:
     return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
 
 
+def _decoded(code: Column) -> Column:
+    return _span(F.shiftright(code, 32).cast("int"), code.bitwiseAND(2**32 - 1).cast("int"))
+
+
 def _or_no_spans(column: str) -> Column:
-    return F.coalesce(column, F.array().cast(_SPANS))
+    return F.coalesce(column, F.array().cast("array<long>"))
