@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laketrail.llm.arrays import let
 from laketrail.llm.batches import batched, lists_of, offsets_of, structs_of
-from laketrail.llm.documents import document_key, identity, whole_text, without
+from laketrail.llm.documents import identity, keyed_texts, whole_text, without
 from laketrail.llm.words import Words, folded_words, hashes_of
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.projection import compute_once
@@ -102,7 +102,7 @@ def flag_contamination(
         .groupBy("doc")
         .agg(F.count("*").alias("n_overlaps"), F.min(longest).alias("longest"))
     )
-    flagged = docs.select(document_key(docs).alias("doc")).join(materialize(found), "doc", "left")
+    flagged = keyed_texts(docs).join(materialize(found), "doc", "left")
     return flagged.select(
         F.col("doc.id").alias("doc_id"),
         F.col("n_overlaps").isNotNull().alias("contaminated"),
@@ -126,9 +126,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
         items.select("item", F.inline(_blocks(tolerance, None))), n_seeds=F.sum(F.size("seeds"))
     )
     seed_filter = _seed_filter(tests, measures["n_seeds"] or 0)
-    blocks = materialize(
-        docs.select(document_key(docs).alias("doc"), F.inline(_blocks(tolerance, seed_filter)))
-    )
+    blocks = materialize(keyed_texts(docs).select("doc", F.inline(_blocks(tolerance, seed_filter))))
     tests = tests.toDF("item", "item_offset", "item_length", "item_words", "seeds")
 
     test_seeds = tests.select("item", "item_offset", F.inline("seeds").alias("seed", "in_item"))

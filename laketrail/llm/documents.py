@@ -22,11 +22,20 @@ def identity(row_id: Column, text: Column) -> Column:
     )
 
 
-def document_key(docs: DataFrame) -> Column:
-    """The ``identity`` of each row of a table of documents."""
-    return identity(docs["doc_id"], docs["text"])
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``identity`` as ``doc``, and its ``text``.
+
+    Selected beside a generator instead, the key would be hashed again for each row that it makes.
+    """
+    return docs.select(identity(F.col("doc_id"), F.col("text")).alias("doc"), "text")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row's ``identity`` as ``doc``, and all its columns as the struct ``row``."""
+    key = identity(F.col("doc_id"), F.col("text"))
+    return docs.select(key.alias("doc"), F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``document_key`` is not in the column ``doc`` of ``keys``."""
-    return docs.join(keys, document_key(docs) == keys["doc"], "left_anti")
+    """The rows whose ``identity`` is not in the column ``doc`` of ``keys``."""
+    return keyed_rows(docs).join(keys.select("doc"), "doc", "left_anti").select("row.*")

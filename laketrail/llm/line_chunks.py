@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.llm.arrays import let
-from laketrail.llm.documents import document_key
+from laketrail.llm.documents import keyed_rows, keyed_texts
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.projection import compute_once
 from laketrail.sources.scratch import materialize
@@ -106,8 +106,7 @@ def drop_repeated_chunks(
 
 def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each whole ``row`` with the sorted spans that are ``removed`` from it."""
-    packed = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    joined = packed.join(_suspects(docs, chunking), "doc", "left")
+    joined = keyed_rows(docs).join(_suspects(docs, chunking), "doc", "left")
     # No filter or pruning reaches below this, so its two readers share one shuffle of the texts.
     marked = compute_once(joined, row=F.col("row"), suspects=_or_no_spans("suspects"))
     firsts = _first_occurrences(marked.where(F.size("suspects") > 0))
@@ -118,9 +117,7 @@ def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``doc`` that has ``suspects``: coded spans whose digest occurs more than once."""
-    found = materialize(
-        docs.select(document_key(docs).alias("doc"), F.inline(chunks(docs["text"], chunking)))
-    )
+    found = materialize(keyed_texts(docs).select("doc", F.inline(chunks(F.col("text"), chunking))))
     repeated = found.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     # A span is coded as one number, since Spark compares arrays of structs pair by pair.
     code = F.shiftleft(F.col("first_line").cast("long"), 32) + F.col("n_lines")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laketrail.graph.components import connected_components
 from laketrail.llm.batches import batched, lists_of, offsets_of
-from laketrail.llm.documents import document_key, whole_text, without
+from laketrail.llm.documents import keyed_rows, keyed_texts, whole_text, without
 from laketrail.llm.words import split_at_spaces
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.windows import with_group_totals
@@ -77,8 +77,7 @@ def drop_near_duplicates(
     single = without(docs, surplus)
     if n_repeated == 0:
         return single
-    packed = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    repeated = join_lookup(packed, surplus.where("stays"), ["doc"], "left_semi")
+    repeated = join_lookup(keyed_rows(docs), surplus.where("stays"), ["doc"], "left_semi")
     return single.union(repeated.groupBy("doc").agg(F.first("row").alias("row")).select("row.*"))
 
 
@@ -110,7 +109,7 @@ def link_fingerprints(
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key ``doc``, its ``fingerprint``, and the least key of its group as ``keeper``."""
     value = fingerprint("text", shingle_words).alias("fingerprint")
-    printed = materialize(docs.select(document_key(docs).alias("doc"), value))
+    printed = materialize(keyed_texts(docs).select("doc", value))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc").alias("first")))
     links = link_fingerprints(distinct.select("fingerprint"), max_distance)
     linked = materialize(
