@@ -70,7 +70,7 @@ def load_model(path: str | Path | None = None) -> PieceModel:
 
 
 def build_tokenizer(proto: ModelProto) -> Tokenizer:
-    """A tokenizer with the model's normaliser, space marker, scores or merges, and byte fallback."""
+    """A tokenizer with the model's normaliser, space marker, scores and byte fallback."""
     trainer, spec = proto.trainer_spec, proto.normalizer_spec
     if trainer.treat_whitespace_as_suffix or not spec.escape_whitespaces:
         raise ValueError("only models that mark the start of a word are supported")
@@ -85,11 +85,16 @@ def build_tokenizer(proto: ModelProto) -> Tokenizer:
         steps.append(normalizers.Replace(Regex(r"\A | \z"), ""))
     if spec.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
+    symbols = [piece.piece for piece in proto.pieces if piece.type == _PIECE.USER_DEFINED]
+    if symbols:
+        # The library normalises the symbols too, and with a prefix they would miss inside words.
+        alone = "|".join(map(re.escape, symbols))
+        steps.append(normalizers.Replace(Regex(rf"\A (?=(?:{alone})\z)"), ""))
     tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
     unmark = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
     tokenizer.decoder = decoders.Sequence([*unmark, decoders.Strip(" ", spec.add_dummy_prefix)])
-    tokenizer.add_tokens([p.piece for p in proto.pieces if p.type == _PIECE.USER_DEFINED])
+    tokenizer.add_tokens(symbols)
     return tokenizer
 
 
@@ -211,9 +216,11 @@ class _Decoder:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._table = pa.array([*model.surfaces, *model.openings], pa.binary())
+        self._table = pa.array([*model.surfaces, *model.openings, b"\xff"], pa.binary())
         opening = model.openings if model.trims_spaces else model.surfaces
         self._opens = np.array([bool(surface) for surface in opening])
+        self._is_control = np.array([not surface for surface in model.surfaces])
+        self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in model.surfaces])
 
     def __call__(self, token_ids: pa.ListArray) -> pa.Array:
         size = len(self._model.surfaces)
@@ -221,7 +228,11 @@ class _Decoder:
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id)
         lengths = token_ids.value_lengths().to_numpy()
         offsets, opened = offsets_of(lengths), offsets_of(self._opens[ids])
+        after_control = np.flatnonzero(self._is_control[ids[:-1]]) + 1
+        torn = after_control[self._continues[ids[after_control]]]
         ids[opened[:-1] == np.repeat(opened[offsets[:-1]], lengths)] += size
+        # No character reaches across a control piece.
+        ids[torn] = len(self._table) - 1
         contents = pc.binary_join(lists_of(offsets, self._table.take(ids)), b"")
         try:
             return contents.cast(pa.string())
