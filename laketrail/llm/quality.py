@@ -56,7 +56,8 @@ class Band:
     min_collision_entropy: float = 4.5
 
 
-# The first that exists of "script/language", "script" and "other" applies to a text.
+# The first that exists of "script/language", "script" and "other" applies to a text. Where the
+# vocabularies are thin, bare spaces and leading bytes are frequent tokens, and entropy is lower.
 BANDS = {
     "latin/en": Band(1.45),
     "latin/de": Band(1.45),
@@ -68,9 +69,9 @@ BANDS = {
     "arabic": Band(0.9, 0.3),
     "hebrew": Band(0.8, 0.3),
     "devanagari": Band(0.5, 0.6, min_collision_entropy=3.0),
-    "thai": Band(0.6, 0.4),
-    "hangul": Band(0.6, 0.5),
-    "han": Band(0.5, 0.6),
+    "thai": Band(0.6, 0.4, min_collision_entropy=3.0),
+    "hangul": Band(0.6, 0.5, min_collision_entropy=3.0),
+    "han": Band(0.5, 0.6, min_collision_entropy=3.0),
     "other": Band(0.2, 1.0, min_token_entropy=2.0, min_collision_entropy=1.5),
     NO_SCRIPT: Band(1.2),
 }
