@@ -53,9 +53,9 @@ def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def folded_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case and Unicode compatibility form."""
+    """The runs of letters and digits, in lower case and decomposed for compatibility (NFKD)."""
     spaced = coded(*split_at_spaces(texts))
-    plain = pc.utf8_lower(pc.utf8_normalize(spaced.vocabulary, "NFKC"))
+    plain = pc.utf8_lower(pc.utf8_normalize(spaced.vocabulary, "NFKD"))
     apart = pc.replace_substring_regex(plain, UNSPACED, r" \0 ")
     parts = coded(*_without_empty(pc.split_pattern_regex(apart, NOT_ALPHANUMERIC)))
     codes = spaced.expand(lists_of(parts.offsets, parts.codes))
