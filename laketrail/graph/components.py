@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return members
         nodes = links.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
         marked = nodes.withColumn("mark", F.xxhash64("node"))
-        merged = materialize(relax(marked, links, {"mark": F.min("mark")}))
+        merged = materialize(relax(marked, links, {"mark": F.min}))
         members = join_lookup(members, merged.toDF("component", "mark"), ["component"], "left")
         component = F.coalesce("mark", F.xxhash64("component"))
         members = members.select("node", component.alias("component"))
@@ -113,7 +113,7 @@ def _sweep(edges: DataFrame, seeds: range) -> DataFrame:
             for seed, mark in marks.items()
         }
     )
-    least = settle(marked, lanes, {mark: F.min(mark) for mark in marks.values()})
+    least = settle(marked, lanes, dict.fromkeys(marks.values(), F.min))
     return least.groupBy(F.col("node").dropFields("forward").alias("node")).agg(
         F.bit_xor(F.xxhash64("node.forward", *marks.values())).alias("marks"),
         F.coalesce(*[pivot(seed, mark) for seed, mark in marks.items()]).alias("pivot"),

@@ -56,6 +56,6 @@ def reach_estimates(edges: DataFrame) -> DataFrame:
     itself = F.hll_sketch_agg(F.when(is_member, F.col("node.id")), REGISTER_BITS).alias("seen")
     own = endpoints(edges).groupBy("node").agg(itself)
     backwards = edges.select("dst", "src").toDF("src", "dst")
-    sketches = settle(own, backwards, {"seen": F.hll_union_agg("seen")}, moved=grew)
+    sketches = settle(own, backwards, {"seen": F.hll_union_agg}, moved=grew)
     reach = F.hll_sketch_estimate("seen") - 1
     return sketches.where(is_member).select("node.id", reach.alias("reach"))

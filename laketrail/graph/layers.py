@@ -32,7 +32,7 @@ def layers(ids: DataFrame, edges: DataFrame) -> Layers:
     depths = settle(
         endpoints(unit_graph).withColumn("depth", F.lit(0)),
         unit_graph.withColumn("weight", half_steps),
-        {"depth": F.max(F.col("depth") + F.col("weight"))},
+        {"depth": lambda depth: F.max(depth + F.col("weight"))},
     )
     waves = depths.where(~F.col("node.relay")).select(
         F.col("node.id").alias("unit"), (F.col("depth") / 2).cast("int").alias("wave")

@@ -2,24 +2,29 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
-from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.relational.joins import is_small, join_lookup, salted_join
-from laketrail.sources.scratch import materialize, materialize_and_count
+from laketrail.relational.joins import is_small, join_lookup, join_pairs, salted_join
+from laketrail.sources.scratch import discard, materialize, materialize_and_count
 
 # Steps that are planned as one query before the values are written and checked.
 STEPS_PER_PASS = 5
 
-# Most graphs settle within this many passes and never pay for shortcuts.
-PASSES_BEFORE_SHORTCUTS = 3
+# Most graphs settle within this many steps and never pay for shortcuts.
+STEPS_BEFORE_SHORTCUTS = 15
 
 # Shortcuts are lengthened only while that takes at most this many rows per edge of the graph.
 SHORTCUT_ROWS_PER_EDGE = 32
 
+# The values that this many passes have changed are folded into one table, and theirs are freed.
+PASSES_PER_FOLD = 4
+
+# For each column of values, the aggregate that merges what a node hears.
+Merges = Mapping[str, Callable[[Column], Column]]
+
 
 def endpoints(edges: DataFrame) -> DataFrame:
     """The distinct ``node`` values at either end of an edge."""
@@ -36,76 +41,131 @@ def with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return edges
 
 
-def with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges, of ``weight`` 1 unless they have one, and from each node to itself a link of 0."""
-    weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
-    own = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
-    return materialize(weighted.unionByName(own))
-
+def join_for(*sides: DataFrame) -> Callable[[DataFrame, DataFrame, list[str]], DataFrame]:
+    """How to join links to their senders' values. A side that is broadcast leaves no skew."""
+    return DataFrame.join if any(map(is_small, sides)) else salted_join
 
-def join_for(links: DataFrame) -> Callable[[DataFrame, DataFrame, list[str]], DataFrame]:
-    """How to join links to their senders' values. Few links can't be skewed enough to matter."""
-    return DataFrame.join if is_small(links) else salted_join
 
-
-def relax(
-    values: DataFrame, links: DataFrame, update: Mapping[str, Column], **at_the_end: Column
-) -> DataFrame:
-    """One pass. In each step, a node's values become ``update`` over its incoming links.
-
-    The last step also takes the aggregates ``at_the_end``.
-    """
-    join = join_for(links)
-    next_sender = F.col("dst").alias("src")
-    values = values.withColumnRenamed("node", "src")
-    for aggregates in [*[update] * (STEPS_PER_PASS - 1), {**update, **at_the_end}]:
-        received = join(links, values, ["src"]).groupBy(next_sender)
-        values = received.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return values.withColumnRenamed("src", "node")
+def relax(values: DataFrame, links: DataFrame, merges: Merges) -> DataFrame:
+    """One pass. In each step, a node's values become the merge of those of its senders."""
+    return _merged(_heard(values, links, merges, STEPS_PER_PASS), merges)
 
 
 def settle(
     values: DataFrame,
     edges: DataFrame,
-    update: Mapping[str, Column],
+    merges: Merges,
     moved: Callable[[Column, Column], Column] = lambda new, old: ~new.eqNullSafe(old),
 ) -> DataFrame:
-    """Repeat ``relax`` until ``moved(new, old)`` holds for no value in a step.
+    """Pass values on until ``moved(new, old)`` holds for none of them in a step.
 
-    ``values`` has one row per ``node``. ``update`` aggregates each of its other columns over the
-    senders, and may use the link's ``weight``: that of the edge, which must be positive and is 1
-    if the edges have none, or 0 for the link by which every node hears its own value.
+    ``values`` has one row per ``node``. A merge may use the link's ``weight``: that of the edge,
+    which must be positive and is 1 if the edges have none, or 0 for what a node tells itself. It
+    must not mind the order in which it hears values, nor hearing one twice, as a minimum, a maximum
+    or a union doesn't.
 
-    A deep graph is crossed in a logarithmic number of passes, over extra links that each stand for
-    a path and weigh its length. Updates must therefore not mind hearing a value twice, as a
-    minimum, a maximum or a union doesn't.
+    After the first pass only nodes that moved send, and only the nodes that they reach are written.
+    Once those fit a broadcast, the rest of the graph is scanned but not shuffled. Long chains are
+    crossed in a logarithmic number of passes, over shortcuts that each stand for a path. Where
+    paths branch too much for their budget, the passes beyond it grow with the depth.
     """
-    direct = links = with_own_links(edges, values)
-    is_own = F.col("weight") == 0
-    previous = {f"previous_{name}": F.max(F.when(is_own, F.col(name))) for name in update}
-    moving = reduce(or_, [moved(F.col(name), F.col(f"previous_{name}")) for name in update])
-    longer_paths = _paths_of_doubling_length(direct.where(~is_own))
-    for passes in count(1):
-        stepped = relax(values, links, update, **previous)
-        values, n_moving = materialize_and_count(
-            stepped.select("node", *update, moving.alias("moving")), F.col("moving")
-        )
+    known = [materialize(values)]
+    direct = links = _with_own_links(edges, known[0])
+    shortcuts = _paths_of_doubling_length(direct.where(F.col("weight") > 0))
+    frontier, n_steps = known[0], 0
+    while True:
+        # Spark knows the size of a stored frontier only, so a large graph is left step by step.
+        steps = 1 if is_small(frontier) and not is_small(links) else STEPS_PER_PASS
+        heard = _heard(frontier, links, merges, steps)
+        reached, n_moving = _absorb(heard, known if n_steps else [], merges, moved)
+        spent, known = ([], [*known, reached]) if n_steps else (known, [reached])
+        if len(known) > PASSES_PER_FOLD:
+            spent, known = known[:-1], [materialize(_folded(known[:-1], merges)), reached]
+        discard(*spent)
         if n_moving == 0:
-            return values.drop("moving")
-        if passes >= PASSES_BEFORE_SHORTCUTS and (paths := next(longer_paths, None)) is not None:
+            shortcuts.close()
+            discard(direct)
+            return _folded(known, merges)
+        frontier, n_steps = reached.where("moving").drop("moving"), n_steps + steps
+        if n_steps >= STEPS_BEFORE_SHORTCUTS and (paths := next(shortcuts)) is not None:
             links = direct.unionByName(paths)
 
 
-def _paths_of_doubling_length(edges: DataFrame) -> Iterator[DataFrame]:
-    """The ends of the paths of exactly 2, 4, 8, ... edges, for as long as they stay few."""
+def _with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
+    own = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
+    return materialize(weighted.unionByName(own))
+
+
+def _heard(values: DataFrame, links: DataFrame, merges: Merges, steps: int) -> DataFrame:
+    """What each ``node`` hears in the last of some steps, and over a link of which ``weight``."""
+    join = join_for(links, values) if steps == 1 else join_for(links)
+    for _ in range(steps):
+        sent = join(links, values.withColumnRenamed("node", "src"), ["src"])
+        heard = sent.withColumnRenamed("dst", "node").drop("src")
+        values = _merged(heard, merges)
+    return heard
+
+
+def _merged(heard: DataFrame, merges: Merges, *more: Column) -> DataFrame:
+    merged = [merge(F.col(name)).alias(name) for name, merge in merges.items()]
+    return heard.groupBy("node").agg(*merged, *more)
+
+
+def _told_by_themselves(tables: list[DataFrame], merges: Merges) -> DataFrame:
+    rows = [table.select("node", F.lit(0).alias("weight"), *merges) for table in tables]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _folded(tables: list[DataFrame], merges: Merges) -> DataFrame:
+    rows = _told_by_themselves(tables, merges)
+    return _merged(rows, merges) if len(tables) > 1 else rows.drop("weight")
+
+
+def _absorb(
+    heard: DataFrame,
+    known: list[DataFrame],
+    merges: Merges,
+    moved: Callable[[Column, Column], Column],
+) -> tuple[DataFrame, int]:
+    """The values of the nodes that heard anything, and how many of them are still ``moving``.
+
+    A node is, if the last step told it more than it knew, for it has yet to pass that on.
+    """
+    is_own, spent = F.col("weight") == 0, []
+    if known:
+        earlier = _told_by_themselves(known, merges)
+        if not is_small(earlier):
+            spent.append(heard := materialize(heard))
+        hearers = heard.select("node").distinct()
+        heard = heard.unionByName(earlier.join(hearers, "node", "left_semi"))
+    changes = [moved(m(F.col(name)), m(F.when(is_own, F.col(name)))) for name, m in merges.items()]
+    merged = _merged(heard, merges, reduce(or_, changes).alias("moving"))
+    result = materialize_and_count(merged, F.col("moving"))
+    discard(*spent)
+    return result
+
+
+def _paths_of_doubling_length(edges: DataFrame) -> Iterator[DataFrame | None]:
+    """The ends of the paths of exactly 2, 4, 8, ... edges while they stay few, and then None.
+
+    Each table is freed when the next is made, or when the generator is closed.
+    """
     budget = SHORTCUT_ROWS_PER_EDGE * edges.count()
-    paths = edges.select("src", "dst", "weight")
-    while 0 < _two_step_paths(paths) <= budget:
-        first, second = paths.toDF("src", "via", "first"), paths.toDF("via", "dst", "second")
-        halves = join_lookup(first, second, ["via"])
-        weight = F.max(F.col("first") + F.col("second")).alias("weight")
-        paths = materialize(halves.groupBy("src", "dst").agg(weight))
-        yield paths
+    paths, stored = edges.select("src", "dst", "weight"), []
+    try:
+        while 0 < _two_step_paths(paths) <= budget:
+            first, second = paths.toDF("src", "via", "first"), paths.toDF("via", "dst", "second")
+            weight = F.max(F.col("first") + F.col("second")).alias("weight")
+            halves = join_pairs(first, second, ["via"])
+            paths = materialize(halves.groupBy("src", "dst").agg(weight))
+            discard(*stored)
+            stored = [paths]
+            yield paths
+        while True:
+            yield None
+    finally:
+        discard(*stored)
 
 
 def _two_step_paths(edges: DataFrame) -> float:

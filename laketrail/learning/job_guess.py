@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.mapping import location_usage
 from laketrail.operators.runs import cluster_ties, listed_clusters
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import join_fanout, join_lookup
 from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize, materialize_and_measure
 
@@ -118,7 +118,7 @@ def _best_jobs(traits: DataFrame, tier: int, earlier: DataFrame, profiles: DataF
     vectors = signed.drop("cluster_id").distinct()
     is_newest = F.col("tier").eqNullSafe(tier)
     pair, product = ["signature", "job_id"], (F.col("weight") * F.col("share")).alias("product")
-    hits = join_lookup(vectors.where(is_newest), profiles, _TRAIT).select(*pair, product)
+    hits = join_fanout(vectors.where(is_newest), profiles, _TRAIT).select(*pair, product)
     candidates = hits.select(*pair).union(earlier.join(clusters, "cluster_id").select(*pair))
     others = join_lookup(candidates.distinct(), vectors.where(~is_newest), ["signature"])
     winners = (

@@ -7,15 +7,12 @@ the same tables stand close together. Equal stretches of that line are the batch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.graph.propagation import endpoints, relax, settle, with_ends, with_own_links
+from laketrail.graph.propagation import endpoints, settle
 from laketrail.graph.relays import member
 from laketrail.operators.upgrade import job_groups, job_layers
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.windows import with_group_totals, with_sum_before
-from laketrail.sources.scratch import materialize
-
-# Communities hardly change after this many votes, and any communities give a valid plan.
-VOTES = 3
+from laketrail.sources.scratch import discard, materialize, materialize_and_measure
 
 
 def balanced_batches(mapping: DataFrame, batch_size: int) -> DataFrame:
@@ -30,7 +27,7 @@ def balanced_batches(mapping: DataFrame, batch_size: int) -> DataFrame:
     jobs = materialize(jobs.join(job_groups(mapping), "job_id"))
     uses = mapping.select("job_id", "table_id").distinct()
     communities = _communities(join_lookup(uses, jobs, ["job_id"]).select("unit", "table_id"))
-    batched = materialize(_cut(jobs, _places(communities, unit_graph), batch_size))
+    batched = materialize(_cut(jobs, _places(communities, jobs, unit_graph), batch_size))
 
     batch = F.col("batch")
     tables = with_group_totals(
@@ -53,38 +50,43 @@ def _communities(uses: DataFrame) -> DataFrame:
     """Label propagation: tables adopt their units' commonest label, then units their tables'.
 
     A table's vote is shared among its units, so a table that everyone reads ties no one together.
+    Voting goes on for as long as it raises the votes that units have for their own community.
     """
 
     def commonest(votes: DataFrame, voter: str) -> DataFrame:
         totals = votes.groupBy(voter, "community").agg(F.sum("vote").alias("votes"))
         winner = F.max_by("community", F.struct("votes", "community"))
-        return totals.groupBy(voter).agg(winner.alias("community"))
+        return totals.groupBy(voter).agg(winner.alias("community"), F.max("votes").alias("support"))
 
     whole_vote = F.ceil(1e6 / F.count("*"))
     ties = materialize(with_group_totals(uses.distinct(), ["table_id"], vote=whole_vote))
     labels = ties.select("unit").distinct().withColumn("community", F.xxhash64("unit"))
-    for _ in range(VOTES):
+    support, spent = -1, []
+    while True:
         tables = commonest(join_lookup(ties, labels, ["unit"]), "table_id")
-        labels = materialize(commonest(join_lookup(ties, tables, ["table_id"]), "unit"))
-    return labels
-
-
-def _places(communities: DataFrame, unit_graph: DataFrame) -> DataFrame:
+        voted, measures = materialize_and_measure(
+            commonest(join_lookup(ties, tables, ["table_id"]), "unit"),
+            support=F.coalesce(F.sum("support"), F.lit(0)),
+        )
+        if measures["support"] <= support:
+            discard(voted)
+            return labels.select("unit", "community")
+        discard(*spent)
+        labels, support, spent = voted, measures["support"], [voted]
+
+
+def _places(communities: DataFrame, jobs: DataFrame, unit_graph: DataFrame) -> DataFrame:
     """Each unit's ``place`` in line: its community's, or that of a later unit that feeds it.
 
-    Communities are ranked by how deep they lie, which spares most units that move.
+    Communities are ranked by the last wave among their units, which spares most units that move.
     """
-    units = communities.select(member("unit").alias("node"), "community")
-    between = with_ends(unit_graph, units, "community").select("src_community", "dst_community")
-    between = between.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    start = units.select(F.col("community").alias("node"), F.lit(0).alias("depth")).distinct()
-    deeper = {"depth": F.max(F.col("depth") + F.col("weight"))}
-    depths = relax(start, with_own_links(between, start), deeper).toDF("community", "depth")
+    waves = jobs.where(F.col("job_id") == F.col("unit")).select("unit", "wave")
+    units = with_group_totals(communities.join(waves, "unit"), ["community"], depth=F.max("wave"))
     # One number that sorts by depth first and by community second.
-    place = F.shiftleft(F.col("depth").cast("long"), 56) + F.shiftrightunsigned("community", 8)
-    wanted = join_lookup(units, depths, ["community"]).select("node", place.alias("place"))
+    place = F.shiftleft(F.col("depth").cast("long"), 32) + F.shiftrightunsigned("community", 32)
+    wanted = units.select(member("unit").alias("node"), place.alias("place"))
     relays = endpoints(unit_graph).where("node.relay").withColumn("place", F.lit(0))
-    places = settle(materialize(wanted.unionByName(relays)), unit_graph, {"place": F.max("place")})
+    places = settle(wanted.unionByName(relays), unit_graph, {"place": F.max})
     return places.where(~F.col("node.relay")).select(F.col("node.id").alias("unit"), "place")
 
 

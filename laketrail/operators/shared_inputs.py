@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.requests import is_read
-from laketrail.relational.joins import join_lookup, join_pairs
+from laketrail.relational.joins import join_fanout, join_lookup, join_pairs
 from laketrail.relational.windows import with_group_totals, with_tail_sums
 from laketrail.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def similar_jobs(mapping: DataFrame, min_similarity: float = 0.5, min_shared: in
     reads = inputs.select("job_id", "table_id")
     n_shared = F.col("n_shared")
     return (
-        join_lookup(candidates, reads, ["job_id"])
+        join_fanout(candidates, reads, ["job_id"])
         .join(reads.toDF("other_job_id", "table_id"), ["other_job_id", "table_id"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))

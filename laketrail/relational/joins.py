@@ -20,6 +20,9 @@ from laketrail.sources.scratch import materialize, materialize_and_measure
 SALTS_WITH_ADAPTIVE_SPLITS = 4
 SALTS_ALONE = 64
 
+# A lookup may repeat a fact this often before its key is dealt out in tiles.
+MAX_LOOKUP_ROWS = 64
+
 # The pairs of a hot key are made in square tiles of this many rows a side, this many to a task.
 TILE_ROWS = 256
 TILES_PER_TASK = 64
@@ -29,7 +32,12 @@ MAX_INLINE_FRAGMENTS = 64
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the planner's statistics put the frame within the session's broadcast limit."""
+    """Whether the planner's statistics put the frame within the session's broadcast limit.
+
+    Spark Connect shows no statistics, so there every frame counts as large.
+    """
+    if not hasattr(frame, "_jdf"):
+        return False
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -61,6 +69,23 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how)
 
 
+def join_fanout(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a table that has few rows for most keys, but may have very many for some.
+
+    The facts are computed only once, and the lookup is read several times. Streams can't be stored
+    in between, and are spread by their files instead.
+    """
+    sizes = (lookup.coalesce(1) if is_small(lookup) else lookup).groupBy(*keys).count()
+    wide = sizes.where(F.col("count") > MAX_LOOKUP_ROWS).select(*keys)
+    if facts.isStreaming or wide.isEmpty():
+        return join_lookup(facts, lookup, keys)
+    wide = materialize(wide)
+    flagged = materialize(flag_matches(facts, wide, keys, "_wide"))
+    few = join_lookup(flagged.where("NOT _wide"), lookup, keys)
+    wide_lookup = materialize(join_lookup(lookup, wide, keys, "left_semi"))
+    return few.unionByName(join_pairs(flagged.where("_wide"), wide_lookup, keys)).drop("_wide")
+
+
 def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for results that are pairs, where a key may have many rows on both sides.
 

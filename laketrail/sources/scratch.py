@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from laketrail.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="laketrail-"))
     return context.getCheckpointDir()
@@ -63,7 +65,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    written = spark.read.schema(frame.schema).parquet(folder)
+    _folders[written] = folder
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read any more."""
+    for table in tables:
+        file_system, path = folders.hadoop_path(table.sparkSession, _folders.pop(table))
+        file_system.delete(path, True)
 
 
 def materialize_and_measure(

@@ -3,13 +3,16 @@
 from collections import Counter, defaultdict
 from functools import cache, partial
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from laketrail.graph import relays
+from laketrail.graph import propagation, relays
 from laketrail.operators import batches, dependencies, shared_inputs, upgrade
+from laketrail.session import settings
 from tests.building import mapping_frame
 from tests.comparing import multiset, records, side_by_side, tuples
 
@@ -187,6 +190,37 @@ def test_batches_follow_the_teams_that_one_lookup_table_connects(spark, tmp_path
     assert {(row["n_batch_jobs"], row["n_shared_tables"]) for row in rows} == {(10, 1)}
 
 
+def test_a_long_chain_of_teams_is_cut_team_by_team(spark, tmp_path):
+    teams = [range(10 * team, 10 * team + 10) for team in range(12)]
+    reads = [(job, 100 + team[own]) for team in teams for job in team for own in range(4)]
+    writes = [(team[0], number) for number, team in enumerate(teams)]
+    reads += [(team[0], number) for number, team in enumerate(teams[1:])]
+    rows = records(batches_of_ten(mapping_frame(spark, tmp_path, reads, writes)))
+    assert {row["job_id"]: row["batch"] for row in rows} == {job: job // 10 for job in range(120)}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "40k"])
+def test_only_what_still_moves_is_sent_and_written(spark, monkeypatch, broadcast_limit):
+    written, materialize = [], propagation.materialize_and_count
+
+    def count_rows(frame, where):
+        result = materialize(frame, where)
+        written.append(result[0].count())
+        return result
+
+    monkeypatch.setattr(propagation, "materialize_and_count", count_rows)
+    chain_and_pairs = spark.range(40_000).where("id < 12 OR id > 12 AND id % 2 = 0")
+    edges = chain_and_pairs.selectExpr("id AS src", "id + 1 AS dst")
+    start = propagation.endpoints(edges).withColumn("depth", F.lit(0))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        depths = propagation.settle(start, edges, {"depth": lambda d: F.max(d + F.col("weight"))})
+    assert tuples(depths.where("depth > 1")) == {(node, node): 1 for node in range(2, 13)}
+    assert written[0] == depths.count() > 39_000 and max(written[1:]) < 10
+    assert len(set(shared.iterdir()) - before) <= propagation.PASSES_PER_FOLD
+
+
 def test_a_table_of_very_many_writers_and_readers_pairs_none_of_them(spark, tmp_path):
     n = 20_000
     writes, reads = [(job, 0) for job in range(2 * n)], [(job, 0) for job in range(n, 3 * n)]
