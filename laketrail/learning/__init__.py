@@ -1 +1,4 @@
 """Models that are fitted to the logs. The same input always gives the same result."""
+
+# As a number of iterations, this leaves the end of a fit to its tolerance.
+UNLIMITED = 2**31 - 1

@@ -1,17 +1,25 @@
 """Tell job clusters from interactive ones by how they use storage."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions import requests, times
+from laketrail.learning import UNLIMITED
 from laketrail.operators.logs import field
 from laketrail.operators.runs import listed_clusters
 from laketrail.relational.joins import flag_matches
 from laketrail.relational.projection import compute_once
 from laketrail.sources.scratch import materialize_and_measure
 
+# The fit ends when the loss falls by less than this share of what it was at first.
+TOLERANCE = 1e-4
+
+logger = logging.getLogger(__name__)
+
 
 def classify_clusters(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Each platform cluster with the probability, from its behaviour, that a run names it.
@@ -83,7 +91,11 @@ def _fit(examples: DataFrame, features: list[str]) -> Column:
         array_to_vector(F.array(*features)).alias("features"),
         F.col("is_listed").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(vectors)
+    model = LogisticRegression(regParam=0.02, maxIter=UNLIMITED, tol=TOLERANCE).fit(vectors)
+    # The optimiser also gives up, silently, when it finds no step.
+    losses = model.summary.objectiveHistory
+    if len(losses) > 1 and losses[-2] - losses[-1] > TOLERANCE * losses[0]:
+        logger.warning("the fit ended while its loss still fell, from %g to %g", *losses[-2:])
     weights = model.coefficients.toArray().round(6).tolist()
     margin = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(0.0))
     return 1 / (1 + F.exp(-margin - round(model.intercept, 6)))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laketrail.learning import UNLIMITED
 from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize, materialize_and_count
 
@@ -14,6 +15,9 @@ COUNTS = ["n_reads", "n_writes", "n_reader_jobs", "n_writer_jobs"]
 POINTS_PER_TASK = 250_000
 SEED = 7
 
+# The fit ends when no centre moves further than this.
+TOLERANCE = 0.01
+
 
 def segment_tables(profile: DataFrame, n_segments: int = 5) -> DataFrame:
     """Each used table of ``table_usage_profile`` with its segment and its distance to the mean.
@@ -43,8 +47,8 @@ def _centres(tables: DataFrame, point: Column, n_segments: int) -> list[list[flo
         .sortWithinPartitions(*COUNTS)
         .select(array_to_vector(point).alias("features"), "count")
     )
-    model = KMeans(k=n_segments, seed=SEED, weightCol="count", maxIter=20, tol=0.01).fit(ordered)
-    return [centre.round(9).tolist() for centre in model.clusterCenters()]
+    means = KMeans(k=n_segments, seed=SEED, weightCol="count", maxIter=UNLIMITED, tol=TOLERANCE)
+    return [centre.round(9).tolist() for centre in means.fit(ordered).clusterCenters()]
 
 
 def _distance(point: Column, other: Column) -> Column:

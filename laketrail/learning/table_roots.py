@@ -8,28 +8,38 @@ the folder below it are spelled, how deep it lies, and whether tables lie beside
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions import paths, uris
+from laketrail.functions import paths, requests, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.logs import field, located_requests
 from laketrail.operators.mapping import deepest_tables
-from laketrail.relational.joins import join_lookup
+from laketrail.relational.joins import flag_matches, join_lookup
 from laketrail.sources.scratch import materialize, materialize_and_measure
 
-# The storage operations whose URI always names a file and never a folder.
-FILE_OPERATIONS = ("ReadFile", "GetBlob", "CreatePathFile", "AppendFile", "FlushFile", "PutBlob")
-
 _CONTAINER = ["storage_account", "storage_container"]
 _FOLDER = [*_CONTAINER, "folder"]
+_ROOT = [*_CONTAINER, "root_path"]
 
 
-def discover_roots(logs: DataFrame, resolved: DataFrame) -> DataFrame:
+def discover_roots(logs: DataFrame, resolved: DataFrame, hide_every: int | None) -> DataFrame:
     """Proposed table roots for the logged files that lie in none of ``resolved_locations``.
 
-    Each comes with the folders and requests it covers, the model's mean confidence, and
-    ``found_by_markers``, which is false where the marker rule would never have given this root.
+    ``n_files`` counts the distinct files below each. As a check, the model isn't shown the
+    locations whose least table id is divisible by ``hide_every``, and ``is_hidden`` marks the
+    proposals that found one of them again.
     """
-    roots = materialize(resolved.where(F.col("table_path") != "").select(*LOCATION_KEY).distinct())
+    hidden = F.min("table_id") % hide_every == 0 if hide_every else F.lit(False)
+    tables = resolved.where(F.col("table_path") != "").groupBy(*LOCATION_KEY)
+    locations = materialize(tables.agg(hidden.alias("hidden")))
     folders = materialize(_file_folders(logs))
+    proposed = _proposals(folders, locations.where("NOT hidden").drop("hidden"))
+    above = folders.withColumn("root_path", F.explode(paths.prefixes(F.col("folder"))))
+    sizes = above.groupBy(*_ROOT).agg(F.sum("n_files").alias("n_files"))
+    held_out = locations.where("hidden").withColumnRenamed("table_path", "root_path")
+    return flag_matches(sizes.join(proposed, _ROOT), held_out, _ROOT, "is_hidden")
+
+
+def _proposals(folders: DataFrame, roots: DataFrame) -> DataFrame:
+    """The likeliest root of each folder that lies in no known one, without repeats."""
     owners = deepest_tables(folders.select(*_FOLDER), roots)
     is_root = F.col("is_root")
     candidates, totals = materialize_and_measure(
@@ -44,33 +54,21 @@ def discover_roots(logs: DataFrame, resolved: DataFrame) -> DataFrame:
     model = clues.where(is_root.isNotNull()).groupBy("clue").agg(F.log(ratio).alias("evidence"))
     scored = (
         join_lookup(clues.where(is_root.isNull()), model, ["clue"], "left")
-        .groupBy(*_FOLDER, "n_requests", "marker_path", "root_path")
-        .agg(F.exp(F.round(F.coalesce(F.sum("evidence"), F.lit(0)), 9)).alias("likelihood"))
-    )
-    chosen = scored.groupBy(*_FOLDER, "n_requests", "marker_path").agg(
-        F.max(F.struct("likelihood", "root_path"))["root_path"].alias("root_path"),
-        (F.max("likelihood") / F.sum("likelihood")).alias("confidence"),
-    )
-    return chosen.groupBy(*_CONTAINER, "root_path").agg(
-        F.count("*").alias("n_folders"),
-        F.sum("n_requests").alias("n_requests"),
-        F.round(F.avg("confidence"), 6).alias("confidence"),
-        F.max(F.col("marker_path").eqNullSafe(F.col("root_path"))).alias("found_by_markers"),
+        .groupBy(*_FOLDER, "root_path")
+        .agg(F.round(F.coalesce(F.sum("evidence"), F.lit(0)), 9).alias("evidence"))
     )
+    likeliest = F.max(F.struct("evidence", "root_path"))["root_path"].alias("root_path")
+    return scored.groupBy(*_FOLDER).agg(likeliest).select(*_ROOT).distinct()
 
 
 def _file_folders(logs: DataFrame) -> DataFrame:
-    """The decoded folders that directly hold logged files."""
-    folder = paths.percent_decoded(paths.parent(uris.file_key(F.col("file_path"))))
-    return (
-        located_requests(logs.where(field("operation_name").isin(*FILE_OPERATIONS)), folder=folder)
-        .where(F.col("storage_container").isNotNull() & (F.col("folder") != ""))
-        .groupBy(*[F.lower(name).alias(name) for name in _CONTAINER], "folder")
-        .agg(
-            F.count("*").alias("n_requests"),
-            paths.percent_decoded(F.max("table_path")).alias("marker_path"),
-        )
-    )
+    """The decoded folders that directly hold files whose contents anyone read or wrote."""
+    transfers = logs.where(field("operation_name").isin(*requests.ACCESS_MODES))
+    key = paths.percent_decoded(uris.file_key(F.col("file_path")))
+    container = [F.lower(name).alias(name) for name in _CONTAINER]
+    files = located_requests(transfers, key=key).select(*container, "key").dropna().distinct()
+    folders = files.groupBy(*_CONTAINER, paths.parent(F.col("key")).alias("folder"))
+    return folders.agg(F.count("*").alias("n_files")).where(F.col("folder") != "")
 
 
 def _candidates(folders: DataFrame, roots: DataFrame) -> DataFrame:
@@ -91,14 +89,9 @@ def _candidates(folders: DataFrame, roots: DataFrame) -> DataFrame:
         "siblings": F.coalesce("count", F.lit(0)) > own_table,
     }
     named_clues = [F.concat_ws(":", F.lit(name), clue) for name, clue in clues.items()]
-    return join_lookup(options, siblings, [*_CONTAINER, "parent"], "left").select(
-        *_FOLDER,
-        "n_requests",
-        "marker_path",
-        root,
-        (root == known_root).alias("is_root"),
-        F.array(*named_clues).alias("clues"),
-    )
+    known = join_lookup(options.where(root != ""), siblings, [*_CONTAINER, "parent"], "left")
+    is_root = (root == known_root).alias("is_root")
+    return known.select(*_FOLDER, root, is_root, F.array(*named_clues).alias("clues"))
 
 
 def _shape(name: Column) -> Column:

@@ -30,7 +30,9 @@ def run_volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     return anomalies.run_volume_anomalies(mapping.run_table_map(*Tables(spark, source).lineage))
 
 
-def table_root_discovery(spark: SparkSession, source: Source) -> DataFrame:
-    """Proposed folders of unregistered tables, learned from where the registered ones begin."""
+def table_root_discovery(
+    spark: SparkSession, source: Source, hide_every: int | None = 5
+) -> DataFrame:
+    """Proposed folders of unregistered tables, and of held-out ones as a check."""
     resolved = lookups.resolved_locations(spark, source)
-    return table_roots.discover_roots(Tables(spark, source).logs, resolved)
+    return table_roots.discover_roots(Tables(spark, source).logs, resolved, hide_every)

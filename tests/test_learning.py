@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from laketrail.learning import cluster_kinds, job_guess, segments, table_roots
-from laketrail.plans import lookups, models
+from laketrail.learning import cluster_kinds, job_guess, segments
+from laketrail.plans import models
 from laketrail.plans.tables import Tables
 from tests.building import cluster, log_row, run, table, write_tables
 from tests.comparing import multiset, records, stated, tuples
@@ -138,21 +140,62 @@ def test_a_single_used_table_is_its_own_segment(spark, tmp_path):
     assert tuples(models.table_usage_segments(spark, tmp_path)) == {(1, 1, 0, 1, 0, 0, 0.0): 1}
 
 
+def test_fits_end_by_their_tolerance(spark, large_sample, monkeypatch, caplog):
+    limits_and_models = []
+    fit = Estimator.fit
+
+    def record(estimator, rows):
+        limits_and_models.append((estimator.getMaxIter(), fit(estimator, rows)))
+        return limits_and_models[-1][1]
+
+    monkeypatch.setattr(Estimator, "fit", record)
+    models.table_usage_segments(spark, large_sample)
+    models.cluster_kind_classifier(spark, large_sample)
+    (means_limit, means), (regression_limit, regression) = limits_and_models
+    assert means_limit > 1000 * means.summary.numIter
+    assert regression_limit > 1000 * regression.summary.totalIterations
+    assert "the fit ended" not in caplog.text
+
+
 def test_roots_of_tables_hidden_from_the_inventory_are_found_again(spark, large_sample):
-    resolved = lookups.resolved_locations(spark, large_sample)
-    hidden = F.crc32("table_path") % 4 == 0
-    roots = table_roots.discover_roots(Tables(spark, large_sample).logs, resolved.where(~hidden))
-    used = {event["table_id"] for event in stated("table_access_events", large_sample)}
-    wanted = {row[2:] for row in tuples(resolved.where(hidden)) if row[0] in used}
-    assert len(wanted & {row[:3] for row in tuples(roots)}) >= 0.9 * len(wanted) >= 100
+    def place(row, path):
+        return f"{row['storage_account']}/{row['storage_container']}".lower() + f"/{path}/"
+
+    def folders_above(path):
+        return {path[: i + 1] for i, char in enumerate(path) if char == "/"}
+
+    rows = sorted(stated("resolved_locations", large_sample), key=lambda row: -row["table_id"])
+    located = [row for row in rows if row["table_path"]]
+    least_ids = {place(row, row["table_path"]): row["table_id"] for row in located}
+    requests = stated("located_rows", large_sample)
+    files = {
+        place(row, unquote("/".join(row["segments"][2:])))[:-1]
+        for row in requests
+        if row["access_mode"] and row["storage_container"]
+    }
+    n_files = Counter(folder for file in files for folder in folders_above(file))
+    hidden = {folder for folder, least in least_ids.items() if least % 5 == 0 and n_files[folder]}
+    unmarked = hidden - {place(row, unquote(row["table_path"] or "")) for row in requests}
+
+    proposals = records(models.table_root_discovery(spark, large_sample))
+    found = {place(row, row["root_path"]): (row["n_files"], row["is_hidden"]) for row in proposals}
+    assert found == {folder: (n_files[folder], folder in hidden) for folder in found}
+    assert found.keys() & least_ids.keys() <= hidden
+    around = {folder for location in least_ids for folder in folders_above(location)}
+    related = [root for root in found if root in around or folders_above(root) & least_ids.keys()]
+    n_found = len(hidden & found.keys())
+    assert n_found >= 0.9 * len(hidden) >= 90
+    assert n_found >= 0.85 * len(related)
+    assert len(unmarked & found.keys()) >= 0.5 * len(unmarked)
 
 
 def test_roots_are_learned_for_layouts_without_any_marker(spark, tmp_path):
-    paths = [f"db/t{n}/2023/{month:02}/data.avro" for n in range(6) for month in (5, 6)]
+    paths = [f"db/t{n}/2023/{month:02}/data.avro" for n in range(1, 8) for month in (5, 6, 6)]
     write_tables(
         tmp_path,
         read_logs=[*map(log_row, paths), log_row(uri=None), log_row("loose.avro")],
-        metastore_inventory=map(table, range(5)),
+        metastore_inventory=map(table, range(1, 7)),
     )
-    roots = models.table_root_discovery(spark, tmp_path).drop("confidence")
-    assert tuples(roots) == {("lake", "raw", "db/t5", 2, 2, False): 1}
+    unregistered, hidden = ("lake", "raw", "db/t7", 2, False), ("lake", "raw", "db/t5", 2, True)
+    assert tuples(models.table_root_discovery(spark, tmp_path)) == {unregistered: 1, hidden: 1}
+    assert tuples(models.table_root_discovery(spark, tmp_path, None)) == {unregistered: 1}
