@@ -33,6 +33,12 @@ def feed_url(zone: str) -> Column:
     return F.format_string(FEED_URL, *blanks, "account_name")
 
 
+def zone_of(source_file: Column) -> Column:
+    """How the host name in a log file's address ends; null if that is no feed's address."""
+    zone = F.regexp_extract(source_file, r"^abfss://insights-logs-[^/@]*@[^/.]*\.dfs\.([^/]*)/", 1)
+    return F.nullif(zone, F.lit(""))
+
+
 def monitored_account(source_file: Column) -> Column:
     """The account whose requests a log file holds; ``''`` if its address doesn't say."""
     return F.regexp_extract(source_file, "/storageAccounts/([^/]*)/", 1)

@@ -9,14 +9,16 @@ from laketrail.functions.json_text import is_json_object
 from laketrail.operators.logs import field, select_typed
 from laketrail.relational.projection import compute_once
 from laketrail.sources.feeds import feed_addresses
+from laketrail.sources.scratch import materialize
 
 
-def feed_coverage(logs: DataFrame, accounts: DataFrame, zone: str) -> DataFrame:
+def feed_coverage(logs: DataFrame, accounts: DataFrame, zone: str | None = None) -> DataFrame:
     """Each monitored account's two feed addresses, with the files and rows loaded from them."""
+    totals = F.count("*").alias("n_rows"), F.max("processing_time").alias("last_loaded")
+    files = materialize(logs.groupBy("feed", "source_file").agg(*totals))
+    usual_zone = F.mode(log_files.zone_of(F.col("source_file")), deterministic=True)
+    zone = zone or files.agg(usual_zone).first()[0] or log_files.PUBLIC_ZONE
     feeds = feed_addresses(accounts, zone)
-    files = logs.groupBy("feed", "source_file").agg(
-        F.count("*").alias("n_rows"), F.max("processing_time").alias("last_loaded")
-    )
     # Every feed address ends alike, so a file names the addresses under which it can lie.
     leads = paths.prefixes(F.col("source_file"), log_files.FEED_URL_END)
     loaded = (

@@ -6,10 +6,11 @@ from laketrail.operators import feed_health, feed_lines
 from laketrail.plans.tables import Source, Tables
 
 
-def feed_coverage(
-    spark: SparkSession, source: Source, zone: str = "example.windows.net"
-) -> DataFrame:
-    """How much of each monitored account's feeds is loaded. ``zone`` is how host names end."""
+def feed_coverage(spark: SparkSession, source: Source, zone: str | None = None) -> DataFrame:
+    """How much of each monitored account's feeds is loaded.
+
+    ``zone`` is how host names end: by default as in most loaded files, or else the public zone.
+    """
     tables = Tables(spark, source)
     return feed_health.feed_coverage(tables.logs, tables["monitored_accounts"], zone)
 
