@@ -5,22 +5,24 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.functions.log_files import FEEDS, PUBLIC_ZONE
+from laketrail.functions.sql import register_functions
 from laketrail.plans import reports
 from laketrail.session import build_session
-from laketrail.sources import scratch
+from laketrail.sources import folders, scratch
 from laketrail.sources.feeds import Feed, account_feeds
 from laketrail.sources.inputs import CatalogInputs, FolderInputs, Inputs
-from laketrail.sources.probe import probe_storage
 from laketrail.sources.warehouse import Warehouse
-from laketrail.streaming import ingest, jobs, redelivery
+from laketrail.streaming import growing_files, ingest, jobs, redelivery
 
 _LOADERS = {
     "append": ingest.ingest_and_count,
+    "growing": partial(ingest.ingest_and_count, load=growing_files.ingest_growing),
     "merge": redelivery.merge_deliveries,
     "dry-run": ingest.dry_run,
 }
@@ -59,14 +61,30 @@ def _access_times(spark: SparkSession, arguments: Namespace) -> None:
 
 def _map(spark: SparkSession, arguments: Namespace) -> None:
     """Load new files, check the lookup tables, and publish the job-to-table mapping."""
-    output = Warehouse(*arguments.warehouse).table("job_table_map")
+    output = _warehouse(arguments).table("job_table_map")
     result = jobs.run_mapping_job(spark, _feeds(spark, arguments), _inputs(arguments), output)
     _deliver(result.rows, arguments)
 
 
-def _probe(spark: SparkSession, arguments: Namespace) -> None:
-    """List, read and copy from a table, so that its account has something to log."""
-    print(probe_storage(spark, arguments.table, arguments.copy, arguments.where))
+def _plan(spark: SparkSession, arguments: Namespace) -> None:
+    """Load new files, and publish the mapping, the jobs' waves and each table's upgrade plan."""
+    outputs = jobs.PlanTables.of(_warehouse(arguments))
+    result = jobs.run_planning_job(spark, _feeds(spark, arguments), _inputs(arguments), outputs)
+    _deliver(result.rows, arguments)
+
+
+def _sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a SQL query that may call the parsing rules, such as parse_table_path(uri)."""
+    register_functions(spark)
+    if arguments.folder or arguments.schema:
+        for name in ("read_logs", "write_logs"):
+            _inputs(arguments).table(spark, name).createOrReplaceTempView(name)
+            scratch.on_leaving_scope(partial(spark.catalog.dropTempView, name))
+    _deliver(spark.sql(arguments.query), arguments)
+
+
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(*arguments.warehouse, arguments.format)
 
 
 def _inputs(arguments: Namespace) -> Inputs:
@@ -79,7 +97,7 @@ def _inputs(arguments: Namespace) -> Inputs:
 
 
 def _feeds(spark: SparkSession, arguments: Namespace) -> list[Feed]:
-    warehouse = Warehouse(*arguments.warehouse)
+    warehouse = _warehouse(arguments)
     named = [
         Feed.into(warehouse, name, folder)
         for name in FEEDS
@@ -93,7 +111,7 @@ def _feeds(spark: SparkSession, arguments: Namespace) -> list[Feed]:
 
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
-        rows.write.parquet(arguments.output)
+        folders.write(rows, arguments.output, [], arguments.format)
     else:
         rows.show(truncate=60)
 
@@ -118,6 +136,7 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--table", **assignments, help="the full name of an input outside --schema")
     tables.add_argument("--mapping", help="a published mapping, to use instead of computing it")
     tables.add_argument("--output", help="a new folder for the result; else its top is printed")
+    tables.add_argument("--format", default="parquet", help="the file format of the outputs")
 
     feeds = ArgumentParser(add_help=False, parents=[tables])
     feeds.add_argument(
@@ -147,8 +166,6 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, feeds).add_argument("--mode", choices=_LOADERS, default="append")
     command("access-times", _access_times, feeds).add_argument("--since", required=True)
     command("map", _map, feeds)
-    probe = command("probe", _probe)
-    probe.add_argument("table", help="the folder of a Parquet table in the monitored account")
-    probe.add_argument("copy", help="another folder there, to which one row is appended")
-    probe.add_argument("--where", default="true", help="a SQL condition for the read")
+    command("plan", _plan, feeds)
+    command("sql", _sql, tables).add_argument("query", help="may name read_logs and write_logs")
     return parser

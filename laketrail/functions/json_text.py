@@ -18,6 +18,14 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# A pattern can follow brackets only to a fixed depth. An identity has five levels.
+MAX_KEPT_DEPTH = 64
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# No JSON text holds this character unescaped.
+_CUT = "\x01"
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one JSON object, whatever its members. Never null."""
@@ -38,6 +46,32 @@ def any_object(text: Column, schema: StructType) -> Column:
     return _parse(text, schema, read)
 
 
+def with_source_texts(text: Column, nested: str) -> Column:
+    """An object's text, changed so that its members' values are parsed just as they are written.
+
+    Into a text field, ``from_json`` writes numbers and objects anew: ``1.50`` becomes ``1.5``. So
+    each such member, also of the member object ``nested``, is repeated with its source as a string,
+    and the parser keeps the later of the two. The first is still parsed, so bad JSON stays bad.
+    From a value nested deeper than ``MAX_KEPT_DEPTH`` on, the text is left as it is.
+    """
+    container = "(?!)"
+    for _ in range(MAX_KEPT_DEPTH):
+        container = rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{container})*+[}}\]]'
+    spelling = "".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in nested)
+    key, ending = rf"{_STRING}\s*+:\s*+", r"(?![\w.+-])"
+    unchanged = rf"{_STRING}|(?:-?[1-9][0-9]*+|0|null|true|false){ending}"
+    skipped = rf'(?:[\s{{}},]++|"{spelling}"\s*+:\s*+\{{|{key}(?:{unchanged}))*+'
+    pattern = rf"\G{skipped}({key})({container}|[\w.+-]++)"
+
+    def quoted_if_source(piece: Column, place: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(piece)), F.lit("[]"))
+        return F.when(place % 2 == 0, piece).otherwise(quoted)
+
+    pieces = F.split(F.regexp_replace(text, pattern, f"$0,$1{_CUT}$2{_CUT}"), _CUT)
+    repeated = F.array_join(F.transform(pieces, quoted_if_source), "")
+    return F.when(text.contains(_CUT), text).otherwise(repeated)
+
+
 def _parse(text: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
     element = StructType([*schema.fields, StructField(_MARKER, StringType())])
     envelope = StructType().add("values", ArrayType(element)).add("misfit", StringType())

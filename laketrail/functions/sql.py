@@ -3,9 +3,10 @@
 Their bodies are SQL, which Spark inlines into the calling query, so no row goes through Python.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from laketrail.functions.requests import CLUSTER_ID_PATTERN
+from laketrail.functions.requests import CLUSTER_ID_PATTERN, PLATFORM_AGENT, READ_OPERATION
+from laketrail.functions.times import OFFSET_PATTERN, TIME_PATTERN
 from laketrail.functions.uris import SCHEME_PATTERN, TABLE_MARKERS
 
 _BEFORE_MARKER = " ".join(
@@ -23,8 +24,23 @@ DEFINITIONS = {
     "parse_storage_container": "nullif(split_part(parse_file_path(text), '/', 2), '')",
     "table_path_of_file": f"regexp_extract(CASE {_BEFORE_MARKER} END, '(?s)^[^/]*/[^/]*/(.*)/')",
     "parse_table_path": "table_path_of_file(parse_file_path(text))",
+    "parse_event_time": (
+        f"CASE WHEN text RLIKE r'{TIME_PATTERN}' THEN convert_timezone("
+        f"'UTC' || regexp_extract(text, r'{OFFSET_PATTERN}'), 'UTC',"
+        " try_cast(text AS timestamp_ntz)) END"
+    ),
 }
 
+PARSED_READS = """
+    SELECT parse_event_time(time) AS event_time, category, operationName AS operation_name,
+        substring_index(properties.clientRequestId, '--', 1) AS cluster_id_prefix, uri,
+        parse_storage_account(uri) AS storage_account,
+        parse_storage_container(uri) AS storage_container, parse_table_path(uri) AS table_path
+    FROM IDENTIFIER(:log_table)
+    WHERE operationName = :operation AND contains(lower(properties.userAgentHeader), :agent)
+        AND parse_cluster_id(properties.clientRequestId) IS NOT NULL
+"""
+
 
 def register_functions(spark: SparkSession) -> None:
     """Make the functions of ``DEFINITIONS`` available to the session's SQL."""
@@ -32,3 +48,10 @@ def register_functions(spark: SparkSession) -> None:
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS STRING RETURN {body}"
         )
+
+
+def parsed_reads(spark: SparkSession, log_table: str) -> DataFrame:
+    """Clusters' file reads in the log table or view of this name, parsed by those functions."""
+    register_functions(spark)
+    values = {"log_table": log_table, "operation": READ_OPERATION, "agent": PLATFORM_AGENT}
+    return spark.sql(PARSED_READS, values)

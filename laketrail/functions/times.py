@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _USUAL_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d+Z\z"
-_ANY_TIME = r"^ *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
-_OFFSET = r":[\d.]+([+-][\d:]+)"
+TIME_PATTERN = r"^ *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
+OFFSET_PATTERN = r":[\d.]+([+-][\d:]+)"
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -21,9 +21,9 @@ def event_time(text: Column) -> Column:
     cast ignores a zone offset, so that is applied separately to the few values that have one.
     """
     wall_clock = text.try_cast("timestamp_ntz")
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _OFFSET, 1))
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, OFFSET_PATTERN, 1))
     in_utc = F.convert_timezone(zone, F.lit("UTC"), wall_clock)
-    return F.when(text.rlike(_USUAL_TIME), wall_clock).when(text.rlike(_ANY_TIME), in_utc)
+    return F.when(text.rlike(_USUAL_TIME), wall_clock).when(text.rlike(TIME_PATTERN), in_utc)
 
 
 def may_be_since(text: Column, since: str) -> Column:
@@ -35,6 +35,12 @@ def may_be_since(text: Column, since: str) -> Column:
     return (text >= day_before) | text.startswith(" ")
 
 
+def day_name(time: Column) -> Column:
+    """The date as text that sorts like it. Null and years outside 1-9999 go to the ends."""
+    first, last = (F.lit(day).cast("date") for day in ("0001-01-01", "9999-12-31"))
+    return F.least(F.greatest(time.cast("date"), first), last).cast("string")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the hour that holds ``time``."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

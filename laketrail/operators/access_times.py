@@ -16,8 +16,9 @@ def file_access_times(
     Of the read feed only reads of a file's contents count; of the write feed every operation
     does. Account and container come from the request's properties, not from its URI.
 
-    A file that all jobs read is no hot group, because the cluster is part of the key. But one
-    cluster that polls one file for months makes one very long list; ``by_hour`` cuts it up.
+    The cluster is part of the key, which spreads a file that all jobs read. But requests without a
+    cluster id share one list per file, and so do those of a cluster that polls a file for months.
+    ``by_hour`` cuts such lists up.
     """
     file_reads = read_logs.where(field("operation_name") == requests.READ_OPERATION)
     object_key = F.col("objectKey")

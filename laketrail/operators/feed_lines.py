@@ -1,14 +1,14 @@
 """Turn raw lines of the JSON feeds into log records.
 
 A line is good if it is exactly one JSON object whose ``properties`` is an object, null or absent.
-Unknown fields are dropped, and numbers and objects in text fields are kept as JSON text.
+Unknown fields are dropped, and numbers and objects in text fields keep their JSON text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laketrail.functions.json_text import fitting_object, is_json_object
+from laketrail.functions.json_text import fitting_object, is_json_object, with_source_texts
 from laketrail.functions.log_files import FEEDS, folder_fields
 from laketrail.relational.projection import compute_once
 from laketrail.sources import schemas
@@ -24,41 +24,31 @@ def of_known_feeds(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.where(F.col("feed").isin(*FEEDS))
 
 
-def with_record(lines: DataFrame, schema: StructType = schemas.LOG_RECORD) -> DataFrame:
-    """Add ``record``: the parsed ``line_text``, or null if the line isn't good."""
-    return compute_once(lines, record=fitting_object(F.col("line_text"), schema))
-
-
-def good_records(lines: DataFrame, schema: StructType = schemas.LOG_RECORD) -> DataFrame:
-    """The good lines, with the fields of ``schema`` added as columns."""
-    good = with_record(lines, schema).where(F.col("record").isNotNull())
-    return good.select(*lines.columns, "record.*")
+def good_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The good lines, with the fields of ``schema``, which hold text anyway, added as columns."""
+    parsed = compute_once(lines, record=fitting_object(F.col("line_text"), schema))
+    return parsed.where(F.col("record").isNotNull()).select(*lines.columns, "record.*")
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
     """Keep the ``record`` of each good line, the text and ``reason`` of each bad one, no blanks."""
     text, rejected = F.col("line_text"), F.col("record").isNull()
+    record = fitting_object(with_source_texts(text, "properties"), schemas.LOG_RECORD)
     reason = F.when(is_json_object(text), "bad_properties").otherwise("not_json_object")
-    return with_record(lines.where(text.rlike(r"[^ \t]"))).withColumns(
+    return compute_once(lines.where(text.rlike(r"[^ \t]")), record=record).withColumns(
         {"line_text": F.when(rejected, text), "reason": F.when(rejected, reason)}
     )
 
 
-def log_rows(sorted_lines: DataFrame) -> DataFrame:
-    """The good ones of ``sort_lines`` as rows of a log table."""
+def table_rows(sorted_lines: DataFrame) -> DataFrame:
+    """The rows of ``sort_lines`` with the columns of a log table and of a quarantine table."""
     return (
-        sorted_lines.where(F.col("record").isNotNull())
-        .select("record.*", "source_file", "processing_time")
+        sorted_lines.select("record.*", *schemas.QUARANTINE_TABLE.names)
         .withColumns(folder_fields(F.col("source_file")))
-        .select(*schemas.LOG_TABLE.names)
+        .select(*schemas.LOG_TABLE.names, "line_text", "reason")
     )
 
 
-def rejected_rows(sorted_lines: DataFrame) -> DataFrame:
-    """The bad ones of ``sort_lines`` as rows of a quarantine table."""
-    return sorted_lines.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE_TABLE.names)
-
-
 def schema_drift(feed_lines: DataFrame) -> DataFrame:
     """The fields that good lines carry and the schema lacks, and when each first arrived."""
 

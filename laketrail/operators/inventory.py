@@ -11,7 +11,7 @@ from laketrail.functions.locations import (
     location_parts,
     storage_url_parts,
 )
-from laketrail.relational.joins import join_lookup, join_pairs
+from laketrail.relational.joins import join_fanout, join_lookup, join_pairs
 from laketrail.relational.projection import compute_once
 
 TABLE_NAMES = ["database_name", "table_name"]
@@ -22,6 +22,11 @@ _CONTAINER_KEY = ["storage_account", "storage_container"]
 def inventory_locations(inventory: DataFrame) -> DataFrame:
     """Every table with its location split as written, and whether logged paths can match it."""
     tables = inventory.select("table_id", *TABLE_NAMES, F.col("Location").alias("location"))
+    return with_location_key(tables)
+
+
+def with_location_key(tables: DataFrame) -> DataFrame:
+    """Add the parts of the column ``location``, and whether they are complete, as ``matchable``."""
     split = compute_once(tables, **location_parts(F.col("location")))
     complete = F.least(*[F.length(name) for name in LOCATION_KEY]) > 0
     return split.withColumn("matchable", F.coalesce(complete, F.lit(False)))
@@ -36,7 +41,7 @@ def matchable_tables(inventory: DataFrame, *columns: str) -> DataFrame:
 def with_tables(located: DataFrame, inventory: DataFrame, *columns: str) -> DataFrame:
     """Replace each row's location by the tables that lie exactly there: none, one or several."""
     tables = matchable_tables(inventory, *columns)
-    return join_lookup(located, tables, LOCATION_KEY).drop(*LOCATION_KEY)
+    return join_fanout(located, tables, LOCATION_KEY).drop(*LOCATION_KEY)
 
 
 def resolved_locations(inventory: DataFrame, mounts: DataFrame, *columns: str) -> DataFrame:

@@ -12,6 +12,7 @@ from laketrail.functions import requests, times, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.relational.projection import compute_once
 from laketrail.session import built_once
+from laketrail.sources.schemas import EVENT_DAY, LOAD_DAY
 
 NUMBER_FIELDS = {
     "status_code": "statusCode",
@@ -82,7 +83,8 @@ def as_feed(logs: DataFrame, name: str) -> DataFrame:
 
 def combine_feeds(read_logs: DataFrame, write_logs: DataFrame) -> DataFrame:
     """Both log tables as one. This is what all operators take as their ``logs``."""
-    return as_feed(read_logs, "read").unionByName(as_feed(write_logs, "write"))
+    reads, writes = as_feed(read_logs, "read"), as_feed(write_logs, "write")
+    return reads.unionByName(writes, allowMissingColumns=True)
 
 
 def loaded_between(since: str | None, until: str | None) -> Column:
@@ -92,6 +94,19 @@ def loaded_between(since: str | None, until: str | None) -> Column:
     return late_enough if until is None else late_enough & (loaded < times.moment(until))
 
 
+def rows_loaded_between(logs: DataFrame, since: str | None, until: str | None) -> DataFrame:
+    """The rows that are ``loaded_between`` two moments."""
+    return _from_day(logs, LOAD_DAY, since).where(loaded_between(since, until))
+
+
+def _from_day(logs: DataFrame, partition: str, since: str | None) -> DataFrame:
+    """Skip the folders of earlier days, if the table is partitioned as the ingest does it."""
+    if since is None or partition not in logs.columns:
+        return logs
+    day = F.col(partition)
+    return logs.where(day.isNull() | (day >= times.day_name(times.moment(since))))
+
+
 def typed_logs(logs: DataFrame) -> DataFrame:
     """Every request with real times and numbers. A value that can't be read becomes null."""
     identity = ["feed", "correlation_id", "operation_name", "uri"]
@@ -156,7 +171,8 @@ def read_preview(read_logs: DataFrame, n_rows: int) -> DataFrame:
 
 def platform_requests_since(logs: DataFrame, since: str) -> DataFrame:
     """Log rows of the compute platform from a UTC moment on, with ``event_time`` added."""
-    recent = flatten(logs).where(times.may_be_since(F.col("time"), since) & field("is_platform"))
+    days = flatten(_from_day(logs, EVENT_DAY, since))
+    recent = days.where(times.may_be_since(F.col("time"), since) & field("is_platform"))
     timed = compute_once(recent, event_time=field("event_time"))
     return timed.where(F.col("event_time") >= times.moment(since))
 

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from laketrail.functions import paths, times, uris
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators import runs as listing
-from laketrail.operators.inventory import TABLE_NAMES, resolved_locations, with_tables
+from laketrail.operators.inventory import (
+    TABLE_NAMES,
+    resolved_locations,
+    with_location_key,
+    with_tables,
+)
 from laketrail.operators.logs import cluster_transfers, parsed_access
-from laketrail.relational.joins import flag_matches, join_lookup, join_spans
+from laketrail.relational.joins import flag_matches, join_fanout, join_lookup, join_spans
 from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
@@ -40,7 +45,7 @@ def location_usage(logs: DataFrame, **measures: Column) -> DataFrame:
 
 def with_jobs(usage: DataFrame, runs: DataFrame) -> DataFrame:
     """Repeat each row for every job to which its cluster belongs; drop it if there is none."""
-    return join_lookup(usage, listing.job_clusters(runs), ["cluster_id"])
+    return join_fanout(usage, listing.job_clusters(runs), ["cluster_id"])
 
 
 def job_cluster_usage(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -64,11 +69,35 @@ def dependencies(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> Data
     return usage.select(*DEPENDENCY_KEY).distinct()
 
 
+def inventory_job_map(logs: DataFrame, runs: DataFrame, dump: DataFrame) -> DataFrame:
+    """The mapping for an inventory as it was dumped, of which only ``Location`` is relied on.
+
+    Each of its rows, even a repeated one, is listed for each job and access mode with events there.
+    All its columns follow ``n_events``; a name that is taken gets ``inventory_`` in front.
+    """
+    packed = dump.select(F.struct("*").alias("entry"), F.col("Location").alias("location"))
+    entries = with_location_key(packed).where("matchable").select(*LOCATION_KEY, "entry")
+    places = entries.select(*LOCATION_KEY).distinct()
+    usage = join_lookup(location_usage(logs), places, LOCATION_KEY, "left_semi")
+    by_job = with_jobs(usage, runs).groupBy("job_id", "access_mode", *LOCATION_KEY)
+    totals = by_job.agg(F.sum("n_events").alias("n_events"))
+
+    def copied(name: str) -> Column:
+        shown = "location" if name.lower() == "location" else name
+        if shown.lower() in totals.columns:
+            while shown.lower() in [*totals.columns, *map(str.lower, dump.columns)]:
+                shown = f"inventory_{shown}"
+        return F.col("entry")[name].alias(shown)
+
+    listed = join_fanout(totals, entries, LOCATION_KEY)
+    return listed.select(*totals.columns, *map(copied, dump.columns))
+
+
 def task_table_map(logs: DataFrame, runs: DataFrame, inventory: DataFrame) -> DataFrame:
     """The mapping for runs of several tasks, which name their clusters task by task."""
     usage = with_tables(location_usage(logs), inventory)
     return (
-        join_lookup(usage, listing.task_clusters(runs), ["cluster_id"])
+        join_fanout(usage, listing.task_clusters(runs), ["cluster_id"])
         .groupBy("job_id", "task_key", "table_id", "access_mode")
         .agg(*_cluster_totals())
         .drop("first_access", "last_access")
@@ -98,7 +127,7 @@ def failed_run_only_lineage(logs: DataFrame, runs: DataFrame, inventory: DataFra
         .agg(F.max("successful").alias("confirmed"))
     )
     return (
-        join_lookup(with_tables(location_usage(logs), inventory), ties, ["cluster_id"])
+        join_fanout(with_tables(location_usage(logs), inventory), ties, ["cluster_id"])
         .groupBy(*DEPENDENCY_KEY)
         .agg(*_cluster_totals(), F.max("confirmed").alias("confirmed"))
         .where(~F.col("confirmed"))
@@ -175,7 +204,7 @@ def job_table_map_by_location(
     )
     owners = deepest_tables(in_folders.select(*folder_key).distinct(), tables)
     mapping = (
-        join_lookup(in_folders, owners, folder_key)
+        join_fanout(in_folders, materialize(owners), folder_key)
         .groupBy(*DEPENDENCY_KEY)
         .agg(F.sum("n_events").alias("n_events"))
     )
@@ -191,7 +220,7 @@ def deepest_tables(folders: DataFrame, tables: DataFrame) -> DataFrame:
         .groupBy(*folders.columns)
         .agg(F.max("table_path").alias("table_path"))
     )
-    return join_lookup(deepest, tables, LOCATION_KEY)
+    return join_fanout(deepest, tables, LOCATION_KEY)
 
 
 def _event_totals() -> list[Column]:

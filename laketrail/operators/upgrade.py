@@ -10,9 +10,9 @@ from laketrail.functions.requests import is_read, is_write
 from laketrail.graph.components import connected_components, cycle_groups
 from laketrail.graph.layers import Layers, layers
 from laketrail.graph.relays import member, relay_graph, single_route_graph, successor_counts
-from laketrail.operators.inventory import overlapped_tables
+from laketrail.operators.inventory import TABLE_NAMES, overlapped_tables
 from laketrail.operators.runs import job_details
-from laketrail.relational.joins import flag_matches, join_lookup
+from laketrail.relational.joins import flag_matches, join_fanout, join_lookup
 from laketrail.relational.windows import with_group_totals
 from laketrail.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def owner_upgrade_worklist(mapping: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.min("wave").alias("written_in"))
     )
     # A writer is either in the reader's cycle, and then in its wave, or in an earlier wave.
-    waits = join_lookup(reads, writes, ["table_id"]).where(
+    waits = join_fanout(reads, writes, ["table_id"]).where(
         (F.col("written_in") < F.col("wave")) & ~F.col("writer").eqNullSafe(F.col("owner"))
     )
     return (
@@ -140,3 +140,23 @@ def upgrade_readiness(
     return tables.select(
         "table_id", "n_jobs", found.alias("obstacles"), (F.size(found) == 0).alias("ready")
     )
+
+
+def table_upgrade_plan(
+    mapping: DataFrame, waves: DataFrame, readiness: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """When each table must enter the new catalog, and when its last writer and last job leave.
+
+    ``waves`` is ``job_upgrade_waves`` and ``readiness`` is ``upgrade_readiness``. A table without
+    such jobs has no such wave.
+    """
+    uses = join_lookup(mapping, waves.select("job_id", "wave"), ["job_id"])
+    spans = uses.groupBy("table_id").agg(
+        F.min("wave").alias("register_wave"),
+        F.max(F.when(is_write(), F.col("wave"))).alias("writers_done_wave"),
+        F.max("wave").alias("retire_wave"),
+    )
+    tables = inventory.select("table_id", *TABLE_NAMES).join(readiness, "table_id")
+    return tables.join(spans, "table_id", "left").select(
+        "table_id", *TABLE_NAMES, "n_jobs", *spans.columns[1:], "obstacles"
+    )

@@ -25,7 +25,7 @@ def job_table_map_upsert(
     spark: SparkSession,
     source: Source,
     location: str | None = None,
-    load_ends: Sequence[str] = ("2023-06-14", "2023-06-18"),
+    load_ends: Sequence[str] = (),
 ) -> DataFrame:
     """The mapping, merged load by load: up to each time in ``load_ends``, then the rest."""
     tables = Tables(spark, source)

@@ -1,7 +1,10 @@
 """Reports on the access logs themselves: parsed, typed and summed up."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from laketrail.functions.sql import parsed_reads
 from laketrail.operators import access_times, logs, principals, rule_checks, traffic
 from laketrail.plans.tables import Source, Tables
 
@@ -62,6 +65,18 @@ def parsed_read_preview(spark: SparkSession, source: Source, n_rows: int = 100)
     return logs.read_preview(Tables(spark, source)["read_logs"], n_rows)
 
 
+def sql_parsed_reads(
+    spark: SparkSession, source: Source, log_table: str = "read_logs"
+) -> DataFrame:
+    """All clusters' file reads, parsed by the SQL functions that users can call themselves."""
+    view = f"logs_{uuid.uuid4().hex}"
+    Tables(spark, source)[log_table].createTempView(view)
+    try:
+        return parsed_reads(spark, view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def uri_parts(spark: SparkSession, source: Source) -> DataFrame:
     """Account, container and table path of every logged URI, by the marker rule."""
     return rule_checks.uri_parts(Tables(spark, source).logs)

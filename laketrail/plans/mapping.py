@@ -18,6 +18,22 @@ def job_table_map(
     return output.publish(mapping.job_table_map(*Tables(spark, source).lineage))
 
 
+def inventory_job_map(
+    spark: SparkSession,
+    source: Source,
+    dump: DataFrame | None = None,
+    output: CatalogTable | None = None,
+) -> DataFrame:
+    """The mapping for an inventory as it was dumped, which needs no column but ``Location``.
+
+    ``dump`` takes the place of the source's inventory. ``output`` is as for ``job_table_map``.
+    """
+    tables = Tables(spark, source)
+    dump = tables.inventory_dump if dump is None else dump
+    output = output or Warehouse.temporary(spark).table("inventory_job_map")
+    return output.publish(mapping.inventory_job_map(tables.logs, tables.runs, dump))
+
+
 def table_access_events(spark: SparkSession, source: Source) -> DataFrame:
     """Each cluster's file reads and writes with the tables they touch, job or no job."""
     tables = Tables(spark, source)

@@ -38,6 +38,11 @@ class Tables:
         """The metastore's tables."""
         return self["metastore_inventory"]
 
+    @property
+    def inventory_dump(self) -> DataFrame:
+        """The same with whatever columns the dump has."""
+        return self._inputs.whole_table(self._spark, "metastore_inventory")
+
     @property
     def lineage(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Logs, runs and inventory, in the order in which the mapping operators take them."""

@@ -6,27 +6,32 @@ files are looked up recursively instead.
 """
 
 import hashlib
+import re
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions.log_files import FEEDS, PUBLIC_ZONE, feed_url
 from laketrail.functions.paths import percent_decoded
+from laketrail.session import settings
 from laketrail.sources import folders
-from laketrail.sources.inputs import BYTES_PER_BATCH
+from laketrail.sources.inputs import BYTES_PER_BATCH, file_stream
+from laketrail.sources.scratch import materialize_and_measure
 from laketrail.sources.warehouse import CatalogTable, Warehouse
 
-# A file stream ignores files that are this much older than its newest, by default a week. Files
-# that are restored or copied in keep their old dates, so the limit is set out of reach.
-_MAX_FILE_AGE = "36500d"
+# What tells that a file is new or has changed.
+FILE_STATE = "source_file string, length bigint, modified bigint"
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder of ``read`` or ``write`` logs, and where its rows, rejects and progress go.
 
-    The feeds of several monitored accounts may share their tables, but not their checkpoints.
+    The feeds of several monitored accounts may share their tables, but not their checkpoints. The
+    two tables have one format and lie in one file system.
     """
 
     name: str
@@ -46,14 +51,38 @@ class Feed:
 
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """``line_text``, ``source_file`` and ``processing_time`` of files as they appear."""
-        reader = spark.readStream.options(
-            maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=_MAX_FILE_AGE
-        )
+        reader = file_stream(spark, self.bytes_per_batch)
         return _with_provenance(reader.text(self.folder, recursiveFileLookup=True))
 
-    def read_lines(self, spark: SparkSession) -> DataFrame:
-        """The same for all files that are there now."""
-        return _with_provenance(spark.read.text(self.folder, recursiveFileLookup=True))
+    def changed_files(self, seen: DataFrame) -> Iterator[DataFrame]:
+        """The ``FILE_STATE`` of the files with content that ``seen`` lacks, batch by batch.
+
+        The folder is listed, but no file is opened.
+        """
+        listing = seen.sparkSession.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        states = listing.select(
+            F.col("path").alias("source_file"),
+            "length",
+            F.unix_millis("modificationTime").alias("modified"),
+        )
+        changed = states.where("length > 0").join(seen, states.columns, "left_anti")
+        bytes_before = F.sum("length").over(Window.orderBy("source_file")) - F.col("length")
+        batched, measures = materialize_and_measure(
+            changed.withColumn("batch", F.floor(bytes_before / self.bytes_per_batch)),
+            batches=F.sort_array(F.collect_set("batch")),
+        )
+        return (batched.where(F.col("batch") == n).drop("batch") for n in measures["batches"])
+
+    def read_lines(self, files: DataFrame) -> DataFrame:
+        """The columns of ``stream_lines`` for one batch of files, and each line's ``block_start``.
+
+        Like any file source, this needs the batch's addresses in one place.
+        """
+        spark, names = files.sparkSession, files.select("source_file").collect()
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name) for (name,) in names]
+        with few_listing_tasks(spark):
+            lines = spark.read.text(literal, recursiveFileLookup=True)
+        return _with_provenance(lines, F.col("_metadata.file_block_start").alias("block_start"))
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The rows from this feed's files, with ``feed`` and the ``file_path`` below its folder."""
@@ -75,11 +104,18 @@ def feed_addresses(accounts: DataFrame, zone: str) -> DataFrame:
     return both.select("account_name", "feed", feed_url(zone).alias("feed_url"))
 
 
-def _with_provenance(lines: DataFrame) -> DataFrame:
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a batch's files looked up by one task per core, instead of by one task per file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def _with_provenance(lines: DataFrame, *more: Column) -> DataFrame:
     return lines.select(
         F.col("value").alias("line_text"),
         percent_decoded(F.col("_metadata.file_path")).alias("source_file"),
         _utc_clock().alias("processing_time"),
+        *more,
     )
 
 

@@ -1,10 +1,14 @@
 """Folder operations on whichever file system Spark reaches: HDFS, a data lake or a local disk."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Formats that store times as text would otherwise cut them to milliseconds.
+_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds a location, and the location as a Hadoop path."""
@@ -31,26 +35,48 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted relative paths below a folder that match a glob, without hidden entries."""
+def children(
+    spark: SparkSession, folder: str, pattern: str = "*", hidden: bool = False
+) -> list[str]:
+    """The sorted relative paths below a folder that match a glob; ``hidden`` ones on demand."""
     file_system, path = hadoop_path(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = file_system.globStatus(path) or []
     found = [match.getPath().toString().split("/")[-depth:] for match in matches]
-    return sorted("/".join(names) for names in found if not any(n[0] in "_." for n in names))
+    shown = [names for names in found if hidden or not any(name[0] in "_." for name in names)]
+    return sorted("/".join(names) for names in shown)
+
+
+@contextmanager
+def draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The address of a new, hidden folder. What the block doesn't move out of it is removed."""
+    folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder an unused name. That is atomic on HDFS and on hierarchical lake storage."""
+    file_system, path = hadoop_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(hadoop_path(spark, folder)[1], path):
+        raise OSError(f"cannot move {folder} to {target}; is another job writing there?")
+
 
+def write(frame: DataFrame, folder: str, partition_by: Sequence[str], table_format: str) -> None:
+    """Write the rows into a new folder with one of Spark's file sources."""
+    frame.write.save(folder, table_format, partitionBy=list(partition_by), **_WRITE_OPTIONS)
 
-def write_once(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet folder unless it exists. It appears whole or not at all.
 
-    The rows go to a hidden sibling that is then renamed, which is atomic on HDFS and on
-    hierarchical data lake storage. An interrupted write can therefore simply be repeated.
-    """
+def write_once(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
+) -> None:
+    """Write a folder unless it exists. It appears whole or not at all, so this can be repeated."""
     spark = frame.sparkSession
-    file_system, target = hadoop_path(spark, folder)
-    if file_system.exists(target):
-        return
-    draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    frame.write.parquet(draft, partitionBy=list(partition_by))
-    if file_system.exists(target) or not file_system.rename(hadoop_path(spark, draft)[1], target):
-        raise OSError(f"cannot move {draft} to {folder}; is another job writing there?")
+    if not exists(spark, folder):
+        with draft(spark, folder.rpartition("/")[0]) as hidden:
+            write(frame, hidden, partition_by, table_format)
+            move(spark, hidden, folder)

@@ -5,12 +5,22 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from laketrail.sources.schemas import INPUT_TABLES
 
 # A stream works a backlog off in batches of this size and saves its progress after each.
 BYTES_PER_BATCH = 256 * 2**30
 
+# A file stream ignores files that are this much older than its newest, by default a week. Files
+# that are restored or copied in keep their old dates, so the limit is set out of reach.
+_MAX_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, whatever its date, in batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_MAX_FILE_AGE)
+
 
 class Inputs(Protocol):
     """Gives the tables of ``schemas.INPUT_TABLES`` by name.
@@ -24,6 +34,9 @@ class Inputs(Protocol):
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The table as it is now."""
 
+    def whole_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """The same with the columns that it has, rather than those that are declared."""
+
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
 
@@ -39,11 +52,14 @@ class FolderInputs:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def whole_table(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         # A file stream takes a folder or a pattern but no single file, hence the braces.
         return (
-            spark.readStream.schema(INPUT_TABLES[name])
-            .option("maxBytesPerTrigger", self.bytes_per_batch)
+            file_stream(spark, self.bytes_per_batch)
+            .schema(INPUT_TABLES[name])
             .option("recursiveFileLookup", True)
             .parquet(f"{self.folder}/{{{name}.parquet}}")
         )
@@ -61,9 +77,10 @@ class CatalogInputs:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._full_name(name))
 
+    whole_table = table
+
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return reader.table(self._full_name(name))
+        return file_stream(spark, self.bytes_per_batch).table(self._full_name(name))
 
     def _full_name(self, name: str) -> str:
         return self.names.get(name, f"{self.schema}.{name}")

@@ -39,6 +39,12 @@ LOG_TABLE = (
     .add("processing_time", TimestampNTZType())
 )
 
+# The ingest partitions a log table by these text columns. Days are named by ``times.day_name``.
+LOAD, LOAD_DAY, EVENT_DAY = "load", "load_day", "event_day"
+
+# The day under which files of mixed days can be added. It sorts after every date.
+UNDATED = "any"
+
 QUARANTINE_TABLE = _texts(["line_text", "reason", "source_file"]).add(
     "processing_time", TimestampNTZType()
 )

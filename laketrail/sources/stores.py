@@ -1,13 +1,13 @@
-"""Two Parquet folder layouts for tables that grow load by load.
+"""Two folder layouts for tables that grow load by load.
 
 Each load is one folder, written with ``folders.write_once`` and named by a label. Offering a
-label again changes nothing, which is what makes a restarted job safe. Files are never changed or
-removed, so readers are not disturbed. Each table takes one writer at a time.
+label again changes nothing, which is what makes a restarted job safe. Files are never changed, so
+readers are not disturbed. Each table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from datetime import date
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,73 +16,103 @@ from pyspark.sql.types import StructType
 from laketrail.sources import folders
 from laketrail.sources.scratch import materialize_and_measure
 
-# None stands for the rows without a date.
-Day = date | None
+# The number of a day or of a bucket. None stands for the rows without a date.
+Part = int | None
 
-_DAY_FOLDER = "day"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_PART_FOLDER = "part"
+_NO_PART = "none"
+
+
+def by_day(column: str) -> str:
+    """Split a table by days since 1970, a number that even the wrongest clock has."""
+    return f"unix_date(cast({column} AS date))"
+
+
+def by_bucket(keys: Sequence[str], n_buckets: int = 32) -> str:
+    """Split a table by a hash of its keys."""
+    return f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
 
 
 @dataclass(frozen=True)
 class _LoadFolders:
-    """``<location>/<load>/``, split into ``day=<date of day_column>/`` if that is given."""
+    """``<location>/<load>/``, split into ``part=<number>/`` if ``part`` is a SQL expression."""
 
     spark: SparkSession
     location: str
     schema: StructType | str
-    day_column: str | None = None
+    part: str | None = None
+    table_format: str = "parquet"
+
+    def parts_of(self, rows: DataFrame) -> tuple[DataFrame, list[Part]]:
+        """The rows, computed only once, and the parts in which they belong."""
+        rows, measures = materialize_and_measure(rows, parts=F.collect_set(self._part_name()))
+        return rows, [_parse_part(name) for name in measures["parts"]]
+
+    def _part_name(self):
+        return F.coalesce(F.expr(self.part).cast("string"), F.lit(_NO_PART))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        folder = f"{self.location}/{name}"
-        if self.day_column is None:
-            folders.write_once(rows, folder)
-        else:
-            by_day = rows.withColumn(_DAY_FOLDER, F.col(self.day_column).cast("date"))
-            folders.write_once(by_day.hint("rebalance", _DAY_FOLDER), folder, [_DAY_FOLDER])
-
-    def _parts(self, days: Iterable[Day] | None) -> list[tuple[str, str]]:
-        """(load, day folder) pairs in the order of the loads' names."""
-        if self.day_column is None:
-            return [(load, "") for load in folders.children(self.spark, self.location)]
-        found = folders.children(self.spark, self.location, f"*/{_DAY_FOLDER}=*")
-        parts = [tuple(path.split("/")) for path in found]
-        if days is None:
-            return parts
-        wanted = {f"{_DAY_FOLDER}={day or _NO_DAY}" for day in days}
-        return [(load, day) for load, day in parts if day in wanted]
-
-    def _read(self, parts: Iterable[tuple[str, str]]) -> DataFrame:
-        paths = [f"{self.location}/{load}/{day}" for load, day in parts]
+        partition_by = [_PART_FOLDER] if self.part else []
+        if self.part:
+            rows = rows.withColumn(_PART_FOLDER, self._part_name()).hint("rebalance", _PART_FOLDER)
+        folders.write_once(rows, f"{self.location}/{name}", partition_by, self.table_format)
+
+    def _folders(self, parts: Iterable[Part] | None, load: str = "*") -> list[tuple[str, str]]:
+        """(load, part folder) pairs in the order of the loads' names."""
+        if self.part is None:
+            return [(name, "") for name in folders.children(self.spark, self.location, load)]
+        found = folders.children(self.spark, self.location, f"{load}/{_PART_FOLDER}=*")
+        pairs = [tuple(path.split("/")) for path in found]
+        if parts is None:
+            return pairs
+        wanted = set(parts)
+        return [(name, folder) for name, folder in pairs if _parse_part(folder) in wanted]
+
+    def _read(self, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = [f"{self.location}/{load}/{folder}" for load, folder in pairs]
         if not paths:
             # The limit tells the planner that there are no rows, so joins with them fall away.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.load(paths, self.table_format, self.schema)
 
 
 class AppendedTable(_LoadFolders):
     """A table that holds the rows of all its loads."""
 
+    def labels(self) -> list[str]:
+        """The labels of the loads so far, sorted."""
+        return folders.children(self.spark, self.location)
+
     def add(self, label: str, rows: DataFrame) -> None:
         """Append the rows, unless a load with this label is there already."""
         self._write(label, rows)
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """All rows, or those of some days. Later loads don't change the result."""
-        return self._read(self._parts(days))
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """All rows, or those of some parts. Later loads don't change the result."""
+        return self._read(self._folders(parts))
 
-    def days(self, label: str) -> list[Day]:
-        """The days for which a load has rows."""
-        found = [day for load, day in self._parts(None) if load == label]
-        return [_parse_day(day.partition("=")[2]) for day in found]
+    def parts(self, label: str) -> list[Part]:
+        """The parts in which a load has rows."""
+        return [_parse_part(folder) for _, folder in self._folders(None, label)]
 
-    def read_loads(self, labels: Iterable[str]) -> DataFrame:
+    def read_loads(self, labels: Iterable[str], parts: Iterable[Part] | None = None) -> DataFrame:
         """The rows of some loads."""
         wanted = set(labels)
-        return self._read((load, day) for load, day in self._parts(None) if load in wanted)
+        return self._read(pair for pair in self._folders(parts) if pair[0] in wanted)
 
 
+@dataclass(frozen=True)
 class RevisedTable(_LoadFolders):
-    """A table in which each load supersedes the earlier ones: wholly, or for the days it holds."""
+    """A table in which each load supersedes the earlier ones: wholly, or in the parts it holds.
+
+    With ``editions``, a writer keeps only that many of its own editions of a part, so that a stream
+    can run for ever. It never removes what an earlier writer left; see ``superseded_folders``.
+    """
+
+    editions: int | None = None
+    _written: dict[str, deque[str]] = field(
+        default_factory=lambda: defaultdict(deque), init=False, repr=False, compare=False
+    )
 
     def labels(self) -> list[str]:
         """The labels of the loads so far, oldest first."""
@@ -91,35 +121,37 @@ class RevisedTable(_LoadFolders):
     def revise(self, label: str, rows: DataFrame) -> None:
         """Make these the current rows, unless a load with this label is there already."""
         if label not in self.labels():
-            self._write(f"{self._last_number() + 1:010d}-{label}", rows)
+            name = f"{self._last_number() + 1:010d}-{label}"
+            self._write(name, rows)
+            if self.part and self.editions:
+                self._retire_editions_before(name)
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Revise the table to ``combine`` of its own and the new rows, for their days only."""
+        """Revise the table to ``combine`` of its own and the new rows, in their parts only."""
         if label not in self.labels():
             new, stored = self.beside_stored(rows)
             self.revise(label, combine(stored.unionByName(new)))
 
     def beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows, computed only once, and the stored rows that they would supersede."""
-        if self.day_column is None or not self.labels():
+        if self.part is None or not self.labels():
             return rows, self.read()
-        day = F.coalesce(F.col(self.day_column).cast("date").cast("string"), F.lit(_NO_DAY))
-        rows, measures = materialize_and_measure(rows, days=F.collect_set(day))
-        return rows, self.read(map(_parse_day, measures["days"]))
+        rows, parts = self.parts_of(rows)
+        return rows, self.read(parts)
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The current rows, or those of some days."""
-        newest = {day: load for load, day in self._parts(days)}
-        return self._read((load, day) for day, load in newest.items())
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The current rows, or those of some parts."""
+        newest = {folder: load for load, folder in self._folders(parts)}
+        return self._read((load, folder) for folder, load in newest.items())
 
     def superseded_folders(self) -> list[str]:
         """The folders that ``read`` no longer uses, for a retention job to empty.
 
         The folder of a load has to stay, even if empty, for its label to be recognised.
         """
-        parts = self._parts(None)
-        newest = {day: load for load, day in parts}
-        return [f"{self.location}/{load}/{day}" for load, day in parts if newest[day] != load]
+        pairs = self._folders(None)
+        newest = {part: load for load, part in pairs}
+        return [f"{self.location}/{load}/{part}" for load, part in pairs if newest[part] != load]
 
     def newest_folder(self) -> str:
         """The address of the last load."""
@@ -129,6 +161,15 @@ class RevisedTable(_LoadFolders):
         names = folders.children(self.spark, self.location)
         return int(names[-1].partition("-")[0]) if names else 0
 
+    def _retire_editions_before(self, load: str) -> None:
+        for _, folder in self._folders(None, load):
+            own = self._written[folder]
+            own.append(f"{self.location}/{load}/{folder}")
+            if len(own) > self.editions:
+                file_system, path = folders.hadoop_path(self.spark, own.popleft())
+                file_system.delete(path, True)
+
 
-def _parse_day(text: str) -> Day:
-    return None if text == _NO_DAY else date.fromisoformat(text)
+def _parse_part(name: str) -> Part:
+    number = name.rpartition("=")[2]
+    return None if number == _NO_PART else int(number)

@@ -1,10 +1,11 @@
 """Output tables: where their files lie and under which names the catalog knows them."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from laketrail.sources import folders, scratch
 from laketrail.sources.stores import RevisedTable
@@ -12,25 +13,47 @@ from laketrail.sources.stores import RevisedTable
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A Parquet table at ``location`` that is registered as ``schema.name``."""
+    """A table at ``location`` that is registered as ``schema.name``.
+
+    ``table_format`` is any of Spark's file sources that finds columns by name and can hold structs,
+    such as ``parquet``, ``orc`` or ``avro``.
+    """
 
     schema: str
     name: str
     location: str
+    table_format: str = "parquet"
 
     @property
     def full_name(self) -> str:
         """The name to use in SQL and in ``spark.table``."""
         return f"{_quoted(self.schema)}.{_quoted(self.name)}"
 
-    def register(self, spark: SparkSession, columns: StructType) -> DataFrame:
-        """Register all files below the location, unless that is done, and return their rows."""
+    def register(
+        self, spark: SparkSession, columns: StructType, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Register all files below the location, unless that is done, and return their rows.
+
+        ``partition_by`` names the levels of ``name=value`` folders, which become text columns.
+        """
         if not spark.catalog.tableExists(self.full_name):
             folders.create(spark, self.location)
-            self._create(spark, columns, self.location)
+            self._create(spark, columns, self.location, partition_by)
         spark.catalog.refreshTable(self.full_name)
         return spark.table(self.full_name)
 
+    def add_partitions(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        """Tell the catalog of new folders ``name=value/...``, if it knows the table already."""
+
+        def clause(path: str) -> str:
+            levels = (level.split("=", 1) for level in path.split("/"))
+            values = ", ".join(f"{_quoted(name)} = {_literal(value)}" for name, value in levels)
+            return f"PARTITION ({values})"
+
+        if paths and spark.catalog.tableExists(self.full_name):
+            clauses = " ".join(map(clause, paths))
+            spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {clauses}")
+
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, and return them as stored.
 
@@ -38,41 +61,74 @@ class CatalogTable:
         failed job therefore leaves the table as it was, and running queries can finish.
         """
         spark = rows.sparkSession
-        editions = RevisedTable(spark, self.location, rows.schema)
+        editions = RevisedTable(spark, self.location, rows.schema, table_format=self.table_format)
         editions.revise(uuid.uuid4().hex, rows)
         folder = folders.qualified(spark, editions.newest_folder())
-        if spark.catalog.tableExists(self.full_name):
+        if not spark.catalog.tableExists(self.full_name):
+            self._create(spark, rows.schema, folder)
+        elif self._fits(rows):
             spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {_literal(folder)}")
-        else:
+        elif spark.catalog.getTable(self.full_name).tableType == "EXTERNAL":
+            # Dropping an external table leaves its files alone.
+            spark.sql(f"DROP TABLE {self.full_name}")
             self._create(spark, rows.schema, folder)
+        else:
+            raise ValueError(f"{self.full_name} exists with other columns or in another format")
         return spark.table(self.full_name)
 
-    def _create(self, spark: SparkSession, columns: StructType, folder: str) -> None:
+    def recorded_format(self, spark: SparkSession) -> str:
+        """The format that the catalog records for the table, in lower case."""
+        facts = spark.sql(f"DESCRIBE EXTENDED {self.full_name}").collect()
+        return {name: value for name, value, _ in facts}.get("Provider", "").lower()
+
+    def _fits(self, rows: DataFrame) -> bool:
+        spark = rows.sparkSession
+        same_format = self.recorded_format(spark) == self.table_format.lower()
+        return same_format and spark.table(self.full_name).dtypes == rows.dtypes
+
+    def _create(
+        self,
+        spark: SparkSession,
+        columns: StructType,
+        folder: str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema)}")
         path = folders.qualified(spark, folder)
-        spark.catalog.createTable(
-            self.full_name, path, "parquet", columns, recursiveFileLookup="true"
+        if not partition_by:
+            spark.catalog.createTable(
+                self.full_name, path, self.table_format, columns, recursiveFileLookup="true"
+            )
+            return
+        levels = [StructField(name, StringType()) for name in partition_by]
+        spark.sql(
+            f"CREATE TABLE {self.full_name} ({StructType([*columns, *levels]).toDDL()})"
+            f" USING {_quoted(self.table_format)}"
+            f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))}) LOCATION {_literal(path)}"
         )
+        pattern = "/".join(f"{name}=*" for name in partition_by)
+        self.add_partitions(spark, folders.children(spark, folder, pattern))
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A catalog schema and the folder below which its tables and stream checkpoints lie."""
+    """A catalog schema, the folder of its tables and stream checkpoints, and the tables' format."""
 
     schema: str
     root: str
+    table_format: str = "parquet"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, table_format: str = "parquet") -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
         schema, root = f"laketrail_{uuid.uuid4().hex}", scratch.new_folder(spark)
         spark.sql(f"CREATE SCHEMA {schema} LOCATION {_literal(folders.qualified(spark, root))}")
         scratch.on_leaving_scope(lambda: spark.sql(f"DROP SCHEMA {schema} CASCADE"))
-        return cls(schema, root)
+        return cls(schema, root, table_format)
 
     def table(self, name: str) -> CatalogTable:
         """The table of this name."""
-        return CatalogTable(self.schema, name, f"{self.root}/{name}")
+        return CatalogTable(self.schema, name, f"{self.root}/{name}", self.table_format)
 
     def checkpoint(self, name: str) -> str:
         """The folder for the saved progress of the stream of this name."""

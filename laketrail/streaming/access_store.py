@@ -2,13 +2,19 @@
 
 import uuid
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.operators.logs import ACCESS_COLUMNS, loaded_between, parsed_access
+from laketrail.operators.logs import (
+    ACCESS_COLUMNS,
+    loaded_between,
+    parsed_access,
+    rows_loaded_between,
+)
 from laketrail.sources import scratch
-from laketrail.sources.stores import Day, RevisedTable
+from laketrail.sources.stores import RevisedTable, by_day
 
 _COLUMNS = [*ACCESS_COLUMNS, "processing_time", "event_date"]
 _TYPES = {"event_time": "timestamp_ntz", "processing_time": "timestamp_ntz", "event_date": "date"}
@@ -22,11 +28,13 @@ class AccessStore:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._dates = RevisedTable(spark, location, _SCHEMA, day_column="event_date")
+        self._dates = RevisedTable(spark, location, _SCHEMA, by_day("event_date"))
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The columns of ``parsed_access``, with ``processing_time`` and ``event_date``."""
-        return self._dates.read(days)
+        if days is None:
+            return self._dates.read()
+        return self._dates.read(day and (day - date(1970, 1, 1)).days for day in days)
 
     def is_new(self) -> bool:
         """Whether nothing has been brought in yet."""
@@ -39,7 +47,7 @@ class AccessStore:
         place of whatever stems from the same loads, so a repeated backfill changes no rows.
         """
         in_stretch = loaded_between(since, until)
-        arriving = parsed_access(logs.where(in_stretch), *_COLUMNS)
+        arriving = parsed_access(rows_loaded_between(logs, since, until), *_COLUMNS)
         with scratch.scope():
             new, stored = self._dates.beside_stored(arriving)
             self._dates.revise(uuid.uuid4().hex, new.unionByName(stored.where(~in_stretch)))

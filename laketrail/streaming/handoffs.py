@@ -1,7 +1,6 @@
 """Match the write stream with the read stream, whichever side of a handoff arrives first."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from laketrail.functions.requests import is_read, is_write
 from laketrail.operators.handoffs import file_handoffs, table_handoffs
 from laketrail.operators.mapping import table_access_events
-from laketrail.sources.stores import AppendedTable, RevisedTable
+from laketrail.relational.joins import join_lookup
+from laketrail.sources.scratch import materialize
+from laketrail.sources.stores import AppendedTable, RevisedTable, by_day
 from laketrail.streaming import runner
 
+_FILE = ["table_id", "file_path"]
 _EVENTS = """
     table_id bigint, file_path string, access_mode string, cluster_id string,
     event_time timestamp_ntz
@@ -28,13 +30,13 @@ class WriteReadHandoffs:
 
     A stream-to-stream join without a watermark would hold every access in its state and pair all
     requests to a busy file. Here accesses are filed by day, and a batch has the handoffs worked out
-    again for just the days that it can affect.
+    again for just the files and days that it can affect.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._events = AppendedTable(spark, f"{location}/events", _EVENTS, day_column="event_time")
+        self._events = AppendedTable(spark, f"{location}/events", _EVENTS, by_day("event_time"))
         self._handoffs = RevisedTable(
-            spark, f"{location}/handoffs", _HANDOFFS, day_column="read_date"
+            spark, f"{location}/handoffs", _HANDOFFS, by_day("read_date"), editions=runner.EDITIONS
         )
         self._checkpoint = f"{location}/checkpoint"
 
@@ -52,13 +54,23 @@ class WriteReadHandoffs:
 
     def _store(self, label: str, events: DataFrame) -> None:
         self._events.add(label, events.where(F.col("event_time").isNotNull()))
-        read_days = _widened(self._events.days(label), by=1)
-        writes = self._events.read(_widened(read_days, by=-1)).where(is_write())
-        reads = self._events.read(read_days).where(is_read())
-        self._handoffs.revise(label, file_handoffs(writes, reads))
+        files = materialize(self._events.read_loads([label]).select(*_FILE).distinct())
 
+        def accesses(days: set[int]) -> DataFrame:
+            return join_lookup(self._events.read(days), files, _FILE, "left_semi")
 
-def _widened(days: Iterable[date], by: int) -> set[date]:
-    """The days and their neighbours on one side. Wrong clocks reach the ends of the calendar."""
-    end = date.max if by > 0 else date.min
-    return {day + timedelta(shift) for day in days for shift in (0, 0 if day == end else by)}
+        read_days = _widened(self._events.parts(label), by=1)
+        writes = accesses(_widened(read_days, by=-1)).where(is_write())
+        found = file_handoffs(writes, accesses(read_days).where(is_read()))
+        self._handoffs.merge(label, found, _earliest)
+
+
+def _widened(days: Iterable[int], by: int) -> set[int]:
+    """The days and their neighbours on one side."""
+    return {day + shift for day in days for shift in (0, by)}
+
+
+def _earliest(handoffs: DataFrame) -> DataFrame:
+    """Further accesses can add a handoff or make its first read earlier, but never undo one."""
+    keys = [name for name in handoffs.columns if name != "first_read"]
+    return handoffs.groupBy(*keys).agg(F.min("first_read").alias("first_read"))

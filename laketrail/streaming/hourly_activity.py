@@ -10,7 +10,7 @@ from laketrail.functions import requests, times
 from laketrail.functions.locations import LOCATION_KEY
 from laketrail.operators.inventory import with_tables
 from laketrail.operators.logs import parsed_access
-from laketrail.sources.stores import RevisedTable
+from laketrail.sources.stores import RevisedTable, by_day
 from laketrail.streaming import runner
 
 _COUNTS = ["n_reads", "n_writes", "n_denied"]
@@ -23,7 +23,9 @@ class HourlyTableActivity:
     """Stored hourly counts. A batch rewrites only the days it has rows for, however long past."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hours = RevisedTable(spark, f"{location}/hours", _HOURS, day_column="hour_start")
+        self._hours = RevisedTable(
+            spark, f"{location}/hours", _HOURS, by_day("hour_start"), editions=runner.EDITIONS
+        )
         self._checkpoint = f"{location}/checkpoint"
 
     def read(self) -> DataFrame:

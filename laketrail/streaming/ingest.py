@@ -1,22 +1,20 @@
 """Load the JSON log feeds into log tables, each file exactly once."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators import feed_lines
 from laketrail.operators.logs import select_typed
-from laketrail.session import settings
-from laketrail.sources import schemas, scratch
-from laketrail.sources.feeds import Feed
+from laketrail.sources import scratch
+from laketrail.sources.feeds import Feed, few_listing_tasks
 from laketrail.sources.stores import AppendedTable
-from laketrail.streaming import runner
+from laketrail.streaming import log_loads, runner
 
+_FEED_COUNTS = "feed string, files_added bigint, rows_added bigint, rows_total bigint"
 _FILE_SUMMARY = """
     feed string, file_path string, n_rows bigint, n_with_cluster bigint,
     first_event timestamp_ntz, last_event timestamp_ntz
@@ -27,72 +25,56 @@ def start_feed(spark: SparkSession, feed: Feed, every: str | None = None) -> Str
     """Stream a feed's new files: good lines to its log table, bad ones to its quarantine.
 
     Files are told apart by name, so a late file for an earlier hour is loaded like any other. A
-    file is read once, so it has to be complete when it appears.
+    file is read once, so it has to be complete when it appears; else see ``growing_files``.
     """
     lines = feed_lines.sort_lines(feed.stream_lines(spark))
-    return runner.start(lines, feed.checkpoint, partial(_store_lines, feed), every)
-
-
-def _store_lines(feed: Feed, label: str, lines: DataFrame) -> None:
-    spark = lines.sparkSession
-    logs = AppendedTable(spark, feed.table.location, schemas.LOG_TABLE)
-    quarantine = AppendedTable(spark, feed.quarantine.location, schemas.QUARANTINE_TABLE)
-    lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        logs.add(label, feed_lines.log_rows(lines))
-        quarantine.add(label, feed_lines.rejected_rows(lines).hint("rebalance"))
-    finally:
-        lines.unpersist()
+    return runner.start(lines, feed.checkpoint, partial(log_loads.store, feed), every)
 
 
 def ingest(spark: SparkSession, feeds: Sequence[Feed]) -> None:
     """Load all files that are new, the feeds side by side, and then register their tables."""
-    with _few_listing_tasks(spark):
+    with few_listing_tasks(spark):
         runner.finish(start_feed(spark, feed) for feed in feeds)
     for feed in feeds:
-        feed.table.register(spark, schemas.LOG_TABLE)
-        feed.quarantine.register(spark, schemas.QUARANTINE_TABLE)
+        log_loads.register(spark, feed)
 
 
-def ingest_and_count(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
-    """``ingest``, and by ``feed`` name the ``files_added``, ``rows_added`` and ``rows_total``."""
-    tables = {(feed.name, feed.table.location) for feed in feeds}
+def ingest_and_count(
+    spark: SparkSession,
+    feeds: Sequence[Feed],
+    load: Callable[[SparkSession, Sequence[Feed]], None] = ingest,
+) -> DataFrame:
+    """``load``, and by ``feed`` name the ``files_added``, ``rows_added`` and ``rows_total``.
 
-    def stored_rows(is_after: bool) -> list[DataFrame]:
-        return [
-            AppendedTable(spark, location, schemas.LOG_TABLE)
-            .read()
-            .select(F.lit(name).alias("feed"), "source_file", F.lit(is_after).alias("is_after"))
-            for name, location in tables
-        ]
-
-    before = stored_rows(is_after=False)
-    ingest(spark, feeds)
-    n_before, n_after = F.col("n_before"), F.col("n_after")
-    counts = (
-        reduce(DataFrame.unionByName, before + stored_rows(is_after=True))
-        .groupBy("feed", "source_file")
-        .agg(
-            F.count_if(~F.col("is_after")).alias("n_before"),
-            F.count_if("is_after").alias("n_after"),
-        )
-        .groupBy("feed")
-        .agg(
-            F.count_if(n_before == 0).alias("files_added"),
-            F.sum(n_after - n_before).alias("rows_added"),
-            F.sum(n_after).alias("rows_total"),
-        )
-    )
-    names = spark.tvf.explode(F.lit(sorted({name for name, _ in tables}))).toDF("feed")
-    return names.join(counts, "feed", "left").fillna(0)
+    Each load was counted while it was written, so the tables are not read.
+    """
+    tables = {(feed.name, feed.table.location) for feed in feeds}
+    before = {location: log_loads.loads(spark, location) for _, location in tables}
+    load(spark, feeds)
+    totals = {name: {"files_added": 0, "rows_added": 0, "rows_total": 0} for name, _ in tables}
+    for name, location in tables:
+        for label, (n_files, n_rows) in log_loads.loads(spark, location).items():
+            totals[name]["rows_total"] += n_rows
+            if label not in before[location]:
+                totals[name]["files_added"] += n_files
+                totals[name]["rows_added"] += n_rows
+    rows = [{"feed": name, **counts} for name, counts in sorted(totals.items())]
+    return spark.createDataFrame(rows, _FEED_COUNTS)
 
 
 def log_table(spark: SparkSession, feeds: Sequence[Feed], name: str) -> DataFrame:
-    """All rows of the registered tables that the ``read`` or the ``write`` feeds fill."""
-    names = sorted({feed.table.full_name for feed in feeds if feed.name == name})
-    if not names:
+    """The rows that the registered tables of the ``read`` or the ``write`` feeds have now.
+
+    Loads that come later are left out, however often the result is read.
+    """
+    tables = {feed.table.full_name: feed.table.location for feed in feeds if feed.name == name}
+    if not tables:
         raise ValueError(f"there is no {name} feed")
-    return reduce(DataFrame.unionByName, map(spark.table, names))
+    parts = [
+        spark.table(table).where(log_loads.is_present(spark, location))
+        for table, location in sorted(tables.items())
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def loaded_rows(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
@@ -114,6 +96,20 @@ def loaded_rows(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def loaded_files(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
+    """Each file that has loaded rows, with their number and their first and last event."""
+    rows = _per_feed(feeds, lambda feed: spark.table(feed.table.full_name))
+    return (
+        select_typed(rows, "feed", "file_path", "event_time")
+        .groupBy("feed", "file_path")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+    )
+
+
 def rejected_lines(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """The lines that the feeds have quarantined, with the file that held each and the reason."""
     rejects = _per_feed(feeds, lambda feed: spark.table(feed.quarantine.full_name))
@@ -141,12 +137,6 @@ def dry_run(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     lines = _per_feed(feeds, lambda feed: feed.stream_lines(spark))
     records = feed_lines.good_records(lines, feed_lines.ACCESS_RECORD)
     typed = select_typed(records, "feed", "file_path", "cluster_id", "event_time")
-    with _few_listing_tasks(spark):
+    with few_listing_tasks(spark):
         runner.finish([runner.start(typed, f"{folder}/checkpoint", summarize)])
     return summaries.read()
-
-
-def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have a batch's files looked up by one task per core, instead of by one task per file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

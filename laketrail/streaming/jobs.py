@@ -1,4 +1,4 @@
-"""The two jobs that run from raw feeds to a result. Both can be rerun after a stop at any stage."""
+"""The jobs that run from raw feeds to a result. Each can be rerun after a stop at any stage."""
 
 import logging
 from collections.abc import Sequence
@@ -6,13 +6,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from laketrail.operators import upgrade
 from laketrail.operators.access_times import file_access_times
-from laketrail.operators.coverage import lookup_table_checks
+from laketrail.operators.coverage import lookup_table_checks, non_job_table_clients
+from laketrail.operators.inventory import resolved_locations
 from laketrail.operators.logs import as_feed, cluster_id_coverage, combine_feeds
-from laketrail.operators.mapping import job_table_map
+from laketrail.operators.mapping import DEPENDENCY_KEY, job_table_map
 from laketrail.sources.feeds import Feed
 from laketrail.sources.inputs import Inputs
-from laketrail.sources.warehouse import CatalogTable
+from laketrail.sources.scratch import materialize
+from laketrail.sources.warehouse import CatalogTable, Warehouse
 from laketrail.streaming.ingest import ingest, log_table
 
 logger = logging.getLogger(__name__)
@@ -25,6 +28,20 @@ class JobResult(NamedTuple):
     checks: list[Row]
 
 
+class PlanTables(NamedTuple):
+    """Where the three results of the planning job are published."""
+
+    mapping: CatalogTable
+    job_waves: CatalogTable
+    table_plan: CatalogTable
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "PlanTables":
+        """The tables of the usual names."""
+        names = "job_table_map", "job_upgrade_waves", "table_upgrade_plan"
+        return cls(*map(warehouse.table, names))
+
+
 def run_access_times_job(spark: SparkSession, feeds: Sequence[Feed], since: str) -> JobResult:
     """Load new log files, check that reads carry cluster ids, and list each file's access times."""
     ingest(spark, feeds)
@@ -39,6 +56,34 @@ def run_mapping_job(
     spark: SparkSession, feeds: Sequence[Feed], lookups: Inputs, output: CatalogTable
 ) -> JobResult:
     """Load new log files, check the runs and the inventory, and publish the mapping."""
+    lineage, checks = _loaded_and_checked(spark, feeds, lookups)
+    return JobResult(output.publish(job_table_map(*lineage)), checks)
+
+
+def run_planning_job(
+    spark: SparkSession, feeds: Sequence[Feed], lookups: Inputs, outputs: PlanTables
+) -> JobResult:
+    """``run_mapping_job``, then publish the jobs' waves and each table's plan, which is returned.
+
+    All three come from the same log rows, and none is published before all are worked out.
+    """
+    (logs, runs, inventory), checks = _loaded_and_checked(spark, feeds, lookups)
+    mapping = materialize(job_table_map(logs, runs, inventory))
+    uses = mapping.select(*DEPENDENCY_KEY)
+    waves = materialize(upgrade.job_upgrade_waves(uses))
+    resolved = materialize(resolved_locations(inventory, lookups.table(spark, "mount_points")))
+    other_clients = non_job_table_clients(logs, runs, inventory)
+    readiness = upgrade.upgrade_readiness(uses, resolved, other_clients)
+    plan = materialize(upgrade.table_upgrade_plan(uses, waves, readiness, inventory))
+    outputs.mapping.publish(mapping)
+    outputs.job_waves.publish(waves)
+    return JobResult(outputs.table_plan.publish(plan), checks)
+
+
+def _loaded_and_checked(
+    spark: SparkSession, feeds: Sequence[Feed], lookups: Inputs
+) -> tuple[tuple[DataFrame, DataFrame, DataFrame], list[Row]]:
+    """The logs with all new files, the runs and the inventory, and what is amiss in the latter."""
     ingest(spark, feeds)
     runs, inventory = lookups.table(spark, "job_runs"), lookups.table(spark, "metastore_inventory")
     checks = lookup_table_checks(runs, inventory).collect()
@@ -46,4 +91,4 @@ def run_mapping_job(
         level = logging.WARNING if check.n_found else logging.INFO
         logger.log(level, "%s: %d of %d", check.defect, check.n_found, check.n_checked)
     logs = combine_feeds(log_table(spark, feeds, "read"), log_table(spark, feeds, "write"))
-    return JobResult(output.publish(job_table_map(logs, runs, inventory)), checks)
+    return (logs, runs, inventory), checks

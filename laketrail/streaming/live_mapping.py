@@ -1,18 +1,22 @@
 """The job-to-table mapping, kept current from the log streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators.mapping import DEPENDENCY_KEY, table_access_events, with_jobs
 from laketrail.session import settings
-from laketrail.sources.stores import RevisedTable
+from laketrail.sources.scratch import materialize
+from laketrail.sources.stores import RevisedTable, by_bucket
 from laketrail.streaming import runner
 
 _MAPPING = """
     job_id bigint, table_id bigint, access_mode string, n_requests bigint,
     first_access timestamp_ntz, last_access timestamp_ntz
 """
+_USE = ["table_id", "access_mode"]
 
 # There is one entry of state for each request, far more than a heap holds.
 _STATE_ON_DISK = {
@@ -26,12 +30,15 @@ _STATE_ON_DISK = {
 class LiveMapping:
     """A stored mapping in which a request counts once, however often and late it is delivered.
 
-    The stream's state remembers the correlation ids seen for each dependency, so the cost of a
-    batch doesn't grow with the history. A row without an id can't be recognised and always counts.
+    The stream's state remembers, for each request and table, the clusters that showed it. Jobs are
+    joined only to a batch's sums, and only the mapping's buckets that change are written again. A
+    row without a correlation id can't be recognised and always counts.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._mapping = RevisedTable(spark, f"{location}/mapping", _MAPPING)
+        self._mapping = RevisedTable(
+            spark, f"{location}/mapping", _MAPPING, by_bucket(["job_id"]), editions=runner.EDITIONS
+        )
         self._checkpoint = f"{location}/checkpoint"
 
     def read(self) -> DataFrame:
@@ -43,42 +50,65 @@ class LiveMapping:
     ) -> StreamingQuery:
         """Go on from where the last run stopped. ``logs`` is a stream; see ``runner.start``."""
         columns = ["access_mode", "cluster_id", "event_time", "correlation_id"]
-        events = with_jobs(table_access_events(logs, inventory, *columns), runs)
+        events = table_access_events(logs, inventory, *columns)
+        changes = _sightings(events).unionByName(_stateless(events), allowMissingColumns=True)
+        store = partial(self._store, runs)
         with settings(logs.sparkSession, _STATE_ON_DISK):
-            return runner.start(
-                _new_requests(events), self._checkpoint, self._store, every, output_mode="update"
-            )
+            return runner.start(changes, self._checkpoint, store, every, output_mode="update")
 
-    def _store(self, label: str, changes: DataFrame) -> None:
-        if label in self._mapping.labels():
-            # The stream saves its state only when a batch is read to its end.
-            changes.write.format("noop").mode("append").save()
-        else:
-            self._mapping.merge(label, changes, _combine)
+    def _store(self, runs: DataFrame, label: str, changes: DataFrame) -> None:
+        # This also reads a repeated batch to its end, without which the stream saves no state.
+        sums = materialize(_summed(changes, [*_USE, "clusters", "earlier_clusters"]))
+        self._mapping.merge(label, _by_job(sums, runs), partial(_summed, keys=DEPENDENCY_KEY))
 
 
-def _new_requests(events: DataFrame) -> DataFrame:
-    """For each request that a batch shows, its times and what it adds to ``n_requests``.
+def _sightings(events: DataFrame) -> DataFrame:
+    """Each request of a batch, with all its ``clusters`` and those that earlier batches showed.
 
     In a stream the clock reads the same throughout a batch, also when that is repeated, so it
-    names the batch. A request is new if the first and the last batch that showed it are one.
+    names the batch.
     """
-    batch, has_id = F.col("batch"), F.col("correlation_id").isNotNull()
-    added = F.when(has_id, (F.min(batch) == F.max(batch)).cast("long")).otherwise(F.count("*"))
-    return (
-        events.withColumn("batch", F.current_timestamp())
-        .groupBy(*DEPENDENCY_KEY, "correlation_id", F.when(~has_id, batch).alias("anonymous_batch"))
-        .agg(
-            added.alias("n_requests"),
-            F.min("event_time").alias("first_access"),
-            F.max("event_time").alias("last_access"),
-        )
-        .drop("correlation_id", "anonymous_batch")
+    requests = (
+        events.where(F.col("correlation_id").isNotNull())
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*_USE, "correlation_id")
+        .agg(F.collect_set(F.struct("batch", "cluster_id")).alias("seen"))
+    )
+    earlier = F.filter("seen", lambda seen: seen["batch"] < F.col("latest"))
+    return requests.withColumn("latest", F.array_max("seen.batch")).select(
+        *_USE,
+        F.sort_array(F.array_distinct("seen.cluster_id")).alias("clusters"),
+        F.sort_array(F.array_distinct(earlier["cluster_id"])).alias("earlier_clusters"),
+        F.lit(1).alias("n_requests"),
+    )
+
+
+def _stateless(events: DataFrame) -> DataFrame:
+    """What needs no memory: the time of every event, and the count of those without an id."""
+    return events.select(
+        *_USE,
+        F.array("cluster_id").alias("clusters"),
+        F.array().cast("array<string>").alias("earlier_clusters"),
+        F.col("correlation_id").isNull().cast("int").alias("n_requests"),
+        F.col("event_time").alias("first_access"),
+        F.col("event_time").alias("last_access"),
+    )
+
+
+def _by_job(sums: DataFrame, runs: DataFrame) -> DataFrame:
+    """Credit each sum once to the jobs of its clusters, but not to those that had it earlier."""
+    sum_id = F.xxhash64("clusters", F.size("clusters"), "earlier_clusters")
+    by_cluster = sums.withColumn("sum_id", sum_id).withColumn("cluster_id", F.explode("clusters"))
+    marked = by_cluster.withColumn("had", F.array_contains("earlier_clusters", F.col("cluster_id")))
+    credited = with_jobs(marked.drop("clusters", "earlier_clusters"), runs)
+    once = credited.groupBy(*DEPENDENCY_KEY, "sum_id", "first_access", "last_access").agg(
+        F.when(F.max("had"), 0).otherwise(F.max("n_requests")).alias("n_requests")
     )
+    return once.drop("sum_id")
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*DEPENDENCY_KEY).agg(
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.sum("n_requests").alias("n_requests"),
         F.min("first_access").alias("first_access"),
         F.max("last_access").alias("last_access"),

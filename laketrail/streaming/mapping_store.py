@@ -1,15 +1,17 @@
 """A stored job-to-table mapping into which new log rows are merged load by load."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators.inventory import TABLE_NAMES
-from laketrail.operators.logs import loaded_between
+from laketrail.operators.logs import rows_loaded_between
 from laketrail.operators.mapping import DEPENDENCY_KEY, job_cluster_usage
-from laketrail.relational.joins import flag_matches
-from laketrail.sources.stores import AppendedTable, RevisedTable
+from laketrail.relational.joins import flag_matches, join_lookup
+from laketrail.sources import scratch
+from laketrail.sources.stores import AppendedTable, RevisedTable, by_bucket
 
 _KEY = "job_id bigint, table_id bigint, access_mode string, database_name string, table_name string"
 _TIMES = "first_access timestamp_ntz, last_access timestamp_ntz"
@@ -23,12 +25,13 @@ _LABEL = "%Y%m%dT%H%M%S%f"
 class MappingStore:
     """The mapping, and beside it each load's usage by cluster. No log row is read twice.
 
-    The usage tells whether a cluster is new to a dependency, which keeps ``n_clusters`` exact.
+    The usage tells whether a cluster is new to a dependency, which keeps ``n_clusters`` exact. A
+    load looks only at the usage of its own clusters, and rewrites only the buckets of its jobs.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._usage = AppendedTable(spark, f"{location}/usage", _USAGE)
-        self._mapping = RevisedTable(spark, f"{location}/mapping", _MAPPING)
+        self._usage = AppendedTable(spark, f"{location}/usage", _USAGE, by_bucket(["cluster_id"]))
+        self._mapping = RevisedTable(spark, f"{location}/mapping", _MAPPING, by_bucket(["job_id"]))
 
     def read(self) -> DataFrame:
         """The mapping of all merged loads, with the first and last load that fed each row."""
@@ -48,23 +51,24 @@ class MappingStore:
         end = datetime.fromisoformat(until) if until else _end_of(logs)
         if end is None or (start and end <= start):
             return
-        load, label = len(merged) + 1, end.strftime(_LABEL)
-        rows = logs.where(loaded_between(start and str(start), str(end)))
-        self._usage.add(label, job_cluster_usage(rows, runs, inventory))
-        usage = flag_matches(
-            self._usage.read_loads([label]),
-            self._usage.read_loads(merged),
-            [*DEPENDENCY_KEY, "cluster_id"],
-            "seen_before",
-        )
-        changes = usage.withColumns(
-            {
-                "n_clusters": (~F.col("seen_before")).cast("long"),
-                "first_load": F.lit(load),
-                "last_load": F.lit(load),
-            }
-        )
-        self._mapping.merge(label, changes.drop("cluster_id", "seen_before"), _combine)
+        # Usage is named by both its bounds, since an interrupted load may be retried with others.
+        label = end.strftime(_LABEL)
+        *earlier, stretch = [f"{a}-{b}" for a, b in pairwise(["start", *merged, label])]
+        rows = rows_loaded_between(logs, start and str(start), str(end))
+        with scratch.scope():
+            self._usage.add(stretch, job_cluster_usage(rows, runs, inventory))
+            self._mapping.merge(label, self._changes(stretch, earlier), _combine)
+
+    def _changes(self, stretch: str, earlier: list[str]) -> DataFrame:
+        """What the usage of one load adds to the mapping of the earlier ones."""
+        usage, load = self._usage.read_loads([stretch]), F.lit(len(earlier) + 1)
+        clusters, buckets = self._usage.parts_of(usage.select("cluster_id").distinct())
+        history = self._usage.read_loads(earlier, buckets)
+        theirs = join_lookup(history, clusters, ["cluster_id"], "left_semi")
+        flagged = flag_matches(usage, theirs, [*DEPENDENCY_KEY, "cluster_id"], "seen_before")
+        is_new = (~F.col("seen_before")).cast("long")
+        changes = flagged.withColumns({"n_clusters": is_new, "first_load": load, "last_load": load})
+        return changes.drop("cluster_id", "seen_before")
 
 
 def _end_of(logs: DataFrame) -> datetime | None:

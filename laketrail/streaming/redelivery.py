@@ -1,20 +1,21 @@
 """Merge delivered log files into the log tables without adding any request a second time."""
 
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.functions.times import day_name, event_time
 from laketrail.operators import feed_lines
 from laketrail.operators.logs import field
 from laketrail.relational.joins import join_lookup
-from laketrail.sources import schemas, scratch
-from laketrail.sources.feeds import Feed
+from laketrail.sources import scratch
+from laketrail.sources.feeds import FILE_STATE, Feed
+from laketrail.sources.schemas import EVENT_DAY, LOAD, UNDATED
 from laketrail.sources.stores import AppendedTable
-from laketrail.sources.warehouse import CatalogTable
+from laketrail.streaming import log_loads
 
 # The fields whose exact texts identify a request. Null equals null.
 REQUEST_KEY = ["correlationId", "time", "operationName", "uri"]
@@ -24,20 +25,26 @@ def merge_deliveries(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
     """Insert one line for each request in the feeds' folders that their log tables lack.
 
     Returns, by feed and event date, the rows before, inserted and after, and the lines skipped.
-    Merging the same files again inserts nothing, so no progress has to be kept.
+    Only files that are new, or whose length or date has changed, are opened. They are noted after
+    their merge, since merging one again inserts nothing.
     """
-    lines = defaultdict(list)
+    labels, tallies = [], []
     for feed in feeds:
-        lines[feed.name, feed.table].append(feed.read_lines(spark))
-    tallies = [
-        _merge(reduce(DataFrame.unionByName, parts), table).withColumn("feed", F.lit(name))
-        for (name, table), parts in lines.items()
-    ]
+        merged_files = AppendedTable(spark, f"{feed.checkpoint}-merged", FILE_STATE)
+        for files in feed.changed_files(merged_files.read()):
+            labels.append(f"merge-{uuid.uuid4().hex}")
+            offered = _merge(feed, labels[-1], feed.read_lines(files))
+            merged_files.add(labels[-1], files)
+            tallies.append(offered.select(F.lit(feed.name), "record.time", F.lit("offered")))
+    origin = F.when(F.col(LOAD).isin(labels), "inserted").otherwise("kept")
+    for feed in {feed.table: feed for feed in feeds}.values():
+        tallies.append(log_loads.register(spark, feed).select(F.lit(feed.name), "time", origin))
     kept, inserted, offered = (
         F.count_if(F.col("origin") == origin) for origin in ("kept", "inserted", "offered")
     )
     return (
-        reduce(DataFrame.unionByName, tallies)
+        reduce(DataFrame.union, tallies)
+        .toDF("feed", "time", "origin")
         .groupBy("feed", field("event_date").alias("event_date"))
         .agg(
             kept.alias("rows_before"),
@@ -49,28 +56,32 @@ def merge_deliveries(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def unseen_requests(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """One offered row for each request that the stored rows lack.
+    """One offered line, by its ``record``, for each request that the stored rows lack.
 
     A request's time is part of its key, so only stored rows of the offered hours are shuffled.
     """
-    hour = F.coalesce(F.substring("time", 1, len("2023-06-07T08")), F.lit("")).alias("hour")
-    request = F.struct(*REQUEST_KEY).alias("request")
-    hours = offered.select(hour).distinct()
-    known = join_lookup(stored.select(hour, request), hours, ["hour"], "left_semi")
+
+    def hour(time: str) -> Column:
+        return F.coalesce(F.substring(time, 1, len("yyyy-mm-ddThh")), F.lit("")).alias("hour")
+
+    hours = offered.select(hour("record.time")).distinct()
+    requests = stored.select(hour("time"), F.struct(*REQUEST_KEY).alias("request"))
+    known = join_lookup(requests, scratch.materialize(hours), ["hour"], "left_semi")
     return (
-        offered.select("*", request)
+        offered.withColumn("request", F.struct(*[f"record.{name}" for name in REQUEST_KEY]))
         .dropDuplicates(["request"])
         .join(known.select("request").distinct(), "request", "left_anti")
         .drop("request")
     )
 
 
-def _merge(lines: DataFrame, table: CatalogTable) -> DataFrame:
-    """Merge, and return the ``time`` and ``origin`` of every offered and every stored row."""
-    spark, label = lines.sparkSession, f"merge-{uuid.uuid4().hex}"
-    offered = scratch.materialize(feed_lines.log_rows(feed_lines.sort_lines(lines)))
-    unseen = unseen_requests(offered, table.register(spark, schemas.LOG_TABLE))
-    AppendedTable(spark, table.location, schemas.LOG_TABLE).add(label, unseen)
-    origin = F.when(F.col("_metadata.file_path").contains(label), "inserted").otherwise("kept")
-    stored = table.register(spark, schemas.LOG_TABLE).select("time", origin.alias("origin"))
-    return stored.unionByName(offered.select("time", F.lit("offered").alias("origin")))
+def _merge(feed: Feed, label: str, lines: DataFrame) -> DataFrame:
+    """Store the unseen ones of the good lines as one load, and return all that were offered."""
+    offered, measures = scratch.materialize_and_measure(
+        feed_lines.sort_lines(lines).where(F.col("reason").isNull()),
+        days=F.collect_set(day_name(event_time(F.col("record.time")))),
+    )
+    stored = log_loads.register(lines.sparkSession, feed)
+    same_days = stored.where(F.col(EVENT_DAY).isin(UNDATED, *measures["days"]))
+    log_loads.store(feed, label, unseen_requests(offered, same_days))
+    return offered

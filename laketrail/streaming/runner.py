@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.sources import scratch
 
+# A running stream keeps this many of its editions of a result, so that readers can finish.
+EDITIONS = 8
+
 
 def start(
     stream: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.functions import requests, times
 from laketrail.operators.logs import parsed_access
-from laketrail.sources.stores import RevisedTable
+from laketrail.sources.stores import RevisedTable, by_day
 from laketrail.streaming import runner
 
 _PIECES = """
@@ -24,7 +24,7 @@ class ClusterSessions:
 
     def __init__(self, spark: SparkSession, location: str, gap_minutes: int = 30):
         self._pieces = RevisedTable(
-            spark, f"{location}/pieces", _PIECES, day_column="session_start"
+            spark, f"{location}/pieces", _PIECES, by_day("session_start"), editions=runner.EDITIONS
         )
         self._checkpoint = f"{location}/checkpoint"
         self._gap_minutes = gap_minutes

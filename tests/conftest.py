@@ -41,6 +41,8 @@ def without_broadcasts(spark):
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """The folder of a realistic set of input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

@@ -25,6 +25,21 @@ def test_a_report_needs_its_inputs(spark):
         main(["report", "job_table_map"])
 
 
+def test_own_sql_can_call_the_parsing_rules(spark, tmp_path):
+    inputs = write_tables(tmp_path / "inputs", read_logs=[log_row()])
+    query = "SELECT parse_table_path(uri) AS path FROM read_logs"
+    main(["sql", query, *f"--folder {inputs} --output {tmp_path}/paths --format orc".split()])
+    assert tuples(spark.read.orc(f"{tmp_path}/paths")) == {("db/t1",): 1}
+
+
+def test_feeds_are_sought_in_the_public_zone_unless_the_logs_show_another(spark, tmp_path):
+    account = dict.fromkeys("account_name subscription_id resource_group log_account".split(), "a")
+    inputs = write_tables(tmp_path / "inputs", monitored_accounts=[account])
+    main(f"report feed_coverage --folder {inputs} --output {tmp_path}/feeds".split())
+    addresses = tuples(spark.read.parquet(f"{tmp_path}/feeds").select("feed_url"))
+    assert ["@a.dfs.core.windows.net/" in address for (address,) in addresses] == [True, True]
+
+
 def test_from_feeds_to_a_published_mapping_and_on_to_reports(spark, tmp_path, capsys):
     rows = {"read": log_row(), "write": log_row("db/t2/f.csv", operation="AppendFile")}
     for name, row in rows.items():

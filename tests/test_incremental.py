@@ -1,19 +1,26 @@
 """Stored results don't depend on the order of arrival, on batches, or on restarts."""
 
 import json
+import os
 import shutil
+import time
 from datetime import date, datetime
 
 import pytest
 
 from laketrail.plans import incremental
 from laketrail.plans.tables import Tables
+from laketrail.sources.inputs import CatalogInputs
+from laketrail.sources.schemas import INPUT_TABLES
 from laketrail.sources.stores import RevisedTable
+from laketrail.sources.warehouse import Warehouse
 from laketrail.streaming.access_store import AccessStore
+from laketrail.streaming.live_mapping import LiveMapping
 from laketrail.streaming.mapping_store import MappingStore
+from laketrail.streaming.runner import finish
 from tests.awkward import awkward_tables
-from tests.building import cluster, log_row, table, write_tables
-from tests.comparing import assert_as_stated, records, stated, tuples
+from tests.building import cluster, line, log_row, run, table, write_tables
+from tests.comparing import assert_as_stated, records, side_by_side, stated, tuples
 
 
 def run_in_three_parts(spark, report, folder, names=("read_logs", "write_logs")):
@@ -125,3 +132,86 @@ def test_a_backfill_rewrites_only_the_dates_it_touches(spark, tmp_path):
     store.backfill(logs, since="2023-06-14")
     assert store.read([date(2023, 6, 6)]).inputFiles() == untouched != []
     assert_as_stated(store.read().drop("processing_time", "event_date"), "parsed_access", inputs)
+
+
+def test_a_load_retried_with_other_bounds_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    rows = [log_row(processing_time=datetime(2023, 6, day)) for day in (13, 15, 17)]
+    lookups = {"job_runs": [run(10, on=1)], "metastore_inventory": [table(1)]}
+    lineage = Tables(spark, write_tables(tmp_path / "inputs", read_logs=rows, **lookups)).lineage
+    store = MappingStore(spark, f"{tmp_path}/store")
+    store.catch_up(*lineage, "2023-06-14")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(RevisedTable, "revise")
+        store.catch_up(*lineage, "2023-06-18")
+    for until in ("2023-06-16", "2023-06-18"):
+        store.catch_up(*lineage, until)
+    assert tuples(store.read().select("n_events", "n_clusters", "last_load")) == {(3, 1, 3): 1}
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_file_with_an_old_date_is_streamed_like_any_other(spark, tmp_path, in_catalog):
+    def arriving(number):
+        new_use = {"feed": "read", "line_text": line(log_row(f"db/t{number + 1}/part-0.parquet"))}
+        return {"read_logs": [log_row(by=number)], "feed_lines": [new_use]}
+
+    runs, tables = [run(10, on=1), run(11, on=2)], map(table, (1, 2, 3))
+    source = inputs = tmp_path / "inputs"
+    write_tables(inputs, job_runs=runs, metastore_inventory=tables, **arriving(1))
+    if in_catalog:
+        source = CatalogInputs(Warehouse.temporary(spark).schema)
+        for name in INPUT_TABLES:
+            columns, folder = Tables(spark, inputs)[name].schema, f"{inputs}/{name}.parquet"
+            spark.catalog.createTable(f"{source.schema}.{name}", folder, "parquet", columns)
+
+    def rows_of(name):
+        return records(getattr(incremental, f"stream_{name}")(spark, source, f"{tmp_path}/{name}"))
+
+    expected = {
+        "job_table_map": 2,
+        "hourly_table_activity": 2,
+        "cluster_sessions": 3,
+        "write_read_handoffs": 2,
+        "new_dependencies": 2,
+    }
+    assert not any(future.exception() for future in side_by_side(rows_of, expected).values())
+    earlier, month_ago = set(inputs.rglob("*")), time.time() - 30 * 86400
+    write = log_row(by=3, time="2023-06-07T07:00:00Z", operation="AppendFile")
+    for file in set(write_tables(inputs, write_logs=[write], **arriving(2)).rglob("*")) - earlier:
+        os.utime(file, (month_ago, month_ago))
+    found = side_by_side(rows_of, expected)
+    assert {name: len(future.result()) for name, future in found.items()} == expected
+
+
+def test_times_beyond_the_years_1_to_9999_pass_through_every_batch(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    inputs = write_tables(tmp_path / "inputs", metastore_inventory=[table(1)])
+    totals = {
+        incremental.stream_hourly_table_activity: ("sum(n_reads + n_writes)", 4),
+        incremental.stream_cluster_sessions: ("count(*)", 4),
+        incremental.stream_write_read_handoffs: ("count(*)", 2),
+        incremental.parsed_access_backfill: ("sum(rows_after)", 4),
+    }
+
+    def total(report):
+        rows = report(spark, inputs, f"{tmp_path}/{report.__name__}")
+        return totals[report][0], rows.selectExpr(totals[report][0]).first()[0]
+
+    for name, operation, day in [("write_logs", "AppendFile", 8), ("read_logs", "ReadFile", 15)]:
+        fields = {"operation": operation, "processing_time": datetime(2023, 6, day)}
+        rows = [log_row(by=day + i, time=moment, **fields) for i, moment in enumerate(times)]
+        write_tables(inputs, **{name: rows})
+        found = {report: future.result() for report, future in side_by_side(total, totals).items()}
+    assert found == totals
+
+
+def test_the_live_mapping_remembers_a_request_once_for_all_its_jobs(spark, tmp_path):
+    runs = [*(run(job, on=1) for job in range(100)), run(0, on=2), run(100, on=2)]
+    inputs = write_tables(tmp_path / "inputs", job_runs=runs, metastore_inventory=[table(1)])
+    mapping = LiveMapping(spark, f"{tmp_path}/store")
+    for by, ids in [(1, range(1000)), (2, range(990, 1005))]:
+        write_tables(inputs, read_logs=[log_row(by=by, correlationId=str(i)) for i in ids])
+        tables = Tables(spark, inputs)
+        finish([query := mapping.start(tables.log_stream(), tables.runs, tables.inventory)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1005
+    counts = dict(tuples(mapping.read().select("job_id", "n_requests")).keys())
+    assert counts == dict.fromkeys(range(100), 1000) | {0: 1005, 100: 15}

@@ -1,6 +1,7 @@
 """Loading feeds of JSON files. The lines, the broken ones too, are made up for the tests."""
 
 import os
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -8,13 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from laketrail.operators.logs import rows_loaded_between
 from laketrail.plans.tables import Tables
+from laketrail.session import settings
 from laketrail.sources import folders
 from laketrail.sources.feeds import Feed, account_feeds
 from laketrail.sources.inputs import FolderInputs
 from laketrail.sources.schemas import LOG_TABLE
 from laketrail.sources.warehouse import Warehouse
-from laketrail.streaming import ingest, jobs, redelivery
+from laketrail.streaming import growing_files, ingest, jobs, log_loads, redelivery
 from tests.building import HOST, cluster, line, log_row, run, table, write_tables
 from tests.comparing import records, tuples
 
@@ -24,7 +27,7 @@ EIGHT = datetime(2023, 6, 7, 8)
 
 
 def file_path(hour: int) -> str:
-    return f"resourceId=/my group/é%20/y=2023/m=06/d=07/h={hour:02}/m=00/PT1H.json"
+    return f"resourceId=/my group/é%20[1]/y=2023/m=06/d=07/h={hour:02}/m=00/PT1H.json"
 
 
 def deliver(feed: Feed, hour: int, *lines: str) -> Path:
@@ -34,6 +37,28 @@ def deliver(feed: Feed, hour: int, *lines: str) -> Path:
     return file
 
 
+@contextmanager
+def failing_moves(monkeypatch, feed: Feed):
+    """Fail a load at its last step, when its rejects are stored already."""
+    move = folders.move
+
+    def fail_on_logs(spark, folder, target):
+        if target.startswith(feed.table.location):
+            raise OSError("storage is away")
+        move(spark, folder, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "move", fail_on_logs)
+        yield
+
+
+def garble_unnoticed(file: Path) -> None:
+    """Put other records into a file, but keep its length and its date."""
+    before = file.stat()
+    file.write_text(('{"uri":"x"}\n' * before.st_size)[: before.st_size])
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)
@@ -51,14 +76,15 @@ def test_a_line_becomes_a_row_of_text_with_its_provenance(spark, feeds):
     file = deliver(feeds[0], 9, text)
     ingest.ingest(spark, feeds)
     (row,) = records(spark.table(feeds[0].table.full_name))
-    assert list(row) == LOG_TABLE.names
-    assert row.pop("processing_time") is not None
+    assert list(row) == [*LOG_TABLE.names, "load", "load_day", "event_day"]
+    assert row.pop("load") and row.pop("load_day") == str(row.pop("processing_time").date())
     assert {name: value for name, value in row.pop("properties").items() if value} == {"etag": "7"}
     assert {name: value for name, value in row.items() if value} == {
         "statusCode": "200",
         "identity": '{"type":"OAuth"}',
         **{"y": "2023", "m": "06", "d": "07", "h": "09", "min": "00"},
         "source_file": f"file:{file}",
+        "event_day": "0001-01-01",
     }
     assert spark.table(feeds[1].table.full_name).count() == 0
 
@@ -105,23 +131,16 @@ def test_a_feed_can_be_followed_without_stopping(spark, feeds):
             # A listing that began before the file came may end the first wait.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert feeds[0].table.register(spark, LOG_TABLE).count() == hour
+            assert log_loads.register(spark, feeds[0]).count() == hour
     finally:
         query.stop()
 
 
 def test_a_crash_between_the_two_tables_of_a_batch_repeats_nothing(spark, feeds, monkeypatch):
     deliver(feeds[0], 9, READ, "broken")
-    write_once = folders.write_once
-
-    def fail_on_rejects(frame, folder):
-        if folder.startswith(feeds[0].quarantine.location):
-            raise OSError("storage is away")
-        write_once(frame, folder)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(folders, "write_once", fail_on_rejects)
+    with failing_moves(monkeypatch, feeds[0]), pytest.raises(StreamingQueryException):
         ingest.ingest(spark, feeds)
+    assert folders.children(spark, feeds[0].quarantine.location)
     assert spark.streams.active == []
     ingest.ingest(spark, feeds)
     assert ingest.loaded_rows(spark, feeds).count() == 1
@@ -140,13 +159,99 @@ def test_merging_inserts_each_unseen_request_once(spark, feeds, warehouse, tmp_p
     ingest.ingest(spark, feeds)
     feeds.append(Feed.into(warehouse, "read", str(tmp_path / "second account")))
     unseen = line(log_row(by=2))
-    deliver(feeds[0], 9, unseen, unseen)
-    deliver(feeds[2], 9, unseen, READ, "{}")
+    unchanged = deliver(feeds[0], 9, unseen, unseen)
+    changed = deliver(feeds[2], 9, unseen, READ, "{}")
     day = date(2023, 6, 7)
     first = tuples(redelivery.merge_deliveries(spark, feeds))
     assert set(first) == {("read", day, 2, 1, 5, 3), ("read", None, 1, 0, 2, 1)}
+    garble_unnoticed(unchanged)
     again = tuples(redelivery.merge_deliveries(spark, feeds))
-    assert set(again) == {("read", day, 3, 0, 6, 3), ("read", None, 1, 0, 2, 1)}
+    assert set(again) == {("read", day, 3, 0, 0, 3), ("read", None, 1, 0, 0, 1)}
+    changed.write_text("\n".join([unseen, READ, "{}", line(log_row(by=3))]))
+    later = tuples(redelivery.merge_deliveries(spark, feeds))
+    assert set(later) == {("read", day, 3, 1, 2, 4), ("read", None, 1, 0, 1, 1)}
+
+
+def test_numbers_and_objects_keep_their_text_as_written(spark, feeds):
+    identity = '{ "type" :\t"OAuth", "upn": "\\u00e9\\/é😀 \\"}]", "n": [1.0, {"a": []}] }'
+    values = ["1.50", "2e2", "-0", "12345678901234567890.5", "true", "[ ]", identity]
+    template = '{"time":"{","identity": @ ,"properties" : {"etag":@},"uri":@}'
+    texts = [template.replace("@", value) for value in values]
+    broken = ['{"uri":1.}', '{"uri":{"a":01}}', '{"uri":[}}', '{"uri":1.5 2}', '{"a":"\x01\x01"}']
+    deliver(feeds[0], 9, *texts, *broken, '{"properties":[1.5]}', '{"uri":1.5,"uri":null}')
+    ingest.ingest(spark, feeds)
+    rows = spark.table(feeds[0].table.full_name).select("identity", "properties.etag", "uri")
+    assert tuples(rows) == {(value,) * 3: 1 for value in [*values, None]}
+    rejects = tuples(ingest.rejected_lines(spark, feeds).select("line_text", "reason"))
+    assert dict(rejects.keys()) == {
+        **dict.fromkeys(broken, "not_json_object"),
+        '{"properties":[1.5]}': "bad_properties",
+    }
+
+
+def test_queries_from_a_date_or_a_load_on_open_no_earlier_folder(spark, feeds):
+    times = [None, "0001-01-01T00:00:00+01:00", "2023-06-06", "2023-06-06T23:30:00-01:00"]
+    deliver(feeds[0], 9, *(line(log_row(time=t)) for t in [*times, "9999-12-31T23:59:59-01:00"]))
+    access_times = jobs.run_access_times_job(spark, feeds, since="2023-06-07").rows
+    # Stored files are corrupted on purpose, so that reading one fails.
+    stored = sorted(Path(feeds[0].table.location).rglob("*.parquet"))
+    for file in stored[:2]:
+        file.write_bytes(b"broken")
+    assert tuples(access_times.selectExpr("size(access_times)")) == {(2,): 1}
+    assert ("read", 0, 0, 5) in tuples(ingest.ingest_and_count(spark, feeds))
+    logs = ingest.log_table(spark, feeds, "read")
+    assert rows_loaded_between(logs, "9000-01-01", None).count() == 0
+
+
+def test_lines_appended_to_a_loaded_file_are_loaded_once(spark, feeds, monkeypatch):
+    def loaded():
+        growing_files.ingest_growing(spark, feeds)
+        ids = tuples(ingest.loaded_rows(spark, feeds).select("correlation_id"))
+        return sorted(int(number) for (number,) in ids.elements())
+
+    def numbered(*numbers):
+        return "".join(f'{{"correlationId":{number}}}\n' for number in numbers)
+
+    growing, empty = deliver(feeds[0], 9, numbered(*range(30)) + "broken\n\n"), deliver(feeds[1], 9)
+    finished = deliver(feeds[0], 8, numbered(99))
+    # Each file is read in several blocks.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert loaded() == [*range(30), 99]
+        garble_unnoticed(finished)
+        growing.write_text(growing.read_text() + numbered(29, 30) + "broken\n")
+        with failing_moves(monkeypatch, feeds[0]), pytest.raises(OSError):
+            loaded()
+    growing.write_text(growing.read_text() + numbered(31))
+    empty.write_text(numbered(50))
+    assert loaded() == loaded() == [*range(30), 29, 30, 31, 50, 99]
+    assert ingest.rejected_lines(spark, feeds).count() == 2
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_the_planning_job_publishes_its_tables_in_the_chosen_format(spark, tmp_path, table_format):
+    warehouse = Warehouse.temporary(spark, table_format)
+    feeds = [Feed.into(warehouse, name, str(tmp_path / name)) for name in ("read", "write")]
+    precise = line(log_row("db/t2/part-0.parquet", by=2, time="2023-06-07T08:00:00.1234567Z"))
+    deliver(feeds[0], 9, READ, precise)
+    deliver(feeds[1], 9, WRITE)
+    tables = [table(1), table(2, table_name="é"), table(3, table_name="", Location=None)]
+    runs = [run(10, on=1), run(11, on=2)]
+    lookups = write_tables(tmp_path / "lookups", job_runs=runs, metastore_inventory=tables)
+    outputs = jobs.PlanTables.of(warehouse)
+    plan = jobs.run_planning_job(spark, feeds, FolderInputs(str(lookups)), outputs).rows
+    assert set(tuples(plan)) == {
+        (1, "db", "t1", 1, 0, None, 0, ()),
+        (2, "db", "é", 2, 0, 0, 1, ()),
+        (3, "db", "", 0, None, None, None, ("no_storage_location",)),
+    }
+    mapping = tuples(spark.table(outputs.mapping.full_name))
+    assert EIGHT.replace(microsecond=123456) in {row[-1] for row in mapping}
+    again = jobs.run_mapping_job(spark, feeds, FolderInputs(str(lookups)), outputs.mapping).rows
+    assert tuples(again) == mapping
+    for output in [*outputs, *(feed.table for feed in feeds)]:
+        assert output.recorded_format(spark) == table_format
+        files = Path(output.location).rglob("part-*")
+        assert {file.suffix for file in files} == {f".{table_format}"}
 
 
 def test_the_access_times_job_can_be_run_again(spark, feeds):

@@ -3,10 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from laketrail.operators import logs as log_operators
+from laketrail.operators.mapping import job_cluster_usage
 from laketrail.plans import logs, mapping, upgrade
 from laketrail.plans.tables import Tables
+from laketrail.session import settings
 from laketrail.sources.inputs import CatalogInputs, FolderInputs
 from laketrail.sources.warehouse import Warehouse
 from tests.building import cluster, log_row, run, table, write_tables
@@ -97,3 +100,30 @@ def test_the_preview_holds_a_hundred_real_reads(spark, awkward):
     preview = tuples(logs.parsed_read_preview(spark, awkward))
     assert preview.total() == 100
     assert preview <= multiset(stated("parsed_reads", awkward))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_cluster_of_many_jobs_and_tables_is_spread_over_tasks(spark, tmp_path, broadcast_limit):
+    n = 1500
+    reads = [log_row(f"db/t{number}/part-0.parquet") for number in range(n)]
+    runs = [*(run(job, on=1) for job in range(n)), run(n, on=2)]
+    tables = {"job_runs": runs, "metastore_inventory": map(table, range(n))}
+    write_tables(tmp_path, read_logs=[*reads, log_row(by=2)], **tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        usage = job_cluster_usage(*Tables(spark, tmp_path).lineage)
+        sizes = [size for _, size in tuples(usage.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == n * n + 1 > 3 * max(sizes)
+    assert not [file for file in usage.inputFiles() if "_logs" in file]
+
+
+def test_a_dump_needs_only_its_locations_and_keeps_all_its_columns(spark, example):
+    def mapped(rows, columns):
+        dump = spark.createDataFrame(rows, columns)
+        return mapping.inventory_job_map(spark, example, dump, output)
+
+    output, place = Warehouse.temporary(spark).table("dump_map"), table(1)["Location"]
+    use = (10, "READ", "lake", "raw", "db/t1", 2)
+    assert tuples(mapped([(place,), (place,), (None,)], "Location string")) == {(*use, place): 2}
+    wide = mapped([(7, place, ["b", "a"])], "Job_Id int, Location string, `a.b` array<string>")
+    assert wide.columns[6:] == ["inventory_Job_Id", "location", "a.b"]
+    assert tuples(wide) == {(*use, 7, place, ("b", "a")): 1}

@@ -4,9 +4,11 @@ from concurrent.futures import Future
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from laketrail.plans import reports
 from laketrail.session import settings
+from laketrail.sources.scratch import materialize
 from tests.building import write_tables
 from tests.comparing import STATEMENTS, assert_as_stated, records, side_by_side
 
@@ -15,11 +17,29 @@ EXACT = [name for name in REPORTS if name in STATEMENTS]
 SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
+def check_plan(frame) -> None:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checking_stored_stages():
+    """Check the plan of everything that a report writes on its way, too."""
+    start_writing = DataFrameWriter.__init__
+
+    def check_first(writer, frame):
+        check_plan(frame)
+        start_writing(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_first)
+        yield
+
+
 def check_report(spark, folder, name) -> int:
     """Check a report's plan and, if it is exact, its rows. Returns their number."""
     report = REPORTS[name](spark, folder)
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    check_plan(report)
     return assert_as_stated(report, name, folder) if name in EXACT else len(records(report))
 
 
@@ -60,3 +80,8 @@ def test_awkward_tables_without_broadcasts(on_awkward, name):
 def test_empty_tables(on_empty, name):
     rows_of_zeros = {"lookup_table_checks": 4, "storage_traffic_rollup": 1}
     assert on_empty[name].result() == rows_of_zeros.get(name, 0)
+
+
+def test_a_slow_operator_is_noticed_in_a_stored_stage(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

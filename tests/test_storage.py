@@ -1,5 +1,6 @@
 """Scratch tables, load folders and session settings."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 
 from laketrail.session import service_principal_settings, settings
 from laketrail.sources import scratch
-from laketrail.sources.probe import probe_storage
-from laketrail.sources.stores import AppendedTable, RevisedTable
+from laketrail.sources.stores import AppendedTable, RevisedTable, by_bucket, by_day
 from laketrail.sources.warehouse import Warehouse
 from tests.comparing import tuples
 
@@ -50,7 +50,7 @@ def test_a_load_is_appended_whole_and_once(spark, tmp_path):
 
 
 def test_a_revision_supersedes_only_its_days(spark, tmp_path):
-    stored = RevisedTable(spark, str(tmp_path), COLUMNS, day_column="at")
+    stored = RevisedTable(spark, str(tmp_path), COLUMNS, by_day("at"))
     stored.revise("z", spark.createDataFrame([(MONDAY, 1), (TUESDAY, 1)], COLUMNS))
     stored.revise("a", spark.createDataFrame([(TUESDAY, 2)], COLUMNS))
     stored.revise("z", spark.createDataFrame([(MONDAY, 3)], COLUMNS))
@@ -58,14 +58,33 @@ def test_a_revision_supersedes_only_its_days(spark, tmp_path):
     assert tuples(spark.read.parquet(*stored.superseded_folders())) == {(TUESDAY, 1): 1}
 
 
-def test_a_probe_lists_reads_and_appends_but_never_to_its_table(spark, tmp_path):
-    table, copy = f"{tmp_path}/table", f"{tmp_path}/table-copy"
-    spark.range(10, numPartitions=2).write.parquet(table)
-    for n_copied in (1, 2):
-        assert probe_storage(spark, table, copy, "id > 6") == (2, 3)
-        assert spark.read.parquet(copy).count() == n_copied
-    with pytest.raises(ValueError, match="would change"):
-        probe_storage(spark, table, f"{table}/inside")
+def test_a_merge_rewrites_only_its_buckets_and_retires_only_the_writers_own(spark, tmp_path):
+    def writer():
+        return RevisedTable(spark, str(tmp_path), "id long", by_bucket(["id"], 4), editions=2)
+
+    writer().revise("first", spark.range(100))
+    stored = writer()
+    first_files = set(stored.read().inputFiles())
+    for label in "abcd":
+        stored.merge(label, spark.range(100, 101), lambda rows: rows.distinct())
+    assert stored.read().count() == 101
+    assert len(first_files - set(stored.read().inputFiles())) == 1
+    left = [Path(folder).parent.name.partition("-")[2] for folder in stored.superseded_folders()]
+    assert (left, stored.labels()) == (["first", "c"], ["first", *"abcd"])
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(f"{tmp_path}/table"))
+
+
+def test_a_published_table_may_change_its_columns_and_format(spark):
+    table = Warehouse.temporary(spark).table("numbers")
+    before = table.publish(spark.range(2))
+    after = replace(table, table_format="orc").publish(spark.range(1).selectExpr("'a' AS provider"))
+    assert (tuples(after), table.recorded_format(spark)) == ({("a",): 1}, "orc")
+    assert before.count() == 2
 
 
 def test_settings_are_put_back(spark):
