@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.llm import checksums
-from laketrail.llm.arrays import flag_contained, let, matches, running
+from laketrail.llm.arrays import flag_contained, let, matches
 from laketrail.llm.documents import whole_text
 
 THRESHOLD = 0.6
@@ -123,7 +123,9 @@ RECOGNIZERS = (
         _CARD_WORDS,
         certain=True,
     ),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digits(8, 15), 0.7, _PHONE_WORDS, certain=True),
+    Recognizer(
+        "phone", r"\+[0-9][ ().0-9-]+[0-9]", _digits(8, 15), 0.7, _PHONE_WORDS, certain=True
+    ),
     Recognizer(
         "iban",
         _iban_pattern(),

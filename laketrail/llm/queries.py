@@ -28,10 +28,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Archive the pages, by default in a scratch folder, and list the records that it then holds."""
+    """Archive the pages, by default in a scratch folder, and list the records as read back."""
     archive = archive or scratch.new_folder(spark)
     warc.write_archive(table(spark, folder, "pages"), archive)
-    return warc.read_archive(spark, archive).drop("payload", "bundle", "frame", "offset")
+    return warc.read_archive(spark, archive).drop("url", "payload", "bundle", "frame", "offset")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,4 +200,5 @@ def _matrix(lists: pa.ListArray) -> Features:
     hashes, values = (field.to_numpy() for field in lists.flatten().flatten())
     words = np.sort(pa.array(hashes).unique().to_numpy())
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-    return Features(len(lists), words, rows, np.searchsorted(words, hashes).astype(np.int32), values)
+    columns = np.searchsorted(words, hashes).astype(np.int32)
+    return Features(len(lists), words, rows, columns, values)

@@ -113,7 +113,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's ``page_id`` and ``record_id``, ``bundle``, ``frame``, ``offset``, ``length``."""
+    """Each record's two ids, and its ``bundle``, ``frame``, ``offset`` and ``length``."""
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
@@ -130,9 +130,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_records(folder: str, wanted: DataFrame) -> DataFrame:
-    """The rows of ``read_archive`` for a column ``page_id`` or ``record_id``, from just their frames.
+    """The rows of ``read_archive`` for a column ``page_id`` or ``record_id``.
 
-    Ids that are null or unknown give nothing, and repeated ones count once.
+    Only their frames are read. Null and unknown ids give nothing, and repeated ones count once.
     """
     spark = wanted.sparkSession
     key = "record_id" if "record_id" in wanted.columns else "page_id"
