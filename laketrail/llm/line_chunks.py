@@ -106,7 +106,10 @@ def drop_repeated_chunks(
 
 def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each whole ``row`` with the sorted spans that are ``removed`` from it."""
-    joined = keyed_rows(docs).join(_suspects(docs, chunking), "doc", "left")
+    suspects = _suspects(docs, chunking)
+    # With the stored type, the key needs no cast, and the second join can use the first's shuffle.
+    key = F.col("doc").cast(suspects.schema["doc"].dataType)
+    joined = keyed_rows(docs).withColumn("doc", key).join(suspects, "doc", "left")
     # No filter or pruning reaches below this, so its two readers share one shuffle of the texts.
     marked = compute_once(joined, row=F.col("row"), suspects=_or_no_spans("suspects"))
     firsts = _first_occurrences(marked.where(F.size("suspects") > 0))
