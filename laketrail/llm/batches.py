@@ -16,6 +16,9 @@ ROW_OVERHEAD = 256
 
 MEMO_BYTES = 2**25
 
+# New words are computed this many at a time, which bounds the memory of their Python objects.
+MEMO_BATCH = 2**14
+
 
 def batched(start: Callable[[], Callable[..., pa.Array]], result: str) -> Callable[..., Column]:
     """A column function whose values have the SQL type ``result``.
@@ -62,8 +65,8 @@ def structs_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 class Memo:
     """Remembers what a function made of each word. It starts afresh beyond ``MEMO_BYTES``."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
         self._words = self._values = None
 
     def __call__(self, words: pa.Array) -> pa.Array:
@@ -79,3 +82,7 @@ class Memo:
         self._words = pa.concat_arrays([self._words, new])
         self._values = pa.concat_arrays([self._values, self._compute(new)])
         return self._values.take(places)
+
+    def _compute(self, words: pa.Array) -> pa.Array:
+        starts = range(0, max(len(words), 1), MEMO_BATCH)
+        return pa.concat_arrays([self._function(words[i : i + MEMO_BATCH]) for i in starts])

@@ -8,6 +8,7 @@ SentencePiece itself.
 import os
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,9 @@ from laketrail.llm.words import Words, coded
 
 MARKER = "▁"
 
+# New words are encoded in runs of this many, since each input costs more than a word's merges.
+RUN_WORDS = 64
+
 _PIECE = ModelProto.SentencePiece
 _ENCODED = "struct<token_ids: array<int>, n_tokens: long, parity: boolean, round_trip: boolean>"
 
@@ -57,6 +61,7 @@ def load_model(path: str | Path | None = None) -> PieceModel:
     bare.normalizer_spec.add_dummy_prefix = bare.normalizer_spec.remove_extra_whitespaces = False
     spec = proto.normalizer_spec
     opening = MARKER if spec.add_dummy_prefix or spec.remove_extra_whitespaces else ""
+    texts = [piece.piece for piece in proto.pieces]
     return PieceModel(
         proto=content,
         bare_proto=bare.SerializeToString(),
@@ -64,7 +69,7 @@ def load_model(path: str | Path | None = None) -> PieceModel:
         surfaces=tuple(_surface(proto, piece, "") for piece in proto.pieces),
         openings=tuple(_surface(proto, piece, opening) for piece in proto.pieces),
         unknown_id=proto.trainer_spec.unk_id,
-        cuts_at_spaces=not any(MARKER in piece.piece.lstrip(MARKER) for piece in proto.pieces),
+        cuts_at_spaces=MARKER in texts and not any(MARKER in text.lstrip(MARKER) for text in texts),
         trims_spaces=spec.remove_extra_whitespaces,
     )
 
@@ -170,6 +175,9 @@ class _Encoder:
         self._original = SentencePieceProcessor(model_proto=model.proto)
         self._bare = SentencePieceProcessor(model_proto=model.bare_proto)
         self._cuts_at_spaces = model.cuts_at_spaces
+        texts = self._bare.id_to_piece(list(range(len(model.surfaces))))
+        self._leads = np.array([model.cuts_at_spaces and text[0] == MARKER for text in texts])
+        self._trails = np.array([text[-1] == MARKER for text in texts])
         self._decode = _Decoder(model)
         self._encoded = Memo(self._encode_words)
 
@@ -202,13 +210,32 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         strings = words.to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        differs = np.zeros(len(ids), np.int8)
-        for place, expected in enumerate(self._bare.encode(strings, num_threads=1)):
-            if ids[place] != expected:
-                ids[place], differs[place] = expected, 1
-        return structs_of(ids=pa.array(ids, pa.list_(pa.int32())), differs=differs)
+        spans = self._runs(words)
+        runs = ["".join(strings[first:end]) for first, end in spans]
+        expected = self._bare.encode(runs, num_threads=1)
+        ids, differs = self._by_word(expected), np.zeros(len(words), np.int8)
+        for (first, end), ours, theirs in zip(spans, self._rebuilt(runs), expected, strict=True):
+            if ours != theirs:
+                singly = zip(self._rebuilt(strings[first:end]), ids[first:end].to_pylist())
+                differs[first:end] = [found != wanted for found, wanted in singly]
+        return structs_of(ids=ids, differs=differs)
+
+    def _rebuilt(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _runs(self, words: pa.Array) -> list[tuple[int, int]]:
+        """The bounds of runs of words that ``_cut`` would part again if they were joined."""
+        joins = np.asarray(pc.starts_with(words, " ")) & (np.arange(len(words)) % RUN_WORDS > 0)
+        joins[1:] &= self._cuts_at_spaces & ~np.asarray(pc.ends_with(words, " "))[:-1]
+        return list(pairwise([*np.flatnonzero(~joins).tolist(), len(words)]))
+
+    def _by_word(self, runs: list[list[int]]) -> pa.ListArray:
+        lists = pa.array(runs, pa.list_(pa.int32()))
+        ids, is_cut = lists.values.to_numpy(), np.zeros(len(lists.values) + 1, bool)
+        is_cut[1:-1] = self._leads[ids[1:]] & ~self._trails[ids[:-1]]
+        is_cut[lists.offsets] = True
+        return lists_of(np.flatnonzero(is_cut), ids)
 
 
 class _Decoder:
