@@ -212,13 +212,13 @@ class _Encoder:
         strings = words.to_pylist()
         spans = self._runs(words)
         runs = ["".join(strings[first:end]) for first, end in spans]
-        expected = self._bare.encode(runs, num_threads=1)
-        ids, differs = self._by_word(expected), np.zeros(len(words), np.int8)
-        for (first, end), ours, theirs in zip(spans, self._rebuilt(runs), expected, strict=True):
-            if ours != theirs:
-                singly = zip(self._rebuilt(strings[first:end]), ids[first:end].to_pylist())
-                differs[first:end] = [found != wanted for found, wanted in singly]
-        return structs_of(ids=ids, differs=differs)
+        ids, differs = self._rebuilt(runs), np.zeros(len(words), np.int8)
+        for run, expected in enumerate(self._bare.encode(runs, num_threads=1)):
+            if ids[run] != expected:
+                ids[run], span = expected, slice(*spans[run])
+                singly = zip(self._rebuilt(strings[span]), self._by_word([expected]).to_pylist())
+                differs[span] = [ours != theirs for ours, theirs in singly]
+        return structs_of(ids=self._by_word(ids), differs=differs)
 
     def _rebuilt(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
