@@ -20,7 +20,8 @@ from laketrail.llm.linear import Features, LinearModel, fit_logistic
 from laketrail.llm.words import folded_words, hashes_of
 from laketrail.sources.scratch import materialize
 
-THRESHOLD = 0.5
+# The scores from which a text may count as toxic. Of equally good ones, the first is taken.
+THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.15, 0.85)
 
 # Words that mark a text, once it is labelled toxic, as an example of a narrower category.
 SEED_WORDS = {
@@ -59,10 +60,14 @@ DEFAULT_TRAINING = Training()
 
 @dataclass(frozen=True)
 class Chain:
-    """The categories' ``models`` in order, and each one's ``accuracy`` out of fold."""
+    """The categories' ``models`` in order, and each one's ``accuracy`` out of fold.
+
+    ``threshold`` is the score at which the last category had its best F1 out of fold.
+    """
 
     models: Mapping[str, LinearModel]
     accuracy: Mapping[str, float | None]
+    threshold: float
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of each category."""
@@ -132,19 +137,21 @@ def fit_chain(
             model = fit(np.where(held_out, np.nan, labels), earlier)
             out_of_fold[held_out] = model.predict(features, earlier)[held_out]
         models[name] = fit(labels, earlier)
-        right = ((out_of_fold >= THRESHOLD) == labels)[~np.isnan(labels)]
+        right = ((out_of_fold >= 0.5) == labels)[~np.isnan(labels)]
         accuracy[name] = float(right.mean()) if len(right) else None
         earlier = np.column_stack([earlier, out_of_fold])
-    return Chain(models, accuracy)
+    return Chain(models, accuracy, _best_threshold(earlier[:, -1], all_labels[-1]))
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float | None = None) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``toxic``, its ``score``, and ``p_<category>`` for all.
 
-    The score is the probability of the chain's last category, which sees all the others. A null
-    text is empty, and is scored like any text without a telling word. Repeated rows are repeated,
-    other columns are ignored, and no rows give no rows.
+    The score is the probability of the chain's last category, which sees all the others, and
+    ``threshold`` is by default the chain's. A null text is empty, and is scored like any text
+    without a telling word. Repeated rows are repeated, other columns are ignored, and no rows give
+    no rows.
     """
+    threshold = chain.threshold if threshold is None else threshold
     result = f"struct<{', '.join(f'`{name}`: double' for name in chain.models)}>"
     predicted = batched(lambda: chain.predict, result)(whole_text("text"))
     probabilities = {name: F.col("predicted")[name] for name in chain.models}
@@ -157,6 +164,14 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
     )
 
 
+def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+    def f1(threshold: float) -> float:
+        hits, alarms = ((scores[labels == label] >= threshold).sum() for label in (1, 0))
+        return 2 * hits / max((labels == 1).sum() + hits + alarms, 1)
+
+    return max(THRESHOLDS, key=f1)
+
+
 def _examples(sample: DataFrame, categories: Sequence[str], training: Training) -> pa.Table:
     """The ``digest``, ``features`` and labels of as many distinct texts as the bounds allow."""
     listed = batched(lambda: _feature_lists, "array<struct<word: long, value: float>>")
