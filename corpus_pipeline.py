@@ -6,12 +6,15 @@ in the first stage, repeated rows in the third, and nulls in other columns are c
 empty table stays empty. The operators' docstrings say how each treats such rows on its own.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.llm import decontamination, line_chunks, pieces, quality, simhash
 from laketrail.llm.queries import table
 from laketrail.llm.vocabularies import load_vocabularies
-from laketrail.sources.scratch import materialize
+from laketrail.session import build_session
+from laketrail.sources.scratch import discard, materialize, scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table between each two."""
-    docs = table(spark, sf_dir, "documents")
+    docs, spent = table(spark, sf_dir, "documents"), []
     *filters, last = [stage for _, stage in STAGES]
     for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*spent)
+        spent = [docs]
     return last(spark, docs, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write the result of ``run``, and then remove the scratch tables that it made."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args(argv)
+    with scope():
+        run(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
