@@ -46,7 +46,8 @@ def test_each_stage_drops_what_it_is_there_for(spark, documents, folder):
 
 def test_the_whole_run_encodes_the_texts_that_remain(spark, folder):
     model = SentencePieceProcessor(model_proto=pieces.load_model().proto)
-    rows = records(corpus_pipeline.run(spark, folder))
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    rows = records(spark.read.parquet(f"{folder}/tokens"))
     texts = {row["doc_id"]: model.decode(row["token_ids"]) for row in rows}
     shortened = texts.pop(2)
     assert shortened.endswith("\n".join(lines(2, 6))) and SHARED[10] not in shortened
