@@ -133,10 +133,12 @@ def _absorb(
     A node is, if the last step told it more than it knew, for it has yet to pass that on.
     """
     is_own, spent = F.col("weight") == 0, []
-    if known:
-        earlier = _told_by_themselves(known, merges)
-        if not is_small(earlier):
-            spent.append(heard := materialize(heard))
+    if known and is_small(earlier := _told_by_themselves(known, merges)):
+        told = F.struct("weight", *merges)
+        beside = heard.join(F.broadcast(earlier.select("node", told.alias("old"))), "node")
+        heard = beside.select("node", F.inline(F.array(told, "old")))
+    elif known:
+        spent.append(heard := materialize(heard))
         hearers = heard.select("node").distinct()
         heard = heard.unionByName(earlier.join(hearers, "node", "left_semi"))
     changes = [moved(m(F.col(name)), m(F.when(is_own, F.col(name)))) for name, m in merges.items()]

@@ -192,7 +192,7 @@ def test_batches_follow_the_teams_that_one_lookup_table_connects(spark, tmp_path
 
 def test_a_long_chain_of_teams_is_cut_team_by_team(spark, tmp_path):
     teams = [range(10 * team, 10 * team + 10) for team in range(12)]
-    reads = [(job, 100 + team[own]) for team in teams for job in team for own in range(4)]
+    reads = [(job, 100 + team[own]) for team in teams for job in team for own in range(10)]
     writes = [(team[0], number) for number, team in enumerate(teams)]
     reads += [(team[0], number) for number, team in enumerate(teams[1:])]
     rows = records(batches_of_ten(mapping_frame(spark, tmp_path, reads, writes)))
