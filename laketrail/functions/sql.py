@@ -45,9 +45,7 @@ PARSED_READS = """
 def register_functions(spark: SparkSession) -> None:
     """Make the functions of ``DEFINITIONS`` available to the session's SQL."""
     for name, body in DEFINITIONS.items():
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS STRING RETURN {body}"
-        )
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURN {body}")
 
 
 def parsed_reads(spark: SparkSession, log_table: str) -> DataFrame:

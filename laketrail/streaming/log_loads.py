@@ -14,7 +14,14 @@ from laketrail.operators import feed_lines
 from laketrail.operators.logs import field
 from laketrail.sources import folders
 from laketrail.sources.feeds import Feed
-from laketrail.sources.schemas import EVENT_DAY, LOAD, LOAD_DAY, LOG_TABLE, QUARANTINE_TABLE
+from laketrail.sources.schemas import (
+    EVENT_DAY,
+    LOAD,
+    LOAD_DAY,
+    LOG_TABLE,
+    QUARANTINE_TABLE,
+    UNDATED,
+)
 
 _DAYS = [LOAD_DAY, EVENT_DAY]
 
@@ -73,6 +80,10 @@ def loads(spark: SparkSession, location: str) -> dict[str, Load]:
 
 def register(spark: SparkSession, feed: Feed) -> DataFrame:
     """Register the feed's two tables unless they exist, and return the rows of its log table."""
+    names = folders.children(spark, feed.table.location)
+    if strays := [name for name in names if not name.startswith(f"{LOAD}=")]:
+        home = "/".join([f"{LOAD}=<name>", *(f"{day}={UNDATED}" for day in _DAYS)])
+        raise ValueError(f"move {strays[0]} in {feed.table.location} to {home}, or it isn't read")
     feed.quarantine.register(spark, QUARANTINE_TABLE)
     return feed.table.register(spark, LOG_TABLE, [LOAD, *_DAYS])
 

@@ -147,6 +147,15 @@ def test_a_crash_between_the_two_tables_of_a_batch_repeats_nothing(spark, feeds,
     assert ingest.rejected_lines(spark, feeds).count() == 1
 
 
+def test_earlier_rows_are_adopted_from_an_undated_load_and_never_overlooked(spark, feeds):
+    location = Path(feeds[0].table.location)
+    spark.createDataFrame([log_row()], LOG_TABLE).write.parquet(f"{location}/old")
+    with pytest.raises(ValueError, match="move old"):
+        ingest.ingest(spark, feeds)
+    folders.move(spark, f"{location}/old", f"{location}/load=old/load_day=any/event_day=any")
+    assert jobs.run_access_times_job(spark, feeds, since="2023-06-07").rows.count() == 1
+
+
 def test_a_dry_run_leaves_no_tables_and_no_progress(spark, feeds, warehouse):
     deliver(feeds[0], 9, READ, "{}", "broken")
     deliver(feeds[1], 9, "broken")

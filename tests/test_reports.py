@@ -14,6 +14,7 @@ from tests.comparing import STATEMENTS, assert_as_stated, records, side_by_side
 
 REPORTS = reports()
 EXACT = [name for name in REPORTS if name in STATEMENTS]
+PARAMETERS = {"job_table_map_upsert": {"load_ends": ["2023-06-14", "2023-06-18"]}}
 SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
@@ -38,7 +39,7 @@ def checking_stored_stages():
 
 def check_report(spark, folder, name) -> int:
     """Check a report's plan and, if it is exact, its rows. Returns their number."""
-    report = REPORTS[name](spark, folder)
+    report = REPORTS[name](spark, folder, **PARAMETERS.get(name, {}))
     check_plan(report)
     return assert_as_stated(report, name, folder) if name in EXACT else len(records(report))
 
