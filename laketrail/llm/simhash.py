@@ -111,7 +111,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     value = fingerprint("text", shingle_words).alias("fingerprint")
     printed = materialize(keyed_texts(docs).select("doc", value))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc").alias("first")))
-    links = link_fingerprints(distinct.select("fingerprint"), max_distance)
+    links = materialize(link_fingerprints(distinct.select("fingerprint"), max_distance))
     linked = materialize(
         connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint")
     )
