@@ -48,7 +48,8 @@ def join_for(*sides: DataFrame) -> Callable[[DataFrame, DataFrame, list[str]], D
 
 def relax(values: DataFrame, links: DataFrame, merges: Merges) -> DataFrame:
     """One pass. In each step, a node's values become the merge of those of its senders."""
-    return _merged(_heard(values, links, merges, STEPS_PER_PASS), merges)
+    merged = _aggregates(merges)
+    return _heard(values, links, merged, STEPS_PER_PASS).groupBy("node").agg(*merged)
 
 
 def settle(
@@ -69,81 +70,76 @@ def settle(
     crossed in a logarithmic number of passes, over shortcuts that each stand for a path. Where
     paths branch too much for their budget, the passes beyond it grow with the depth.
     """
-    known = [materialize(values)]
+    merged, is_own = _aggregates(merges), F.col("weight") == 0
+    # A node moves if a pass's last step told it more than it knew, for it has yet to pass that on.
+    changes = [moved(m(F.col(name)), m(F.when(is_own, F.col(name)))) for name, m in merges.items()]
+    checked = [*merged, reduce(or_, changes).alias("moving")]
+
+    known = [materialize(values.select("node", *merges))]
     direct = links = _with_own_links(edges, known[0])
-    shortcuts = _paths_of_doubling_length(direct.where(F.col("weight") > 0))
+    shortcuts = _paths_of_doubling_length(direct.where(~is_own))
     frontier, n_steps = known[0], 0
     while True:
         # Spark knows the size of a stored frontier only, so a large graph is left step by step.
-        steps = 1 if is_small(frontier) and not is_small(links) else STEPS_PER_PASS
-        heard = _heard(frontier, links, merges, steps)
-        reached, n_moving = _absorb(heard, known if n_steps else [], merges, moved)
+        steps = 1 if not is_small(links) and is_small(frontier) else STEPS_PER_PASS
+        heard = _heard(frontier, links, merged, steps)
+        reached, n_moving = _absorb(heard, known if n_steps else [], checked)
         spent, known = ([], [*known, reached]) if n_steps else (known, [reached])
         if len(known) > PASSES_PER_FOLD:
-            spent, known = known[:-1], [materialize(_folded(known[:-1], merges)), reached]
+            spent, known = known[:-1], [materialize(_folded(known[:-1], merged)), reached]
         discard(*spent)
         if n_moving == 0:
             shortcuts.close()
             discard(direct)
-            return _folded(known, merges)
+            return _folded(known, merged)
         frontier, n_steps = reached.where("moving").drop("moving"), n_steps + steps
         if n_steps >= STEPS_BEFORE_SHORTCUTS and (paths := next(shortcuts)) is not None:
             links = direct.unionByName(paths)
 
 
+def _aggregates(merges: Merges) -> list[Column]:
+    return [merge(F.col(name)).alias(name) for name, merge in merges.items()]
+
+
 def _with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
     own = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
     return materialize(weighted.unionByName(own))
 
 
-def _heard(values: DataFrame, links: DataFrame, merges: Merges, steps: int) -> DataFrame:
+def _heard(values: DataFrame, links: DataFrame, merged: list[Column], steps: int) -> DataFrame:
     """What each ``node`` hears in the last of some steps, and over a link of which ``weight``."""
     join = join_for(links, values) if steps == 1 else join_for(links)
-    for _ in range(steps):
-        sent = join(links, values.withColumnRenamed("node", "src"), ["src"])
-        heard = sent.withColumnRenamed("dst", "node").drop("src")
-        values = _merged(heard, merges)
-    return heard
-
+    senders, next_sender = values.withColumnRenamed("node", "src"), F.col("dst").alias("src")
+    for _ in range(steps - 1):
+        senders = join(links, senders, ["src"]).groupBy(next_sender).agg(*merged)
+    return join(links, senders, ["src"]).drop("src").withColumnRenamed("dst", "node")
 
-def _merged(heard: DataFrame, merges: Merges, *more: Column) -> DataFrame:
-    merged = [merge(F.col(name)).alias(name) for name, merge in merges.items()]
-    return heard.groupBy("node").agg(*merged, *more)
 
+def _told_by_themselves(tables: list[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, [table.drop("moving") for table in tables])
+    return rows.withColumn("weight", F.lit(0))
 
-def _told_by_themselves(tables: list[DataFrame], merges: Merges) -> DataFrame:
-    rows = [table.select("node", F.lit(0).alias("weight"), *merges) for table in tables]
-    return reduce(DataFrame.unionByName, rows)
 
-
-def _folded(tables: list[DataFrame], merges: Merges) -> DataFrame:
-    rows = _told_by_themselves(tables, merges)
-    return _merged(rows, merges) if len(tables) > 1 else rows.drop("weight")
+def _folded(tables: list[DataFrame], merged: list[Column]) -> DataFrame:
+    rows = _told_by_themselves(tables)
+    return rows.groupBy("node").agg(*merged) if len(tables) > 1 else rows.drop("weight")
 
 
 def _absorb(
-    heard: DataFrame,
-    known: list[DataFrame],
-    merges: Merges,
-    moved: Callable[[Column, Column], Column],
+    heard: DataFrame, known: list[DataFrame], checked: list[Column]
 ) -> tuple[DataFrame, int]:
-    """The values of the nodes that heard anything, and how many of them are still ``moving``.
-
-    A node is, if the last step told it more than it knew, for it has yet to pass that on.
-    """
-    is_own, spent = F.col("weight") == 0, []
-    if known and is_small(earlier := _told_by_themselves(known, merges)):
-        told = F.struct("weight", *merges)
+    """Merge what nodes heard with what they knew, and count those that are still ``moving``."""
+    spent = []
+    if known and is_small(earlier := _told_by_themselves(known)):
+        told = F.struct(*earlier.columns[1:])
         beside = heard.join(F.broadcast(earlier.select("node", told.alias("old"))), "node")
         heard = beside.select("node", F.inline(F.array(told, "old")))
     elif known:
         spent.append(heard := materialize(heard))
         hearers = heard.select("node").distinct()
         heard = heard.unionByName(earlier.join(hearers, "node", "left_semi"))
-    changes = [moved(m(F.col(name)), m(F.when(is_own, F.col(name)))) for name, m in merges.items()]
-    merged = _merged(heard, merges, reduce(or_, changes).alias("moving"))
-    result = materialize_and_count(merged, F.col("moving"))
+    result = materialize_and_count(heard.groupBy("node").agg(*checked), F.col("moving"))
     discard(*spent)
     return result
 
