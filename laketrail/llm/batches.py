@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A slice holds about this much of its first column, or one longer value. Working memory is some
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 SLICE_SIZE = 2**21
 ROW_OVERHEAD = 256
 
+# A batch on its way to Python is held several times outside the heap. Spark's own limit is 64 MiB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_SIZE
+
 MEMO_BYTES = 2**25
 
 # New words are computed this many at a time, which bounds the memory of their Python objects.
@@ -24,8 +27,11 @@ def batched(start: Callable[[], Callable[..., pa.Array]], result: str) -> Callab
     """A column function whose values have the SQL type ``result``.
 
     Each task calls ``start`` once, and what it returns on slice after slice of the argument
-    columns. The first of them is a text or an array, and is never null.
+    columns. The first of them is a text or an array, and is never null. Unless the session has a
+    ``BATCH_SETTING`` of its own, it is given one.
     """
+    conf = SparkSession.active().conf
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
@@ -34,6 +40,8 @@ def batched(start: Callable[[], Callable[..., pa.Array]], result: str) -> Callab
             columns = batch.flatten()
             for first, end in slices(columns[0]):
                 yield function(*[column[first:end] for column in columns])
+        # The worker lives on, and would keep this task's memory from the next.
+        pa.default_memory_pool().release_unused()
 
     udf = F.arrow_udf(run, result)
     return lambda *columns: udf(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(columns)]))
