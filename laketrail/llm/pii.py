@@ -242,8 +242,7 @@ def _recognized(text: Column, recognizer: Recognizer, rank: int, least_score: fl
         return F.round(F.greatest(F.least(recognizer.score + change, F.lit(1.0)), F.lit(0.0)), 2)
 
     def span(match: Column) -> Column:
-        reach = F.lit(CONTEXT_CHARS)
-        nearby = F.concat_ws(" ", F.right(match["before"], reach), F.left(match["after"], reach))
+        nearby = _nearby(match["before"], match["after"])
         return F.struct(
             F.lit(rank).alias("rank"),
             F.lit(recognizer.kind).alias("kind"),
@@ -256,3 +255,10 @@ def _recognized(text: Column, recognizer: Recognizer, rank: int, least_score: fl
     proposed = matches(text, F.lit(recognizer.pattern))
     confirmed = F.filter(proposed, lambda match: recognizer.valid(match["value"]))
     return F.filter(F.transform(confirmed, span), lambda found: found["score"] >= least_score)
+
+
+def _nearby(before: Column, after: Column) -> Column:
+    """The context of a span. A letter is put at each cut, so that "ho|tel" doesn't read "tel"."""
+    reach = F.lit(CONTEXT_CHARS)
+    head, tail = (F.when(F.length(side) > reach, "x") for side in (before, after))
+    return F.concat_ws("", head, F.right(before, reach), F.lit(" "), F.left(after, reach), tail)

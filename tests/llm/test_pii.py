@@ -84,6 +84,7 @@ def test_check_digits_and_context_decide(documents):
         f"invoice{' ' * 60}{CARD}": (f"invoice{' ' * 60}<CARD>", [0.8]),
         "TÉLÉPHONE (212) 555-0142": ("TÉLÉPHONE <LOCAL_PHONE>", [0.65]),
         "hotel (212) 555-0142": None,
+        f"hotel{' ' * 45}(212) 555-0142": None,
         "call +1 (212) 555-0142": ("call <PHONE>", [1.0]),
         "SSN 123-45-6789, not 666-45-6789": ("SSN <SOCIAL_SECURITY>, not 666-45-6789", [0.85]),
         "NHS 943 476 5919": ("NHS <HEALTH_NUMBER>", [0.65]),
