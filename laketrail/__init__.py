@@ -5,7 +5,7 @@
 ``functions`` holds column expressions and ``relational`` joins that hold up under skew. On them,
 ``graph``, ``operators`` and ``learning`` turn DataFrames into DataFrames. ``sources`` reads and
 stores tables, ``streaming`` keeps results current, and ``plans`` wires all of them into reports
-that take a session and the place of the input tables.
+that take a session and the place of the input tables. ``llm`` is optional and stands apart.
 """
 
 __version__ = "0.1.0"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from laketrail.graph.propagation import endpoints, relax, settle, with_ends
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.windows import with_group_totals
-from laketrail.sources.scratch import materialize, materialize_and_count
+from laketrail.sources.scratch import discard, materialize, materialize_and_count
 
 MARKS_PER_SWEEP = 8
 
@@ -24,9 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges each node into the least mark a few steps around it and goes on with the
     graph of the merged nodes, so the number of passes is logarithmic even for a long chain.
     """
-    members = endpoints(edges).withColumn("component", F.col("node"))
+    members, spent = endpoints(edges).withColumn("component", F.col("node")), []
     while True:
         links, n_links = materialize_and_count(_both_ways_and_own(edges))
+        discard(*spent)
+        spent = [links]
         if n_links == 0:
             return members
         nodes = links.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laketrail.graph.propagation import STEPS_PER_PASS, join_for
 from laketrail.graph.relays import member, successor_counts
 from laketrail.relational.joins import join_lookup
-from laketrail.sources.scratch import materialize_and_count
+from laketrail.sources.scratch import discard, materialize_and_count
 
 
 def page_rank(
@@ -23,13 +23,15 @@ def page_rank(
     scores = ids.toDF("id").select(member("id").alias("src"), F.lit(1.0).alias("score"))
     links, n_relayed = materialize_and_count(_links(scores, edges), F.col("dst.relay"))
     exits = edges.where("src.relay") if n_relayed else None
-    n_rising = 1
+    n_rising, spent = 1, []
     while n_rising > 0:
         for _ in range(STEPS_PER_PASS):
             inflow = _inflow(scores, links, exits)
             scores = inflow.withColumn("score", 1 + damping * F.col("inflow"))
         rising = F.col("score") - F.col("previous") > tolerance
         scores, n_rising = materialize_and_count(scores, rising)
+        discard(*spent)
+        spent = [scores]
     total = scores.agg(F.sum("score")).scalar()
     return scores.select("src.id", (F.col("score") / total).alias("score"))
 
