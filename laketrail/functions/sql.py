@@ -32,13 +32,18 @@ DEFINITIONS = {
 }
 
 PARSED_READS = """
-    SELECT parse_event_time(time) AS event_time, category, operationName AS operation_name,
-        substring_index(properties.clientRequestId, '--', 1) AS cluster_id_prefix, uri,
+    WITH requests AS (
+        SELECT time, category, operationName AS operation_name, uri,
+            properties.clientRequestId AS request_id, properties.userAgentHeader AS user_agent
+        FROM IDENTIFIER(:log_table)
+    )
+    SELECT parse_event_time(time) AS event_time, category, operation_name,
+        substring_index(request_id, '--', 1) AS cluster_id_prefix, uri,
         parse_storage_account(uri) AS storage_account,
         parse_storage_container(uri) AS storage_container, parse_table_path(uri) AS table_path
-    FROM IDENTIFIER(:log_table)
-    WHERE operationName = :operation AND contains(lower(properties.userAgentHeader), :agent)
-        AND parse_cluster_id(properties.clientRequestId) IS NOT NULL
+    FROM requests
+    WHERE operation_name = :operation AND contains(lower(user_agent), :agent)
+        AND parse_cluster_id(request_id) IS NOT NULL
 """
 
 
