@@ -75,24 +75,27 @@ def settle(
     changes = [moved(m(F.col(name)), m(F.when(is_own, F.col(name)))) for name, m in merges.items()]
     checked = [*merged, reduce(or_, changes).alias("moving")]
 
-    known = [materialize(values.select("node", *merges))]
-    direct = links = _with_own_links(edges, known[0])
+    frontier = materialize(values.select("node", *merges))
+    direct = links = _with_own_links(edges, frontier)
     shortcuts = _paths_of_doubling_length(direct.where(~is_own))
-    frontier, n_steps = known[0], 0
+    # The first known table has all nodes, and the later ones those that were reached since.
+    known, spent, n_steps = [], [frontier], 0
     while True:
         # Spark knows the size of a stored frontier only, so a large graph is left step by step.
         steps = 1 if not is_small(links) and is_small(frontier) else STEPS_PER_PASS
-        heard = _heard(frontier, links, merged, steps)
-        reached, n_moving = _absorb(heard, known if n_steps else [], checked)
-        spent, known = ([], [*known, reached]) if n_steps else (known, [reached])
+        reached, n_moving = _absorb(_heard(frontier, links, merged, steps), known, checked)
         if len(known) > PASSES_PER_FOLD:
-            spent, known = known[:-1], [materialize(_folded(known[:-1], merged)), reached]
+            spent += known[1:]
+            known[1:] = [materialize(_folded(known[1:], merged))]
+        known.append(reached)
         discard(*spent)
         if n_moving == 0:
             shortcuts.close()
             discard(direct)
             return _folded(known, merged)
-        frontier, n_steps = reached.where("moving").drop("moving"), n_steps + steps
+        frontier, spent, n_steps = reached.where("moving").drop("moving"), [], n_steps + steps
+        if not is_small(frontier):
+            spent.append(frontier := materialize(frontier))
         if n_steps >= STEPS_BEFORE_SHORTCUTS and (paths := next(shortcuts)) is not None:
             links = direct.unionByName(paths)
 

@@ -218,7 +218,7 @@ def test_only_what_still_moves_is_sent_and_written(spark, monkeypatch, broadcast
         depths = propagation.settle(start, edges, {"depth": lambda d: F.max(d + F.col("weight"))})
     assert tuples(depths.where("depth > 1")) == {(node, node): 1 for node in range(2, 13)}
     assert written[0] == depths.count() > 39_000 and max(written[1:]) < 10
-    assert len(set(shared.iterdir()) - before) <= propagation.PASSES_PER_FOLD
+    assert len(set(shared.iterdir()) - before) <= 1 + propagation.PASSES_PER_FOLD
 
 
 def test_a_table_of_very_many_writers_and_readers_pairs_none_of_them(spark, tmp_path):
