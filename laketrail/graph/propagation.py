@@ -11,10 +11,10 @@ from laketrail.relational.joins import is_small, join_lookup, join_pairs, salted
 from laketrail.sources.scratch import discard, materialize, materialize_and_count
 
 # Steps that are planned as one query before the values are written and checked.
-STEPS_PER_PASS = 5
+STEPS_PER_PASS = 6
 
 # Most graphs settle within this many steps and never pay for shortcuts.
-STEPS_BEFORE_SHORTCUTS = 15
+STEPS_BEFORE_SHORTCUTS = 3 * STEPS_PER_PASS
 
 # Shortcuts are lengthened only while that takes at most this many rows per edge of the graph.
 SHORTCUT_ROWS_PER_EDGE = 32
