@@ -6,13 +6,16 @@ may hold calls, and a tool's text their results:
     <tool_call>{"id": "b", "name": "open", "arguments": {...}, "depends_on": ["a"]}</tool_call>
     <tool_response>{"id": "b", "content": ...}</tool_response>
 
-Single turns are parsed in Python. All that spans turns is joins on the call's id, so no task has to
-hold a long conversation.
+Single turns are parsed in Python, and results find their calls by a hash join on the id. For a
+conversation of bounded size that join runs in the task that gathers it, so its text is shuffled
+once and never stored. A longer one is joined across the cluster, and no task has to hold it.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from laketrail.llm.batches import batched
+from laketrail.llm.batches import ROW_OVERHEAD, batched
 from laketrail.llm.documents import identity, whole_text
 from laketrail.llm.json_values import Schema, canonical, check_schema, parse_object, violations
 from laketrail.relational.joins import join_lookup
@@ -35,10 +38,43 @@ TAGS = {"assistant": "tool_call", "tool": "tool_response"}
 # A conversation is cut into parts of about this size, so that no row grows without bound.
 PART_BYTES = 2**22
 
+# One task gathers a conversation only if its turns are no larger than this in all.
+GATHER_BYTES = 2**22
+
 _ITEMS = """array<struct<
     type: string, call_id: string, name: string, level: int, index: int, awaited: array<string>,
     json: string, errors: array<string>
 >>"""
+_PARTS = """array<struct<
+    part: long, json: string, n_messages: long, n_calls: long, n_results: long,
+    errors: array<string>, valid: boolean
+>>"""
+
+
+def format_conversations(
+    turns: DataFrame,
+    tools: Mapping[str, Schema],
+    part_bytes: int = PART_BYTES,
+    gather_bytes: int = GATHER_BYTES,
+) -> DataFrame:
+    """What ``render_conversations`` makes of ``link_tool_calls``, odd rows included, at less cost.
+
+    ``gather_bytes`` changes where a conversation is linked, but not its rows. The turns are read
+    once more to measure the conversations.
+    """
+    for schema in tools.values():
+        check_schema(schema)
+    rows = _turn_rows(turns)
+    size = F.octet_length("text").cast("long") + F.octet_length("role") + ROW_OVERHEAD
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    long, n_long = materialize_and_count(
+        sizes.where(F.col("size") > gather_bytes).select(F.struct("conv_id").alias("conv"))
+    )
+    if n_long == 0:
+        return _gathered(rows, tools, part_bytes)
+    items = link_tool_calls(join_lookup(rows, long, ["conv"], "left_semi"), tools)
+    short = _gathered(join_lookup(rows, long, ["conv"], "left_anti"), tools, part_bytes)
+    return short.unionByName(render_conversations(items, part_bytes))
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -59,13 +95,7 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """
     for schema in tools.values():
         check_schema(schema)
-    role, text = F.coalesce(F.make_valid_utf8("role"), F.lit("unknown")), whole_text("text")
-    rows = turns.select(
-        F.struct("conv_id").alias("conv"),
-        identity(F.col("turn"), F.struct(role, text)).alias("turn"),
-        role.alias("role"),
-        text.alias("text"),
-    )
+    rows = _turn_rows(turns).withColumn("turn", _turn_key(F.struct("turn", "role", "text")))
     has_tag = F.col("role").isin(*TAGS) & F.col("text").contains("<tool_")
     tagged = materialize(_items(rows.where(has_tag), tools))
     is_message = F.col("type") == MESSAGE
@@ -104,10 +134,45 @@ def render_conversations(items: DataFrame, part_bytes: int = PART_BYTES) -> Data
     )
 
 
+def _turn_rows(turns: DataFrame) -> DataFrame:
+    """The four columns with no null role or text, and the never-null join key ``conv``."""
+    return turns.select(
+        "conv_id",
+        F.struct("conv_id").alias("conv"),
+        "turn",
+        F.coalesce(F.make_valid_utf8("role"), F.lit("unknown")).alias("role"),
+        whole_text("text").alias("text"),
+    )
+
+
+def _turn_key(turn: Column) -> Column:
+    return identity(turn["turn"], F.struct(turn["role"], turn["text"]))
+
+
+def _for_each_row(function: Callable[..., list[dict]], result: str) -> Callable[..., Column]:
+    """A ``batched`` column function that hands each row's values to ``function``."""
+    kind = to_arrow_type(DataType.fromDDL(result))
+
+    def on_slice(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *[column.to_pylist() for column in columns])), kind)
+
+    return batched(lambda: on_slice, result)
+
+
+def _gathered(turns: DataFrame, tools: Mapping[str, Schema], part_bytes: int) -> DataFrame:
+    """The finished parts of conversations that are known to be of bounded size."""
+    gathered = F.collect_list(F.struct("turn", "role", "text"))
+    keyed = F.transform(gathered, lambda turn: F.struct(_turn_key(turn), turn.alias("turn")))
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(keyed)["turn"].alias("turns"))
+    parts = _for_each_row(partial(_format_turns, tools=dict(tools), part_bytes=part_bytes), _PARTS)
+    columns = map(F.col, ["turns.text", "turns.role", "turns.turn"])
+    return conversations.select("conv_id", F.inline(parts(*columns)))
+
+
 def _items(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """The parts of each turn. A ``position`` says where one belongs, then where it was logged."""
-    parse = partial(_parse_turns, tools=dict(tools), kind=to_arrow_type(DataType.fromDDL(_ITEMS)))
-    parsed = batched(lambda: parse, _ITEMS)(F.col("text"), F.col("role"))
+    parse = _for_each_row(partial(_parse_turn, tools=dict(tools)), _ITEMS)
+    parsed = parse(F.col("text"), F.col("role"))
     logged = F.struct("turn", "level", (F.col("type") == RESULT).alias("answers"), "index")
     position = F.struct(logged.alias("belongs"), logged.alias("logged"))
     items = turns.select("conv", "turn", F.inline(parsed))
@@ -152,11 +217,62 @@ def _linked(items: DataFrame) -> DataFrame:
     )
 
 
-def _parse_turns(
-    texts: pa.Array, roles: pa.Array, tools: Mapping[str, Schema], kind: pa.DataType
-) -> pa.Array:
-    turns = zip(texts.to_pylist(), roles.to_pylist(), strict=True)
-    return pa.array([_parse_turn(text, role, tools) for text, role in turns], kind)
+def _format_turns(
+    texts: list[str], roles: list[str], numbers: list, tools: Mapping[str, Schema], part_bytes: int
+) -> list[dict]:
+    """The parts of one conversation, from its sorted turns. Repeated turns share their rank."""
+    items = [
+        item | {"logged": (rank, item["level"], item["type"] == RESULT, item["index"])}
+        for rank, (_, repeats) in enumerate(groupby(zip(texts, roles, numbers, strict=True)))
+        for text, role, _ in repeats
+        for item in _parse_turn(text, role, tools)
+    ]
+    _link_gathered(items)
+    parts, size = defaultdict(list), 0
+    for item in sorted(items, key=itemgetter("belongs", "logged")):
+        parts[size // part_bytes].append(item)
+        size += len(item["json"].encode())
+    return [_part(number, members) for number, members in parts.items()]
+
+
+def _link_gathered(items: list[dict]) -> None:
+    """``_linked`` for one conversation: a hash table of its calls, which its results probe."""
+    calls = defaultdict(list)
+    for item in sorted(items, key=itemgetter("logged")):
+        item["belongs"] = item["logged"]
+        if item["type"] == CALL:
+            calls[item["call_id"]].append(item["logged"])
+    n_results = Counter(item["call_id"] for item in items if item["type"] == RESULT)
+    for item in (item for item in items if item["type"] != MESSAGE):
+        places, n_answers = calls.get(item["call_id"], []), n_results[item["call_id"]]
+        if item["type"] == CALL:
+            turn_start = item["logged"][:1]
+            met = (other in calls and calls[other][0] < turn_start for other in item["awaited"])
+            faults = {
+                "unknown_dependency": not all(met),
+                "duplicate_call": len(places) > 1,
+                "missing_result": n_answers == 0,
+            }
+        else:
+            faults = {"duplicate_result": n_answers > 1, "orphan_result": not places}
+            if places:
+                rank, level, _, index = places[0]
+                item["belongs"] = rank, level, True, index
+        item["errors"] += [name for name, applies in faults.items() if applies]
+
+
+def _part(number: int, items: list[dict]) -> dict:
+    types = [item["type"] for item in items]
+    errors = sorted({error for item in items for error in item["errors"]})
+    return {
+        "part": number,
+        "json": f"[{','.join(item['json'] for item in items)}]",
+        "n_messages": types.count(MESSAGE),
+        "n_calls": types.count(CALL),
+        "n_results": types.count(RESULT),
+        "errors": errors,
+        "valid": not errors,
+    }
 
 
 def _parse_turn(text: str, role: str, tools: Mapping[str, Schema]) -> list[dict]:

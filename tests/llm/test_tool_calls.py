@@ -8,7 +8,7 @@ import pytest
 
 from laketrail.llm import queries
 from laketrail.llm.json_values import canonical, check_schema, parse_object, violations
-from laketrail.llm.tool_calls import link_tool_calls, render_conversations
+from laketrail.llm.tool_calls import format_conversations, link_tool_calls, render_conversations
 from tests.comparing import records
 from tests.llm.corpus import ODD_TEXTS, read_rows
 
@@ -39,12 +39,21 @@ def result(call_id, content="done") -> str:
     return f"<tool_response>{json.dumps({'id': call_id, 'content': content})}</tool_response>"
 
 
+def in_order(parts) -> list[dict]:
+    return sorted(records(parts), key=lambda row: (row["conv_id"] or 0, row["part"]))
+
+
 @pytest.fixture
 def rendered(stored):
-    def render(turns, **options) -> list[dict]:
+    """Renders turns through joins across the cluster, and checks that gathering them agrees."""
+
+    def render(turns, gather_bytes=2**24, **options) -> list[dict]:
         table = stored([dict(zip(TURNS.names, turn)) for turn in turns], TURNS)
-        rows = records(render_conversations(link_tool_calls(table, TOOLS), **options))
-        return sorted(rows, key=lambda row: (row["conv_id"] or 0, row["part"]))
+        joined = render_conversations(link_tool_calls(table, TOOLS), **options)
+        gathered = format_conversations(table, TOOLS, gather_bytes=gather_bytes, **options)
+        rows = in_order(joined)
+        assert (gathered.dtypes, in_order(gathered)) == (joined.dtypes, rows)
+        return rows
 
     return render
 
@@ -136,6 +145,32 @@ def test_odd_turns(rendered):
     assert rendered([]) == []
 
 
+def test_short_and_long_conversations_of_random_turns_get_the_same_rows_either_way(rendered):
+    generator, turns = random.Random(2), []
+    for conv_id in [*[None, 1] * 150, *list(range(2, 150)) * 5]:
+        ids = generator.choices("abcdé", k=generator.randrange(4))
+        calls = [call(own, *generator.sample("abcdé", generator.randrange(3))) for own in ids]
+        results = [result(own, generator.random()) for own in ids]
+        role, tags = generator.choice([("assistant", calls), ("tool", results), (None, calls)])
+        turn = conv_id, generator.choice([None, *range(6)]), role, generator.choice(" x").join(tags)
+        turns += [turn] * generator.choice([1, 1, 1, 2])
+    rows = rendered(turns, gather_bytes=20_000, part_bytes=500)
+    assert len({error for row in rows for error in row["errors"]}) == 6
+    n_tags = sum(text.count("<tool_") for _, _, role, text in turns if role)
+    assert sum(row["n_calls"] + row["n_results"] for row in rows) == n_tags
+
+
+def test_only_long_conversations_are_joined_across_the_cluster(stored):
+    table = stored([{"conv_id": 1, "turn": turn} for turn in range(100)], TURNS)
+
+    def plan(**options) -> str:
+        parts = format_conversations(table, TOOLS, **options)
+        return parts._jdf.queryExecution().executedPlan().toString()
+
+    assert [plan().count(step) for step in ("Exchange", "ArrowEvalPython", "Join")] == [1, 1, 0]
+    assert "HashJoin" in plan(gather_bytes=10_000)
+
+
 def test_conversations_without_calls_come_back_as_they_were(spark, sample):
     turns = queries.table(spark, str(sample), "conversations")
     found = {
