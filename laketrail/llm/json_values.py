@@ -5,6 +5,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
+from json.encoder import encode_basestring
 from typing import Any
 
 # For each JSON Schema keyword that bounds a value: the type that it applies to, and its test.
@@ -32,13 +33,18 @@ def canonical(value: Any) -> str:
     There is no white space, keys are sorted, and equal numbers are written alike. NaN and infinity
     raise a ``ValueError``.
     """
+    if isinstance(value, str):
+        return encode_basestring(value)
+    if type(value) is int:
+        return str(value)
     if isinstance(value, dict):
-        keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
-        return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
+        keys = sorted(value, key=None if all(map(str.isascii, value)) else _utf16)
+        members = [f"{encode_basestring(key)}:{canonical(value[key])}" for key in keys]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
     if not isinstance(value, float):
-        return json.dumps(value, ensure_ascii=False)
+        return json.dumps(value)
     if not math.isfinite(value):
         raise ValueError(f"{value} is no JSON number")
     digits = Decimal(repr(value + 0.0)).normalize()
@@ -101,6 +107,10 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
             yield from violations(value[key], properties.get(key, others), f"{path}.{key}")
 
 
+def _utf16(key: str) -> bytes:
+    return key.encode("utf-16-be")
+
+
 def _types_of(value: Any) -> set[str]:
     if type(value) in _TYPE_NAMES:
         return {_TYPE_NAMES[type(value)]}
