@@ -3,7 +3,8 @@
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever it has a local
 minimum. A cut depends only on the few lines around it, so a shared block is cut alike wherever it
 stands. Only hashes are shuffled to find chunks that may repeat; those are then compared by their
-bytes, and the first of equal chunks stays. Everything is SQL expressions.
+bytes, and the first of equal chunks stays. Texts without such chunks are sifted out of that
+shuffle. Everything is SQL expressions.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from laketrail.llm.arrays import let
 from laketrail.llm.documents import keyed_rows, keyed_texts
+from laketrail.llm.sieve import sift
 from laketrail.relational.joins import join_lookup
 from laketrail.relational.projection import compute_once
 from laketrail.sources.scratch import materialize
@@ -109,13 +111,16 @@ def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
     suspects = _suspects(docs, chunking)
     # With the stored type, the key needs no cast, and the second join can use the first's shuffle.
     key = F.col("doc").cast(suspects.schema["doc"].dataType)
-    joined = keyed_rows(docs).withColumn("doc", key).join(suspects, "doc", "left")
+    candidates, others = sift(keyed_rows(docs).withColumn("doc", key), suspects, "doc")
+    joined = candidates.join(suspects, "doc", "left")
     # No filter or pruning reaches below this, so its two readers share one shuffle of the texts.
     marked = compute_once(joined, row=F.col("row"), suspects=_or_no_spans("suspects"))
     firsts = _first_occurrences(marked.where(F.size("suspects") > 0))
     codes = F.sort_array(F.array_except("suspects", _or_no_spans("firsts")))
     removed = F.transform(codes, _decoded)
-    return marked.join(firsts, "doc", "left").select("row", removed.alias("removed"))
+    compared = marked.join(firsts, "doc", "left").select("row", removed.alias("removed"))
+    no_spans = F.array().cast(compared.schema["removed"].dataType)
+    return compared.union(others.select("row", no_spans))
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:

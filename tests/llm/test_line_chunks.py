@@ -1,5 +1,6 @@
 """Content-defined chunks of lines, and their removal against a plain loop."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -62,7 +63,8 @@ def test_a_shared_block_stays_only_in_the_first_document(documents, without_broa
     docs = documents([(doc_id, text(head, BLOCK, tail)) for doc_id, (head, tail) in own.items()])
     result = remove_repeated_chunks(docs)
     rows = {row["doc_id"]: row for row in result.collect()}
-    assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*row#.*Exchange hashpartitioning\(doc", plan)
     assert {doc_id: row["text"] for doc_id, row in rows.items()} == plain_removal(docs)
     assert rows.pop(1)["n_removed_lines"] == 0
     for doc_id, row in rows.items():
