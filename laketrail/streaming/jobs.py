@@ -10,7 +10,12 @@ from laketrail.operators import upgrade
 from laketrail.operators.access_times import file_access_times
 from laketrail.operators.coverage import lookup_table_checks, non_job_table_clients
 from laketrail.operators.inventory import resolved_locations
-from laketrail.operators.logs import as_feed, cluster_id_coverage, combine_feeds
+from laketrail.operators.logs import (
+    as_feed,
+    cluster_id_coverage,
+    combine_feeds,
+    platform_requests_since,
+)
 from laketrail.operators.mapping import DEPENDENCY_KEY, job_table_map
 from laketrail.sources.feeds import Feed
 from laketrail.sources.inputs import Inputs
@@ -43,10 +48,14 @@ class PlanTables(NamedTuple):
 
 
 def run_access_times_job(spark: SparkSession, feeds: Sequence[Feed], since: str) -> JobResult:
-    """Load new log files, check that reads carry cluster ids, and list each file's access times."""
+    """Load new log files, check that reads carry cluster ids, and list each file's access times.
+
+    Neither the check nor the list opens the folders of the days before ``since``.
+    """
     ingest(spark, feeds)
     read_logs, write_logs = log_table(spark, feeds, "read"), log_table(spark, feeds, "write")
-    checks = cluster_id_coverage(as_feed(read_logs, "read")).collect()
+    recent_reads = platform_requests_since(as_feed(read_logs, "read"), since)
+    checks = cluster_id_coverage(recent_reads).collect()
     for _, n_requests, n_with_cluster in checks:
         logger.info("%d of %d platform reads carry a cluster id", n_with_cluster, n_requests)
     return JobResult(file_access_times(read_logs, write_logs, since), checks)

@@ -201,11 +201,13 @@ def test_numbers_and_objects_keep_their_text_as_written(spark, feeds):
 def test_queries_from_a_date_or_a_load_on_open_no_earlier_folder(spark, feeds):
     times = [None, "0001-01-01T00:00:00+01:00", "2023-06-06", "2023-06-06T23:30:00-01:00"]
     deliver(feeds[0], 9, *(line(log_row(time=t)) for t in [*times, "9999-12-31T23:59:59-01:00"]))
-    access_times = jobs.run_access_times_job(spark, feeds, since="2023-06-07").rows
+    ingest.ingest(spark, feeds)
     # Stored files are corrupted on purpose, so that reading one fails.
     stored = sorted(Path(feeds[0].table.location).rglob("*.parquet"))
     for file in stored[:2]:
         file.write_bytes(b"broken")
+    access_times, checks = jobs.run_access_times_job(spark, feeds, since="2023-06-07")
+    assert checks == [("read", 2, 2)]
     assert tuples(access_times.selectExpr("size(access_times)")) == {(2,): 1}
     assert ("read", 0, 0, 5) in tuples(ingest.ingest_and_count(spark, feeds))
     logs = ingest.log_table(spark, feeds, "read")
@@ -268,7 +270,7 @@ def test_the_access_times_job_can_be_run_again(spark, feeds):
     table_url = f"{HOST}/raw/db/t1"
     for _ in range(2):
         rows, checks = jobs.run_access_times_job(spark, feeds, since="2023-06-07")
-        assert checks == [("read", 3, 3)]
+        assert checks == [("read", 2, 2)]
         assert tuples(rows.select("cluster_id", "table_url_prefix", "access_times")) == {
             (cluster(1), table_url, (EIGHT,)): 1
         }
