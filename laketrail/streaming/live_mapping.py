@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators.mapping import DEPENDENCY_KEY, table_access_events, with_jobs
+from laketrail.relational.projection import compute_once
 from laketrail.session import settings
 from laketrail.sources.scratch import materialize
 from laketrail.sources.stores import RevisedTable, by_bucket
@@ -75,7 +76,8 @@ def _sightings(events: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("batch", "cluster_id")).alias("seen"))
     )
     earlier = F.filter("seen", lambda seen: seen["batch"] < F.col("latest"))
-    return requests.withColumn("latest", F.array_max("seen.batch")).select(
+    # As a plain column, the maximum would be pasted into the filter and found for each element.
+    return compute_once(requests, latest=F.array_max("seen.batch")).select(
         *_USE,
         F.sort_array(F.array_distinct("seen.cluster_id")).alias("clusters"),
         F.sort_array(F.array_distinct(earlier["cluster_id"])).alias("earlier_clusters"),
@@ -97,10 +99,16 @@ def _stateless(events: DataFrame) -> DataFrame:
 
 def _by_job(sums: DataFrame, runs: DataFrame) -> DataFrame:
     """Credit each sum once to the jobs of its clusters, but not to those that had it earlier."""
+
+    def flagged(column: str, had: bool) -> Column:
+        flag = F.lit(had).alias("had")
+        return F.transform(column, lambda cluster: F.struct(cluster.alias("cluster_id"), flag))
+
+    # Earlier clusters are listed again, since looking each one up would take quadratic time.
+    listed = F.concat(flagged("clusters", False), flagged("earlier_clusters", True))
     sum_id = F.xxhash64("clusters", F.size("clusters"), "earlier_clusters")
-    by_cluster = sums.withColumn("sum_id", sum_id).withColumn("cluster_id", F.explode("clusters"))
-    marked = by_cluster.withColumn("had", F.array_contains("earlier_clusters", F.col("cluster_id")))
-    credited = with_jobs(marked.drop("clusters", "earlier_clusters"), runs)
+    by_cluster = compute_once(sums, sum_id=sum_id).select("*", F.inline(listed))
+    credited = with_jobs(by_cluster.drop("clusters", "earlier_clusters"), runs)
     once = credited.groupBy(*DEPENDENCY_KEY, "sum_id", "first_access", "last_access").agg(
         F.when(F.max("had"), 0).otherwise(F.max("n_requests")).alias("n_requests")
     )

@@ -215,3 +215,12 @@ def test_the_live_mapping_remembers_a_request_once_for_all_its_jobs(spark, tmp_p
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1005
     counts = dict(tuples(mapping.read().select("job_id", "n_requests")).keys())
     assert counts == dict.fromkeys(range(100), 1000) | {0: 1005, 100: 15}
+
+
+def test_an_id_that_very_many_clusters_reuse_counts_once_for_each_job(spark, tmp_path):
+    runs = [run(10, on=0), run(10, on=20_000), run(11, on=1), run(12, on=20_000)]
+    inputs = write_tables(tmp_path / "inputs", job_runs=runs, metastore_inventory=[table(1)])
+    for numbers in (range(20_000), [1, 20_000]):
+        write_tables(inputs, read_logs=[log_row(by=by, correlationId="0") for by in numbers])
+        mapping = incremental.stream_job_table_map(spark, inputs, f"{tmp_path}/store")
+    assert tuples(mapping.select("job_id", "n_requests")) == {(job, 1): 1 for job in (10, 11, 12)}
