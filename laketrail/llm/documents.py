@@ -9,6 +9,8 @@ out, and filters hand them on unchanged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laketrail.llm.sieve import join_sparse
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty if it is null."""
@@ -37,5 +39,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``identity`` is not in the column ``doc`` of ``keys``."""
-    return keyed_rows(docs).join(keys.select("doc"), "doc", "left_anti").select("row.*")
+    """The rows whose ``identity`` is not in the column ``doc`` of the stored table ``keys``."""
+    return join_sparse(keyed_rows(docs), keys.select("doc"), "doc", "left_anti").select("row.*")

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from laketrail.llm.batches import slices
 from laketrail.llm.documents import identity
 from laketrail.llm.seekable import FrameReader, FrameWriter
+from laketrail.llm.sieve import join_sparse
 from laketrail.llm.warc_records import format_record, parse_record, record_id
 from laketrail.relational.joins import join_lookup
 from laketrail.sources import folders
@@ -79,7 +80,7 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     revisits = copies.where(~F.col("page.id").eqNullSafe(F.col("refers_to")))
     referring = materialize(revisits.select("page", "refers_to").distinct())
     stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
-    return keyed.join(referring, "page", "left").select(
+    return join_sparse(keyed, referring, "page", "left").select(
         F.col("page.id").alias("page_id"),
         "url",
         F.length("payload").cast("long").alias("payload_bytes"),

@@ -33,7 +33,10 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_drops_what_it_is_there_for(spark, documents, folder):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_each_stage_drops_what_it_is_there_for(spark, documents, folder, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     docs, remaining = documents(TEXTS.items()), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder))
