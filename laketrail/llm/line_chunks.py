@@ -1,12 +1,14 @@
-"""Remove runs of lines that the corpus repeats, found by content-defined chunking.
+"""Remove runs of lines that the corpus repeats, found by content-defined chunks and windows.
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever it has a local
-minimum. A cut depends only on the few lines around it, so a shared block is cut alike wherever it
-stands. Only hashes are shuffled to find chunks that may repeat; those are then compared by their
-bytes, and the first of equal chunks stays. Texts without such chunks are sifted out of that
-shuffle. Everything is SQL expressions.
+minimum. A cut depends on the few lines around it, so only the inside of a long shared block is cut
+alike wherever it stands. Windows that roll on line by line cover its rims, and short blocks. Only
+hashes are shuffled to find the spans that may repeat; those are then compared by their bytes, and
+the later of equal spans go. Texts without such spans are sifted out of that shuffle. Everything is
+SQL expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -14,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.llm.arrays import let
+from laketrail.llm.arrays import let, running
 from laketrail.llm.documents import keyed_rows, keyed_texts
 from laketrail.llm.sieve import sift
 from laketrail.relational.joins import join_lookup
@@ -27,8 +29,8 @@ class Chunking:
     """How texts are cut.
 
     The rolling hash covers ``window`` lines. Chunks have at least ``min_lines`` lines and on
-    average ``2 * min_lines - 1``. Those with fewer than ``min_bytes`` in their non-blank lines,
-    such as closing brackets, are never removed, and nor is a text of fewer lines than a chunk.
+    average ``2 * min_lines - 1``. A run of fewer than ``min_lines`` lines, or with fewer than
+    ``min_bytes`` in its non-blank lines, such as closing brackets, is no repeat by itself.
     """
 
     window: int = 2
@@ -45,37 +47,22 @@ DEFAULT_CHUNKING = Chunking()
 
 def chunks(text: Column, chunking: Chunking = DEFAULT_CHUNKING) -> Column:
     """The removable chunks of a text: ``first_line`` (from 0), ``n_lines`` and ``digest``."""
+    return _removable_spans(text, chunking, with_windows=False)
 
-    def describe(lines: Column, hashes: Column, cuts: Column) -> Column:
-        def chunk(first: Column, i: Column) -> Column:
-            n_lines = F.coalesce(F.get(cuts, i + 1), F.size(lines)) - first
-            digest = F.xxhash64(F.slice(hashes, first + 1, n_lines))
-            return _span(first, n_lines).withField("digest", digest)
 
-        def is_removable(span: Column) -> Column:
-            filled = F.filter(_lines_in(lines, span), lambda line: line.rlike(r"\S"))
-            n_bytes = F.aggregate(filled, F.lit(0), lambda size, line: size + F.octet_length(line))
-            return (span["n_lines"] >= chunking.min_lines) & (n_bytes >= chunking.min_bytes)
-
-        return F.filter(F.transform(cuts, chunk), is_removable)
-
-    def cut(lines: Column) -> Column:
-        return let(
-            F.transform(lines, lambda line: F.xxhash64(line)),
-            lambda hashes: let(_cuts(hashes, chunking), lambda cuts: describe(lines, hashes, cuts)),
-        )
-
-    return let(_lines(text), cut)
+def chunks_and_windows(text: Column, chunking: Chunking = DEFAULT_CHUNKING) -> Column:
+    """The ``chunks`` of a text and, in the same form, its removable windows; each span once."""
+    return _removable_spans(text, chunking, with_windows=True)
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
-    """Each row's ``doc_id``, remaining ``text``, ``removed`` chunks and ``n_removed_lines``.
+    """Each row's ``doc_id``, remaining ``text``, merged ``removed`` spans and ``n_removed_lines``.
 
-    Of equal chunks, the first in the document with the least id stays; null ids come last, and ties
-    go by a hash of the text. Lines end at ``\\n``. Null, empty and one-line texts are unchanged, a
-    text of nothing but repeats becomes empty, and the lines at the rim of a shared block stay if
-    they fall into a chunk with unshared ones. Repeated rows are one document and don't repeat each
-    other. Other columns are ignored, and no rows give no rows.
+    A run of whole lines with ``min_lines`` and ``min_bytes`` goes if it also starts earlier in its
+    text or stands in a document with a lesser id; null ids come last, and ties go by a hash of the
+    text. Only blank lines at its rim may stay. Lines end at ``\\n``. Null, empty and one-line texts
+    are unchanged. Repeated rows are one document and don't repeat each other. Other columns are
+    ignored, and no rows give no rows.
     """
     marked = _with_removed(docs.select("doc_id", "text"), chunking)
     n_lines = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["n_lines"])
@@ -117,7 +104,7 @@ def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
     marked = compute_once(joined, row=F.col("row"), suspects=_or_no_spans("suspects"))
     firsts = _first_occurrences(marked.where(F.size("suspects") > 0))
     codes = F.sort_array(F.array_except("suspects", _or_no_spans("firsts")))
-    removed = F.transform(codes, _decoded)
+    removed = let(F.transform(codes, _decoded), _merged)
     compared = marked.join(firsts, "doc", "left").select("row", removed.alias("removed"))
     no_spans = F.array().cast(compared.schema["removed"].dataType)
     return compared.union(others.select("row", no_spans))
@@ -125,11 +112,10 @@ def _with_removed(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``doc`` that has ``suspects``: coded spans whose digest occurs more than once."""
-    found = materialize(keyed_texts(docs).select("doc", F.inline(chunks(F.col("text"), chunking))))
+    removable = chunks_and_windows(F.col("text"), chunking)
+    found = materialize(keyed_texts(docs).select("doc", F.inline(removable)))
     repeated = found.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    # A span is coded as one number, since Spark compares arrays of structs pair by pair.
-    code = F.shiftleft(F.col("first_line").cast("long"), 32) + F.col("n_lines")
-    spans = F.collect_set(code).alias("suspects")
+    spans = F.collect_set(_coded(F.col("first_line"), F.col("n_lines"))).alias("suspects")
     suspects = join_lookup(found, repeated, ["digest"], "left_semi")
     return materialize(suspects.groupBy("doc").agg(spans))
 
@@ -149,6 +135,76 @@ def _first_occurrences(marked: DataFrame) -> DataFrame:
     return firsts.groupBy("first.doc").agg(F.collect_list("first.span").alias("firsts"))
 
 
+def _removable_spans(text: Column, chunking: Chunking, with_windows: bool) -> Column:
+    def describe(hashes: Column, bytes_before: Column) -> Column:
+        def is_removable(code: Column) -> Column:
+            first, n_lines = _decoded(code)["first_line"], _decoded(code)["n_lines"]
+            n_bytes = bytes_before[first + n_lines] - bytes_before[first]
+            return (n_lines >= chunking.min_lines) & (n_bytes >= chunking.min_bytes)
+
+        def between(cuts: Column) -> Column:
+            def chunk(first: Column, i: Column) -> Column:
+                return _coded(first, F.coalesce(F.get(cuts, i + 1), F.size(hashes)) - first)
+
+            return F.transform(cuts, chunk)
+
+        def with_digest(code: Column) -> Column:
+            span = _decoded(code)
+            return span.withField("digest", F.xxhash64(_lines_in(hashes, span)))
+
+        codes = let(_cuts(hashes, chunking), between)
+        if with_windows:
+            codes = F.array_union(codes, _windows(bytes_before, is_removable, chunking))
+        return F.transform(F.filter(codes, is_removable), with_digest)
+
+    def measure(lines: Column) -> Column:
+        def size(line: Column) -> Column:
+            return F.when(line.rlike(r"\S"), F.octet_length(line)).otherwise(0)
+
+        bytes_before = running(F.concat(F.array(F.lit(0)), F.transform(lines, size)))
+        return let(
+            F.transform(lines, lambda line: F.xxhash64(line)),
+            lambda hashes: let(bytes_before, lambda bound: describe(hashes, bound)),
+        )
+
+    return let(_lines(text), measure)
+
+
+def _windows(
+    bytes_before: Column, is_removable: Callable[[Column], Column], chunking: Chunking
+) -> Column:
+    """Coded spans, or nulls, that cover any removable run from within, bar blank lines at its rim.
+
+    They are all runs of ``min_lines`` lines, and the shortest removable runs from each non-blank
+    line to a later one and to an earlier one. Blank lines start no such run, since a long stretch
+    of them would then cost the square of its length.
+    """
+    n_lines = F.size(bytes_before) - 1
+    numbers = F.sequence(F.lit(0), n_lines - 1)
+    # A non-blank line has a byte at least, so this many of them always make a removable run.
+    steps = F.sequence(F.lit(1), F.lit(max(chunking.min_bytes, chunking.min_lines)))
+
+    def shortest(run: Callable[[Column], Column]) -> Column:
+        nearest = run(F.lit(1))
+        longer = F.get(F.filter(F.transform(steps, run), is_removable), 0)
+        return F.when(~is_removable(nearest), longer).otherwise(nearest)
+
+    def stretched(filled: Column) -> Column:
+        def run(i: Column, j: Column) -> Column:
+            return _coded(F.get(filled, i), F.get(filled, j) - F.get(filled, i) + 1)
+
+        return F.concat(
+            F.transform(filled, lambda _, i: shortest(lambda step: run(i, i + step))),
+            F.transform(filled, lambda _, i: shortest(lambda step: run(i - step, i))),
+        )
+
+    firsts = F.filter(numbers, lambda i: i + chunking.min_lines <= n_lines)
+    return F.concat(
+        F.transform(firsts, lambda first: _coded(first, F.lit(chunking.min_lines))),
+        let(F.filter(numbers, lambda i: bytes_before[i + 1] > bytes_before[i]), stretched),
+    )
+
+
 def _cuts(hashes: Column, chunking: Chunking) -> Column:
     """The lines that start a chunk: the first, and those where the rolling hash is lowest."""
 
@@ -171,6 +227,27 @@ def _cuts(hashes: Column, chunking: Chunking) -> Column:
     return let(F.transform(hashes, rolled), lowest)
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans, with those that overlap or touch made one."""
+
+    def merge(ends: Column) -> Column:
+        def between(openers: Column) -> Column:
+            def joined(opener: Column, i: Column) -> Column:
+                first = spans[opener]["first_line"]
+                closer = F.coalesce(F.get(openers, i + 1), F.size(spans)) - 1
+                return _span(first, ends[closer] - first)
+
+            return F.transform(openers, joined)
+
+        def if_opening(span: Column, i: Column) -> Column:
+            return F.when((i == 0) | (span["first_line"] > F.get(ends, i - 1)), i)
+
+        return let(F.filter(F.transform(spans, if_opening), lambda i: i.isNotNull()), between)
+
+    own_ends = F.transform(spans, lambda span: span["first_line"] + span["n_lines"])
+    return let(running(own_ends, F.greatest), merge)
+
+
 def _remaining(text: Column, removed: Column) -> Column:
     def between_spans(lines: Column) -> Column:
         def gap(i: Column) -> Column:
@@ -197,6 +274,11 @@ def _span(first_line: Column, n_lines: Column) -> Column:
     return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
 
 
+def _coded(first_line: Column, n_lines: Column) -> Column:
+    """A span as one number, since Spark compares arrays of structs pair by pair."""
+    return F.shiftleft(first_line.cast("long"), 32) + n_lines
+
+
 def _decoded(code: Column) -> Column:
     return _span(F.shiftright(code, 32).cast("int"), code.bitwiseAND(2**32 - 1).cast("int"))
 

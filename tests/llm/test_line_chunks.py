@@ -1,8 +1,10 @@
-"""Content-defined chunks of lines, and their removal against a plain loop."""
+"""Content-defined chunks of lines, and the removal of repeats against a plain loop."""
 
+import random
 import re
 from collections import Counter
 from itertools import pairwise
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,16 +29,20 @@ def spans(docs, chunking=line_chunks.DEFAULT_CHUNKING) -> list[tuple[int, str, l
     ]
 
 
-def plain_removal(docs) -> dict[int, str]:
-    seen, remaining = set(), {}
-    for doc_id, content, found in spans(docs):
-        kept = dict(enumerate(content.split("\n")))
-        for span in found:
-            chunk = tuple(kept[number] for number in span)
-            if chunk in seen:
-                kept = {number: line for number, line in kept.items() if number not in span}
-            seen.add(chunk)
-        remaining[doc_id] = "\n".join(kept.values())
+def plain_removal(docs, chunking=line_chunks.DEFAULT_CHUNKING) -> dict[int, str]:
+    """Drop the longest run from each line that also starts at an earlier place, if large enough."""
+    places, remaining = {}, {}
+    for doc_id, content in sorted(texts_of(docs).items()):
+        own, gone = content.split("\n"), set()
+        for first, line in enumerate(own):
+            earlier = places.setdefault(line, [])
+            shared = (commonprefix([own[first:], other[at:]]) for other, at in earlier)
+            run = max(shared, key=len, default=[])
+            n_bytes = sum(len(part.encode()) for part in run if part.strip())
+            if len(run) >= chunking.min_lines and n_bytes >= chunking.min_bytes:
+                gone.update(range(first, first + len(run)))
+            earlier.append((own, first))
+        remaining[doc_id] = "\n".join(line for i, line in enumerate(own) if i not in gone)
     return remaining
 
 
@@ -69,10 +75,47 @@ def test_a_shared_block_stays_only_in_the_first_document(documents, without_broa
     assert rows.pop(1)["n_removed_lines"] == 0
     for doc_id, row in rows.items():
         head, tail = own[doc_id]
-        assert row["n_removed_lines"] >= 48
+        assert row["n_removed_lines"] == len(BLOCK)
         assert row["text"].startswith(text(head)) and row["text"].endswith(text(tail))
 
 
+def test_short_shared_blocks_go_whole(documents):
+    cases = [(size, shift) for size in range(2, 9) for shift in range(5)]
+    docs = documents(
+        text(lines(100 + doc_id, shift), lines(size, size), lines(200 + doc_id, doc_id % 3))
+        for doc_id, (size, shift) in enumerate(cases)
+    )
+    rows = remove_repeated_chunks(docs).collect()
+    assert {row["doc_id"]: row["text"] for row in rows} == plain_removal(docs)
+    for row in rows:
+        size, shift = cases[row["doc_id"]]
+        assert row["removed"] == ([(shift, size)] if shift else [])
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4)])
+def test_overlapping_repeats_of_short_and_blank_lines(documents, chunking):
+    def filled(texts):
+        return {key: list(filter(str.strip, value.split("\n"))) for key, value in texts.items()}
+
+    generator = random.Random(1)
+    source = generator.choices([*"abcdé}", "", "", " ", "ten  bytes", *BLOCK[:2]], k=200)
+    source += generator.choices("abc", k=60)
+
+    def passage():
+        first = generator.randrange(len(source))
+        return source[first : first + generator.choice([2, 3, 5, 8, 40])]
+
+    docs = documents(text(passage(), passage(), passage()) for _ in range(60))
+    remaining = texts_of(remove_repeated_chunks(docs, chunking))
+    assert filled(remaining) == filled(plain_removal(docs, chunking)) != filled(texts_of(docs))
+
+
+def test_a_long_blank_stretch_goes_with_the_block_around_it(documents):
+    block = [BLOCK[0], *[""] * 50_000, "}"]
+    docs = documents([text(block), text(["before"], block, ["after"])])
+    assert texts_of(remove_repeated_chunks(docs)) == {0: text(block), 1: "before\nafter"}
+
+
 def test_the_sample_against_a_plain_loop(spark, sample):
     docs = queries.table(spark, str(sample), "documents")
     remaining = texts_of(queries.deduplicated_lines(spark, str(sample)))
@@ -80,12 +123,12 @@ def test_the_sample_against_a_plain_loop(spark, sample):
 
 
 def test_equal_digests_alone_remove_nothing(documents, monkeypatch):
-    chunks = line_chunks.chunks
+    chunks = line_chunks.chunks_and_windows
 
     def colliding(*arguments):
         return F.transform(chunks(*arguments), lambda span: span.withField("digest", F.lit(0)))
 
-    monkeypatch.setattr(line_chunks, "chunks", colliding)
+    monkeypatch.setattr(line_chunks, "chunks_and_windows", colliding)
     texts = [text(lines(1, 9)), text(lines(2, 9)), text(lines(1, 9))]
     assert texts_of(remove_repeated_chunks(documents(texts))) == {0: texts[0], 1: texts[1], 2: ""}
 
