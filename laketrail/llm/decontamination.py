@@ -5,8 +5,9 @@ Both sides are hashed under spaced seeds: masks that ignore some word positions
 The others are joined to the benchmark's, and the words around each hit are compared.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -40,9 +41,10 @@ _BLOCKS = """array<struct<
 class Tolerance:
     """Texts overlap where ``min_equal`` of ``window`` aligned words are equal.
 
-    A shorter benchmark item must stand whole in the text, and one that is shorter than the solid
-    mask is no evidence. In ``masks``, a 0 is a position that the seed ignores. They must be
-    lossless: wherever the unequal words of a window lie, some mask fits around them.
+    A shorter benchmark item needs the same share of its words, rounded up. By default, one of up to
+    five words must stand verbatim, and then counts however common its words are. In ``masks``, a 0
+    is a position that the seed ignores. They must be lossless: wherever the unequal words of a
+    window lie, some mask fits around them. Items too short for them get shorter lossless masks.
     """
 
     window: int = 16
@@ -52,15 +54,36 @@ class Tolerance:
     def __post_init__(self):
         if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
             raise ValueError("a mask begins and ends with a 1")
+        if (positions := self._missed(self.window)) is not None:
+            raise ValueError(f"the masks miss a window that differs at {positions}")
+
+    def needed(self, length: int) -> int:
+        """How many words must be equal in a window of ``length``, which is ``window`` at most."""
+        return -(-length * self.min_equal // self.window)
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks that are lossless for a window of ``length``, which is ``window`` at most."""
+        if self._missed(length) is None:
+            return self.masks
+        n_unequal = length - self.needed(length)
+        # Of n_unequal + 2 equally long parts, two hold no unequal word.
+        part = length // (n_unequal + 2)
+        if not n_unequal or not part:
+            return ("1" * self.needed(length),)
+        return tuple("1" * part + "0" * (gap * part) + "1" * part for gap in range(n_unequal + 1))
+
+    def _missed(self, length: int) -> tuple[int, ...] | None:
+        """Places of unequal words in a window of ``length`` around which no mask fits, if any."""
         placed = [
             int(mask[::-1], 2) << shift
             for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for shift in range(length - len(mask) + 1)
         ]
-        for positions in combinations(range(self.window), self.window - self.min_equal):
+        for positions in combinations(range(length), length - self.needed(length)):
             unequal = sum(1 << position for position in positions)
             if all(mask & unequal for mask in placed):
-                raise ValueError(f"the masks miss a window that differs at {positions}")
+                return positions
+        return None
 
 
 DEFAULT_TOLERANCE = Tolerance()
@@ -126,7 +149,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
         items.select("item", F.inline(_blocks(tolerance, None))), n_seeds=F.sum(F.size("seeds"))
     )
     seed_filter = _seed_filter(tests, measures["n_seeds"] or 0)
-    blocks = materialize(keyed_texts(docs).select("doc", F.inline(_blocks(tolerance, seed_filter))))
+    lengths = tests.select(F.least("n_words", F.lit(tolerance.window))).distinct().collect()
+    passing = _blocks(tolerance, seed_filter, [length for (length,) in lengths])
+    blocks = materialize(keyed_texts(docs).select("doc", F.inline(passing)))
     tests = tests.toDF("item", "item_offset", "item_length", "item_words", "seeds")
 
     test_seeds = tests.select("item", "item_offset", F.inline("seeds").alias("seed", "in_item"))
@@ -157,7 +182,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
 
 def _verified_words(tolerance: Tolerance) -> Column:
     """The places in the document of the equal words that lie in a window with enough of them."""
-    words, needed = F.col("words"), F.least(F.lit(tolerance.min_equal), F.col("item_length"))
+    by_length = F.lit([tolerance.needed(length) for length in range(tolerance.window + 1)])
+    words, needed = F.col("words"), by_length[F.least("item_length", F.lit(tolerance.window))]
     equal = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1),
         lambda i: words[i] == F.get("item_words", i + F.col("shift")),
@@ -200,26 +226,47 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _blocks(tolerance: Tolerance, cells: np.ndarray | None) -> Column:
-    """The blocks of ``text`` with the seeds that pass the filter, or with all if there is none."""
-    cut = partial(_seeded_blocks, tolerance=tolerance, cells=cells)
+def _blocks(
+    tolerance: Tolerance, cells: np.ndarray | None, lengths: Collection[int] = ()
+) -> Column:
+    """The blocks of ``text`` with the seeds that pass the filter, or with all if there is none.
+
+    Without a filter, a text is an item and is seeded for its own length. With one, it is seeded for
+    all the ``lengths`` that the items' windows have.
+    """
+    cut = partial(_seeded_blocks, tolerance=tolerance, cells=cells, lengths=lengths)
     return batched(lambda: cut, _BLOCKS)(whole_text("text"))
 
 
+@cache
+def _served_lengths(tolerance: Tolerance, lengths: frozenset[int]) -> dict[str, list[int]]:
+    """Each mask that whole windows or those of these lengths need, with the lengths it serves."""
+    served = {}
+    for length in sorted((lengths | {tolerance.window}) - {0}):
+        for mask in tolerance.masks_for(length):
+            served.setdefault(mask, []).append(length)
+    return dict(sorted(served.items()))
+
+
 def _seeds(
-    words: Words, masks: tuple[str, ...], cells: np.ndarray | None
+    words: Words, tolerance: Tolerance, cells: np.ndarray | None, lengths: Collection[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The seeds that lie within one text, and their ascending places among all the words."""
+    own_lengths = np.minimum(words.counts(), tolerance.window)
+    lengths = frozenset(own_lengths.tolist() if cells is None else lengths)
     hashes = hashes_of(words.vocabulary)[words.codes]
     text_ends = np.repeat(words.offsets[1:], words.counts())
     odd_factor = np.uint64(0x9E3779B97F4A7C15)
     all_seeds, all_places = [], []
-    for mask in masks:
+    for mask, served in _served_lengths(tolerance, lengths).items():
         seeds = np.full(max(len(hashes) - len(mask) + 1, 0), int(mask, 2), np.uint64)
         for position in (i for i, care in enumerate(mask) if care == "1"):
             seeds *= odd_factor
             seeds += hashes[position : position + len(seeds)]
-        places = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
+        if cells is None:
+            places = np.flatnonzero(np.repeat(np.isin(own_lengths, served), words.counts()))
+        else:
+            places = _passing(seeds, cells)
         places = places[places + len(mask) <= text_ends[places]]
         all_seeds.append(seeds[places])
         all_places.append(places)
@@ -228,9 +275,11 @@ def _seeds(
     return np.concatenate(all_seeds)[order].view(np.int64), places[order]
 
 
-def _seeded_blocks(texts: pa.Array, tolerance: Tolerance, cells: np.ndarray | None) -> pa.Array:
+def _seeded_blocks(
+    texts: pa.Array, tolerance: Tolerance, cells: np.ndarray | None, lengths: Collection[int] = ()
+) -> pa.Array:
     words = folded_words(texts)
-    seeds, places = _seeds(words, tolerance.masks, cells)
+    seeds, places = _seeds(words, tolerance, cells, lengths)
     rows = np.searchsorted(words.offsets, places, side="right") - 1
     block_starts = places - (places - words.offsets[rows]) % BLOCK_WORDS
     _, firsts, n_seeds = np.unique(block_starts, return_index=True, return_counts=True)

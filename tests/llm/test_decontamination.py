@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ def items(stored):
 
 def plain_overlaps(doc_id: int, text: str, item_id: int, item: str):
     words, wanted = text.split(), item.split()
-    needed = min(13, len(wanted))
+    needed = min(13, ceil(len(wanted) * 13 / 16))
     for shift in range(-len(words), len(wanted)):
         places = range(max(0, -shift), min(len(words), len(wanted) - shift))
         equal = [i for i in places if words[i] == wanted[i + shift]]
         runs = [equal[i : i + needed] for i in range(len(equal) - needed + 1)]
         covered = {place for run in runs if run[-1] - run[0] < 16 for place in run}
-        if covered and len(wanted) >= 8:
+        if covered:
             yield doc_id, item_id, min(covered), max(covered), min(covered) + shift, len(covered)
 
 
@@ -57,7 +58,7 @@ def test_overlaps_are_those_of_brute_force(
         for item in enumerate(tests)
         for overlap in plain_overlaps(*doc, *item)
     )
-    assert {overlap[1] for overlap in expected} == set(range(1, 8))
+    assert {overlap[1] for overlap in expected} == set(range(8))
     assert tuples(find_overlaps(documents(texts), items(enumerate(tests)))) == expected
 
 
@@ -69,6 +70,20 @@ def test_any_three_substitutions_in_sixteen_words_are_found_but_not_four(documen
     assert flagged(found) == set(range(len(texts) - 2))
 
 
+def test_short_items_are_found_with_their_share_of_substitutions_but_no_more(documents, items):
+    allowed = dict(enumerate([0] * 5 + [1] * 5 + [2] * 5, start=1))
+    tests, texts, expected = [], [], set()
+    for length, most in allowed.items():
+        words = [f"i{length}w{number}" for number in range(length)]
+        tests.append((length, " ".join(words)))
+        for at in (at for n in range(most + 2) for at in combinations(range(length), n)):
+            if len(at) <= most:
+                expected.add(len(texts))
+            copy = ["x" if i in at else word for i, word in enumerate(words)]
+            texts.append(" ".join([prose(length, len(texts) % 70), *copy]))
+    assert flagged(flag_contamination(documents(texts), items(tests))) == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         decontamination.Tolerance(masks=("11111111",))
@@ -96,13 +111,14 @@ def test_odd_rows_on_both_sides(documents, items):
     docs = documents([*ODD_TEXTS, (50, prose(3, 30)), *leaks])
     found = flag_contamination(docs, tests)
     assert tuples(found.where("contaminated").drop("contaminated", "item_word")) == {
+        (ODD_TEXTS.index("one"), 1, 0, 0, 4, 1): 1,
         (None, 1, 0, 19, None, 20): 1,
         (50, 1, 0, 19, None, 20): 2,
         (51, 1, 2, 22, 2, 21): 1,
         (52, 1, 400_000, 400_019, None, 20): 1,
     }
     assert tuples(drop_contaminated(docs, tests)) == tuples(
-        documents([*ODD_TEXTS, (50, prose(3, 30))])
+        documents([*ODD_TEXTS, (50, prose(3, 30))]).where("text IS DISTINCT FROM 'one'")
     )
 
 
